@@ -1,0 +1,310 @@
+"""Measuring the quality of deliveries, before and after cleaning.
+
+Cleaning is described by *tallies*: additive counts that can be taken per key, file or day and summed
+afterwards, so that one pass over a feed serves its verdicts and its report.
+"""
+
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sagwatch.functions import cells
+from sagwatch.operators.cleaning import (
+    BLANK_NAME,
+    READING_FEED,
+    Feed,
+    cell_columns,
+    clean_lines,
+    raw_cell,
+    too_long,
+    type_lines,
+)
+
+REPORT_SCHEMA = """
+    dataset string, generated_at string, input_path string, primary_key array<string>,
+    metrics struct<total_rows: bigint, duplicate_rows: bigint, missing_cells: bigint,
+                   missing_rate: double, duplicate_rate: double>,
+    column_missing map<string, bigint>, notes map<string, bigint>, run string
+"""
+
+_LINE_COUNTERS = ("line_count", "blank_key_rows", "faulty_rows", "kept_rows")
+
+# The stored tables' rules by the column that they guard.
+_NOT_NULL_RULES = {"point_name": "name_missing", "obs_date": "date_missing"}
+_LENGTH_RULES = {
+    "point_name": "name_too_long",
+    "chainage": "chainage_too_long",
+    "point_type": "type_too_long",
+    "remark": "remark_too_long",
+}
+
+
+def share(part: Column, whole: Column) -> Column:
+    """``part / whole``, or 0.0 for an empty whole."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def table_report(
+    rows: DataFrame,
+    dataset: str,
+    input_path: str,
+    run_at: dt.datetime,
+    primary_key: Sequence[str] | None = None,
+    notes: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """The one-row quality report of any table. Without a key, whole rows are compared for duplicates."""
+    missing = [
+        cells.column_named(name).isNull() | (F.isnan(cells.column_named(name)) if kind in ("float", "double") else False)
+        for name, kind in rows.dtypes
+    ]
+    counters = _missing_counters(rows.columns)
+    totals = (
+        rows.groupBy(F.struct(*map(cells.column_named, primary_key or rows.columns)))
+        .agg(F.count("*").alias("_rows"), *(F.count_if(flag).alias(name) for flag, name in zip(missing, counters)))
+        .agg(_total("_rows").alias("total_rows"), (_total("_rows") - F.count("*")).alias("duplicate_rows"), *_totals(counters))
+    )
+    literal_notes = {name: F.lit(count) for name, count in (notes or {}).items()}
+    return totals.select(_report(dataset, input_path, run_at, primary_key, rows.columns, literal_notes))
+
+
+def tally_keys(
+    lines: DataFrame, feed: Feed, per: Sequence[str | Column] = (), kept_flags: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Tally each key's lines, cleaning every ``per`` group on its own.
+
+    ``kept_flags`` are further conditions to count on the typed line that is kept. Only numbers are
+    aggregated, never the lines' text, which keeps this a hash aggregation with a small shuffle.
+    """
+    columns = cell_columns(lines, feed)
+    usable = F.col("fault").isNull()
+    flags = dict(zip(_missing_counters(columns), (cells.column_named(name).isNull() for name in columns)))
+    flags.update(kept_flags or {})
+    last_usable = F.when(usable, F.col("line_id"))
+    return (
+        type_lines(lines, feed)
+        .groupBy(*per, *feed.key)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("fault") == BLANK_NAME).alias("blank_key_rows"),
+            F.count_if(F.col("fault") == feed.drop_reason).alias("faulty_rows"),
+            F.max(usable.cast("bigint")).alias("kept_rows"),
+            *(F.max_by(flag.cast("bigint"), last_usable).alias(name) for name, flag in flags.items()),
+        )
+    )
+
+
+def report_from_tallies(
+    tallies: DataFrame,
+    feed: Feed,
+    columns: Sequence[str],
+    input_path: str,
+    run_at: dt.datetime,
+    per: Sequence[str] = (),
+    notes: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Sum tallies over the cell ``columns`` into one report, or one for each ``per`` group."""
+    totals = tallies.groupBy(*per).agg(*_totals([*_LINE_COUNTERS, *_missing_counters(columns)]))
+    blank, faulty = F.col("blank_key_rows"), F.col("faulty_rows")
+    all_notes = {
+        # Nameless reading lines are not readings at all, so they do not count as dropped ones.
+        "dropped_rows": faulty if feed is READING_FEED else blank + faulty,
+        "deduped_rows": F.col("line_count") - blank - faulty - F.col("kept_rows"),
+        "blank_key_rows": blank,
+        **{name: F.lit(count) for name, count in (notes or {}).items()},
+    }
+    cleaned = totals.withColumns({"total_rows": F.col("kept_rows"), "duplicate_rows": F.lit(0).cast("bigint")})
+    return cleaned.select(*per, *_report(feed.dataset, input_path, run_at, feed.key, columns, all_notes))
+
+
+def cleaning_report(
+    lines: DataFrame, feed: Feed, input_path: str, run_at: dt.datetime, notes: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The report of a feed as cleaning leaves it, with notes on what cleaning removed."""
+    return report_from_tallies(tally_keys(lines, feed), feed, cell_columns(lines, feed), input_path, run_at, notes=notes)
+
+
+def daily_cleaning_reports(lines: DataFrame, feed: Feed, input_path: str, run_at: dt.datetime) -> DataFrame:
+    """A report for each day of arrival, whose lines are cleaned on their own. The day is its ``run``."""
+    tallies = tally_keys(lines, feed, per=[F.to_date("received_at").alias("run")])
+    reports = report_from_tallies(tallies, feed, cell_columns(lines, feed), input_path, run_at, per=["run"])
+    return reports.withColumn("run", F.col("run").cast("string"))
+
+
+def flatten_reports(reports: DataFrame) -> DataFrame:
+    return reports.select(
+        "dataset",
+        F.array_join("primary_key", ",").alias("primary_key"),
+        "metrics.*",
+        *(F.col("notes")[name].alias(name) for name in ("dropped_rows", "deduped_rows")),
+        "run",
+    )
+
+
+def quality_drift(daily_reports: DataFrame) -> DataFrame:
+    """Each day's figures beside the missing rate of the report before it."""
+    by_day = Window.partitionBy("dataset").orderBy("report_date")
+    return (
+        flatten_reports(daily_reports)
+        .withColumn("report_date", F.col("run").cast("date"))
+        .select(
+            "report_date", "total_rows", "missing_cells", "missing_rate", "dropped_rows", "deduped_rows",
+            F.lag("missing_rate").over(by_day).alias("previous_missing_rate"),
+        )
+    )
+
+
+def file_verdicts(lines: DataFrame, points: DataFrame) -> DataFrame:
+    """Each reading file's tallies, and whether the stored table's constraints let it load.
+
+    A file is ``accepted`` unless a line that it keeps names an unregistered point or has an overlong
+    remark. A fault in a dropped or superseded line does not count.
+    """
+    counters = [*_LINE_COUNTERS, *_missing_counters(cell_columns(lines, READING_FEED)), "long_remark_rows"]
+    keys = tally_keys(lines, READING_FEED, per=["file_id"], kept_flags={"long_remark_rows": too_long("remark")})
+    # A logger's lines are down to one row per file by now. Both sides are shuffled for this join alone,
+    # so adaptive execution splits a name that is in very many files.
+    names = keys.groupBy("file_id", "point_name").agg(*_totals(counters))
+    register = points.select("point_name", F.lit(True).alias("registered"))
+    return (
+        names.join(register, "point_name", "left")
+        .withColumn("unknown_point_rows", F.when(F.col("registered").isNull(), F.col("kept_rows")))
+        .groupBy("file_id")
+        .agg(*_totals([*counters, "unknown_point_rows"]))
+        .withColumn("accepted", (F.col("unknown_point_rows") == 0) & (F.col("long_remark_rows") == 0))
+    )
+
+
+def cleaning_counters(lines: DataFrame, feed: Feed, by: str = "crew") -> DataFrame:
+    """Account for every line under the value of its own ``by`` cell; the four outcomes add up."""
+    delivered = type_lines(lines, feed).select(by, "fault", F.lit(False).alias("kept"))
+    kept = clean_lines(lines, feed).select(by, F.lit(True).alias("kept"))
+    line = ~F.col("kept")
+    return (
+        delivered.unionByName(kept, allowMissingColumns=True)
+        .groupBy(F.lit(feed.name).alias("feed"), by)
+        .agg(
+            F.count_if(line).alias("input_rows"),
+            F.count_if(F.col("fault") == BLANK_NAME).alias("blank_key_rows"),
+            F.count_if(F.col("fault") == feed.drop_reason).alias("dropped_rows"),
+            (F.count_if(line & F.col("fault").isNull()) - F.count_if("kept")).alias("deduped_rows"),
+            F.count_if("kept").alias("kept_rows"),
+        )
+    )
+
+
+def column_profile(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Missing and unreadable cells of each raw column, in one pass without a shuffle of lines."""
+
+    def counts(name: str) -> Column:
+        missing = cells.is_missing(raw_cell(name))
+        unreadable = ~missing & feed.read(name).isNull() if name in feed.parsers else F.lit(False)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(missing).alias("missing_cells"),
+            F.count_if(unreadable).alias("unreadable_cells"),
+        )
+
+    return (
+        lines.agg(F.count("*").alias("total_rows"), F.array(*map(counts, cell_columns(lines, feed))).alias("columns"))
+        .select("total_rows", F.inline("columns"))
+        .select(
+            F.lit(feed.name).alias("feed"), "column_name", "total_rows", "missing_cells",
+            share(F.col("missing_cells"), F.col("total_rows")).alias("missing_rate"), "unreadable_cells",
+        )
+    )
+
+
+def duplicate_profile(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Repeats of the raw key and of the whole raw line. All missing cells equal each other."""
+    texts = [cells.read_text(raw_cell(name)).alias(name) for name in cell_columns(lines, feed)]
+    distinct = (
+        lines.groupBy(*texts)
+        .agg(F.count("*").alias("_lines"))
+        .groupBy(*feed.key)
+        .agg(F.sum("_lines").alias("_lines"), F.count("*").alias("_variants"))
+        .agg(_total("_lines").alias("total_rows"), F.count("*").alias("key"), _total("_variants").alias("row"))
+        .unpivot("total_rows", ["key", "row"], "basis", "distinct_rows")
+    )
+    duplicates = F.col("total_rows") - F.col("distinct_rows")
+    return distinct.select(
+        F.lit(feed.name).alias("feed"), "basis", "total_rows", duplicates.alias("duplicate_rows"),
+        share(duplicates, F.col("total_rows")).alias("duplicate_rate"),
+    )
+
+
+def constraint_audit(lines: DataFrame, feed: Feed) -> DataFrame:
+    """For each not-null, length and uniqueness rule, how many raw lines break it and which is the first."""
+    rules = {rule: F.col(name).isNull() for name, rule in _NOT_NULL_RULES.items() if name in feed.columns}
+    rules |= {rule: too_long(name) for name, rule in _LENGTH_RULES.items() if name in feed.columns}
+    per_key = (
+        type_lines(lines, feed)
+        .groupBy(*feed.key)
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("line_id").alias("first"),
+            *(F.count_if(broken).alias(f"{rule}_lines") for rule, broken in rules.items()),
+            *(F.min(F.when(broken, F.col("line_id"))).alias(f"{rule}_first") for rule, broken in rules.items()),
+        )
+    )
+    repeated = (F.col("lines") > 1) & F.expr(" AND ".join(f"{name} IS NOT NULL" for name in feed.key))
+    per_key = per_key.withColumns(
+        {"key_repeated_lines": F.when(repeated, F.col("lines") - 1), "key_repeated_first": F.when(repeated, F.col("first"))}
+    )
+    findings = [
+        F.struct(
+            F.lit(rule).alias("rule_name"),
+            _total(f"{rule}_lines").alias("violating_lines"),
+            F.min(f"{rule}_first").alias("first_line_id"),
+        )
+        for rule in (*rules, "key_repeated")
+    ]
+    return per_key.agg(F.array(*findings).alias("findings")).select(F.lit(feed.name).alias("feed"), F.inline("findings"))
+
+
+def _report(
+    dataset: str,
+    input_path: str,
+    run_at: dt.datetime,
+    primary_key: Sequence[str] | None,
+    columns: Sequence[str],
+    notes: Mapping[str, Column],
+) -> list[Column]:
+    """The report's fields, from ``total_rows``, ``duplicate_rows`` and the missing counters."""
+    missing = dict(zip(columns, map(F.col, _missing_counters(columns))))
+    missing_cells = sum(missing.values(), F.lit(0).cast("bigint"))
+    rows, duplicates = F.col("total_rows"), F.col("duplicate_rows")
+    return [
+        F.lit(dataset).alias("dataset"),
+        F.lit(run_at.isoformat(timespec="seconds")).alias("generated_at"),
+        F.lit(input_path).alias("input_path"),
+        F.lit(list(primary_key) if primary_key else None).cast("array<string>").alias("primary_key"),
+        F.struct(
+            rows,
+            duplicates,
+            missing_cells.alias("missing_cells"),
+            share(missing_cells, rows * len(columns)).alias("missing_rate"),
+            share(duplicates, rows).alias("duplicate_rate"),
+        ).alias("metrics"),
+        _count_map(missing).alias("column_missing"),
+        _count_map(notes).alias("notes"),
+    ]
+
+
+def _count_map(counts: Mapping[str, Column]) -> Column:
+    entries = [part for name, count in counts.items() for part in (F.lit(name), count)]
+    return F.create_map(*entries).cast("map<string, bigint>")
+
+
+def _missing_counters(columns: Sequence[str]) -> list[str]:
+    """Counter names go by position, since a CSV header can hold any text."""
+    return [f"missing_{place}" for place in range(len(columns))]
+
+
+def _total(counter: str) -> Column:
+    return F.coalesce(F.sum(counter), F.lit(0))
+
+
+def _totals(counters: Sequence[str]) -> list[Column]:
+    return [_total(counter).alias(counter) for counter in counters]
