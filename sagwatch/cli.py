@@ -1,0 +1,244 @@
+"""The command line: ``python -m sagwatch COMMAND ...``. The exit status is 1 if a job is refused or fails."""
+
+import argparse
+import datetime as dt
+import logging
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sagwatch.functions.rules import Calendar, RiskRule
+from sagwatch.operators import neighbours, samples, series
+from sagwatch.operators.cleaning import MissingColumnsError
+from sagwatch.operators.roads import Layout
+from sagwatch.operators.statements import run_statement
+from sagwatch.plans import exports, imports, learning
+from sagwatch.plans.daily import DailyRun, StageFailedError
+from sagwatch.plans.full_run import STAGES, full_run
+from sagwatch.plans.imports import Delivery, LoadRefusedError
+from sagwatch.plans.survey_plan import NoMainRoadError, plan_survey
+from sagwatch.schemas import POINT_COLUMNS, READING_COLUMNS
+from sagwatch.session import create_session
+from sagwatch.sources.csv_files import read_csv_lines, read_uploads
+from sagwatch.sources.outputs import Output, publish
+from sagwatch.sources.road_layers import ROAD_FORMATS, read_road_layer
+from sagwatch.sources.warehouse import Warehouse
+from sagwatch.streaming.readings import CsvFolderIngest
+
+log = logging.getLogger("sagwatch")
+
+_PARAMETER_TYPES = {"text": str, "int": int, "number": float, "date": dt.date.fromisoformat}
+_MODELS = {"early-risk": learning.train_early_risk, "next-rate": learning.train_next_rate}
+
+Result = DataFrame | Mapping[str, Output | str]
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        result = options.job(Warehouse(spark or create_session(options.master), options.warehouse), options)
+    except (MissingColumnsError, LoadRefusedError, NoMainRoadError, StageFailedError) as error:
+        log.error("%s", error, exc_info=error.__cause__)
+        return 1
+    if isinstance(result, DataFrame) and options.save_to:
+        result = {"result": publish(result, options.save_to)}
+    if isinstance(result, DataFrame):
+        result.show(options.show, truncate=False)
+    else:
+        for name, output in result.items():
+            print(f"{name}: {output.path if isinstance(output, Output) else output}")
+    return 0
+
+
+def _run(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Import both deliveries from scratch, then write the report, chart data and training sets."""
+    points = options.points and _delivery(warehouse, options.points, POINT_COLUMNS, options)
+    readings = options.readings and _delivery(warehouse, options.readings, READING_COLUMNS, options)
+    return full_run(warehouse, points, readings, options.stage or STAGES)
+
+
+def _import(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Empty both tables, import the points and the readings, and show the row counts."""
+    points = _delivery(warehouse, options.points, POINT_COLUMNS, options)
+    return imports.import_from_scratch(warehouse, points, _readings(warehouse, options))
+
+
+def _import_points(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Replace the register of points."""
+    imports.import_points(warehouse, _delivery(warehouse, options.points, POINT_COLUMNS, options), options.cascade)
+    return warehouse.row_counts()
+
+
+def _import_readings(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Upsert reading files, each all or nothing, or line by line with a quarantine."""
+    job = imports.import_reading_lines if options.quarantine else imports.import_reading_files
+    job(warehouse, _readings(warehouse, options))
+    return warehouse.row_counts()
+
+
+def _import_uploads(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Upsert hand-made sheets of any column layout, and show the refused ones."""
+    uploads = read_uploads(warehouse.spark, options.uploads)
+    refused = imports.import_uploads(warehouse, Delivery(uploads, options.uploads))
+    return uploads.select("upload_id", "file_name").join(refused, "upload_id")
+
+
+def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Upsert one range of observation dates and leave the rest of the history untouched."""
+    return imports.backfill(warehouse, _readings(warehouse, options), options.first_day, options.last_day).orderBy("obs_month")
+
+
+def _daily(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Load the files up to a day on top of the history, then analyse and export. Safe to repeat."""
+    return DailyRun(warehouse, _readings(warehouse, options), options.date, options.retries, options.retry_delay).run()
+
+
+def _watch(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Upsert the CSV files that arrive in a folder, as a stream that resumes where it stopped."""
+    job = CsvFolderIngest(warehouse, options.folder)
+    job.start(job.arrivals(), options.every).awaitTermination()
+    return warehouse.row_counts()
+
+
+def _analyse(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Report the ten most settled points, and the worst one's trend and neighbours."""
+    report = full_run(warehouse, stages=["analysis"])["analysis"].read()
+    return report.orderBy(report["report_block"] == "nearby", "report_block", "row_no")
+
+
+def _trend(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Show one point's readings."""
+    return series.point_trend(warehouse.readings.read(), options.point)
+
+
+def _nearby(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Show the points around one point."""
+    return neighbours.points_near(warehouse.points.read(), options.point, options.radius)
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Run a statement over survey_points and settlement_observations."""
+    return run_statement(warehouse.points.read(), warehouse.readings.read(), options.statement, dict(options.param))
+
+
+def _export_training(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Write the fine-tuning and evaluation sets as JSON lines."""
+    return exports.export_training_sets(
+        warehouse.points.read(),
+        warehouse.readings.read(),
+        options.out or warehouse.path("output"),
+        limit=options.limit,
+        dataset_tag=options.tag,
+        figure_paths=options.figure,
+        rule=RiskRule(options.medium_mm, options.high_mm),
+    )
+
+
+def _export_csv(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Write both tables as CSV that the imports can read."""
+    return exports.export_tables_csv(warehouse.points.read(), warehouse.readings.read(), options.out or warehouse.path("output"))
+
+
+def _plan_survey(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Set out the longest main road of a layer, and write its points and schedule under survey_plan."""
+    roads = read_road_layer(warehouse.spark, options.roads, options.format)
+    layout = Layout(options.interval, options.max_points, options.start_chainage, options.zone)
+    plan = plan_survey(roads, warehouse.path("survey_plan"), layout, Calendar(options.start, options.periods))
+    return plan.orderBy("period", "point_name")
+
+
+def _train(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Train a model on the stored readings, save it under models, and show its held-out quality."""
+    return _MODELS[options.model](warehouse.readings.read(), warehouse.path("models")).quality
+
+
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> Result:
+    """Fold the upserts into one copy of the readings, and list the folders that are no longer read."""
+    warehouse.readings.compact()
+    return {"superseded": " ".join(warehouse.points.versions.superseded() + warehouse.readings.versions.superseded())}
+
+
+def _readings(warehouse: Warehouse, options: argparse.Namespace) -> Delivery:
+    return _delivery(warehouse, options.readings, READING_COLUMNS, options)
+
+
+def _delivery(warehouse: Warehouse, path: str, required: Sequence[str], options: argparse.Namespace) -> Delivery:
+    if path.rstrip("/").endswith(".parquet"):
+        return Delivery(warehouse.spark.read.parquet(path), path)
+    return Delivery(read_csv_lines(warehouse.spark, path, required, multiline=not options.split_files), path)
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    declaration, separator, value = text.partition("=")
+    name, _, kind = declaration.partition(":")
+    if not separator or (kind or "text") not in _PARAMETER_TYPES:
+        raise argparse.ArgumentTypeError(f"expected NAME[:{'|'.join(_PARAMETER_TYPES)}]=VALUE")
+    return name, _PARAMETER_TYPES[kind or "text"](value)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("sagwatch", description="Ground-settlement monitoring on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    day = dt.date.fromisoformat
+
+    def command(name: str, job: Callable[[Warehouse, argparse.Namespace], Result], *deliveries: str) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        sub.set_defaults(job=job)
+        sub.add_argument("warehouse", help="the folder of the stored tables and outputs")
+        sub.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        sub.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows of a result to print")
+        sub.add_argument("--save-to", metavar="FOLDER", help="write the whole result as Parquet instead of printing it")
+        for delivery in deliveries:
+            sub.add_argument(delivery, help="CSV files, or a feed table whose path ends in .parquet")
+        if deliveries:
+            sub.add_argument("--split-files", action="store_true", help="split large CSV files; no cell may hold a line break")
+        return sub
+
+    sub = command("run", _run, "--points", "--readings")
+    sub.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
+    command("import", _import, "points", "readings")
+    sub = command("import-points", _import_points, "points")
+    sub.add_argument("--cascade", action="store_true", help="empty the stored readings as well")
+    sub = command("import-readings", _import_readings, "readings")
+    sub.add_argument("--quarantine", action="store_true", help="set bad lines aside instead of refusing their file")
+    command("import-uploads", _import_uploads).add_argument("uploads", help="the uploaded CSV files")
+    sub = command("backfill", _backfill, "readings")
+    sub.add_argument("first_day", type=day)
+    sub.add_argument("last_day", type=day)
+    sub = command("daily", _daily, "readings")
+    sub.add_argument("date", type=day, help="the run date")
+    sub.add_argument("--retries", type=int, default=1)
+    sub.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
+    sub = command("watch", _watch)
+    sub.add_argument("folder")
+    sub.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'; by default stop when caught up")
+    command("analyse", _analyse)
+    command("trend", _trend).add_argument("point")
+    sub = command("nearby", _nearby)
+    sub.add_argument("point")
+    sub.add_argument("--radius", type=float, default=neighbours.DEFAULT_RADIUS_M, metavar="METRES")
+    sub = command("sql", _sql)
+    sub.add_argument("statement")
+    sub.add_argument("--param", type=_parameter, action="append", default=[], metavar="NAME[:TYPE]=VALUE")
+    sub = command("export-training", _export_training)
+    sub.add_argument("--out", metavar="FOLDER")
+    sub.add_argument("--limit", type=int, help="only the first points by name")
+    sub.add_argument("--tag", default=samples.DEFAULT_DATASET_TAG, help="the dataset tag in each sample's meta")
+    sub.add_argument("--figure", action="append", default=[], metavar="PATH", help="a figure path for meta; may be repeated")
+    sub.add_argument("--medium-mm", type=float, default=RiskRule.medium_mm)
+    sub.add_argument("--high-mm", type=float, default=RiskRule.high_mm)
+    command("export-csv", _export_csv).add_argument("--out", metavar="FOLDER")
+    sub = command("plan-survey", _plan_survey)
+    sub.add_argument("roads", help="the road layer")
+    sub.add_argument("--format", choices=ROAD_FORMATS, default="parquet")
+    sub.add_argument("--interval", type=int, default=Layout.interval_m, metavar="METRES")
+    sub.add_argument("--max-points", type=int, default=Layout.max_points)
+    sub.add_argument("--start-chainage", type=int, default=Layout.start_chainage_m, metavar="METRES")
+    sub.add_argument("--zone", type=int, default=Layout.zone, help="the UTM zone in which lengths are measured")
+    sub.add_argument("--start", type=day, default=Calendar.start)
+    sub.add_argument("--periods", type=int, default=Calendar.periods)
+    command("train", _train).add_argument("model", choices=_MODELS)
+    command("compact", _compact)
+    return parser

@@ -19,6 +19,7 @@ _PADDING = r"\p{IsWhite_Space}*+"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DAY = r"(?:19|20)[0-9]{2}(?:-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}"
 _TIME_OF_DAY = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_PLAIN_NUMBER = r"\A-?[0-9]{1,15}+(?:\.[0-9]++)?+\z"
 _NUMBER_CELL = rf"\A{_PADDING}({_DECIMAL}){_PADDING}\z"
 _DATE_CELL = rf"\A{_PADDING}({_DAY})(?:{_TIME_OF_DAY})?{_PADDING}\z"
 
@@ -29,12 +30,13 @@ def column_named(name: str) -> Column:
 
 
 def is_missing(cell: Column) -> Column:
-    return cell.isNull() | cell.isin(*MISSING_MARKERS)
+    return read_text(cell).isNull()
 
 
 def read_text(cell: Column) -> Column:
     """The cell as typed, or null if it is missing."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    markers = F.split(F.lit(",".join(MISSING_MARKERS)), ",")
+    return F.when(~F.array_contains(markers, cell), cell)
 
 
 def read_name(cell: Column) -> Column:
@@ -45,8 +47,8 @@ def read_name(cell: Column) -> Column:
 def read_number(cell: Column) -> Column:
     """A finite decimal in ASCII digits. A plain cast would also accept ``1d``, ``0x1p3`` and ``inf``."""
     number = F.get(F.regexp_extract_all(cell, F.lit(_NUMBER_CELL), 1), 0).try_cast("double")
-    # Taking the remainder by infinity keeps a finite number and turns an overflow like 1e999 into NaN.
-    return F.nanvl(number % float("inf"), F.lit(None))
+    # Nearly all cells are plain, and recognising those first halves the cost of the column.
+    return F.when(cell.rlike(_PLAIN_NUMBER), cell.try_cast("double")).when(F.abs(number) < float("inf"), number)
 
 
 def read_whole_number(cell: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sagwatch.functions import geodesy
-from sagwatch.operators.cleaning import POINT_FEED, READING_FEED, usable_lines
+from sagwatch.operators.cleaning import POINT_FEED, without_faults
 from sagwatch.operators.joins import lookup_join
 from sagwatch.operators.ordering import keep_last
 from sagwatch.schemas import POINT_VALUES, READING_COLUMNS, READING_KEY, READING_VALUES, WGS84_SRID
@@ -21,11 +21,11 @@ def point_geometry() -> Column:
     return F.when(lon.isNotNull() & lat.isNotNull(), geometry)
 
 
-def accepted_readings(lines: DataFrame, verdicts: DataFrame, order: tuple[str, ...] = ("line_id",)) -> DataFrame:
+def accepted_readings(typed_lines: DataFrame, verdicts: DataFrame, order: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """The last usable line of each point and day among the files that the verdicts accept."""
     refused = verdicts.filter(~F.col("accepted")).select("file_id")
-    accepted = lookup_join(lines, refused, ["file_id"], "left_anti", spread_by="line_id")
-    return keep_last(usable_lines(accepted, READING_FEED), READING_KEY, order)
+    accepted = lookup_join(without_faults(typed_lines), refused, ["file_id"], "left_anti", spread_by="line_id")
+    return keep_last(accepted, READING_KEY, order)
 
 
 def compare_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:

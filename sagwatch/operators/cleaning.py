@@ -16,6 +16,8 @@ from sagwatch.operators.ordering import keep_last
 from sagwatch.schemas import ARRIVAL_COLUMNS, POINT_COLUMNS, POINT_KEY, READING_COLUMNS, READING_KEY, TEXT_LIMITS
 from sagwatch.sources.scratch import checkpoint
 
+FAULT = "_fault"
+
 # Why a line is not loaded.
 BLANK_NAME = "blank_name"
 NO_POSITION = "no_position"
@@ -50,9 +52,17 @@ class Feed:
         parser = cells.read_name if name == "point_name" else self.parsers.get(name, cells.read_text)
         return parser(raw_cell(name))
 
+    def typed_key(self) -> Column:
+        """Generator: the key's typed columns.
+
+        Catalyst copies a projection's expressions into every filter that it pushes down. It pushes none
+        below a generator, so the key is parsed once however often it is tested.
+        """
+        return F.inline(F.array(F.struct(*(self.read(name).alias(name) for name in self.key))))
+
     def fault(self) -> Column:
-        """Why a raw line is unusable, or null if it is usable."""
-        return F.when(self.read("point_name").isNull(), BLANK_NAME).when(self.drops(), self.drop_reason)
+        """Why a line with a typed key and otherwise raw cells is unusable; null if it is usable."""
+        return F.when(F.col("point_name").isNull(), BLANK_NAME).when(self.drops(), self.drop_reason)
 
 
 def raw_cell(name: str) -> Column:
@@ -82,7 +92,7 @@ READING_FEED = Feed(
         "cumulative_settlement": cells.read_number,
     },
     drop_reason=BAD_DATE,
-    drops=lambda: cells.read_date(raw_cell("obs_date")).isNull(),
+    drops=lambda: F.col("obs_date").isNull(),
 )
 
 
@@ -96,7 +106,7 @@ def require_columns(present: Iterable[str], required: Sequence[str], source: str
 def cell_columns(lines: DataFrame, feed: Feed) -> list[str]:
     """The columns that came from the CSV cells, extra ones included. Fails if a required one is absent."""
     require_columns(lines.columns, feed.columns, feed.name)
-    return [name for name in lines.columns if name not in ARRIVAL_COLUMNS]
+    return [name for name in lines.columns if name not in (*ARRIVAL_COLUMNS, FAULT)]
 
 
 def too_long(name: str, text: Column | None = None) -> Column:
@@ -105,15 +115,21 @@ def too_long(name: str, text: Column | None = None) -> Column:
 
 
 def type_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every line with its cells typed, and its ``fault`` if it is unusable."""
-    typed = [feed.read(name).alias(name) for name in cell_columns(lines, feed)]
+    """Every line with its cells typed, and in the column ``FAULT`` the reason if it is unusable."""
+    names = cell_columns(lines, feed)
     arrival = [name for name in lines.columns if name in ARRIVAL_COLUMNS]
-    return lines.select(*arrival, *typed, feed.fault().alias("fault"))
+    keyed = lines.select(*arrival, feed.typed_key(), *(cells.column_named(name) for name in names if name not in feed.key))
+    typed = (name if name in feed.key else feed.read(name).alias(name) for name in names)
+    return keyed.select(*arrival, *typed, feed.fault().alias(FAULT))
+
+
+def without_faults(typed_lines: DataFrame) -> DataFrame:
+    return typed_lines.filter(F.col(FAULT).isNull()).drop(FAULT)
 
 
 def usable_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed lines without a fault. Keys may repeat."""
-    return type_lines(lines, feed).filter(F.col("fault").isNull()).drop("fault")
+    return without_faults(type_lines(lines, feed))
 
 
 def clean_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -124,8 +140,8 @@ def clean_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 def discarded_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Every line that ``clean_lines`` does not keep, with its ``reason`` and the line that replaced it."""
     arrival = [name for name in ("line_id", "file_id") if name in lines.columns]
-    keys = checkpoint(type_lines(lines, feed).select(*arrival, *feed.key, "fault"))
-    usable = F.col("fault").isNull()
+    keys = checkpoint(type_lines(lines, feed).select(*arrival, *feed.key, FAULT))
+    usable = F.col(FAULT).isNull()
     winners = (
         keys.filter(usable)
         .groupBy(*feed.key)
@@ -137,16 +153,15 @@ def discarded_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         .filter(F.col("line_id") != F.col("kept_line_id"))
         .select(*arrival, F.lit(SUPERSEDED).alias("reason"), "kept_line_id")
     )
-    faulty = keys.filter(~usable).select(*arrival, F.col("fault").alias("reason"))
+    faulty = keys.filter(~usable).select(*arrival, F.col(FAULT).alias("reason"))
     return superseded.unionByName(faulty, allowMissingColumns=True)
 
 
-def mark_registered(rows: DataFrame, points: DataFrame, spread_by: str, name: Column | None = None) -> DataFrame:
-    """Add ``registered``: whether the row's ``name``, by default its ``point_name``, is exactly a point's."""
-    register = points.select(F.col("point_name").alias("_name"), F.lit(True).alias("registered"))
-    named = rows.withColumn("_name", F.col("point_name") if name is None else name)
-    marked = lookup_join(named, register, ["_name"], "left", spread_by)
-    return marked.withColumn("registered", F.col("registered").isNotNull()).drop("_name")
+def mark_registered(rows: DataFrame, points: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``registered``: whether the row's ``point_name`` is exactly that of a point."""
+    register = points.select("point_name", F.lit(True).alias("registered"))
+    marked = lookup_join(rows, register, ["point_name"], "left", spread_by)
+    return marked.withColumn("registered", F.col("registered").isNotNull())
 
 
 def screen_reading_lines(lines: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -162,5 +177,6 @@ def screen_reading_lines(lines: DataFrame, points: DataFrame) -> tuple[DataFrame
         READING_FEED.fault(),
         F.when(~F.col("registered"), UNKNOWN_POINT).when(too_long("remark", READING_FEED.read("remark")), LONG_REMARK),
     )
-    marked = mark_registered(lines, points, spread_by="line_id", name=READING_FEED.read("point_name"))
-    return valid, marked.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("registered")
+    keyed = lines.select(F.struct("*").alias("raw"), READING_FEED.typed_key(), "line_id", "remark")
+    judged = mark_registered(keyed, points, spread_by="line_id").withColumn("reason", reason)
+    return valid, judged.dropna(subset="reason").select(F.col("raw").withField("reason", F.col("reason")).alias("raw")).select("raw.*")

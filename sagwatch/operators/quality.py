@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sagwatch.functions import cells
 from sagwatch.operators.cleaning import (
     BLANK_NAME,
+    FAULT,
     READING_FEED,
     Feed,
     cell_columns,
@@ -70,28 +71,24 @@ def table_report(
 
 
 def tally_keys(
-    lines: DataFrame, feed: Feed, per: Sequence[str | Column] = (), kept_flags: Mapping[str, Column] | None = None
+    typed_lines: DataFrame, feed: Feed, per: Sequence[str | Column] = (), kept_flags: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Tally each key's lines, cleaning every ``per`` group on its own.
 
     ``kept_flags`` are further conditions to count on the typed line that is kept. Only numbers are
     aggregated, never the lines' text, which keeps this a hash aggregation with a small shuffle.
     """
-    columns = cell_columns(lines, feed)
-    usable = F.col("fault").isNull()
+    columns = cell_columns(typed_lines, feed)
+    usable = F.col(FAULT).isNull()
     flags = dict(zip(_missing_counters(columns), (cells.column_named(name).isNull() for name in columns)))
     flags.update(kept_flags or {})
     last_usable = F.when(usable, F.col("line_id"))
-    return (
-        type_lines(lines, feed)
-        .groupBy(*per, *feed.key)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("fault") == BLANK_NAME).alias("blank_key_rows"),
-            F.count_if(F.col("fault") == feed.drop_reason).alias("faulty_rows"),
-            F.max(usable.cast("bigint")).alias("kept_rows"),
-            *(F.max_by(flag.cast("bigint"), last_usable).alias(name) for name, flag in flags.items()),
-        )
+    return typed_lines.groupBy(*per, *feed.key).agg(
+        F.count("*").alias("line_count"),
+        F.count_if(F.col(FAULT) == BLANK_NAME).alias("blank_key_rows"),
+        F.count_if(F.col(FAULT) == feed.drop_reason).alias("faulty_rows"),
+        F.max(usable.cast("bigint")).alias("kept_rows"),
+        *(F.max_by(flag.cast("bigint"), last_usable).alias(name) for name, flag in flags.items()),
     )
 
 
@@ -122,12 +119,13 @@ def cleaning_report(
     lines: DataFrame, feed: Feed, input_path: str, run_at: dt.datetime, notes: Mapping[str, int] | None = None
 ) -> DataFrame:
     """The report of a feed as cleaning leaves it, with notes on what cleaning removed."""
-    return report_from_tallies(tally_keys(lines, feed), feed, cell_columns(lines, feed), input_path, run_at, notes=notes)
+    tallies = tally_keys(type_lines(lines, feed), feed)
+    return report_from_tallies(tallies, feed, cell_columns(lines, feed), input_path, run_at, notes=notes)
 
 
 def daily_cleaning_reports(lines: DataFrame, feed: Feed, input_path: str, run_at: dt.datetime) -> DataFrame:
     """A report for each day of arrival, whose lines are cleaned on their own. The day is its ``run``."""
-    tallies = tally_keys(lines, feed, per=[F.to_date("received_at").alias("run")])
+    tallies = tally_keys(type_lines(lines, feed), feed, per=[F.to_date("received_at").alias("run")])
     reports = report_from_tallies(tallies, feed, cell_columns(lines, feed), input_path, run_at, per=["run"])
     return reports.withColumn("run", F.col("run").cast("string"))
 
@@ -155,14 +153,14 @@ def quality_drift(daily_reports: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(lines: DataFrame, points: DataFrame) -> DataFrame:
+def file_verdicts(typed_lines: DataFrame, points: DataFrame) -> DataFrame:
     """Each reading file's tallies, and whether the stored table's constraints let it load.
 
     A file is ``accepted`` unless a line that it keeps names an unregistered point or has an overlong
     remark. A fault in a dropped or superseded line does not count.
     """
-    counters = [*_LINE_COUNTERS, *_missing_counters(cell_columns(lines, READING_FEED)), "long_remark_rows"]
-    keys = tally_keys(lines, READING_FEED, per=["file_id"], kept_flags={"long_remark_rows": too_long("remark")})
+    counters = [*_LINE_COUNTERS, *_missing_counters(cell_columns(typed_lines, READING_FEED)), "long_remark_rows"]
+    keys = tally_keys(typed_lines, READING_FEED, per=["file_id"], kept_flags={"long_remark_rows": too_long("remark")})
     # A logger's lines are down to one row per file by now. Both sides are shuffled for this join alone,
     # so adaptive execution splits a name that is in very many files.
     names = keys.groupBy("file_id", "point_name").agg(*_totals(counters))
@@ -178,7 +176,7 @@ def file_verdicts(lines: DataFrame, points: DataFrame) -> DataFrame:
 
 def cleaning_counters(lines: DataFrame, feed: Feed, by: str = "crew") -> DataFrame:
     """Account for every line under the value of its own ``by`` cell; the four outcomes add up."""
-    delivered = type_lines(lines, feed).select(by, "fault", F.lit(False).alias("kept"))
+    delivered = type_lines(lines, feed).select(by, FAULT, F.lit(False).alias("kept"))
     kept = clean_lines(lines, feed).select(by, F.lit(True).alias("kept"))
     line = ~F.col("kept")
     return (
@@ -186,9 +184,9 @@ def cleaning_counters(lines: DataFrame, feed: Feed, by: str = "crew") -> DataFra
         .groupBy(F.lit(feed.name).alias("feed"), by)
         .agg(
             F.count_if(line).alias("input_rows"),
-            F.count_if(F.col("fault") == BLANK_NAME).alias("blank_key_rows"),
-            F.count_if(F.col("fault") == feed.drop_reason).alias("dropped_rows"),
-            (F.count_if(line & F.col("fault").isNull()) - F.count_if("kept")).alias("deduped_rows"),
+            F.count_if(F.col(FAULT) == BLANK_NAME).alias("blank_key_rows"),
+            F.count_if(F.col(FAULT) == feed.drop_reason).alias("dropped_rows"),
+            (F.count_if(line & F.col(FAULT).isNull()) - F.count_if("kept")).alias("deduped_rows"),
             F.count_if("kept").alias("kept_rows"),
         )
     )

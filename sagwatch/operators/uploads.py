@@ -33,7 +33,9 @@ def check_headers(uploads: DataFrame) -> DataFrame:
 def unreadable_uploads(uploads: DataFrame) -> DataFrame:
     """The files that ``scan_uploads`` skips, with a ``reason`` and any ``missing_columns``."""
     absent = F.when(F.col("reason") == MISSING_COLUMNS, F.array_join(_absent_from(F.col("header")), ","))
-    return _parse(uploads).select("upload_id", "reason", absent.alias("missing_columns")).dropna(subset="reason")
+    # A filter on the reason would be pushed below the parsing and repeat it for every record.
+    finding = F.when(F.col("reason").isNotNull(), F.array(F.struct("reason", absent.alias("missing_columns"))))
+    return _parse(uploads).select("upload_id", F.inline(finding))
 
 
 def scan_uploads(uploads: DataFrame) -> DataFrame:

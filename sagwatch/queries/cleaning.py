@@ -82,7 +82,8 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the import would accept each delivered file, and why not, without loading anything."""
-    verdicts = quality.file_verdicts(read_table(spark, data_dir, READING_FEED.name), read_points(spark, data_dir))
+    lines = cleaning.type_lines(read_table(spark, data_dir, READING_FEED.name), READING_FEED)
+    verdicts = quality.file_verdicts(lines, read_points(spark, data_dir))
     return verdicts.select("file_id", "line_count", "kept_rows", "unknown_point_rows", "long_remark_rows", "accepted")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sagwatch.operators import changes, summary
+from sagwatch.operators.cleaning import READING_FEED, type_lines
 from sagwatch.operators.quality import file_verdicts
 from sagwatch.plans import imports
 from sagwatch.plans.daily import DailyRun, file_days
@@ -72,7 +73,7 @@ def daily_run_with_retry(spark: SparkSession, data_dir: str, runs: int = 2) -> D
 def risk_changes_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points whose risk level would rise or fall if the delivered files were loaded. Loads nothing."""
     points, stored = read_points(spark, data_dir), read_readings(spark, data_dir)
-    lines = read_table(spark, data_dir, "observation_feed")
+    lines = type_lines(read_table(spark, data_dir, "observation_feed"), READING_FEED)
     verdicts = checkpoint(file_verdicts(lines, points).select("file_id", "accepted"))
     return summary.risk_changes(stored, changes.merge_readings(stored, changes.accepted_readings(lines, verdicts)), points)
 

@@ -13,6 +13,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _open(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _open(spark, folder)

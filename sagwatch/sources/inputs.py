@@ -2,13 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sagwatch.sources import files
+
+# Tables whose rows take far longer to parse or project than to shuffle, with the id that spreads them.
+# If such a table is too small to give most cores a split, it is spread first.
+_COSTLY_ROWS = {"observation_feed": "line_id", "csv_uploads": "upload_id", "roads": "road_id"}
+_BYTES_PER_CORE = 2 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    if name in _COSTLY_ROWS and files.total_bytes(spark, path) < cores * _BYTES_PER_CORE:
+        return table.repartition(cores, _COSTLY_ROWS[name])
+    return table
 
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:

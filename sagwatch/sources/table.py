@@ -104,10 +104,6 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns; those that the rows lack are null."""
-        present = set(rows.columns)
-        return rows.select(
-            *(
-                (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-                for field in self.schema
-            )
-        )
+        present = {name: f"`{name}`" for name in rows.columns}
+        kinds = {field.name: field.dataType.simpleString() for field in self.schema}
+        return rows.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kinds[name]}) AS `{name}`" for name in kinds))
