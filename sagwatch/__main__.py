@@ -1,6 +1,6 @@
 import sys
 
-from sagwatch.cli import main
+from sagwatch.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -1,4 +1,7 @@
-"""Reading hand-typed text cells. Text that cannot be read becomes null and never fails a job."""
+"""Reading hand-typed text cells. Text that cannot be read becomes null and never fails a job.
+
+Every function takes the exact name of a column, as a CSV header spells it.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,54 +12,61 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 _PADDING = r"\p{IsWhite_Space}*+"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DAY = r"(?:19|20)[0-9]{2}(?:-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}"
 _TIME_OF_DAY = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_PLAIN_NUMBER = r"\A-?[0-9]{1,15}+(?:\.[0-9]++)?+\z"
+
+_NAME_CELL = rf"(?s)\A{_PADDING}(.*\P{{IsWhite_Space}})"
 _NUMBER_CELL = rf"\A{_PADDING}({_DECIMAL}){_PADDING}\z"
 _DATE_CELL = rf"\A{_PADDING}({_DAY})(?:{_TIME_OF_DAY})?{_PADDING}\z"
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if a CSV header put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """The name as an identifier, even if a header put dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def is_missing(cell: Column) -> Column:
-    return read_text(cell).isNull()
+def is_missing(name: str) -> Column:
+    return F.isnull(read_text(name))
 
 
-def read_text(cell: Column) -> Column:
+def read_text(name: str) -> Column:
     """The cell as typed, or null if it is missing."""
-    markers = F.split(F.lit(",".join(MISSING_MARKERS)), ",")
-    return F.when(~F.array_contains(markers, cell), cell)
+    return F.expr(_unless_missing(name))
 
 
-def read_name(cell: Column) -> Column:
-    """The cell without outer white space, or null if nothing is left. Leading zeros and case stay."""
-    return F.nullif(F.btrim(read_text(cell), F.lit(WHITE_SPACE)), F.lit(""))
+def read_name(name: str) -> Column:
+    """The cell without outer Unicode white space, or null if nothing is left. Leading zeros and case stay."""
+    return F.expr(_captured(_unless_missing(name), _NAME_CELL))
 
 
-def read_number(cell: Column) -> Column:
+def read_number(name: str) -> Column:
     """A finite decimal in ASCII digits. A plain cast would also accept ``1d``, ``0x1p3`` and ``inf``."""
-    number = F.get(F.regexp_extract_all(cell, F.lit(_NUMBER_CELL), 1), 0).try_cast("double")
-    # Nearly all cells are plain, and recognising those first halves the cost of the column.
-    return F.when(cell.rlike(_PLAIN_NUMBER), cell.try_cast("double")).when(F.abs(number) < float("inf"), number)
+    number = f"try_cast({_captured(_as_text(name), _NUMBER_CELL)} AS double)"
+    # 1e999 overflows to infinity, which times zero is NaN.
+    return F.expr(f"nanvl({number} + 0 * {number}, NULL)")
 
 
-def read_whole_number(cell: Column) -> Column:
-    """A number rounded half to even, or null beyond 32 bits."""
-    return F.rint(read_number(cell)).try_cast("int")
+def read_date(name: str) -> Column:
+    """A real day of 1900 to 2099 as ``yyyy-M-d`` or ``yyyy/M/d``. A valid time of day is cut off."""
+    return F.expr(f"try_cast(replace({_captured(_as_text(name), _DATE_CELL)}, '/', '-') AS date)")
 
 
-def read_date(cell: Column) -> Column:
-    """A real day of 1900 to 2099 as ``yyyy-M-d`` or ``yyyy/M/d``. A valid time of day is cut off."""
-    day = F.get(F.regexp_extract_all(cell, F.lit(_DATE_CELL), 1), 0)
-    return F.replace(day, F.lit("/"), F.lit("-")).try_cast("date")
+def whole_number(number: Column) -> Column:
+    """The number rounded half to even, or null beyond 32 bits."""
+    return F.rint(number).try_cast("int")
+
+
+def _as_text(name: str) -> str:
+    return f"string({quoted(name)})"
+
+
+def _unless_missing(name: str) -> str:
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return f"CASE WHEN {_as_text(name)} NOT IN ({markers}) THEN {_as_text(name)} END"
+
+
+def _captured(text: str, pattern: str) -> str:
+    """The pattern's first group, or null without a match, where ``regexp_extract`` would give empty text."""
+    return f"get(regexp_extract_all({text}, r'{pattern}', 1), 0)"

@@ -40,15 +40,22 @@ def ends_inside_quotes(record: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The record's fields, unquoted and untrimmed."""
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(_raw_fields(record), _unquote)).otherwise(F.split(record, ","))
 
 
-def field_named(fields: Column, header: Column, name: str) -> Column:
+def field_count(record: Column) -> Column:
+    return F.size(_raw_fields(record))
+
+
+def field_named(fields: Column | str, header: Column | str, name: str) -> Column:
     """The field under the first header cell called ``name``; null if the header or record lacks it."""
     return F.get(fields, (F.array_position(header, name) - 1).cast("int"))
 
 
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+
+
 def _unquote(field: Column) -> Column:
     inside, after = (F.regexp_extract(field, _QUOTED_FIELD, part) for part in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)

@@ -30,9 +30,9 @@ _CHORD_SQUARED = "(" + " + ".join(f"({axis} - near_{axis}) * ({axis} - near_{axi
 _BISECTIONS = 80
 
 
-def in_range(lon: Column, lat: Column) -> Column:
-    """Whether the degrees name a place on Earth; null if one is null."""
-    return lon.between(-180, 180) & lat.between(-90, 90)
+def in_range(lon: str, lat: str) -> Column:
+    """Whether the degrees in the columns named ``lon`` and ``lat`` are a place on Earth; null if one is null."""
+    return F.expr(f"{lon} >= -180 AND {lon} <= 180 AND {lat} >= -90 AND {lat} <= 90")
 
 
 def earth_centred(lon: str, lat: str, prefix: str = "") -> dict[str, Column]:

@@ -2,9 +2,9 @@
 
 Readings are decimals stored as doubles, and their means often end exactly on a rounding tie such as
 32.845. A floating-point sum would land on either side of the tie, depending on the order of the rows.
-Values are therefore added as whole counts of 10^-9 mm. That is exact for nine decimal places, gives
-the same answer under any partitioning, and is much cheaper than a cast to ``DecimalType``. The counts
-are held in doubles, so an absurd reading loses digits instead of overflowing and failing the job.
+Values are therefore added as whole counts of 10^-9 mm, which is much cheaper than a cast to
+``DecimalType``. The counts are held in doubles. A sum is exact, under any partitioning, up to nine
+million millimetres; a larger one, or an absurd reading, loses its last digits instead of failing the job.
 """
 
 from pyspark.sql import Column

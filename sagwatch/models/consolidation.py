@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sagwatch.operators.series import with_value
 
-_FITS = "point_name string, reading_count bigint, ultimate_mm double, remaining_mm double, tau_days double, rmse_mm double"
+_CURVE = ("ultimate_mm", "remaining_mm", "tau_days", "rmse_mm")
+_FITS = "point_name string, reading_count bigint, " + ", ".join(f"{name} double" for name in _CURVE)
 _GRID_STEPS = 48
 _HALVINGS = 24
 
@@ -17,11 +18,15 @@ _HALVINGS = 24
 def ultimate_settlement(
     readings: DataFrame, min_readings: int = 6, shortest_tau_days: float = 30.0, longest_tau_days: float = 3000.0
 ) -> DataFrame:
-    """The least-squares curve of every point with enough values, with days counted from its first one."""
+    """The least-squares curve of every point with enough values, with days counted from its first one.
+
+    A series has one value per day at most, so gathering it in one row is bounded by the calendar.
+    """
+    reading = F.struct(F.unix_date("obs_date").alias("day"), "cumulative_settlement")
     series = (
         with_value(readings)
         .groupBy("point_name")
-        .agg(F.sort_array(F.collect_list(F.struct(F.unix_date("obs_date").alias("day"), "cumulative_settlement"))).alias("series"))
+        .agg(F.sort_array(F.collect_list(reading)).alias("series"))
         .filter(F.size("series") >= min_readings)
         .select("point_name", F.col("series.day").alias("days"), F.col("series.cumulative_settlement").alias("values"))
     )
@@ -66,6 +71,6 @@ def _curve_fitter(shortest: float, longest: float) -> Callable[[Iterator[pa.Reco
         for _ in range(_HALVINGS):
             step, centre = step**0.5, best[2]
             best = better(better(best, centre / step), centre * step)
-        return pa.record_batch([batch["point_name"], counts, *best], names=[field.split()[0] for field in _FITS.split(", ")])
+        return pa.record_batch([batch["point_name"], counts, *best], names=["point_name", "reading_count", *_CURVE])
 
     return lambda batches: (fit(batch) for batch in batches if batch.num_rows)

@@ -10,7 +10,8 @@ from sagwatch.sources.scratch import checkpoint
 
 def period_curves(readings: DataFrame, periods: int = 12) -> DataFrame:
     """The ``curve`` of each point with a value in every period; of several in one period, the latest."""
-    values = (F.max_by("cumulative_settlement", F.when(F.col("period") == n, F.col("obs_date"))) for n in range(1, periods + 1))
+    latest = "max_by(cumulative_settlement, obs_date) FILTER (WHERE period = {})"
+    values = (F.expr(latest.format(period)) for period in range(1, periods + 1))
     return (
         with_value(readings)
         .filter(F.col("period").between(1, periods))
@@ -29,11 +30,13 @@ def curve_shape_clusters(readings: DataFrame, clusters: int = 4, periods: int =
         # Stop once no centre moves by a hundredth of a millimetre, the resolution of the readings.
         k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, featuresCol="curve", predictionCol="cluster")
         assigned = k_means.fit(curves).transform(curves)
+    # One row per cluster, so the window and the broadcast are bounded.
     means = (
         assigned.groupBy("cluster")
-        .agg(F.array(*(F.avg(F.col("curve")[index]) for index in range(periods))).alias("mean"))
+        .agg(F.array(*(F.expr(f"avg(curve[{index}])") for index in range(periods))).alias("mean"))
         .withColumn("cluster_no", F.row_number().over(Window.orderBy(F.element_at("mean", -1), "mean")))
     )
     squares = F.zip_with("curve", "mean", lambda value, mean: (value - mean) * (value - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(F.broadcast(means), "cluster").select("point_name", "cluster_no", distance.alias("distance_mm"))
+    with_mean = assigned.join(F.broadcast(means), "cluster")
+    return with_mean.select("point_name", "cluster_no", distance.alias("distance_mm"))

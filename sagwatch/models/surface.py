@@ -57,17 +57,19 @@ def settlement_surface(statistics: DataFrame, cells_per_degree: int = 200, rule:
         )
     )
     undecided = F.abs(F.col("estimate_mm") - rule.medium_mm) < F.col("std_error_mm")
-    return _with_centres(kriged, cells_per_degree).select(
-        "cell_x", "cell_y", "lon", "lat", "point_count", "estimate_mm", "std_error_mm",
-        ((F.col("point_count") == 0) & undecided).alias("needs_point"),
+    return (
+        _with_centres(kriged, cells_per_degree)
+        .select("cell_x", "cell_y", "lon", "lat", "point_count", "estimate_mm", "std_error_mm")
+        .withColumn("needs_point", (F.col("point_count") == 0) & undecided)
     )
 
 
 def observed_cells(statistics: DataFrame, cells_per_degree: int) -> DataFrame:
     """The count, mean and summed squared ``scatter`` of the points' maxima in each cell."""
-    cell_x = _wrapped(map_cell(F.col("x_coord"), cells_per_degree), cells_per_degree)
-    cell_y = F.least(map_cell(F.col("y_coord"), cells_per_degree), F.lit(90 * cells_per_degree - 1))
-    return locate(observed(statistics)).groupBy(cell_x.alias("cell_x"), cell_y.alias("cell_y")).agg(
+    cell_x = _wrapped(map_cell("x_coord", cells_per_degree), cells_per_degree)
+    cell_y = F.least(map_cell("y_coord", cells_per_degree), F.lit(90 * cells_per_degree - 1))
+    located = locate(observed(statistics))
+    return located.groupBy(cell_x.alias("cell_x"), cell_y.alias("cell_y")).agg(
         F.count("*").alias("point_count"),
         F.avg("max_settlement").alias("mean_mm"),
         (F.var_pop("max_settlement") * F.count("*")).alias("scatter"),
@@ -75,25 +77,14 @@ def observed_cells(statistics: DataFrame, cells_per_degree: int) -> DataFrame:
 
 
 def fit_variogram(cells: DataFrame, cells_per_degree: int) -> Variogram:
-    """Learn the variogram from the scatter within cells and the differences between nearby ones.
-
-    Each cell is compared with those a few steps away in four directions; one row per step is collected.
-    """
+    """Learn the variogram from the scatter within cells and the differences between nearby ones."""
     within = F.try_divide(F.sum("scatter"), F.sum(F.col("point_count") - 1))
-    mean, between, nugget = (value or 0.0 for value in cells.agg(F.avg("mean_mm"), F.var_pop("mean_mm"), within).first())
+    moments = cells.agg(F.avg("mean_mm"), F.var_pop("mean_mm"), within).first()
+    mean, between, nugget = (value or 0.0 for value in moments)
     # A reading is no finer than a hundredth of a millimetre, which also keeps the equations solvable.
     nugget = max(nugget, 1e-4)
-
-    placed = _with_centres(cells, cells_per_degree).withColumns(geodesy.earth_centred("lon", "lat"))
-    steps = [(east * n, north * n) for east, north in ((1, 0), (0, 1), (1, 1), (1, -1)) for n in range(1, _HALO + 1)]
-    stepped = placed.withColumn("step", F.explode(F.expr(f"array({', '.join(f'array{step}' for step in steps)})"))).withColumns(
-        {"cell_x": _wrapped(F.col("cell_x") + F.col("step")[0], cells_per_degree), "cell_y": F.col("cell_y") + F.col("step")[1]}
-    )
-    others = placed.select("cell_x", "cell_y", *(F.col(name).alias(f"near_{name}") for name in (*AXES, "mean_mm", "point_count")))
-    noise = nugget / F.col("point_count") + nugget / F.col("near_point_count")
-    semivariance = ((F.col("mean_mm") - F.col("near_mean_mm")) ** 2 - noise) / 2
-    lags = stepped.join(others, ["cell_x", "cell_y"]).groupBy("step").agg(F.count("*"), F.avg(geodesy.chord_m()), F.avg(semivariance))
-    pairs, distance, measured = np.array(sorted(row[1:] for row in lags.collect())).reshape(-1, 3).T
+    lags = sorted(_semivariances(cells, nugget, cells_per_degree).collect())
+    pairs, distance, measured = np.array(lags).reshape(-1, 3).T
 
     cell_m = np.radians(1 / cells_per_degree) * geodesy.EQUATORIAL_RADIUS_M
     if not len(pairs):
@@ -105,12 +96,31 @@ def fit_variogram(cells: DataFrame, cells_per_degree: int) -> Variogram:
     return Variogram(mean, float(sills[best]), float(ranges[best]), nugget)
 
 
+def _semivariances(cells: DataFrame, nugget: float, cells_per_degree: int) -> DataFrame:
+    """For each of 24 steps between cells: how many pairs there are, how far apart, and their semivariance."""
+    directions = ((1, 0), (0, 1), (1, 1), (1, -1))
+    steps = F.lit([[east * n, north * n] for east, north in directions for n in range(1, _HALO + 1)])
+    placed = _with_centres(cells, cells_per_degree).withColumns(geodesy.earth_centred("lon", "lat"))
+    near = (f"{name} AS near_{name}" for name in (*AXES, "mean_mm", "point_count"))
+    noise = nugget / F.col("point_count") + nugget / F.col("near_point_count")
+    return (
+        placed.withColumn("step", F.explode(steps))
+        .withColumn("cell_x", _wrapped(F.expr("cell_x + step[0]"), cells_per_degree))
+        .withColumn("cell_y", F.expr("cell_y + step[1]"))
+        .join(placed.selectExpr("cell_x", "cell_y", *near), ["cell_x", "cell_y"])
+        .groupBy("step")
+        .agg(F.count("*"), F.avg(geodesy.chord_m()), F.avg((F.expr("pow(mean_mm - near_mean_mm, 2)") - noise) / 2))
+        .drop("step")
+    )
+
+
 def _into_tiles(cells: DataFrame, cells_per_degree: int) -> DataFrame:
     """Each cell for every tile whose halo holds it, with its ``east`` and ``north`` index from the tile's corner."""
     for axis, index in (("x", "east"), ("y", "north")):
         first, last = (F.floor((F.col(f"cell_{axis}") + shift) / _TILE) for shift in (-_HALO, _HALO))
+        corner = F.col("tile") * _TILE
         cells = cells.withColumn("tile", F.explode(F.sequence(first, last)))
-        cells = cells.withColumns({f"tile_{axis}": F.col("tile") * _TILE, index: F.col(f"cell_{axis}") - F.col("tile") * _TILE})
+        cells = cells.withColumns({f"tile_{axis}": corner, index: F.col(f"cell_{axis}") - corner})
     return cells.select(
         _wrapped(F.col("tile_x"), cells_per_degree).alias("tile_x"), "tile_y", "east", "north", "point_count", "mean_mm"
     )
@@ -151,7 +161,8 @@ def _tile_solver(variogram: Variogram, cells_per_degree: int) -> Callable[[pd.Da
 
 
 def _with_centres(cells: DataFrame, cells_per_degree: int) -> DataFrame:
-    return cells.withColumns({name: (F.col(cell) + 0.5) / cells_per_degree for name, cell in (("lon", "cell_x"), ("lat", "cell_y"))})
+    lon, lat = ((F.col(index) + 0.5) / cells_per_degree for index in ("cell_x", "cell_y"))
+    return cells.withColumns({"lon": lon, "lat": lat})
 
 
 def _wrapped(cell_x: Column, cells_per_degree: int) -> Column:

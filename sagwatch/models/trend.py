@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from sagwatch.operators.series import with_value
 
 
-def trend_forecast(readings: DataFrame, recent_days: int = 180, period_days: int = 30, min_readings: int = 3) -> DataFrame:
+def trend_forecast(
+    readings: DataFrame, recent_days: int = 180, period_days: int = 30, min_readings: int = 3
+) -> DataFrame:
     """The least-squares slope of each point's recent values, and the line's value one period after the last."""
     value, day = F.col("cumulative_settlement"), F.datediff("obs_date", "last_date")
     per_period = F.regr_slope(value, day) * period_days

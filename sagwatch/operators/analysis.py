@@ -5,15 +5,10 @@ from pyspark.sql import functions as F
 
 from sagwatch.operators.neighbours import DEFAULT_RADIUS_M, points_near
 from sagwatch.operators.ordering import first_rows, number_rows
-from sagwatch.operators.series import point_trend
+from sagwatch.operators.series import numbered_series
 from sagwatch.operators.summary import observed, summarise, worst_first
 from sagwatch.sources.scratch import checkpoint
 
-_COLUMNS = (
-    "report_block", "row_no", "point_name", "chainage", "obs_count", "avg_settlement", "max_settlement",
-    "final_settlement", "obs_date", "cumulative_settlement", "settlement_rate", "distance_m",
-)
-
 
 def analysis_report(
     statistics: DataFrame, readings: DataFrame, top: int = 10, radius_m: float = DEFAULT_RADIUS_M
@@ -24,13 +19,13 @@ def analysis_report(
     ``nearby`` the points around it. Its name is fetched so that it reaches the scans as a filter.
     """
     leaders = checkpoint(first_rows(observed(summarise(statistics, final="min")), worst_first(), top, "row_no"))
-    worst = leaders.filter(F.col("row_no") == 1).first()
+    worst = leaders.filter("row_no = 1").first()
     name = worst and worst.point_name
+    trend = numbered_series(readings.filter(F.col("point_name") == name))
     nearby = number_rows(points_near(statistics, name, radius_m), ["distance_m", "point_name"], "row_no")
-    return (
+    blocks = (
         leaders.withColumn("report_block", F.lit("top"))
-        .unionByName(point_trend(readings, name).withColumn("report_block", F.lit("trend")), allowMissingColumns=True)
+        .unionByName(trend.withColumn("report_block", F.lit("trend")), allowMissingColumns=True)
         .unionByName(nearby.withColumn("report_block", F.lit("nearby")), allowMissingColumns=True)
-        .withColumn("row_no", F.col("row_no").cast("int"))
-        .select(*_COLUMNS)
     )
+    return blocks.select("report_block", F.col("row_no").cast("int"), *blocks.drop("report_block", "row_no").columns)

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sagwatch.functions import geodesy
-from sagwatch.operators.cleaning import POINT_FEED, without_faults
-from sagwatch.operators.joins import lookup_join
-from sagwatch.operators.ordering import keep_last
-from sagwatch.schemas import POINT_VALUES, READING_COLUMNS, READING_KEY, READING_VALUES, WGS84_SRID
+from sagwatch.functions.millimetres import round_mm
+from sagwatch.functions.rules import RiskRule
+from sagwatch.operators.cleaning import POINT_FEED
+from sagwatch.operators.screening import registered, unregistered
+from sagwatch.schemas import POINT_VALUES, READING_KEY, READING_VALUES, WGS84_SRID
 
+# What merging does with an incoming reading.
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
@@ -16,61 +18,56 @@ UNCHANGED = "unchanged"
 
 def point_geometry() -> Column:
     """The point's position as ``struct<lon, lat, srid>``; null if a coordinate is."""
-    lon, lat = F.col("x_coord"), F.col("y_coord")
-    geometry = F.struct(lon.alias("lon"), lat.alias("lat"), F.lit(WGS84_SRID).alias("srid"))
-    return F.when(lon.isNotNull() & lat.isNotNull(), geometry)
-
-
-def accepted_readings(typed_lines: DataFrame, verdicts: DataFrame, order: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """The last usable line of each point and day among the files that the verdicts accept."""
-    refused = verdicts.filter(~F.col("accepted")).select("file_id")
-    accepted = lookup_join(without_faults(typed_lines), refused, ["file_id"], "left_anti", spread_by="line_id")
-    return keep_last(accepted, READING_KEY, order)
+    geometry = f"struct(x_coord AS lon, y_coord AS lat, {WGS84_SRID} AS srid)"
+    return F.expr(f"CASE WHEN x_coord IS NOT NULL AND y_coord IS NOT NULL THEN {geometry} END")
 
 
 def compare_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each incoming reading with the ``stored`` row of its key, as a struct, and the merge's ``outcome``."""
     rest = [name for name in stored.columns if name not in READING_KEY]
     matches = stored.select(*READING_KEY, F.struct(*rest).alias("stored"))
-    same = F.struct(*READING_VALUES) == F.struct(*(f"stored.{name}" for name in READING_VALUES))
-    outcome = F.when(F.col("stored").isNull(), INSERTED).when(same, UNCHANGED).otherwise(UPDATED)
+    same = F.expr(" AND ".join(f"{name} <=> stored.{name}" for name in READING_VALUES))
+    outcome = F.when(F.isnull("stored"), INSERTED).when(same, UNCHANGED).otherwise(UPDATED)
     return incoming.join(matches, list(READING_KEY), "left").withColumn("outcome", outcome)
 
 
-def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The readings as an upsert would leave them. An incoming null replaces a stored value."""
-    untouched = stored.join(incoming, list(READING_KEY), "left_anti")
-    return untouched.select(*READING_COLUMNS).unionByName(incoming.select(*READING_COLUMNS))
+def risk_changes(stored: DataFrame, incoming: DataFrame, points: DataFrame, rule: RiskRule = RiskRule()) -> DataFrame:
+    """The registered points whose level an upsert would change. An incoming null can lower it too."""
+    old = stored.selectExpr(*READING_KEY, "cumulative_settlement AS old")
+    new = incoming.selectExpr(*READING_KEY, "cumulative_settlement AS new", "true AS delivered")
+    maxima = (
+        old.join(new, list(READING_KEY), "full")
+        .groupBy("point_name")
+        .agg(round_mm(F.max("old")).alias("old_max"), round_mm(F.expr("max(if(delivered, new, old))")).alias("new_max"))
+    )
+    levels = {"old_risk": rule.level(F.col("old_max")), "new_risk": rule.level(F.col("new_max"))}
+    return registered(maxima.withColumns(levels).filter("old_risk != new_risk"), points)
 
 
 def register_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The points that a cleaned delivery adds, removes or changes, and how far each changed one moved."""
     old = stored.select("point_name", F.struct(*POINT_VALUES).alias("old"))
     new = delivered.select("point_name", F.struct(*POINT_VALUES).alias("new"))
-    differing = old.join(new, "point_name", "full").filter(~F.col("old").eqNullSafe(F.col("new")))
-    placed = differing.withColumns(
-        geodesy.earth_centred("old.x_coord", "old.y_coord") | geodesy.earth_centred("new.x_coord", "new.y_coord", "near_")
+    was_at, is_at = ("old.x_coord", "old.y_coord"), ("new.x_coord", "new.y_coord")
+    in_both = F.expr("old IS NOT NULL AND new IS NOT NULL")
+    changed = [F.when(F.expr(f"old.{name} IS DISTINCT FROM new.{name}"), name) for name in POINT_VALUES]
+    return (
+        old.join(new, "point_name", "full")
+        .filter("old IS DISTINCT FROM new")
+        .withColumns(geodesy.earth_centred(*was_at) | geodesy.earth_centred(*is_at, prefix="near_"))
+        .select(
+            "point_name",
+            F.when(in_both, "changed").when(F.isnull("old"), "added").otherwise("removed").alias("change_type"),
+            F.when(in_both, F.concat_ws(",", *changed)).alias("changed_columns"),
+            F.when(geodesy.in_range(*was_at) & geodesy.in_range(*is_at), geodesy.geodesic_m()).alias("moved_m"),
+        )
     )
-    in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
-    changed = [F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), name) for name in POINT_VALUES]
-    was_placed, is_placed = (geodesy.in_range(F.col(f"{side}.x_coord"), F.col(f"{side}.y_coord")) for side in ("old", "new"))
-    return placed.select(
-        "point_name",
-        F.when(in_both, "changed").when(F.col("old").isNull(), "added").otherwise("removed").alias("change_type"),
-        F.when(in_both, F.concat_ws(",", *changed)).alias("changed_columns"),
-        F.when(was_placed & is_placed, geodesy.geodesic_m()).alias("moved_m"),
-    )
-
-
-def orphan_readings(readings: DataFrame, points: DataFrame) -> DataFrame:
-    """The rows whose ``point_name`` is not exactly that of a point."""
-    return readings.join(points.select("point_name"), "point_name", "left_anti")
 
 
 def mark_listed(rows: DataFrame, names: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether the row's point is among the ``point_name`` values of ``names``."""
     listed = names.select("point_name").distinct().withColumn(flag, F.lit(True))
-    return rows.join(listed, "point_name", "left").withColumn(flag, F.col(flag).isNotNull())
+    return rows.join(listed, "point_name", "left").withColumn(flag, F.isnotnull(flag))
 
 
 def stranded_history(readings: DataFrame, points: DataFrame, point_lines: DataFrame) -> DataFrame:
@@ -82,4 +79,4 @@ def stranded_history(readings: DataFrame, points: DataFrame, point_lines: DataFr
         F.count("*").alias("reading_count"), F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")
     )
     delivered = point_lines.select(POINT_FEED.read("point_name").alias("point_name"))
-    return mark_listed(orphan_readings(series, points), delivered, "had_feed_line")
+    return mark_listed(unregistered(series, points), delivered, "had_feed_line")

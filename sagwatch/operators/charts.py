@@ -7,7 +7,6 @@ from sagwatch.functions.millimetres import one_decimal_text
 from sagwatch.operators.ordering import number_rows
 from sagwatch.operators.series import whole_series
 from sagwatch.operators.summary import observed
-from sagwatch.sources.scratch import checkpoint
 
 # The note on a curve's last value: "final: 37.6mm".
 FINAL_LABEL = "最终: %smm"
@@ -20,23 +19,23 @@ def curve_data(points: DataFrame, readings: DataFrame, panels: int = 6) -> DataF
     """The time curves of the first points by ``id``, one panel each. An unobserved point's stays empty."""
     if not 1 <= panels <= MAX_PANELS:
         raise ValueError(f"a chart has 1 to {MAX_PANELS} panels, not {panels}")
-    title = F.concat("point_name", F.coalesce(F.concat(F.lit(" ("), "chainage", F.lit(")")), F.lit("")))
-    chosen = points.orderBy("id").limit(panels).select("point_name", title.alias("title")).collect()
-    names, titles = [row.point_name for row in chosen], [row.title for row in chosen]
-    final_value = F.col("final_value")
+    chosen = points.orderBy("id").limit(panels).select("point_name", "chainage").collect()
+    names = [name for name, _ in chosen]
+    titles = [name if chainage is None else f"{name} ({chainage})" for name, chainage in chosen]
+    panel = F.array_position(F.lit(names).cast("array<string>"), F.col("point_name")).cast("int")
+    label = F.format_string(FINAL_LABEL, one_decimal_text(F.col("final_value")))
     return (
         readings.filter(F.col("point_name").isin(names))
-        .withColumn("panel", F.array_position(F.lit(names).cast("array<string>"), F.col("point_name")).cast("int"))
         .select(
             "point_name",
             "obs_date",
-            "panel",
-            F.element_at(F.lit(titles).cast("array<string>"), F.col("panel")).alias("title"),
+            panel.alias("panel"),
+            F.element_at(F.lit(titles).cast("array<string>"), panel).alias("title"),
             F.date_format("obs_date", "yyyy-MM").alias("month_label"),
             "cumulative_settlement",
             F.last("cumulative_settlement").over(whole_series()).alias("final_value"),
         )
-        .withColumn("final_label", F.when(final_value.isNotNull(), F.format_string(FINAL_LABEL, one_decimal_text(final_value))))
+        .withColumn("final_label", F.when(F.isnotnull("final_value"), label))
     )
 
 
@@ -45,22 +44,24 @@ def histogram(statistics: DataFrame, bins: int = 10) -> DataFrame:
 
     A bin excludes its upper edge, except the last. If all maxima are equal, the range is widened by half
     a millimetre each way. Binning is done in whole hundredths, so a value on an edge is never misplaced.
+    The statistics are read twice, so pass them checkpointed.
     """
     if bins < 1:
         raise ValueError(f"a histogram needs at least one bin, not {bins}")
-    values = checkpoint(observed(statistics).groupBy(F.rint(F.col("max_settlement") * 100).alias("hundredths")).count())
-    low, high = values.agg(F.min("hundredths"), F.max("hundredths")).first()
-    all_bins = statistics.sparkSession.range(0 if low is None else bins, numPartitions=1).toDF("bin")
+    hundredths = F.rint(F.col("max_settlement") * 100)
+    low, high = statistics.agg(F.min(hundredths), F.max(hundredths)).first()
+    all_bins = statistics.sparkSession.range(0 if low is None else bins, numPartitions=1).selectExpr("id AS bin", "0")
     if low == high:
         low, high = (low or 0) - 50, (high or 0) + 50
-    place = F.least(F.floor((F.col("hundredths") - low) * bins / (high - low)), F.lit(bins - 1))
+    place = F.least(F.floor((hundredths - low) * bins / (high - low)), F.lit(bins - 1))
     lower, upper = ((low * bins + (F.col("bin") + side) * (high - low)) / (100 * bins) for side in (0, 1))
     return (
-        values.select(place.alias("bin"), "count")
-        .unionByName(all_bins.withColumn("count", F.lit(0)))
+        observed(statistics)
+        .select(place.alias("bin"), F.lit(1).alias("points"))
+        .union(all_bins)
         .groupBy("bin")
-        .agg(F.sum("count").alias("point_count"))
-        .select((F.col("bin") + 1).cast("int").alias("bin_no"), lower.alias("lower_mm"), upper.alias("upper_mm"), "point_count")
+        .agg(F.sum("points").alias("point_count"))
+        .select(F.expr("int(bin + 1) AS bin_no"), lower.alias("lower_mm"), upper.alias("upper_mm"), "point_count")
     )
 
 

@@ -11,20 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sagwatch.functions import cells
-from sagwatch.operators.joins import lookup_join, salted_join
+from sagwatch.operators.joins import salted_join
 from sagwatch.operators.ordering import keep_last
 from sagwatch.schemas import ARRIVAL_COLUMNS, POINT_COLUMNS, POINT_KEY, READING_COLUMNS, READING_KEY, TEXT_LIMITS
 from sagwatch.sources.scratch import checkpoint
 
 FAULT = "_fault"
 
-# Why a line is not loaded.
+# Why cleaning discards a line.
 BLANK_NAME = "blank_name"
 NO_POSITION = "no_position"
 BAD_DATE = "bad_date"
 SUPERSEDED = "superseded"
-UNKNOWN_POINT = "unknown_point"
-LONG_REMARK = "long_remark"
 
 
 class MissingColumnsError(ValueError):
@@ -37,20 +35,24 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class Feed:
-    """How the lines of one kind of delivery are read, and which stored table they are meant for."""
+    """How the lines of one kind of delivery are read, and the stored table, ``dataset``, that they are meant for.
+
+    A line is unusable if it has no name, or if ``drops`` holds for it.
+    """
 
     name: str
     dataset: str
     columns: tuple[str, ...]
     key: tuple[str, ...]
-    parsers: Mapping[str, Callable[[Column], Column]]
-    drop_reason: str
+    parsers: Mapping[str, Callable[[str], Column]]
     drops: Callable[[], Column]
+    drop_reason: str
+    whole_numbers: tuple[str, ...] = ()
 
     def read(self, name: str) -> Column:
         """The typed value of a raw line's cell."""
         parser = cells.read_name if name == "point_name" else self.parsers.get(name, cells.read_text)
-        return parser(raw_cell(name))
+        return cells.whole_number(parser(name)) if name in self.whole_numbers else parser(name)
 
     def typed_key(self) -> Column:
         """Generator: the key's typed columns.
@@ -62,11 +64,7 @@ class Feed:
 
     def fault(self) -> Column:
         """Why a line with a typed key and otherwise raw cells is unusable; null if it is usable."""
-        return F.when(F.col("point_name").isNull(), BLANK_NAME).when(self.drops(), self.drop_reason)
-
-
-def raw_cell(name: str) -> Column:
-    return cells.column_named(name).cast("string")
+        return F.when(F.isnull("point_name"), BLANK_NAME).when(self.drops(), self.drop_reason)
 
 
 # Only a missing coordinate drops a line. An unreadable one becomes null, and its line can still win.
@@ -76,8 +74,8 @@ POINT_FEED = Feed(
     columns=POINT_COLUMNS,
     key=POINT_KEY,
     parsers={"x_coord": cells.read_number, "y_coord": cells.read_number, "h_initial": cells.read_number},
+    drops=lambda: cells.is_missing("x_coord") | cells.is_missing("y_coord"),
     drop_reason=NO_POSITION,
-    drops=lambda: cells.is_missing(raw_cell("x_coord")) | cells.is_missing(raw_cell("y_coord")),
 )
 
 READING_FEED = Feed(
@@ -87,12 +85,13 @@ READING_FEED = Feed(
     key=READING_KEY,
     parsers={
         "obs_date": cells.read_date,
-        "period": cells.read_whole_number,
+        "period": cells.read_number,
         "settlement_rate": cells.read_number,
         "cumulative_settlement": cells.read_number,
     },
+    drops=lambda: F.isnull("obs_date"),
     drop_reason=BAD_DATE,
-    drops=lambda: F.col("obs_date").isNull(),
+    whole_numbers=("period",),
 )
 
 
@@ -109,22 +108,22 @@ def cell_columns(lines: DataFrame, feed: Feed) -> list[str]:
     return [name for name in lines.columns if name not in (*ARRIVAL_COLUMNS, FAULT)]
 
 
-def too_long(name: str, text: Column | None = None) -> Column:
-    """Whether the text, by default the column itself, breaks the stored tables' limit. Never null."""
-    return F.coalesce(F.length(F.col(name) if text is None else text) > TEXT_LIMITS[name], F.lit(False))
+def too_long(name: str) -> Column:
+    """Whether the column's text breaks the stored tables' limit. Never null."""
+    return F.expr(f"length({name}) > {TEXT_LIMITS[name]} IS TRUE")
 
 
 def type_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Every line with its cells typed, and in the column ``FAULT`` the reason if it is unusable."""
     names = cell_columns(lines, feed)
     arrival = [name for name in lines.columns if name in ARRIVAL_COLUMNS]
-    keyed = lines.select(*arrival, feed.typed_key(), *(cells.column_named(name) for name in names if name not in feed.key))
+    keyed = lines.select(*arrival, feed.typed_key(), *(cells.quoted(name) for name in names if name not in feed.key))
     typed = (name if name in feed.key else feed.read(name).alias(name) for name in names)
     return keyed.select(*arrival, *typed, feed.fault().alias(FAULT))
 
 
 def without_faults(typed_lines: DataFrame) -> DataFrame:
-    return typed_lines.filter(F.col(FAULT).isNull()).drop(FAULT)
+    return typed_lines.filter(F.isnull(FAULT)).drop(FAULT)
 
 
 def usable_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -141,42 +140,16 @@ def discarded_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Every line that ``clean_lines`` does not keep, with its ``reason`` and the line that replaced it."""
     arrival = [name for name in ("line_id", "file_id") if name in lines.columns]
     keys = checkpoint(type_lines(lines, feed).select(*arrival, *feed.key, FAULT))
-    usable = F.col(FAULT).isNull()
+    usable = without_faults(keys)
     winners = (
-        keys.filter(usable)
-        .groupBy(*feed.key)
+        usable.groupBy(*feed.key)
         .agg(F.max("line_id").alias("kept_line_id"), F.count("*").alias("lines"))
-        .filter(F.col("lines") > 1)
+        .filter("lines > 1")
     )
     superseded = (
-        salted_join(keys.filter(usable), winners, feed.key, "inner", spread_by="line_id")
-        .filter(F.col("line_id") != F.col("kept_line_id"))
+        salted_join(usable, winners, feed.key, "inner", spread_by="line_id")
+        .filter("line_id != kept_line_id")
         .select(*arrival, F.lit(SUPERSEDED).alias("reason"), "kept_line_id")
     )
-    faulty = keys.filter(~usable).select(*arrival, F.col(FAULT).alias("reason"))
+    faulty = keys.filter(F.isnotnull(FAULT)).select(*arrival, F.col(FAULT).alias("reason"))
     return superseded.unionByName(faulty, allowMissingColumns=True)
-
-
-def mark_registered(rows: DataFrame, points: DataFrame, spread_by: str) -> DataFrame:
-    """Add ``registered``: whether the row's ``point_name`` is exactly that of a point."""
-    register = points.select("point_name", F.lit(True).alias("registered"))
-    marked = lookup_join(rows, register, ["point_name"], "left", spread_by)
-    return marked.withColumn("registered", F.col("registered").isNotNull())
-
-
-def screen_reading_lines(lines: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judge reading lines one by one instead of file by file.
-
-    Returns the last valid line of each point and day, typed, and the invalid lines with their raw cells
-    and a ``reason``. An invalid line replaces nothing.
-    """
-    fitting = usable_lines(lines, READING_FEED).filter(~too_long("remark"))
-    # After deduplication a name has one row per day at most, so this join has no hot key.
-    valid = keep_last(fitting, READING_KEY, ["line_id"]).join(points.select("point_name"), "point_name", "left_semi")
-    reason = F.coalesce(
-        READING_FEED.fault(),
-        F.when(~F.col("registered"), UNKNOWN_POINT).when(too_long("remark", READING_FEED.read("remark")), LONG_REMARK),
-    )
-    keyed = lines.select(F.struct("*").alias("raw"), READING_FEED.typed_key(), "line_id", "remark")
-    judged = mark_registered(keyed, points, spread_by="line_id").withColumn("reason", reason)
-    return valid, judged.dropna(subset="reason").select(F.col("raw").withField("reason", F.col("reason")).alias("raw")).select("raw.*")

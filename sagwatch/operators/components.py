@@ -1,60 +1,66 @@
 """Connected components by repeated contraction."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sagwatch.operators.joins import lookup_join
-from sagwatch.sources.scratch import checkpoint, staged
-
-# How many further steps a node follows its leader's leaders in one pass.
-_HOPS = 3
+from sagwatch.operators.joins import lookup_join, salted_join
+from sagwatch.sources.scratch import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge ``(node, other)`` joins to another.
 
-    In each pass a node follows the neighbour with the lowest hash, and those with the same leader merge
-    into one node. The hash changes from pass to pass, so even a long chain shrinks by a constant factor
-    each time, and the number of passes grows with the logarithm of the largest component.
-
-    Every pass works on written tables, which keeps plans short and survives lost executors. Their sizes
-    are known, so Spark broadcasts the small ones and splits the partition of a hub in the large ones.
+    In each pass, every task merges the nodes that its own edges connect under one root. A node that got
+    several roots from several tasks links them, and those links are the next pass's edges. A task holds
+    the whole neighbourhood of its nodes, so even a long chain shrinks by a constant factor each time and
+    the passes grow with the logarithm of the largest component.
     """
     passes = []
-    edges = staged(_both_ways(edges))
-    while not edges.isEmpty():
-        first_step = leaders = staged(_lowest_neighbours(edges, seed=len(passes)))
-        for _ in range(_HOPS):
-            leaders = _relabel(leaders, "component", first_step)
-        passes.append(leaders)
-        edges = staged(_both_ways(_relabel(_relabel(edges, "node", leaders), "other", leaders)))
-
-    components = passes.pop() if passes else edges.toDF("node", "component")
-    for leaders in reversed(passes):
-        components = _relabel(leaders, "component", components)
+    while not passes or not edges.isEmpty():
+        # A node has at most one root per task.
+        roots = checkpoint(_local_roots(edges).groupBy("node").agg(F.sort_array(F.collect_set("other")).alias("roots")))
+        passes.append(roots.selectExpr("node", "roots[0] AS component"))
+        edges = roots.selectExpr("roots[0] AS node", "explode(slice(roots, 2, size(roots))) AS other")
+
+    components = passes.pop()
+    for members in reversed(passes):
+        merged = salted_join(members, components.toDF("component", "later"), ["component"], "left", spread_by="node")
+        components = checkpoint(merged.selectExpr("node", "coalesce(later, component) AS component"))
     return components
 
 
-def with_component_totals(rows: DataFrame, edges: DataFrame, totals: list[Column], spread_by: str) -> DataFrame:
+def with_component_totals(rows: DataFrame, edges: DataFrame, totals: Sequence[Column], spread_by: str) -> DataFrame:
     """Give each row the ``totals``, aggregated over all rows whose ``node`` is connected to its own."""
-    labelled = checkpoint(_relabel(rows, "node", staged(connected_components(edges))))
-    per_component = checkpoint(labelled.groupBy("node").agg(*totals))
-    return lookup_join(labelled, per_component, ["node"], "inner", spread_by).drop("node")
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    links = edges.filter(F.col("node") != F.col("other"))
-    return links.select(F.inline(F.array(F.struct("node", "other"), reverse))).distinct()
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    candidates = edges.select("node", F.explode(F.array("node", "other")).alias("candidate"))
-    return candidates.groupBy("node").agg(F.min_by("candidate", F.xxhash64("candidate", F.lit(seed))).alias("component"))
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their ``component`` in ``labels``, where they have one."""
-    joined = rows.join(labels.select("node", "component").toDF(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = lookup_join(rows, connected_components(edges), ["node"], "left", spread_by)
+    labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "node")).drop("node"))
+    per_component = checkpoint(labelled.groupBy("component").agg(*totals))
+    return lookup_join(labelled, per_component, ["component"], "inner", spread_by).drop("component")
+
+
+def _local_roots(edges: DataFrame) -> DataFrame:
+    """From each task, an edge from every node that it sees to the node's root: the connected one of lowest hash."""
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = [batch.to_numpy() for batch in batches]
+        if not pairs:
+            return
+        codes, nodes = pd.factorize(np.concatenate(pairs).ravel())
+        by_hash = np.argsort(pd.util.hash_array(nodes))
+        ends = np.argsort(by_hash)[codes].reshape(-1, 2)
+        root = np.arange(len(nodes))
+        while len(ends):
+            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+            while (root != root[root]).any():
+                root = root[root]
+            ends = root[ends]
+            ends = ends[ends[:, 0] != ends[:, 1]]
+        yield pd.DataFrame({"node": nodes[by_hash], "other": nodes[by_hash[root]]})
+
+    both_ways = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
+    links = edges.filter("node != other").selectExpr(both_ways).distinct()
+    # Rebalancing keeps a node's edges together, unless it is a hub with too many for one task.
+    return links.hint("rebalance", "node").mapInPandas(merge, links.schema)

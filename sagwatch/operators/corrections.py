@@ -1,16 +1,20 @@
 """The versions that a reading goes through as corrections arrive.
 
-A logger can send any number of lines for one point and day, so a window over the key is no option.
-The sorted lines are cut into slices, versions are found within each slice, and the few keys that span
-a cut are then mended.
+For most keys this is a window over their lines. A logger can send any number of lines for one point and
+day, though. The sorted lines of such hot keys are cut into slices, versions are found within each slice,
+and the seams between the slices are then mended.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sagwatch.operators.cleaning import READING_FEED, usable_lines
+from sagwatch.operators.joins import hot_keys
 from sagwatch.operators.ordering import SLICE, sort_into_slices
 from sagwatch.schemas import READING_KEY, READING_VALUES
+from sagwatch.sources.scratch import checkpoint
 
 _PIECE = [*READING_KEY, SLICE]
 
@@ -23,41 +27,43 @@ def correction_history(lines: DataFrame) -> DataFrame:
     typed = usable_lines(lines, READING_FEED).select(
         *READING_KEY, "line_id", F.col("received_at").alias("valid_from"), F.struct(*READING_VALUES).alias("values")
     )
-    sliced = sort_into_slices(typed, [*READING_KEY, "line_id"])
-    # Only the first and last key of a slice can span a cut: two rows per slice to broadcast.
-    key = F.struct(*READING_KEY)
-    outermost = sliced.groupBy(SLICE).agg(F.array(F.min(key), F.max(key)).alias("keys")).select(F.inline("keys"))
-    seams = _seams(_versions_within_slices(sliced.join(F.broadcast(outermost), list(READING_KEY), "left_semi")))
+    hot = checkpoint(hot_keys(typed, READING_KEY, spread_by="line_id"))
+    if hot.isEmpty():
+        versions = _versions(typed, READING_KEY)
+    else:
+        ordinary = typed.join(F.broadcast(hot), list(READING_KEY), "left_anti")
+        crowded = typed.join(F.broadcast(hot), list(READING_KEY), "left_semi")
+        versions = _versions(ordinary, READING_KEY).unionByName(_versions_by_slices(crowded))
+    return versions.select(*READING_KEY, "version_no", "values.*", "line_id", "valid_from", "valid_to")
+
+
+def _versions(lines: DataFrame, group: Sequence[str]) -> DataFrame:
+    arrival = Window.partitionBy(*group).orderBy("line_id")
     return (
-        _versions_within_slices(sliced)
-        .join(F.broadcast(seams), _PIECE, "left")
-        .filter((F.col("place") > 1) | ~F.coalesce("continues", F.lit(False)))
-        .select(
-            *READING_KEY,
-            (F.col("place") + F.coalesce("shift", F.lit(0))).cast("int").alias("version_no"),
-            "values.*",
-            "line_id",
-            "valid_from",
-            F.coalesce("valid_to", "next_slice_from").alias("valid_to"),
-        )
+        lines.withColumn("repeats", F.col("values").eqNullSafe(F.lag("values").over(arrival)))
+        .filter("NOT repeats")
+        .drop("repeats")
+        .withColumns({"version_no": F.row_number().over(arrival), "valid_to": F.lead("valid_from").over(arrival)})
     )
 
 
-def _versions_within_slices(sliced: DataFrame) -> DataFrame:
-    """The versions if each slice were the whole feed, with their ``place`` in the slice's piece of the key."""
-    arrival = Window.partitionBy(_PIECE).orderBy("line_id")
+def _versions_by_slices(lines: DataFrame) -> DataFrame:
+    within_slices = checkpoint(_versions(sort_into_slices(lines, [*READING_KEY, "line_id"]), _PIECE))
+    # There is at most one piece per hot key plus one per cut, which bounds the broadcast.
     return (
-        sliced.withColumn("repeats", F.col("values").eqNullSafe(F.lag("values").over(arrival)))
-        .filter(~F.col("repeats"))
-        .withColumns({"place": F.row_number().over(arrival), "valid_to": F.lead("valid_from").over(arrival)})
+        within_slices.join(F.broadcast(_seams(within_slices)), _PIECE)
+        .filter("version_no > 1 OR NOT continues")
+        .withColumn("version_no", F.expr("int(version_no + shift)"))
+        .withColumn("valid_to", F.coalesce("valid_to", "next_slice_from"))
+        .drop(SLICE, "continues", "shift", "next_slice_from")
     )
 
 
 def _seams(versions: DataFrame) -> DataFrame:
-    """What each piece of a key must know of the other pieces.
+    """What each piece of a key, its part in one slice, must know of the other pieces.
 
     ``continues`` says that its first version is really the last one of the piece before, ``shift`` turns
-    its places into version numbers, and ``next_slice_from`` ends its last version.
+    its own version numbers into the key's, and ``next_slice_from`` ends its last version.
     """
     pieces = versions.groupBy(_PIECE).agg(
         F.count("*").alias("versions"),

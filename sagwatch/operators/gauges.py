@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from sagwatch.functions import millimetres as mm
 from sagwatch.functions.rules import WATCH_RATE_MM, RiskRule
-from sagwatch.operators.cleaning import UNKNOWN_POINT, mark_registered
+from sagwatch.operators.joins import lookup_join
 from sagwatch.operators.ordering import keep_last
+from sagwatch.operators.screening import UNKNOWN_POINT
 from sagwatch.operators.series import with_value
 from sagwatch.schemas import READING_KEY
 
@@ -27,7 +28,8 @@ def classify_messages(messages: DataFrame, points: DataFrame) -> DataFrame:
     """Add each message's ``outcome`` and ``delay_s``, the whole seconds it took to reach the gateway."""
     outcome = F.when(~F.expr(_COMPLETE), INCOMPLETE).when(F.col("registered"), ARCHIVED).otherwise(UNKNOWN_POINT)
     delay = F.floor((F.col("received_at") - F.col("measured_at")).cast("decimal(24, 6)")).cast("bigint")
-    marked = mark_registered(messages, points, spread_by="reading_id")
+    register = points.selectExpr("point_name", "true AS registered")
+    marked = lookup_join(messages, register, ["point_name"], "left", spread_by="reading_id")
     return marked.withColumns({"outcome": outcome, "delay_s": delay}).drop("registered")
 
 
@@ -67,11 +69,9 @@ def sliding_rise(
         messages.filter(_COMPLETE)
         .groupBy("point_name", F.window("measured_at", f"{window_days} days", f"{slide_days} days"))
         .agg(F.count("*").alias("message_count"), mm.round_mm(mm.exact_difference(last, first)).alias("rise_mm"))
-        .filter(F.col("message_count") >= 2)
-        .select(
-            "point_name", F.to_date("window.start").alias("window_start"), "message_count", "rise_mm",
-            (F.col("rise_mm") >= watch_rate).alias("watch"),
-        )
+        .filter("message_count >= 2")
+        .select("point_name", F.to_date("window.start").alias("window_start"), "message_count", "rise_mm")
+        .withColumn("watch", F.col("rise_mm") >= watch_rate)
     )
 
 
@@ -99,10 +99,8 @@ def survey_agreement(readings: DataFrame, messages: DataFrame, lookback_days: in
     candidates = (
         keep_last(daily, ["point_name", "measured_on"], ["measured_at", "reading_id"])
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(lookback_days))))
-        .select(
-            "point_name", F.date_add("measured_on", F.col("age")).alias("obs_date"), "reading_id", "measured_at",
-            F.col("cumulative_settlement").alias("gauge_value"),
-        )
+        .withColumn("obs_date", F.date_add("measured_on", "age"))
+        .selectExpr(*READING_KEY, "reading_id", "measured_at", "cumulative_settlement AS gauge_value")
     )
     difference = mm.round_mm(mm.exact_difference(F.col("gauge_value"), F.col("cumulative_settlement")))
     matched = keep_last(with_value(readings).join(candidates, list(READING_KEY)), READING_KEY, ["measured_at"])

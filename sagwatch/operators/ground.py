@@ -38,7 +38,10 @@ def neighbourhood_contrast(
     return (
         lookup_join(located, around, AXES, "inner", spread_by="point_name")
         .select(
-            "point_name", "max_settlement", count.alias("neighbour_count"), high.alias("high_neighbours"),
+            "point_name",
+            "max_settlement",
+            count.alias("neighbour_count"),
+            high.alias("high_neighbours"),
             mm.round_mm(mm.mean_of_units(units, count)).alias("neighbour_mean"),
         )
         .withColumn("excess_mm", mm.exact_difference(maximum, F.col("neighbour_mean")))
@@ -50,41 +53,45 @@ def estimate_unobserved(statistics: DataFrame, radius_m: float = DEFAULT_RADIUS_
 
     A distance under one metre counts as one, so a point at the same position does not weigh infinitely.
     """
-    located = checkpoint(locate(statistics).select("point_name", F.col("unrounded_max").alias("value"), *AXES))
-    unobserved = located.filter(F.col("value").isNull())
-    sources = located.dropna(subset="value").groupBy(*AXES).agg(
-        F.count("*").alias("count"), F.sum("value").alias("sum"), F.min("value").alias("min"), F.max("value").alias("max")
+    located = checkpoint(locate(statistics).selectExpr("point_name", "unrounded_max AS value", *AXES))
+    unobserved = located.filter("value IS NULL")
+    sources = (
+        located.filter("value IS NOT NULL")
+        .groupBy(*AXES)
+        .agg(*(F.expr(f"{measure}(value) AS {measure}") for measure in ("count", "sum", "min", "max")))
     )
-    distance = F.greatest("distance_m", F.lit(1.0))
-    weighted_sum, weighted_count = (F.sum(F.col(name) / (distance * distance)) for name in ("near_sum", "near_count"))
+    weight = "pow(greatest(distance_m, 1), -2)"
+    mean = F.expr(f"sum(near_sum * {weight}) / sum(near_count * {weight})")
     # Rounding could otherwise push the mean of equal values just outside them.
-    estimate = F.greatest(F.min("near_min"), F.least(F.max("near_max"), weighted_sum / weighted_count))
+    estimate = F.greatest(F.min("near_min"), F.least(F.max("near_max"), mean))
     estimates = checkpoint(
         pairs_within(unobserved.select(*AXES).distinct(), sources, radius_m)
         .groupBy(*AXES)
         .agg(F.sum("near_count").alias("source_count"), estimate.alias("estimated_mm"))
     )
-    return lookup_join(unobserved, estimates, AXES, "left", spread_by="point_name").select(
-        "point_name", F.coalesce("source_count", F.lit(0)).alias("source_count"), "estimated_mm"
-    )
+    estimated = lookup_join(unobserved, estimates, AXES, "left", spread_by="point_name")
+    return estimated.select("point_name", "source_count", "estimated_mm").fillna(0, "source_count")
 
 
-def map_cell(degrees: Column, cells_per_degree: int) -> Column:
-    """The floor of ``degrees * cells_per_degree`` as decimal arithmetic has it: 32.05 is in 3205, not 3204."""
-    nearest_edge = F.rint(degrees * cells_per_degree)
-    return (nearest_edge - (degrees < nearest_edge / cells_per_degree).cast("int")).cast("int")
+def map_cell(degrees: str, cells_per_degree: int) -> Column:
+    """The floor of the column times ``cells_per_degree`` as decimal arithmetic has it: 32.05 is in 3205, not 3204."""
+    nearest_edge = f"rint({degrees} * {cells_per_degree})"
+    return F.expr(f"int({nearest_edge}) - int({degrees} < {nearest_edge} / {cells_per_degree})")
 
 
 def settlement_grid(statistics: DataFrame, cells_per_degree: int = 100, rule: RiskRule = RiskRule()) -> DataFrame:
     """Points, risk and settlement per occupied map cell, for a heat map."""
     maximum = F.col("max_settlement")
-    cells = (map_cell(F.col(f"{axis}_coord"), cells_per_degree).alias(f"cell_{axis}") for axis in "xy")
-    return locate(statistics).groupBy(*cells).agg(
-        F.count("*").alias("point_count"),
-        F.count(maximum).alias("observed_points"),
-        F.count_if(rule.at_risk(maximum)).alias("at_risk_points"),
-        mm.round_mm(mm.exact_mean(maximum)).alias("mean_mm"),
-        F.max(maximum).alias("peak_mm"),
+    return (
+        locate(statistics)
+        .groupBy(*(map_cell(f"{axis}_coord", cells_per_degree).alias(f"cell_{axis}") for axis in "xy"))
+        .agg(
+            F.count("*").alias("point_count"),
+            F.count(maximum).alias("observed_points"),
+            F.count_if(rule.at_risk(maximum)).alias("at_risk_points"),
+            mm.round_mm(mm.exact_mean(maximum)).alias("mean_mm"),
+            F.max(maximum).alias("peak_mm"),
+        )
     )
 
 
@@ -95,16 +102,17 @@ def subsidence_zones(statistics: DataFrame, link_m: float = DEFAULT_RADIUS_M, ru
     has more than a few dozen edges however dense the points are. A zone is named after its first point.
     """
     cube = clique_cube(link_m)
+    near_cube = [f"near_{index}" for index in cube]
+    node, other = F.concat_ws(" ", *cube).alias("node"), F.concat_ws(" ", *near_cube).alias("other")
+
     at_risk = locate(statistics.filter(rule.at_risk(F.col("max_settlement"))))
     at_risk = checkpoint(at_risk.select("point_name", "max_settlement", *AXES).withColumns(cube))
     sites = checkpoint(at_risk.select(*AXES, *cube).distinct())
-    near_cube = [f"near_{index}" for index in cube]
-    edges = (
-        within_reach(sites, link_m, dict.fromkeys(cube, F.min))
-        .select(*cube, *near_cube)
-        .distinct()
-        .select(F.concat_ws(" ", *cube).alias("node"), F.concat_ws(" ", *near_cube).alias("other"))
-    )
-    totals = [F.min("point_name").alias("zone_name"), F.count("*").alias("zone_points"), F.max("max_settlement").alias("zone_peak_mm")]
-    nodes = at_risk.select("point_name", "max_settlement", F.concat_ws(" ", *cube).alias("node"))
-    return with_component_totals(nodes, edges, totals, spread_by="point_name").drop("max_settlement")
+    linked_cubes = within_reach(sites, link_m, dict.fromkeys(cube, F.min)).select(*cube, *near_cube).distinct()
+    totals = [
+        F.min("point_name").alias("zone_name"),
+        F.count("*").alias("zone_points"),
+        F.max("max_settlement").alias("zone_peak_mm"),
+    ]
+    members = at_risk.select("point_name", "max_settlement", node)
+    return with_component_totals(members, linked_cubes.select(node, other), totals, "point_name").drop("max_settlement")

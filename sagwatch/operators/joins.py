@@ -1,8 +1,9 @@
 """Equi-joins that stay balanced when a single key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it judges
-by input size, which says little about a many-to-many join. These joins count the keys first and salt
-the hottest. Salts are hashes of the row, not random numbers, so a retried task repeats them.
+by input size, which says little about a many-to-many join. These joins size the keys first and salt
+the hottest. That decides only where a row is joined, never whether. Salts are hashes of the row, not
+random numbers, so a retried task repeats them.
 """
 
 from collections.abc import Sequence
@@ -30,16 +31,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return salted_join(rows, lookup, key, how, spread_by)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, spread_by: str) -> DataFrame:
-    """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, spread_by: str, fans_out: bool = False
+) -> DataFrame:
+    """Join ``rows``, where a key may be hot, to a ``lookup`` with one row per key, or a few hundred if it ``fans_out``.
 
     The rows of a hot key are dealt out by the column ``spread_by`` and its lookup rows are repeated
     for each share. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     key = list(key)
-    sizes = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("_rows"))
-    hot = _hottest(sizes.filter(F.col("_rows") > ROWS_PER_SALT), key, F.col("_rows"))
-    hot = F.broadcast(hot.select(*key, _shares(rows, "_rows", ROWS_PER_SALT).alias("_salts")))
+    hot = F.broadcast(hot_keys(rows, key, spread_by, fans_out))
     salts = F.coalesce("_salts", F.lit(1))
     # Rows without a key match nothing, and would otherwise all go to the same task.
     keyed = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in key))
@@ -49,25 +50,42 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str], spread_by: str, fans_out: bool = False) -> DataFrame:
+    """The keys with too many rows for one task, at most ``MAX_HOT_KEYS``, and the ``_salts`` that each needs.
+
+    Sizes need not be exact, so they are estimated from a share of the rows, picked by hashing ``spread_by``.
+    """
+    rows_per_salt = ROWS_PER_BLOCK if fans_out else ROWS_PER_SALT
+    every = max(rows_per_salt // 100, 1)
+    counted = rows.filter(f"pmod(xxhash64({spread_by}), {every}) = 0").dropna(subset=list(key))
+    sizes = counted.groupBy(*key).agg(F.expr(f"count(*) * {every} AS _rows"))
+    hot = _hottest(sizes.filter(f"_rows > {rows_per_salt}"), key, F.col("_rows"))
+    return hot.select(*key, _shares(rows, "_rows", rows_per_salt).alias("_salts"))
+
+
 def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join where a key may have many distinct rows on either side, or on both.
 
     Both sides of a hot key are cut into blocks, and each pair of blocks meets in a task of its own.
     The number of tasks is fixed, because adaptive execution would merge inputs that only look small.
     """
-    sides = left.select(key, F.lit(True).alias("_is_left")).unionByName(right.select(key, F.lit(False).alias("_is_left")))
-    sizes = sides.groupBy(key).agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
-    crowded = sizes.filter(F.greatest("_left", "_right") > ROWS_PER_BLOCK)
-    hot = _hottest(crowded, [key], (F.col("_left") + 1.0) * (F.col("_right") + 1.0))
-    hot = F.broadcast(hot.select(key, *(_shares(left, side, ROWS_PER_BLOCK).alias(side) for side in ("_left", "_right"))))
+    sizes = (
+        left.selectExpr(key, "1 AS _left", "0 AS _right")
+        .unionByName(right.selectExpr(key, "0 AS _left", "1 AS _right"))
+        .groupBy(key)
+        .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+    )
+    crowded = sizes.filter(f"greatest(_left, _right) > {ROWS_PER_BLOCK}")
+    blocks = (_shares(left, side, ROWS_PER_BLOCK).alias(side) for side in ("_left", "_right"))
+    hot = F.broadcast(_hottest(crowded, [key], F.expr("(_left + 1D) * (_right + 1D)")).select(key, *blocks))
     block_key = [key, "_left_block", "_right_block"]
 
     def into_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.hash(*rows.columns), F.coalesce(own, F.lit(1)))
+        each_other_block = _each_share(F.coalesce(other, F.lit(1)))
         return (
             rows.join(hot, key, "left")
-            .withColumn(f"{own}_block", F.pmod(F.hash(*rows.columns), F.coalesce(own, F.lit(1))))
-            .withColumn(f"{other}_block", _each_share(F.coalesce(other, F.lit(1))))
-            .drop(own, other)
+            .select(*rows.columns, own_block.alias(f"{own}_block"), each_other_block.alias(f"{other}_block"))
             .repartition(shuffle_partitions(rows.sparkSession), *block_key)
         )
 
@@ -81,7 +99,7 @@ def _hottest(sizes: DataFrame, key: Sequence[str], work: Column) -> DataFrame:
 
 def _shares(rows: DataFrame, size: str, rows_per_share: int) -> Column:
     """Into how many shares a key is cut. A few per shuffle partition are enough to fill them evenly."""
-    return F.least(F.ceil(F.col(size) / rows_per_share), F.lit(4 * shuffle_partitions(rows.sparkSession))).cast("int")
+    return F.expr(f"int(least(ceil({size} / {rows_per_share}), {4 * shuffle_partitions(rows.sparkSession)}))")
 
 
 def _each_share(shares: Column) -> Column:

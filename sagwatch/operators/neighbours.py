@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from sagwatch.functions.geodesy import AXES, SMALLEST_CURVATURE_RADIUS_M
 from sagwatch.operators.joins import lookup_join
-from sagwatch.operators.ordering import SLICE, sort_into_slices
 from sagwatch.operators.proximity import keep_within, locate, pairs_within, pairs_within_own_radius
 from sagwatch.sources.scratch import checkpoint
 
@@ -26,10 +25,12 @@ def points_near(points: DataFrame, point_name: str, radius_m: float = DEFAULT_RA
     return near.select("point_name", "chainage", _centimetres().alias("distance_m")).orderBy("distance_m", "point_name")
 
 
-def answer_radius_requests(requests: DataFrame, points: DataFrame, default_radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+def answer_radius_requests(
+    requests: DataFrame, points: DataFrame, default_radius_m: float = DEFAULT_RADIUS_M
+) -> DataFrame:
     """``points_near`` for a whole table of requests, each with a point and an optional ``radius_m``."""
     located = locate(points).select("point_name", "chainage", *AXES)
-    wanted = requests.select("request_id", "point_name", F.coalesce("radius_m", F.lit(default_radius_m)).alias("radius_m"))
+    wanted = requests.select("request_id", "point_name", "radius_m").fillna(default_radius_m, "radius_m")
     anchors = lookup_join(wanted, located.drop("chainage"), ["point_name"], "inner", spread_by="request_id")
     return (
         pairs_within_own_radius(anchors, located)
@@ -82,11 +83,12 @@ def _with_sufficient_radius(sites: DataFrame, wanted: int, farthest_m: float) ->
     """Add a ``radius_m`` that holds ``wanted`` sites, the site itself included, or is ``farthest_m``.
 
     The distances to any other sites give such a radius. Those next to it along a space-filling curve
-    give a small one, in dense and in empty country alike.
+    give a small one, in dense and in empty country alike, wherever the curve is cut into pieces.
     """
-    curve = sort_into_slices(sites.withColumn("curve", _z_order()), ["curve", *AXES])
-    around = Window.partitionBy(SLICE).orderBy("curve", *AXES).rowsBetween(-2 * wanted, 2 * wanted)
-    chords = F.transform("around", lambda other: F.sqrt(sum((other[axis] - F.col(axis)) ** 2 for axis in AXES)))
+    curve = sites.withColumn("curve", _z_order()).repartitionByRange("curve", *AXES)
+    curve = curve.withColumn("piece", F.spark_partition_id())
+    around = Window.partitionBy("piece").orderBy("curve", *AXES).rowsBetween(-2 * wanted, 2 * wanted)
+    chords = F.expr("transform(around, site -> sqrt(pow(site.x - x, 2) + pow(site.y - y, 2) + pow(site.z - z, 2)))")
     chord = F.get(F.sort_array(chords), wanted - 1)
     diameter = 2 * SMALLEST_CURVATURE_RADIUS_M
     # The extra centimetre admits every site whose rounded distance ties with the last one's.

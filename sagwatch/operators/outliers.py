@@ -15,15 +15,18 @@ def period_quartiles(readings: DataFrame) -> DataFrame:
     A period holds a large share of the table, too much for Spark's exact ``percentile``. Equal rates
     are counted first, and the counts are then accumulated in parallel.
     """
-    rates = readings.filter(F.col("period").isNotNull() & F.col("settlement_rate").isNotNull())
+    rates = readings.filter("period IS NOT NULL AND settlement_rate IS NOT NULL")
     counts = checkpoint(rates.groupBy("period", "settlement_rate").agg(F.count("*").alias("readings")))
     sizes = counts.groupBy("period").agg(F.sum("readings").alias("size"))
     ranked = running_total(counts, ["period"], ["settlement_rate"], "readings", "last_place")
-    quartiles = (
-        F.min(F.when(4 * F.col("last_place") >= quarters * F.col("size"), F.col("settlement_rate"))).alias(f"q{quarters}")
-        for quarters in (1, 3)
+    return (
+        lookup_join(ranked, sizes, ["period"], "inner", spread_by="settlement_rate")
+        .groupBy("period")
+        .agg(
+            F.expr("min(settlement_rate) FILTER (WHERE 4 * last_place >= size) AS q1"),
+            F.expr("min(settlement_rate) FILTER (WHERE 4 * last_place >= 3 * size) AS q3"),
+        )
     )
-    return lookup_join(ranked, sizes, ["period"], "inner", spread_by="settlement_rate").groupBy("period").agg(*quartiles)
 
 
 def split_outliers(readings: DataFrame, fence: float = 3.0) -> tuple[DataFrame, DataFrame]:

@@ -28,7 +28,7 @@ _SLACK_M = 1e-6
 
 def locate(points: DataFrame) -> DataFrame:
     """The points whose coordinates name a place on Earth, with that place as ``x``, ``y`` and ``z``."""
-    on_earth = points.filter(geodesy.in_range(F.col("x_coord"), F.col("y_coord")))
+    on_earth = points.filter(geodesy.in_range("x_coord", "y_coord"))
     return on_earth.withColumns(geodesy.earth_centred("x_coord", "y_coord"))
 
 

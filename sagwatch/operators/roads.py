@@ -59,7 +59,8 @@ def assemble_roads(vertex_rows: DataFrame) -> DataFrame:
     """Fold rows of ``road_id, seq, fclass, lon, lat``, in any order, into a road layer.
 
     Repeats are removed before the lines are gathered; of two positions for one ``seq`` the smaller wins,
-    and of two classes the first by name.
+    and of two classes the first by name. A road ends up in one row, as the layer's schema demands, so
+    its distinct vertices must fit in one task's memory.
     """
     return (
         vertex_rows.dropna(subset=["lon", "lat"])
@@ -78,8 +79,13 @@ def road_outlines(roads: DataFrame, zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
     """Each road's class, number of vertices, two ends and length."""
     start, end = (F.try_element_at("degrees", F.lit(place)) for place in (1, -1))
     return measure(roads, zone).select(
-        "road_id", "fclass", F.size("degrees").alias("vertex_count"),
-        start["x"].alias("start_lon"), start["y"].alias("start_lat"), end["x"].alias("end_lon"), end["y"].alias("end_lat"),
+        "road_id",
+        "fclass",
+        F.size("degrees").alias("vertex_count"),
+        start["x"].alias("start_lon"),
+        start["y"].alias("start_lat"),
+        end["x"].alias("end_lon"),
+        end["y"].alias("end_lat"),
         "length_m",
     )
 
@@ -150,12 +156,16 @@ def main_road_corridors(roads: DataFrame, zone: int = DEFAULT_UTM_ZONE) -> DataF
     Each road is linked only to the lowest id at each of its ends, so a busy junction yields one edge per
     road rather than one per pair.
     """
-    ends = F.array(F.element_at("degrees", 1), F.element_at("degrees", -1))
-    main = checkpoint(measure(roads.filter(is_main() & has_line()), zone).select("road_id", "length_m", ends.alias("ends")))
+    ends = F.array(F.element_at("degrees", 1), F.element_at("degrees", -1)).alias("ends")
+    main = checkpoint(measure(roads.filter(is_main() & has_line()), zone).select("road_id", "length_m", ends))
     road_ends = main.select(F.col("road_id").alias("node"), F.inline("ends"))
     junctions = checkpoint(road_ends.groupBy("x", "y").agg(F.min("node").alias("other")))
     edges = lookup_join(road_ends, junctions, ["x", "y"], "inner", spread_by="node")
-    totals = [F.min("road_id").alias("corridor_id"), F.count("*").alias("corridor_roads"), F.sum("length_m").alias("corridor_length_m")]
+    totals = [
+        F.min("road_id").alias("corridor_id"),
+        F.count("*").alias("corridor_roads"),
+        F.sum("length_m").alias("corridor_length_m"),
+    ]
     nodes = main.select("road_id", "length_m", F.col("road_id").alias("node"))
     return with_component_totals(nodes, edges, totals, spread_by="road_id").drop("length_m")
 

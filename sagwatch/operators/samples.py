@@ -52,6 +52,7 @@ def labelled_samples(
         *map(_with_unit, ("avg_settlement", "max_settlement", "final_settlement")),
     )
     advice = F.when(F.col("risk_level") == "low", ROUTINE_ADVICE).otherwise(AT_RISK_ADVICE)
+    thresholds = F.struct(F.lit(rule.medium_mm).alias("medium_ge_mm"), F.lit(rule.high_mm).alias("high_ge_mm"))
     meta = F.struct(
         F.lit(run_at.isoformat(timespec="seconds")).alias("generated_at"),
         F.lit(dataset_tag).alias("dataset"),
@@ -61,7 +62,7 @@ def labelled_samples(
         F.col("avg_settlement").alias("avg_settlement_mm"),
         F.coalesce("max_settlement", F.lit(0.0)).alias("max_settlement_mm"),
         F.col("final_settlement").alias("final_settlement_mm"),
-        F.struct(F.lit(rule.medium_mm).alias("medium_ge_mm"), F.lit(rule.high_mm).alias("high_ge_mm")).alias("risk_rule"),
+        thresholds.alias("risk_rule"),
     )
     if figure_paths:
         meta = meta.withField("figure_paths", F.lit(list(figure_paths)))
@@ -74,9 +75,9 @@ def labelled_samples(
 
 
 def as_fine_tuning_set(samples: DataFrame) -> DataFrame:
-    return samples.select(
-        F.lit(INSTRUCTION).alias("instruction"), F.col("question").alias("input"), F.col("answer").alias("output"), "meta"
-    )
+    """The samples as ``instruction``, ``input``, ``output`` and ``meta``."""
+    instructed = samples.select(F.lit(INSTRUCTION).alias("instruction"), "question", "answer", "meta")
+    return instructed.withColumnsRenamed({"question": "input", "answer": "output"})
 
 
 def _with_unit(statistic: str) -> Column:

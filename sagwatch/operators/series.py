@@ -28,23 +28,34 @@ def whole_series() -> WindowSpec:
 
 
 def with_value(readings: DataFrame) -> DataFrame:
-    return readings.filter(F.col("cumulative_settlement").isNotNull())
+    return readings.filter("cumulative_settlement IS NOT NULL")
 
 
 def with_rate(readings: DataFrame) -> DataFrame:
-    return readings.filter(F.col("settlement_rate").isNotNull())
+    return readings.filter("settlement_rate IS NOT NULL")
+
+
+def last_day(readings: DataFrame) -> Column:
+    """The latest date of all readings, as a scalar subquery."""
+    return readings.agg(F.max("obs_date")).scalar()
+
+
+def numbered_series(readings: DataFrame) -> DataFrame:
+    """Each point's values and rates with their ``row_no`` by date."""
+    row_no = F.row_number().over(over_time()).alias("row_no")
+    return readings.select(*READING_KEY, row_no, "cumulative_settlement", "settlement_rate")
 
 
 def point_trend(readings: DataFrame, point_name: str) -> DataFrame:
     """One point's readings by date; none for an unknown name. The name is pushed down to the scan."""
-    return _numbered(readings.filter(F.col("point_name") == point_name)).orderBy("obs_date")
+    return numbered_series(readings.filter(F.col("point_name") == point_name)).orderBy("obs_date")
 
 
 def point_trends(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """The whole series for each request. A series is numbered once, however often it is asked for."""
     wanted = requests.select("request_id", "point_name")
-    series = _numbered(readings.join(wanted.select("point_name").distinct(), "point_name", "left_semi"))
-    return salted_join(wanted, series, ["point_name"], "inner", spread_by="request_id").select(
+    series = numbered_series(readings.join(wanted.select("point_name").distinct(), "point_name", "left_semi"))
+    return salted_join(wanted, series, ["point_name"], "inner", spread_by="request_id", fans_out=True).select(
         "request_id", "obs_date", "point_name", "row_no", "cumulative_settlement", "settlement_rate"
     )
 
@@ -52,7 +63,7 @@ def point_trends(requests: DataFrame, readings: DataFrame) -> DataFrame:
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Each point's most recent reading, whole, and the days it lags the most recent of all."""
     latest = keep_last(readings.select(*READING_COLUMNS), ["point_name"], ["obs_date"])
-    return latest.withColumn("days_behind", F.datediff(_last_day(readings), "obs_date"))
+    return latest.withColumn("days_behind", F.datediff(last_day(readings), "obs_date"))
 
 
 def rate_alerts(readings: DataFrame, watch_rate: float = WATCH_RATE_MM) -> DataFrame:
@@ -77,7 +88,8 @@ def running_settlement(readings: DataFrame, floor: float = RATE_FLOOR_MM) -> Dat
 
 def schedule(points: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """Each row of ``points`` once per ``period``, with the period's ``due_date``."""
-    return points.withColumn("period", calendar.each_period()).withColumn("due_date", calendar.due_date(F.col("period")))
+    periods = points.withColumn("period", calendar.each_period())
+    return periods.withColumn("due_date", calendar.due_date(F.col("period")))
 
 
 def observation_calendar(points: DataFrame, readings: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
@@ -87,26 +99,30 @@ def observation_calendar(points: DataFrame, readings: DataFrame, calendar: Calen
     a period before it.
     """
     half = calendar.period_days // 2
-    period = (F.floor((calendar.days_since_start(F.col("obs_date")) + half) / calendar.period_days) + 1).cast("int")
-    days_late = F.datediff("obs_date", calendar.due_date(F.col("period")))
+    period = F.floor((calendar.days_since_start(F.col("obs_date")) + half) / calendar.period_days) + 1
+    # Ranks 0, 1, 2, 3, ... stand for on the day, a day early, a day late, two days early, ...
+    best_ranks = (F.expr(f"min(rank) FILTER (WHERE period = {n})") for n in range(1, calendar.periods + 1))
     taken = (
-        readings.select(*READING_KEY, period.alias("period"))
-        .filter(F.col("period").between(1, calendar.periods))
-        .repartition("point_name")
-        .groupBy("point_name", "period")
-        .agg(F.min_by("obs_date", 2 * F.abs(days_late) + (days_late > 0).cast("int")).alias("observed_on"))
+        readings.withColumn("period", period)
+        .withColumn("days_late", F.datediff("obs_date", calendar.due_date(F.col("period"))))
+        .withColumn("rank", F.expr("2 * abs(days_late) - int(days_late < 0)"))
         .groupBy("point_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("period", "observed_on"))).alias("taken"))
+        .agg(F.array(*best_ranks).alias("best_ranks"))
+    )
+    return (
+        schedule(points.select("point_name").join(taken, "point_name", "left"), calendar)
+        .withColumn("rank", F.try_element_at("best_ranks", "period"))
+        .withColumn("observed_on", F.expr("date_add(due_date, int(if(rank % 2 = 0, rank, -rank - 1) / 2))"))
+        .select("point_name", "period", "due_date", "observed_on")
     )
-    due = schedule(points.select("point_name").join(taken, "point_name", "left"), calendar)
-    return due.select("point_name", "period", "due_date", F.try_element_at("taken", "period").alias("observed_on"))
 
 
 def survey_gaps(readings: DataFrame, longest_days: int = 45) -> DataFrame:
     """The readings that no other follows in time. A point's last one is measured to the table's last day."""
+    next_date = F.lead("obs_date").over(over_time())
     return (
-        readings.select("point_name", F.col("obs_date").alias("last_date"), F.lead("obs_date").over(over_time()).alias("next_date"))
-        .withColumn("gap_days", F.datediff(F.coalesce("next_date", _last_day(readings)), "last_date"))
+        readings.select("point_name", F.col("obs_date").alias("last_date"), next_date.alias("next_date"))
+        .withColumn("gap_days", F.datediff(F.coalesce("next_date", last_day(readings)), "last_date"))
         .filter(F.col("gap_days") > longest_days)
     )
 
@@ -118,7 +134,7 @@ def phase_rates(readings: DataFrame, construction_periods: int = 6) -> DataFrame
     for phase, in_phase in (("construction", building), ("stable", ~building)):
         rate = F.when(in_phase, F.col("settlement_rate"))
         measures += [F.count(rate).alias(f"{phase}_count"), mm.round_mm(mm.exact_mean(rate)).alias(f"{phase}_rate")]
-    return readings.groupBy("point_name").agg(*measures).withColumn("slowed", F.col("stable_rate") < F.col("construction_rate"))
+    return readings.groupBy("point_name").agg(*measures).withColumn("slowed", F.expr("stable_rate < construction_rate"))
 
 
 def jumps_and_rebounds(readings: DataFrame, jump_mm: float = 10.0) -> DataFrame:
@@ -178,13 +194,3 @@ def resample(readings: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
         F.when(elapsed == 0, value).otherwise(between).alias("settlement_mm"),
         (elapsed == 0).alias("measured"),
     )
-
-
-def _numbered(readings: DataFrame) -> DataFrame:
-    return readings.select(
-        *READING_KEY, F.row_number().over(over_time()).alias("row_no"), "cumulative_settlement", "settlement_rate"
-    )
-
-
-def _last_day(readings: DataFrame) -> Column:
-    return readings.agg(F.max("obs_date")).scalar()

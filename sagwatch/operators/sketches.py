@@ -18,10 +18,11 @@ _MERGE_GROUPS = 64
 def rate_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Each month's median and upper percentiles of the rate, off by at most ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx("settlement_rate", list(RATE_QUANTILES.values()), accuracy)
+    quantiles = (estimates[place].alias(name) for place, name in enumerate(RATE_QUANTILES))
     return (
         with_rate(readings)
         .groupBy(F.trunc("obs_date", "month").alias("obs_month"))
-        .agg(F.count("*").alias("rate_count"), *(estimates[place].alias(name) for place, name in enumerate(RATE_QUANTILES)))
+        .agg(F.count("*").alias("rate_count"), *quantiles)
     )
 
 
@@ -39,12 +40,13 @@ def feed_cardinality(lines: DataFrame, precision_bits: int = 15) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64(*READING_KEY), precision_bits).alias("keys"),
         )
     )
+    keys_to_date = F.hll_union_agg("keys").over(Window.orderBy("received_on"))
     return days.select(
         "received_on",
         "line_count",
         F.hll_sketch_estimate("points").alias("approx_points"),
         F.hll_sketch_estimate("keys").alias("approx_keys"),
-        F.hll_sketch_estimate(F.hll_union_agg("keys").over(Window.orderBy("received_on"))).alias("approx_keys_to_date"),
+        F.hll_sketch_estimate(keys_to_date).alias("approx_keys_to_date"),
     )
 
 
@@ -56,8 +58,9 @@ def busiest_points(lines: DataFrame, share: float = 0.002) -> DataFrame:
     """
     counters, reported = math.ceil(16 / share), math.ceil(2 / share)
     return (
-        lines.select(READING_FEED.read("point_name").alias("name"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-        .filter(F.col("name").isNotNull())
+        lines.select(READING_FEED.read("point_name").alias("name"))
+        .filter("name IS NOT NULL")
+        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(name, {counters})").alias("sketch"))
         .agg(F.sum("lines").alias("named_lines"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))

@@ -29,27 +29,19 @@ def snap_points(
     meet segments through a square grid, each distinct position and each distinct segment only once.
     """
     side = max(2 * reach_m, DEFAULT_REACH_M)
-    in_zone = F.abs(F.col("x_coord") - polylines.central_meridian(zone)) <= MAX_DEGREES_FROM_MERIDIAN
-    sites = checkpoint(
-        points.filter(geodesy.in_range(*map(F.col, _POSITION)) & in_zone)
-        .select(_POSITION)
-        .distinct()
-        .withColumn("degrees", F.array(F.struct(F.col("x_coord").alias("x"), F.col("y_coord").alias("y"))))
-        .select(*_POSITION, F.inline(polylines.utm_path("degrees", zone)).alias("east", "north"))
-    )
-    sites = sites.withColumn("cell", F.xxhash64(F.floor(F.col("east") / side), F.floor(F.col("north") / side)))
+    sites = checkpoint(_projected_sites(points, zone))
+    sites = sites.withColumn("cell", F.expr(f"xxhash64(floor(east / {side}D), floor(north / {side}D))"))
     segments = _into_cells(checkpoint(_distinct_segments(roads, zone)), reach_m, side)
-
-    to_east, to_north, dx, dy = F.col("east") - F.col("x"), F.col("north") - F.col("y"), F.col("dx"), F.col("dy")
-    foot = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_divide(to_east * dx + to_north * dy, dx * dx + dy * dy)))
-    along = F.col("start_m") + F.col("foot") * _norm(dx, dy)
+    # The nearest spot of a segment, as a share of its length.
+    foot = "least(1D, greatest(0D, try_divide((east - x) * dx + (north - y) * dy, dx * dx + dy * dy)))"
     nearest = checkpoint(
         block_join(sites, segments, "cell")
-        .withColumn("foot", foot)
-        .withColumn("offset_m", _norm(to_east - F.col("foot") * dx, to_north - F.col("foot") * dy))
+        .withColumn("foot", F.expr(foot))
+        .withColumn("offset_m", _norm("east - x - foot * dx", "north - y - foot * dy"))
         .filter(F.col("offset_m") <= reach_m)
+        .withColumn("along_m", F.col("start_m") + F.col("foot") * _norm("dx", "dy"))
         .groupBy(_POSITION)
-        .agg(F.min(F.struct(F.round("offset_m", 3), "road_id", "segment_no", "offset_m", along.alias("along_m"))).alias("best"))
+        .agg(F.min(F.struct(F.round("offset_m", 3), "road_id", "segment_no", "offset_m", "along_m")).alias("best"))
         .select(*_POSITION, "best.road_id", "best.offset_m", "best.along_m")
     )
     return lookup_join(points, nearest, _POSITION, "left", spread_by="point_name")
@@ -78,10 +70,22 @@ def road_risk_exposure(
     return main.join(exposure, "road_id", "left").fillna(0, ["point_count", "medium_points", "high_points"])
 
 
+def _projected_sites(points: DataFrame, zone: int) -> DataFrame:
+    """The distinct positions that can be snapped, with their ``east`` and ``north`` in metres."""
+    in_zone = F.abs(F.col("x_coord") - polylines.central_meridian(zone)) <= MAX_DEGREES_FROM_MERIDIAN
+    return (
+        points.filter(geodesy.in_range(*_POSITION) & in_zone)
+        .select(_POSITION)
+        .distinct()
+        .withColumn("degrees", F.expr("array(struct(x_coord AS x, y_coord AS y))"))
+        .select(*_POSITION, F.inline(polylines.utm_path("degrees", zone)).alias("east", "north"))
+    )
+
+
 def _distinct_segments(roads: DataFrame, zone: int) -> DataFrame:
     """Every segment with the length of road before it, ``start_m``. Of identical ones only the first can win."""
     before = Window.partitionBy("road_id").orderBy("segment_no").rowsBetween(Window.unboundedPreceding, -1)
-    length = _norm(F.col("dx"), F.col("dy"))
+    length = _norm("dx", "dy")
     return (
         measure(roads, zone)
         .select("road_id", F.posexplode(polylines.segments(F.col("metres"))).alias("segment_no", "segment"))
@@ -100,15 +104,15 @@ def _into_cells(segments: DataFrame, reach_m: float, side: float) -> DataFrame:
 
     A segment is covered piece by piece, so its cells grow with its length and not with its bounding box.
     """
-    pieces = F.greatest(F.ceil(_norm(F.col("dx"), F.col("dy")) / side), F.lit(1))
+    pieces = F.greatest(F.ceil(_norm("dx", "dy") / side), F.lit(1))
     covered = segments.withColumn("pieces", pieces).withColumn("piece", F.explode(F.sequence(F.lit(1), "pieces")))
     for axis in "xy":
-        ends = [F.col(axis) + F.col(f"d{axis}") * (F.col("piece") - back) / F.col("pieces") for back in (1, 0)]
-        margin = reach_m + 1e-6
-        first, last = F.floor((F.least(*ends) - margin) / side), F.floor((F.greatest(*ends) + margin) / side)
-        covered = covered.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+        middle = f"{axis} + d{axis} * (piece - 0.5D) / pieces"
+        margin = f"(abs(d{axis}) / (2 * pieces) + {reach_m + 1e-6}D)"
+        cells = f"sequence(floor(({middle} - {margin}) / {side}D), floor(({middle} + {margin}) / {side}D))"
+        covered = covered.withColumn(f"cell_{axis}", F.explode(F.expr(cells)))
     return covered.select(*segments.columns, F.xxhash64("cell_x", "cell_y").alias("cell"))
 
 
-def _norm(dx: Column, dy: Column) -> Column:
-    return F.sqrt(dx * dx + dy * dy)
+def _norm(dx: str, dy: str) -> Column:
+    return F.expr(f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))")

@@ -45,10 +45,8 @@ def summarise(statistics: DataFrame, final: Literal["latest", "min"] = "latest")
     """The summary table. Exports report the latest value as ``final_settlement``, the analysis the minimum."""
     if final not in ("latest", "min"):
         raise ValueError(f"final must be 'latest' or 'min', not {final!r}")
-    return statistics.select(
-        "point_name", "chainage", "obs_count", "avg_settlement", "max_settlement",
-        F.col(f"{final}_settlement").alias("final_settlement"),
-    )
+    final_value = f"{final}_settlement AS final_settlement"
+    return statistics.selectExpr("point_name", "chainage", "obs_count", "avg_settlement", "max_settlement", final_value)
 
 
 def worst_first() -> list[Column]:
@@ -56,7 +54,7 @@ def worst_first() -> list[Column]:
 
 
 def observed(statistics: DataFrame) -> DataFrame:
-    return statistics.filter(F.col("max_settlement").isNotNull())
+    return statistics.filter("max_settlement IS NOT NULL")
 
 
 def worst_point() -> Column:
@@ -81,21 +79,6 @@ def top_points(statistics: DataFrame, count: int = 10) -> DataFrame:
     return first_rows(observed(maxima), worst_first(), count, "row_no")
 
 
-def risk_changes(before: DataFrame, after: DataFrame, points: DataFrame, rule: RiskRule = RiskRule()) -> DataFrame:
-    """The registered points whose level differs between two states of the readings."""
-    old, new = (
-        series_statistics(readings).select("point_name", F.col("max_settlement").alias(name))
-        for readings, name in ((before, "old_max"), (after, "new_max"))
-    )
-    return (
-        points.select("point_name")
-        .join(old, "point_name", "left")
-        .join(new, "point_name", "left")
-        .withColumns({"old_risk": rule.level(F.col("old_max")), "new_risk": rule.level(F.col("new_max"))})
-        .filter(F.col("old_risk") != F.col("new_risk"))
-    )
-
-
 def network_statistics(statistics: DataFrame, rule: RiskRule = RiskRule()) -> DataFrame:
     """One row on the maxima of all observed points: their spread, two shares and the three at each end."""
     maxima = observed(statistics).select("point_name", "max_settlement")

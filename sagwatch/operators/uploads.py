@@ -42,11 +42,12 @@ def scan_uploads(uploads: DataFrame) -> DataFrame:
     """The data records of all readable files as untrimmed text, bound by each file's own header."""
     data = F.when(F.col("reason").isNull(), F.slice("records", 2, F.size("records")))
     records = _parse(uploads).select("upload_id", "header", F.posexplode(data).alias("place", "fields"))
-    return records.select(
+    bound = records.select(
         "upload_id",
-        (F.col("place") + 1).alias("record_no"),
-        *(read_text(csv_text.field_named(F.col("fields"), F.col("header"), name)).alias(name) for name in READING_COLUMNS),
+        F.expr("place + 1 AS record_no"),
+        *(csv_text.field_named("fields", "header", name).alias(name) for name in READING_COLUMNS),
     )
+    return bound.withColumns({name: read_text(name) for name in READING_COLUMNS})
 
 
 def _parse(uploads: DataFrame) -> DataFrame:

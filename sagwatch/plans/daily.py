@@ -44,7 +44,9 @@ def file_days(lines: DataFrame) -> DataFrame:
 class DailyRun:
     """The run for one date. It takes every file up to that day that no other run has taken."""
 
-    def __init__(self, warehouse: Warehouse, feed: Delivery, run_date: dt.date, retries: int = 1, retry_delay_s: float = 0):
+    def __init__(
+        self, warehouse: Warehouse, feed: Delivery, run_date: dt.date, retries: int = 1, retry_delay_s: float = 0
+    ):
         self.warehouse = warehouse
         self.feed = replace(feed, run=f"daily_{run_date}")
         self.run_date = run_date
@@ -79,15 +81,20 @@ class DailyRun:
         files.create_marker(self.warehouse.spark, marker)
 
     def _import(self) -> None:
-        taken = self.warehouse.taken_files
-        by_other_runs = taken.read().filter(F.col("run_date") != self.run_date)
-        due = file_days(self.feed.rows).filter(F.col("file_day") <= self.run_date).join(by_other_runs, "file_id", "left_anti")
-        lines = lookup_join(self.feed.rows, checkpoint(due.select("file_id")), ["file_id"], "left_semi", spread_by="line_id")
-        verdicts = import_reading_files(self.warehouse, replace(self.feed, rows=lines))
-        taken.upsert(verdicts.withColumn("run_date", F.lit(self.run_date)))
-        for table in (self.warehouse.readings, taken, self.warehouse.daily_runs):
+        """Files are recorded as taken only once loaded. A stop in between loads them again, which writes nothing."""
+        verdicts = import_reading_files(self.warehouse, replace(self.feed, rows=self._due_lines()))
+        self.warehouse.taken_files.upsert(verdicts.withColumn("run_date", F.lit(self.run_date)))
+        for table in (self.warehouse.readings, self.warehouse.taken_files, self.warehouse.daily_runs):
             table.compact(MAX_PENDING_UPSERTS)
 
+    def _due_lines(self) -> DataFrame:
+        arrived = file_days(self.feed.rows).filter(F.col("file_day") <= self.run_date).select("file_id")
+        taken = self.warehouse.taken_files.read().filter(F.col("run_date") != self.run_date)
+        due = checkpoint(arrived.join(taken, "file_id", "left_anti"))
+        # Unlike the join, this filter reaches the scan, which can then skip most of the feed's history.
+        recent = self.feed.rows.filter(F.col("file_id") >= due.agg(F.min("file_id")).first()[0])
+        return lookup_join(recent, due, ["file_id"], "left_semi", spread_by="line_id")
+
     def _analyse(self) -> None:
         side_by_side(self.warehouse.spark, self._reporting.analysis, self._record_status)
 

@@ -70,7 +70,10 @@ def export_training_sets(
 
 def export_tables_csv(points: DataFrame, readings: DataFrame, out_dir: str) -> dict[str, Output]:
     """Write the business columns of both tables as CSV, in the layout that the imports read."""
-    tables = {"survey_points": points.select(*POINT_COLUMNS), "settlement_observations": readings.select(*READING_COLUMNS)}
+    tables = {
+        "survey_points": points.select(*POINT_COLUMNS),
+        "settlement_observations": readings.select(*READING_COLUMNS),
+    }
     return _publish_all(tables, f"{out_dir}/csv", "csv")
 
 

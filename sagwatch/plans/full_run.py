@@ -43,7 +43,10 @@ class Reporting:
 
 
 def full_run(
-    warehouse: Warehouse, points: Delivery | None = None, readings: Delivery | None = None, stages: Sequence[str] = STAGES
+    warehouse: Warehouse,
+    points: Delivery | None = None,
+    readings: Delivery | None = None,
+    stages: Sequence[str] = STAGES,
 ) -> dict[str, Output]:
     """Run the chosen stages and return their outputs by name. A failed import raises, and nothing follows."""
     unknown = sorted(set(stages) - set(STAGES))

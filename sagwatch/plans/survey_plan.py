@@ -9,14 +9,18 @@ from sagwatch.operators.series import schedule
 from sagwatch.plans.exports import export_tables_csv
 from sagwatch.sources.scratch import checkpoint
 
-PLAN_SCHEMA = "point_name string, period int, obs_date date, road_id bigint, chainage string, x_coord double, y_coord double"
+PLAN_SCHEMA = """
+    point_name string, period int, obs_date date, road_id bigint, chainage string, x_coord double, y_coord double
+"""
 
 
 class NoMainRoadError(ValueError):
     """The road layer holds nothing to survey."""
 
 
-def plan_survey(roads: DataFrame, out_dir: str, layout: Layout = Layout(), calendar: Calendar = Calendar()) -> DataFrame:
+def plan_survey(
+    roads: DataFrame, out_dir: str, layout: Layout = Layout(), calendar: Calendar = Calendar()
+) -> DataFrame:
     """Set out the longest main road and return one row per point and period.
 
     The points and the schedule are written as CSV sheets that the imports read once the crew has filled
@@ -25,9 +29,9 @@ def plan_survey(roads: DataFrame, out_dir: str, layout: Layout = Layout(), calen
     chosen = main_road(roads, zone=layout.zone).first()
     if chosen is None:
         raise NoMainRoadError(f"the layer has no road of class {', '.join(MAIN_CLASSES)}")
-    blank = F.lit(None).cast("double")
+    blank = F.lit(None).cast("string")
     points = checkpoint(point_layout(roads.filter(F.col("road_id") == chosen.road_id), layout))
     visits = schedule(points, calendar).withColumnRenamed("due_date", "obs_date")
-    sheet = visits.withColumns({"settlement_rate": blank, "cumulative_settlement": blank, "remark": blank.cast("string")})
+    sheet = visits.withColumns({"settlement_rate": blank, "cumulative_settlement": blank, "remark": blank})
     export_tables_csv(points.withColumn("h_initial", blank), sheet, out_dir)
     return visits.select("point_name", "period", "obs_date", "road_id", "chainage", "x_coord", "y_coord")

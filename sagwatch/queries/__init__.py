@@ -1,6 +1,6 @@
 """Every job as a function of ``(spark, data_dir)``, where ``data_dir`` holds the input tables.
 
 The input files are never changed: a job that writes does so in a new folder under the session's
-checkpoint directory. Each ``*_sql`` module states its neighbour's results in DuckDB SQL, and the
-tests compare the two.
+checkpoint directory. ``catalog`` lists the jobs by name. Each ``*_sql`` module states its neighbour's
+results in DuckDB SQL, and the tests compare the two.
 """

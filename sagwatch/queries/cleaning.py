@@ -1,15 +1,15 @@
 """Cleaning the deliveries and measuring their quality."""
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sagwatch.operators import changes, cleaning, corrections, quality, sketches, uploads
+from sagwatch.operators import changes, cleaning, corrections, profiles, reports, screening, sketches, uploads
 from sagwatch.operators.cleaning import POINT_FEED, READING_FEED, Feed
-from sagwatch.plans.imports import Delivery, report_cleaning
+from sagwatch.plans import quality
+from sagwatch.queries.common import read_delivery, working_copy
 from sagwatch.schemas import POINT_COLUMNS, READING_COLUMNS, READING_KEY
-from sagwatch.sources.inputs import read_points, read_table, table_path
+from sagwatch.sources.inputs import read_points, read_table
 from sagwatch.sources.scratch import new_folder
 from sagwatch.sources.warehouse import Warehouse
 
@@ -47,50 +47,56 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the JSON quality report of each cleaned feed, and return the main figures as written."""
     warehouse = Warehouse(spark, new_folder(spark, "quality"))
-    for feed in (POINT_FEED, READING_FEED):
-        report_cleaning(warehouse, Delivery(read_table(spark, data_dir, feed.name), table_path(data_dir, feed.name)), feed)
-    return quality.flatten_reports(warehouse.reports()).drop("run")
+    deliveries = (read_delivery(spark, data_dir, feed.name) for feed in (POINT_FEED, READING_FEED))
+    quality.report_deliveries(warehouse, *deliveries)
+    return reports.flatten_reports(warehouse.reports()).drop("run")
 
 
 def quality_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """File a quality report for each delivery day, and read the history back to show drift."""
     warehouse = Warehouse(spark, new_folder(spark, "quality"))
-    lines, source = read_table(spark, data_dir, READING_FEED.name), table_path(data_dir, READING_FEED.name)
-    warehouse.add_reports(quality.daily_cleaning_reports(lines, READING_FEED, source, dt.datetime.now()), READING_FEED.dataset)
-    return quality.quality_drift(warehouse.reports())
+    quality.report_days(warehouse, read_delivery(spark, data_dir, READING_FEED.name))
+    return reports.quality_drift(warehouse.reports())
+
+
+def stored_table_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the JSON quality report of each stored table, and return the main figures as written."""
+    warehouse = working_copy(spark, data_dir)
+    quality.report_stored_tables(warehouse)
+    return reports.flatten_reports(warehouse.reports()).drop("dropped_rows", "deduped_rows", "run")
 
 
 def cleaning_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each crew's lines: nameless, dropped, superseded or kept."""
-    return _for_both_feeds(spark, data_dir, quality.cleaning_counters)
+    return _for_both_feeds(spark, data_dir, profiles.cleaning_counters)
 
 
 def column_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unreadable cells in each column of the raw feeds."""
-    return _for_both_feeds(spark, data_dir, quality.column_profile)
+    return _for_both_feeds(spark, data_dir, profiles.column_profile)
 
 
 def raw_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys and wholly repeated lines in the raw feeds."""
-    return _for_both_feeds(spark, data_dir, quality.duplicate_profile)
+    return _for_both_feeds(spark, data_dir, profiles.duplicate_profile)
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that break each not-null, length and uniqueness rule of the stored tables."""
-    return _for_both_feeds(spark, data_dir, quality.constraint_audit)
+    return _for_both_feeds(spark, data_dir, profiles.constraint_audit)
 
 
 def file_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the import would accept each delivered file, and why not, without loading anything."""
     lines = cleaning.type_lines(read_table(spark, data_dir, READING_FEED.name), READING_FEED)
-    verdicts = quality.file_verdicts(lines, read_points(spark, data_dir))
+    verdicts = screening.file_verdicts(lines, read_points(spark, data_dir))
     return verdicts.select("file_id", "line_count", "kept_rows", "unknown_point_rows", "long_remark_rows", "accepted")
 
 
 def orphan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned readings of unregistered points, and whether the pending register would supply them."""
     readings = _cleaned(spark, data_dir, READING_FEED).select(*READING_KEY, "line_id", "file_id")
-    orphans = changes.orphan_readings(readings, read_points(spark, data_dir))
+    orphans = screening.unregistered(readings, read_points(spark, data_dir))
     return changes.mark_listed(orphans, _cleaned(spark, data_dir, POINT_FEED), "in_point_feed")
 
 

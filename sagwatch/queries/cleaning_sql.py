@@ -27,6 +27,21 @@ def _report_figures(cells: tuple[str, ...], dropped: str) -> str:
         count(*) FILTER (outcome = 'deduped') AS deduped_rows"""
 
 
+def _table_figures(table: str, key: tuple[str, ...], columns: tuple[str, ...]) -> str:
+    filled = " + ".join(f"count({column})" for column in columns)
+    return f"""
+        SELECT '{table}' AS dataset, '{",".join(key)}' AS primary_key, count(*) AS total_rows,
+               total_rows - count(DISTINCT ({", ".join(key)})) AS duplicate_rows,
+               {len(columns)} * total_rows - ({filled}) AS missing_cells,
+               coalesce(missing_cells / nullif({len(columns)} * total_rows, 0), 0e0) AS missing_rate,
+               coalesce(duplicate_rows / nullif(total_rows, 0), 0e0) AS duplicate_rate
+        FROM {table}"""
+
+
+STORED_TABLE_QUALITY = f"""
+    {_table_figures("survey_points", POINT_KEY, POINT_COLUMNS)}
+    UNION ALL {_table_figures("settlement_observations", READING_KEY, READING_COLUMNS)}"""
+
 CLEAN_POINTS = f"SELECT {', '.join(POINT_COLUMNS)}, line_id FROM ({POINT_OUTCOMES}) WHERE outcome = 'kept'"
 
 CLEAN_OBSERVATIONS = f"SELECT {', '.join(READING_COLUMNS)}, line_id FROM ({READING_OUTCOMES}) WHERE outcome = 'kept'"
@@ -132,7 +147,8 @@ FILE_LOAD_VERDICTS = f"""
     GROUP BY file_id"""
 
 ORPHAN_OBSERVATIONS = f"""
-    SELECT point_name, obs_date, line_id, file_id, point_name IN (SELECT point_name FROM ({CLEAN_POINTS})) AS in_point_feed
+    SELECT point_name, obs_date, line_id, file_id,
+           point_name IN (SELECT point_name FROM ({CLEAN_POINTS})) AS in_point_feed
     FROM ({READING_OUTCOMES})
     WHERE outcome = 'kept' AND point_name NOT IN (SELECT point_name FROM survey_points)"""
 
@@ -145,6 +161,7 @@ _COMPARED_POINTS = f"""
     FROM survey_points s FULL JOIN ({CLEAN_POINTS}) d USING (point_name)"""
 
 POINT_REGISTER_CHANGES = f"""
-    SELECT point_name, change_type, if(change_type = 'changed', differing, NULL) AS changed_columns, distance_m AS moved_m
+    SELECT point_name, change_type, if(change_type = 'changed', differing, NULL) AS changed_columns,
+           distance_m AS moved_m
     FROM ({with_distance(_COMPARED_POINTS)})
     WHERE change_type <> 'changed' OR differing <> ''"""

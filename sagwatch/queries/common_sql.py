@@ -85,7 +85,8 @@ def with_distance(pairs: str) -> str:
         "if(arc = 0, 0, cos(u1) * cos(u2) * sin(lam) / sin(arc)) AS sin_az",
         """if(abs(sin_az) >= 1, 0, cos(arc) - 2 * sin(u1) * sin(u2) / (1 - sin_az ^ 2)) AS mid,
            f / 16 * (1 - sin_az ^ 2) * (4 + f * (1 + 3 * sin_az ^ 2)) AS c""",
-        "radians(lon2 - lon1) + (1 - c) * f * sin_az * (arc + c * sin(arc) * (mid + c * cos(arc) * (2 * mid ^ 2 - 1))) AS lam",
+        """radians(lon2 - lon1)
+           + (1 - c) * f * sin_az * (arc + c * sin(arc) * (mid + c * cos(arc) * (2 * mid ^ 2 - 1))) AS lam""",
     )
     for update in updates * 7:
         step = f"SELECT * REPLACE ({update}) FROM ({step})"

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sagwatch.operators.ordering import first_rows
 from sagwatch.plans import exports
-from sagwatch.queries.summaries import read_statistics
-from sagwatch.sources.inputs import read_points, read_readings
+from sagwatch.queries.common import read_statistics, read_stored
 from sagwatch.sources.scratch import checkpoint, new_folder
 
 _META_STATISTICS = (
-    "meta.chainage", "meta.obs_count", "meta.avg_settlement_mm", "meta.max_settlement_mm", "meta.final_settlement_mm",
+    "meta.chainage",
+    "meta.obs_count",
+    "meta.avg_settlement_mm",
+    "meta.max_settlement_mm",
+    "meta.final_settlement_mm",
 )
 
 
 def curve_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers and labels of the time curves of the first six points."""
-    return exports.write_curves(read_points(spark, data_dir), read_readings(spark, data_dir), new_folder(spark, "export")).read()
+    return exports.write_curves(*read_stored(spark, data_dir), new_folder(spark, "export")).read()
 
 
 def distribution_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +31,9 @@ def export_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's fine-tuning sample; the evaluation set is written beside it."""
     out_dir = new_folder(spark, "export")
     figures = list(exports.chart_folders(out_dir).values())
-    written = exports.export_training_sets(read_points(spark, data_dir), read_readings(spark, data_dir), out_dir, figure_paths=figures)
-    return written["sft"].read().select(
+    written = exports.export_training_sets(*read_stored(spark, data_dir), out_dir, figure_paths=figures)
+    samples = written["sft"].read()
+    return samples.select(
         "meta.point_name", "instruction", "input", "output", *_META_STATISTICS, "meta.risk_rule.*", "meta.generated_at"
     )
 
@@ -42,9 +46,7 @@ def export_eval_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_first_points(spark: SparkSession, data_dir: str, limit: int | None = 50) -> DataFrame:
     """The evaluation samples of only the first points by name, exported without figure paths."""
-    written = exports.export_training_sets(
-        read_points(spark, data_dir), read_readings(spark, data_dir), new_folder(spark, "export"), limit=limit
-    )
+    written = exports.export_training_sets(*read_stored(spark, data_dir), new_folder(spark, "export"), limit=limit)
     samples = written["eval"].read().select("meta.point_name", "question", "answer", "label_risk")
     numbered = first_rows(samples, ["point_name"], limit or samples.count(), "sample_no")
     return numbered.select("point_name", "sample_no", "question", "answer", "label_risk")
@@ -52,5 +54,5 @@ def export_first_points(spark: SparkSession, data_dir: str, limit: int | None =
 
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stored tables through CSV and back: each reading with the columns of its point."""
-    written = exports.export_tables_csv(read_points(spark, data_dir), read_readings(spark, data_dir), new_folder(spark, "export"))
+    written = exports.export_tables_csv(*read_stored(spark, data_dir), new_folder(spark, "export"))
     return written["settlement_observations"].read().join(written["survey_points"].read(), "point_name", "left")

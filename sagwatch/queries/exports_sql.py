@@ -18,7 +18,8 @@ def evaluation_set(statistics: str) -> str:
 
 
 CURVE_CHART_DATA = f"""
-    WITH panels AS (SELECT *, CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS panel FROM survey_points QUALIFY panel <= 6)
+    WITH panels AS (
+        SELECT *, CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS panel FROM survey_points QUALIFY panel <= 6)
     SELECT point_name, obs_date, panel, point_name || coalesce(' (' || chainage || ')', '') AS title,
            strftime(obs_date, '%Y-%m') AS month_label, cumulative_settlement,
            first_value(cumulative_settlement) OVER (PARTITION BY point_name ORDER BY obs_date DESC) AS final_value,
@@ -40,7 +41,8 @@ DISTRIBUTION_CHART_DATA = f"""
 EXPORT_EVAL_SET = evaluation_set(POINT_STATISTICS)
 
 EXPORT_FIRST_POINTS = f"""
-    SELECT point_name, CAST(row_number() OVER (ORDER BY point_name) AS INTEGER) AS sample_no, question, answer, label_risk
+    SELECT point_name, CAST(row_number() OVER (ORDER BY point_name) AS INTEGER) AS sample_no,
+           question, answer, label_risk
     FROM ({EXPORT_EVAL_SET}) QUALIFY sample_no <= 50"""
 
 EXPORT_TABLES_CSV = """

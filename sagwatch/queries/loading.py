@@ -6,64 +6,62 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sagwatch.operators import changes, summary
+from sagwatch.operators import changes, screening
 from sagwatch.operators.cleaning import READING_FEED, type_lines
-from sagwatch.operators.quality import file_verdicts
 from sagwatch.plans import imports
 from sagwatch.plans.daily import DailyRun, file_days
-from sagwatch.plans.imports import Delivery, LoadRefusedError
+from sagwatch.queries.common import read_delivery, read_stored, working_copy
 from sagwatch.schemas import READING_COLUMNS, READING_KEY
-from sagwatch.sources.inputs import read_points, read_readings, read_table, table_path
-from sagwatch.sources.scratch import checkpoint, new_folder
-from sagwatch.sources.warehouse import Warehouse
+from sagwatch.sources.inputs import read_table
+from sagwatch.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse that starts from the stored tables in ``data_dir``."""
-    return Warehouse(spark, new_folder(spark, "warehouse"), read_points(spark, data_dir), read_readings(spark, data_dir))
-
-
 def import_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the hand-made sheets, refusing broken ones whole; return the readings with the winning upload."""
     warehouse = working_copy(spark, data_dir)
-    imports.import_uploads(warehouse, _delivery(spark, data_dir, "csv_uploads"))
+    imports.import_uploads(warehouse, read_delivery(spark, data_dir, "csv_uploads"))
     return warehouse.readings.read().select(*READING_COLUMNS, "upload_id")
 
 
 def upsert_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every valid reading line and quarantine the rest; return what each merged line changed."""
-    outcomes = imports.import_reading_lines(working_copy(spark, data_dir), _delivery(spark, data_dir, "observation_feed"))
-    return outcomes.select(
-        *READING_KEY, "line_id", "outcome",
-        F.col("stored.cumulative_settlement").alias("old_settlement"),
-        F.col("cumulative_settlement").alias("new_settlement"),
+    feed = read_delivery(spark, data_dir, "observation_feed")
+    return imports.import_reading_lines(working_copy(spark, data_dir), feed).selectExpr(
+        *READING_KEY,
+        "line_id",
+        "outcome",
+        "stored.cumulative_settlement AS old_settlement",
+        "cumulative_settlement AS new_settlement",
     )
 
 
 def backfill_date_range(
-    spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2024, 10, 1), last_day: dt.date = dt.date(2024, 12, 31)
+    spark: SparkSession,
+    data_dir: str,
+    first_day: dt.date = dt.date(2024, 10, 1),
+    last_day: dt.date = dt.date(2024, 12, 31),
 ) -> DataFrame:
     """Backfill a range of dates into a written copy of the readings; return its months afterwards."""
     warehouse = working_copy(spark, data_dir)
     warehouse.readings.replace(warehouse.readings.read())
-    return imports.backfill(warehouse, _delivery(spark, data_dir, "observation_feed"), first_day, last_day)
+    return imports.backfill(warehouse, read_delivery(spark, data_dir, "observation_feed"), first_day, last_day)
 
 
 def refresh_points_keep_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the register but keep the readings; return the series that are left without a point."""
-    warehouse, delivery = working_copy(spark, data_dir), _delivery(spark, data_dir, "point_feed")
+    warehouse, delivery = working_copy(spark, data_dir), read_delivery(spark, data_dir, "point_feed")
     try:
         imports.import_points(warehouse, delivery)
-    except LoadRefusedError as refusal:
+    except imports.LoadRefusedError as refusal:
         log.warning("the old register stays: %s", refusal)
     return changes.stranded_history(warehouse.readings.read(), warehouse.points.read(), delivery.rows)
 
 
 def daily_run_with_retry(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Make the daily runs of the feed's last days in order, the first taking the backlog; return their log."""
-    warehouse, feed = working_copy(spark, data_dir), _delivery(spark, data_dir, "observation_feed")
+    warehouse, feed = working_copy(spark, data_dir), read_delivery(spark, data_dir, "observation_feed")
     last_days = file_days(feed.rows).select("file_day").distinct().orderBy(F.desc("file_day")).take(runs)
     for (run_date,) in reversed(last_days):
         DailyRun(warehouse, feed, run_date).run()
@@ -72,11 +70,7 @@ def daily_run_with_retry(spark: SparkSession, data_dir: str, runs: int = 2) -> D
 
 def risk_changes_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points whose risk level would rise or fall if the delivered files were loaded. Loads nothing."""
-    points, stored = read_points(spark, data_dir), read_readings(spark, data_dir)
+    points, stored = read_stored(spark, data_dir)
     lines = type_lines(read_table(spark, data_dir, "observation_feed"), READING_FEED)
-    verdicts = checkpoint(file_verdicts(lines, points).select("file_id", "accepted"))
-    return summary.risk_changes(stored, changes.merge_readings(stored, changes.accepted_readings(lines, verdicts)), points)
-
-
-def _delivery(spark: SparkSession, data_dir: str, name: str) -> Delivery:
-    return Delivery(read_table(spark, data_dir, name), table_path(data_dir, name))
+    verdicts = checkpoint(screening.file_verdicts(lines, points).select("file_id", "accepted"))
+    return changes.risk_changes(stored, screening.accepted_readings(lines, verdicts), points)

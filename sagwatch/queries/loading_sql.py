@@ -38,7 +38,8 @@ def merged(incoming: str, stored: str = "settlement_observations") -> str:
 
 VALID_READINGS = f"""
     SELECT * FROM ({TYPED_READING_LINES})
-    WHERE obs_date IS NOT NULL AND point_name IN (SELECT point_name FROM survey_points) AND coalesce(length(remark), 0) <= 50
+    WHERE obs_date IS NOT NULL AND point_name IN (SELECT point_name FROM survey_points)
+      AND coalesce(length(remark), 0) <= 50
     {_LAST_OF_KEY}"""
 
 POINTS_FIT = f"""NOT EXISTS (
@@ -47,7 +48,8 @@ POINTS_FIT = f"""NOT EXISTS (
 UPSERT_WITH_QUARANTINE = f"""
     SELECT point_name, obs_date, line_id,
            CASE WHEN s.id IS NULL THEN 'inserted'
-                WHEN {" AND ".join(f"v.{name} IS NOT DISTINCT FROM s.{name}" for name in READING_VALUES)} THEN 'unchanged'
+                WHEN {" AND ".join(f"v.{name} IS NOT DISTINCT FROM s.{name}" for name in READING_VALUES)}
+                THEN 'unchanged'
                 ELSE 'updated' END AS outcome,
            s.cumulative_settlement AS old_settlement, v.cumulative_settlement AS new_settlement
     FROM ({VALID_READINGS}) v LEFT JOIN settlement_observations s USING (point_name, obs_date)"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sagwatch.operators import roads, snapping
 from sagwatch.plans.survey_plan import PLAN_SCHEMA, NoMainRoadError, plan_survey
-from sagwatch.queries.summaries import read_statistics
+from sagwatch.queries.common import read_statistics
 from sagwatch.sources.inputs import read_points, read_table
 from sagwatch.sources.outputs import publish
 from sagwatch.sources.scratch import new_folder

@@ -15,7 +15,8 @@ def _projected(rows: str) -> str:
     north = " + ".join(f"{alpha} * sin({k} * xi) * cosh({k} * eta)" for k, alpha in _ALPHA.items())
     return f"""
         SELECT *, 500000 + {_RADIUS} * (eta + {east}) AS east, {_RADIUS} * (xi + {north}) AS north
-        FROM (SELECT *, 0.08181919084262149e0 AS e, sinh(atanh(sin(radians(lat))) - e * atanh(e * sin(radians(lat)))) AS t,
+        FROM (SELECT *, 0.08181919084262149e0 AS e,
+                     sinh(atanh(sin(radians(lat))) - e * atanh(e * sin(radians(lat)))) AS t,
                      atan2(t, cos(radians(lon - 105))) AS xi, atanh(sin(radians(lon - 105)) / sqrt(1 + t * t)) AS eta
               FROM ({rows}))"""
 
@@ -35,7 +36,8 @@ def _outlines(vertices: str) -> str:
     return f"""
         SELECT road_id, min(fclass) AS fclass, CAST(count(*) AS INTEGER) AS vertex_count,
                arg_min(lon, seq) AS start_lon, arg_min(lat, seq) AS start_lat,
-               arg_max(lon, seq) AS end_lon, arg_max(lat, seq) AS end_lat, coalesce(sum(step_m ORDER BY step_m), 0) AS length_m
+               arg_max(lon, seq) AS end_lon, arg_max(lat, seq) AS end_lat,
+               coalesce(sum(step_m ORDER BY step_m), 0) AS length_m
         FROM ({_legs(vertices)}) GROUP BY road_id"""
 
 
@@ -87,7 +89,9 @@ PLAN_MAIN_ROAD_SURVEY = f"""
     FROM (SELECT *, CAST(unnest(range(1, 13)) AS INTEGER) AS period
           FROM ({POINT_LAYOUT}) SEMI JOIN ({MAIN_ROAD}) USING (road_id))"""
 
-_IN_ZONE = "SELECT point_name, x_coord AS lon, y_coord AS lat FROM survey_points WHERE abs(lon - 105) <= 30 AND abs(lat) <= 90"
+_IN_ZONE = """
+    SELECT point_name, x_coord AS lon, y_coord AS lat
+    FROM survey_points WHERE abs(lon - 105) <= 30 AND abs(lat) <= 90"""
 
 SNAP_POINTS_TO_ROADS = f"""
     WITH p AS MATERIALIZED ({_projected(_IN_ZONE)}),

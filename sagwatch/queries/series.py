@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sagwatch.operators import gauges, series
+from sagwatch.operators import followup, gauges, series
 from sagwatch.plans.exports import filter_outliers
+from sagwatch.queries.common import read_stored
 from sagwatch.schemas import READING_KEY
-from sagwatch.sources.inputs import read_points, read_readings, read_table
+from sagwatch.sources.inputs import read_readings, read_table
 from sagwatch.sources.scratch import new_folder
 
 
@@ -31,7 +32,7 @@ def running_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve due dates of every point and the reading, if any, that served each."""
-    return series.observation_calendar(read_points(spark, data_dir), read_readings(spark, data_dir))
+    return series.observation_calendar(*read_stored(spark, data_dir))
 
 
 def survey_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,16 @@ def phase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.phase_rates(read_readings(spark, data_dir))
 
 
+def stability_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when each point has moved by at most 2 mm per period, and whether that is long enough to call it stable."""
+    return followup.stability_verdicts(read_readings(spark, data_dir))
+
+
+def followup_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's next due reading: after 30 days at low risk, 15 at medium and 7 at high."""
+    return followup.followup_schedule(*read_stored(spark, data_dir))
+
+
 def jumps_and_rebounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that lie 10 mm or more above the one before, or below it."""
     return series.jumps_and_rebounds(read_readings(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB cross-checks of ``sagwatch.queries.series``."""
 
-from sagwatch.queries.common_sql import decimal, double, rounded_difference, rounded_mean
+from sagwatch.queries.common_sql import POINT_STATISTICS, decimal, double, risk, rounded_difference, rounded_mean
 
 _OVER_TIME = "(PARTITION BY point_name ORDER BY obs_date)"
 
@@ -33,7 +33,8 @@ OBSERVATION_CALENDAR = """
     WITH due AS (
         SELECT *, DATE '2024-01-01' + 30 * (period - 1) AS due_date
         FROM (SELECT point_name, CAST(unnest(range(1, 13)) AS INTEGER) AS period FROM survey_points))
-    SELECT due.point_name, due.period, due_date, first(obs_date ORDER BY abs(obs_date - due_date), obs_date) AS observed_on
+    SELECT due.point_name, due.period, due_date,
+           first(obs_date ORDER BY abs(obs_date - due_date), obs_date) AS observed_on
     FROM due LEFT JOIN settlement_observations o
       ON o.point_name = due.point_name AND obs_date BETWEEN due_date - 15 AND due_date + 14
     GROUP BY due.point_name, due.period, due_date"""
@@ -46,10 +47,32 @@ SURVEY_GAPS = f"""
 PHASE_RATES = f"""
     SELECT point_name, count(early) AS construction_count, {rounded_mean("early")} AS construction_rate,
            count(late) AS stable_count, {rounded_mean("late")} AS stable_rate, stable_rate < construction_rate AS slowed
-    FROM (SELECT point_name, if(period <= 6, settlement_rate, NULL) AS early, if(period > 6, settlement_rate, NULL) AS late
+    FROM (SELECT point_name, if(period <= 6, settlement_rate, NULL) AS early,
+                 if(period > 6, settlement_rate, NULL) AS late
           FROM settlement_observations)
     GROUP BY point_name"""
 
+STABILITY_VERDICTS = """
+    SELECT point_name, max(obs_date) AS last_date, min(obs_date) FILTER (calm_from_here) AS calm_since,
+           count(*) FILTER (calm_from_here) AS calm_readings, calm_readings >= 3 AS stable
+    FROM (SELECT *, bool_and(abs(settlement_rate) <= 2) OVER (PARTITION BY point_name ORDER BY obs_date DESC)
+                    AS calm_from_here
+          FROM settlement_observations WHERE settlement_rate IS NOT NULL)
+    GROUP BY point_name"""
+
+FOLLOWUP_SCHEDULE = f"""
+    WITH points AS (
+        SELECT point_name, {risk("max_settlement")} AS risk_level,
+               (SELECT max(obs_date) FROM settlement_observations o
+                WHERE o.point_name = p.point_name AND cumulative_settlement IS NOT NULL) AS last_date,
+               (SELECT max(obs_date) FROM settlement_observations) AS today
+        FROM ({POINT_STATISTICS}) p)
+    SELECT point_name, risk_level, last_date,
+           coalesce(last_date + CASE risk_level WHEN 'high' THEN 7 WHEN 'medium' THEN 15 ELSE 30 END, today)
+           AS due_date,
+           CAST(greatest(today - due_date, 0) AS INTEGER) AS days_overdue
+    FROM points"""
+
 JUMPS_AND_REBOUNDS = f"""
     SELECT point_name, obs_date, lag(obs_date) OVER {_OVER_TIME} AS previous_date,
            {rounded_difference("cumulative_settlement", f"lag(cumulative_settlement) OVER {_OVER_TIME}")} AS change_mm,
@@ -70,7 +93,8 @@ RESAMPLED_SERIES = """
     WITH known AS (
         SELECT point_name, obs_date, cumulative_settlement AS mm FROM settlement_observations WHERE mm IS NOT NULL),
     days AS (
-        SELECT point_name, CAST(unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY)) AS DATE) AS grid_date
+        SELECT point_name,
+               CAST(unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY)) AS DATE) AS grid_date
         FROM known GROUP BY point_name),
     grid AS (SELECT * FROM days WHERE (grid_date - DATE '2024-01-01') % 30 = 0)
     SELECT g.point_name, grid_date,

@@ -1,12 +1,13 @@
 """DuckDB cross-checks of ``sagwatch.queries.spatial``."""
 
-from sagwatch.queries.common_sql import POINT_STATISTICS, decimal, pairs_within, rounded_difference, rounded_mean
+from sagwatch.queries.common_sql import POINT_STATISTICS, decimal, pairs_within, risk, rounded_difference, rounded_mean
 
 _LOCATED = f"SELECT * FROM ({POINT_STATISTICS}) WHERE abs(x_coord) <= 180 AND abs(y_coord) <= 90"
 
 _ON_SECTIONS = rf"""
     SELECT *, regexp_replace(point_name, '-[^-]*$', '') AS section_code,
-           1000 * CAST(split_part(chainage[2:], '+', 1) AS BIGINT) + CAST(split_part(chainage, '+', 2) AS BIGINT) AS metres
+           1000 * CAST(split_part(chainage[2:], '+', 1) AS BIGINT)
+           + CAST(split_part(chainage, '+', 2) AS BIGINT) AS metres
     FROM ({POINT_STATISTICS})
     WHERE point_name LIKE '_%-%' AND regexp_full_match(chainage, 'K\d+\+\d+')"""
 
@@ -23,7 +24,8 @@ NEAREST_POINTS = f"""
     WITH close AS ({NEARBY_PAIRS}),
     remote AS (
         SELECT * FROM survey_points
-        WHERE point_name NOT IN (SELECT point_name FROM close WHERE distance_m < 499 GROUP BY ALL HAVING count(*) >= 3)),
+        WHERE point_name NOT IN (
+            SELECT point_name FROM close WHERE distance_m < 499 GROUP BY ALL HAVING count(*) >= 3)),
     candidates AS (
         SELECT * FROM close ANTI JOIN remote USING (point_name)
         UNION ALL
@@ -37,7 +39,8 @@ NEAREST_POINTS = f"""
 NEIGHBOURHOOD_CONTRAST = f"""
     WITH rated AS (SELECT * FROM ({_LOCATED}) WHERE max_settlement IS NOT NULL)
     SELECT point_name, max_settlement, count(distance_m) AS neighbour_count,
-           count(*) FILTER (t.max_settlement >= 50) AS high_neighbours, {rounded_mean("t.max_settlement")} AS neighbour_mean,
+           count(*) FILTER (t.max_settlement >= 50) AS high_neighbours,
+           {rounded_mean("t.max_settlement")} AS neighbour_mean,
            {rounded_difference("max_settlement", "neighbour_mean")} AS excess_mm
     FROM rated LEFT JOIN ({pairs_within("rated", "rated", "500")}) ON a.point_name = point_name
     GROUP BY point_name, max_settlement"""
@@ -60,15 +63,38 @@ SETTLEMENT_GRID = f"""
 
 SUBSIDENCE_ZONES = f"""
     WITH RECURSIVE at_risk AS MATERIALIZED (SELECT * FROM ({_LOCATED}) WHERE max_settlement >= 45),
-    links AS MATERIALIZED (SELECT a.point_name AS member, t.point_name AS linked FROM ({pairs_within("at_risk", "at_risk", "500")})),
+    links AS MATERIALIZED (
+        SELECT a.point_name AS member, t.point_name AS linked FROM ({pairs_within("at_risk", "at_risk", "500")})),
     reached(point_name, member) AS (
-        SELECT point_name, point_name FROM at_risk UNION SELECT point_name, linked FROM reached JOIN links USING (member))
+        SELECT point_name, point_name FROM at_risk
+        UNION SELECT point_name, linked FROM reached JOIN links USING (member))
     SELECT reached.point_name, min(member) AS zone_name, count(*) AS zone_points, max(max_settlement) AS zone_peak_mm
     FROM reached JOIN at_risk ON at_risk.point_name = member GROUP BY reached.point_name"""
 
+SECTION_SUMMARY = f"""
+    SELECT regexp_replace(point_name, '-[^-]*$', '') AS section_code, count(*) AS point_count,
+           min(metres) AS from_m, max(metres) AS to_m, count(max_settlement) AS observed_points,
+           count(*) FILTER ({risk("max_settlement")} = 'medium') AS medium_points,
+           count(*) FILTER ({risk("max_settlement")} = 'high') AS high_points,
+           {rounded_mean("max_settlement")} AS mean_mm, max(max_settlement) AS peak_mm,
+           first(point_name ORDER BY max_settlement DESC, point_name) FILTER (max_settlement IS NOT NULL) AS worst_point
+    FROM ({POINT_STATISTICS}) LEFT JOIN (SELECT point_name, metres FROM ({_ON_SECTIONS})) USING (point_name)
+    WHERE point_name LIKE '_%-%' GROUP BY section_code"""
+
+SECTION_REBOUNDS = f"""
+    WITH steps AS (
+        SELECT *, lag(cumulative_settlement) OVER (PARTITION BY point_name ORDER BY obs_date) AS previous
+        FROM settlement_observations WHERE cumulative_settlement IS NOT NULL AND point_name LIKE '_%-%')
+    SELECT regexp_replace(point_name, '-[^-]*$', '') AS section_code, obs_date, count(*) AS point_count,
+           count(*) FILTER (change_mm < 0) AS risen_points, {rounded_mean("change_mm")} AS mean_change_mm,
+           risen_points >= 3 AND risen_points > point_count / 2 AS suspect
+    FROM (SELECT *, {rounded_difference("cumulative_settlement", "previous")} AS change_mm FROM steps)
+    WHERE change_mm IS NOT NULL GROUP BY section_code, obs_date"""
+
 DIFFERENTIAL_SETTLEMENT = f"""
     WITH pairs AS (
-        SELECT point_name, lead(point_name) OVER w AS next_point, section_code, lead(metres) OVER w - metres AS spacing_m
+        SELECT point_name, lead(point_name) OVER w AS next_point, section_code,
+               lead(metres) OVER w - metres AS spacing_m
         FROM ({_ON_SECTIONS}) WINDOW w AS (PARTITION BY section_code ORDER BY metres, point_name)
         QUALIFY next_point IS NOT NULL),
     latest AS (
@@ -82,8 +108,10 @@ DIFFERENTIAL_SETTLEMENT = f"""
 RISK_STRETCHES = f"""
     SELECT first(point_name ORDER BY metres, point_name) AS first_point,
            last(point_name ORDER BY metres, point_name) AS last_point,
-           section_code, min(metres) AS from_m, max(metres) AS to_m, count(*) AS point_count, max(max_settlement) AS peak_mm
+           section_code, min(metres) AS from_m, max(metres) AS to_m, count(*) AS point_count,
+           max(max_settlement) AS peak_mm
     FROM (SELECT *, row_number() OVER (PARTITION BY section_code ORDER BY metres, point_name)
-                    - row_number() OVER (PARTITION BY section_code, max_settlement >= 45 ORDER BY metres, point_name) AS island
+                    - row_number() OVER (PARTITION BY section_code, max_settlement >= 45 ORDER BY metres, point_name)
+                    AS island
           FROM ({_ON_SECTIONS}) WHERE max_settlement IS NOT NULL)
     WHERE max_settlement >= 45 GROUP BY section_code, island"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sagwatch.queries.loading import working_copy
+from sagwatch.queries.common import working_copy
 from sagwatch.schemas import GAUGE_MESSAGES, READING_LINES
 from sagwatch.sources.inputs import read_points, table_path
 from sagwatch.sources.scratch import new_folder
@@ -51,7 +51,8 @@ def stream_sliding_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's unbroken spells of reporting, so that outages show between them."""
-    return gauges.ReportingSessions(spark, new_folder(spark, "gauge-sessions")).catch_up(_distinct_messages(spark, data_dir))
+    job = gauges.ReportingSessions(spark, new_folder(spark, "gauge-sessions"))
+    return job.catch_up(_distinct_messages(spark, data_dir))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ STREAM_FEED_QUALITY = f"""
 
 STREAM_SENSOR_ARCHIVE = f"""
     SELECT DISTINCT reading_id, point_name, measured_at, cumulative_settlement,
-           CASE WHEN NOT ({_COMPLETE}) THEN 'incomplete' WHEN id IS NULL THEN 'unknown_point' ELSE 'archived' END AS outcome,
+           CASE WHEN NOT ({_COMPLETE}) THEN 'incomplete'
+                WHEN id IS NULL THEN 'unknown_point' ELSE 'archived' END AS outcome,
            CAST(floor((epoch_us(received_at) - epoch_us(measured_at)) / 1e6) AS BIGINT) AS delay_s
     FROM sensor_readings LEFT JOIN survey_points USING (point_name)"""
 
@@ -38,7 +39,8 @@ STREAM_SENSOR_DAILY = f"""
 STREAM_THRESHOLD_ALERTS = f"""
     SELECT point_name, risk_level, chainage, reading_id, measured_at, cumulative_settlement
     FROM ({_MESSAGES}) JOIN survey_points USING (point_name)
-    JOIN (VALUES ('medium', 45), ('high', 50)) levels(risk_level, from_mm) ON {rounded("cumulative_settlement")} >= from_mm
+    JOIN (VALUES ('medium', 45), ('high', 50)) levels(risk_level, from_mm)
+      ON {rounded("cumulative_settlement")} >= from_mm
     QUALIFY row_number() OVER (PARTITION BY point_name, risk_level ORDER BY measured_at, reading_id) = 1"""
 
 STREAM_SLIDING_RATE = f"""
@@ -54,5 +56,6 @@ STREAM_SENSOR_SESSIONS = """
         FROM (SELECT DISTINCT * FROM sensor_readings WHERE point_name IS NOT NULL AND measured_at IS NOT NULL))
     SELECT point_name, min(measured_at) AS first_at, max(measured_at) AS last_at, count(*) AS message_count,
            count(*) - count(cumulative_settlement) AS null_values
-    FROM (SELECT *, count(*) FILTER (after_outage) OVER (PARTITION BY point_name ORDER BY measured_at) AS spell FROM signs)
+    FROM (SELECT *, count(*) FILTER (after_outage) OVER (PARTITION BY point_name ORDER BY measured_at) AS spell
+          FROM signs)
     GROUP BY point_name, spell"""

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sagwatch.functions.rules import WATCH_RATE_MM, RiskRule
 from sagwatch.operators import analysis, charts, sketches, summary
 from sagwatch.operators.statements import run_statement
-from sagwatch.sources.inputs import read_points, read_readings
+from sagwatch.queries.common import read_statistics, read_stored
+from sagwatch.sources.inputs import read_readings
 
 FAST_READINGS_STATEMENT = """
     SELECT point_name, obs_date, chainage, settlement_rate, cumulative_settlement
@@ -16,11 +17,6 @@ FAST_READINGS_STATEMENT = """
 """
 
 
-def read_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point with the statistics of its readings."""
-    return summary.point_statistics(read_points(spark, data_dir), read_readings(spark, data_dir))
-
-
 def settlement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, maximum and minimum of every point's readings, numbered from the largest maximum down."""
     return summary.numbered_summary(read_statistics(spark, data_dir))
@@ -53,12 +49,12 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of points at each risk level as of every month's end."""
-    return summary.monthly_risk_counts(read_points(spark, data_dir), read_readings(spark, data_dir))
+    return summary.monthly_risk_counts(*read_stored(spark, data_dir))
 
 
 def rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates and alerts by point type and month, with subtotals and a grand total."""
-    return summary.rate_rollup(read_points(spark, data_dir), read_readings(spark, data_dir))
+    return summary.rate_rollup(*read_stored(spark, data_dir))
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +65,4 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameterised_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of 2024 at or above the watch rate, asked for in SQL with named parameters."""
     parameters = {"first_day": dt.date(2024, 1, 1), "last_day": dt.date(2024, 12, 31), "min_rate": WATCH_RATE_MM}
-    return run_statement(read_points(spark, data_dir), read_readings(spark, data_dir), FAST_READINGS_STATEMENT, parameters)
+    return run_statement(*read_stored(spark, data_dir), FAST_READINGS_STATEMENT, parameters)

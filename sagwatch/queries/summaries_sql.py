@@ -60,15 +60,17 @@ ANALYSIS_REPORT = f"""
 
 MONTHLY_RISK_COUNTS = f"""
     WITH months AS (
-        SELECT CAST(unnest(generate_series(date_trunc('month', min(obs_date)), max(obs_date), INTERVAL 1 MONTH)) AS DATE)
-               AS obs_month
+        SELECT CAST(unnest(generate_series(date_trunc('month', min(obs_date)), max(obs_date),
+                                           INTERVAL 1 MONTH)) AS DATE) AS obs_month
         FROM settlement_observations),
     maxima AS (
         SELECT obs_month, {rounded("max(cumulative_settlement)")} AS maximum
-        FROM settlement_observations JOIN survey_points USING (point_name) JOIN months ON obs_date <= last_day(obs_month)
+        FROM settlement_observations JOIN survey_points USING (point_name)
+        JOIN months ON obs_date <= last_day(obs_month)
         GROUP BY obs_month, point_name)
     SELECT obs_month, (SELECT count(*) FROM survey_points) - count(maximum) AS unrated_points,
-           count(*) FILTER (maximum < 45) AS low_points, count(*) FILTER (maximum >= 45 AND maximum < 50) AS medium_points,
+           count(*) FILTER (maximum < 45) AS low_points,
+           count(*) FILTER (maximum >= 45 AND maximum < 50) AS medium_points,
            count(*) FILTER (maximum >= 50) AS high_points
     FROM months LEFT JOIN maxima USING (obs_month) GROUP BY obs_month"""
 

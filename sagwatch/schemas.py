@@ -16,21 +16,19 @@ TEXT_LIMITS = {"point_name": 20, "chainage": 10, "point_type": 20, "remark": 50}
 
 WGS84_SRID = 4326
 
-STORED_POINTS = """
+POINTS = """
     id bigint, point_name string, chainage string, x_coord double, y_coord double, h_initial double,
-    point_type string, geom struct<lon: double, lat: double, srid: int>, created_at timestamp_ntz
+    point_type string, created_at timestamp_ntz
 """
 
-# line_id and upload_id name the delivery that the values came from; obs_month files the rows.
-STORED_READINGS = """
+READINGS = """
     id bigint, point_name string, obs_date date, period int, settlement_rate double,
-    cumulative_settlement double, remark string, created_at timestamp_ntz,
-    line_id bigint, upload_id bigint, obs_month date
+    cumulative_settlement double, remark string, created_at timestamp_ntz
 """
 
-DAILY_RUNS = """
-    run_date date, files_accepted bigint, files_refused bigint, stored_readings bigint,
-    medium_points bigint, high_points bigint, worst_point string
+POINT_LINES = """
+    line_id bigint, point_name string, chainage string, x_coord string, y_coord string, h_initial string,
+    point_type string, crew string
 """
 
 READING_LINES = """
@@ -38,9 +36,41 @@ READING_LINES = """
     period string, settlement_rate string, cumulative_settlement string, remark string, crew string
 """
 
+UPLOADS = "upload_id bigint, file_name string, uploaded_at timestamp_ntz, csv_text string"
+
 GAUGE_MESSAGES = """
     reading_id bigint, point_name string, measured_at timestamp_ntz, received_at timestamp_ntz,
     cumulative_settlement double
 """
 
 ROADS = "road_id bigint, fclass string, name string, vertices array<struct<lon: double, lat: double>>"
+
+ROAD_VERTICES = "road_id bigint, seq int, fclass string, lon double, lat double"
+
+POINT_REQUESTS = "request_id bigint, point_name string, radius_m double"
+
+INPUT_TABLES = {
+    "survey_points": POINTS,
+    "settlement_observations": READINGS,
+    "point_feed": POINT_LINES,
+    "observation_feed": READING_LINES,
+    "csv_uploads": UPLOADS,
+    "sensor_readings": GAUGE_MESSAGES,
+    "roads": ROADS,
+    "road_vertices": ROAD_VERTICES,
+    "point_requests": POINT_REQUESTS,
+}
+
+STORED_POINTS = f"{POINTS}, geom struct<lon: double, lat: double, srid: int>"
+
+# line_id and upload_id name the delivery that the values came from; obs_month files the rows.
+STORED_READINGS = f"{READINGS}, line_id bigint, upload_id bigint, obs_month date"
+
+QUARANTINED_LINES = f"source string, {READING_LINES}, reason string"
+
+TAKEN_FILES = "file_id bigint, run_date date, accepted boolean"
+
+DAILY_RUNS = """
+    run_date date, files_accepted bigint, files_refused bigint, stored_readings bigint,
+    medium_points bigint, high_points bigint, worst_point string
+"""

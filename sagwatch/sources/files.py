@@ -1,8 +1,15 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """The pattern that matches only this path. Spark's readers take ``sheet[1].csv`` as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _open(spark, path)
     return file_system.exists(location)

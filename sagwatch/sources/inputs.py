@@ -1,8 +1,16 @@
-"""The input tables: one Parquet file or folder ``<name>.parquet`` each, side by side in a folder."""
+"""The input tables of a data folder: one Parquet file or folder ``<name>.parquet`` each.
+
+A warehouse serves as a data folder too, for the two tables that it stores.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sagwatch.schemas import INPUT_TABLES
 from sagwatch.sources import files
+from sagwatch.sources.warehouse import Warehouse
+
+# A delivery may lack columns or bring extra ones, so these are read as they are and checked when cleaned.
+_FEEDS = ("point_feed", "observation_feed")
 
 # Tables whose rows take far longer to parse or project than to shuffle, with the id that spreads them.
 # If such a table is too small to give most cores a split, it is spread first.
@@ -15,8 +23,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the ``INPUT_TABLES``."""
     path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
-    table = spark.read.parquet(path)
+    table = spark.read.load(path, "parquet", None if name in _FEEDS else INPUT_TABLES[name])
     if name in _COSTLY_ROWS and files.total_bytes(spark, path) < cores * _BYTES_PER_CORE:
         return table.repartition(cores, _COSTLY_ROWS[name])
     return table
@@ -24,9 +33,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register: one row per point, with a unique ``point_name``."""
+    if Warehouse.exists(spark, data_dir):
+        return Warehouse(spark, data_dir).points.read()
     return read_table(spark, data_dir, "survey_points")
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings: one row per point and day."""
+    if Warehouse.exists(spark, data_dir):
+        return Warehouse(spark, data_dir).readings.read()
     return read_table(spark, data_dir, "settlement_observations")

@@ -17,7 +17,11 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": False}, "csv": _CSV_DIALECT}
-_READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}, "csv": {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST"}}
+_READ_OPTIONS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST"},
+}
 
 
 @dataclass(frozen=True)

@@ -35,5 +35,5 @@ def read_road_layer(
         properties[id_property].cast("bigint").alias("road_id"),
         properties["fclass"].alias("fclass"),
         properties["name"].alias("name"),
-        F.transform("geometry.coordinates", lambda at: F.struct(F.get(at, 0).alias("lon"), F.get(at, 1).alias("lat"))).alias("vertices"),
+        F.expr("transform(geometry.coordinates, xy -> struct(get(xy, 0) AS lon, get(xy, 1) AS lat)) AS vertices"),
     )

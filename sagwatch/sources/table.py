@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sagwatch.operators.ordering import keep_last
+from sagwatch.sources.scratch import staged
 from sagwatch.sources.versions import VersionedFolder
 
 # How many upserts a recurring job lets pile up before it folds them into a new complete copy.
@@ -74,7 +75,7 @@ class Table:
         elif paths or self._initial is None:
             self.replace(rows)
         else:
-            self.replace(self._overlay(self.read(), self._conform(rows)))
+            self.replace(self._overlay(self.read(), staged(self._conform(rows))))
 
     def compact(self, max_pending: int = 0) -> None:
         """Write a new complete copy if more than ``max_pending`` upserts have come since the last."""

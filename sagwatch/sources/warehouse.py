@@ -7,12 +7,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sagwatch import schemas
 from sagwatch.operators.changes import point_geometry
-from sagwatch.operators.quality import REPORT_SCHEMA
-from sagwatch.schemas import DAILY_RUNS, POINT_KEY, READING_KEY, READING_LINES, STORED_POINTS, STORED_READINGS
+from sagwatch.operators.reports import REPORT_SCHEMA
 from sagwatch.sources import files
 from sagwatch.sources.table import Table
 
+_POINTS = "survey_points"
+_READINGS = "settlement_observations"
+
 
 def new_run_id(run_at: dt.datetime) -> str:
     """Sorts by time and differs between two runs in the same second."""
@@ -24,41 +27,48 @@ def with_month(readings: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """Everything under ``root``.
+    """Everything under ``root``. One job writes to it at a time.
 
     To take over existing tables, pass them as ``points`` and ``readings``. Each stands in for the stored
     table until a job first changes it, and is never written to.
     """
 
-    def __init__(self, spark: SparkSession, root: str, points: DataFrame | None = None, readings: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, points: DataFrame | None = None, readings: DataFrame | None = None
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         if points is not None:
             points = points.withColumn("geom", point_geometry())
         if readings is not None:
             readings = with_month(readings)
-        self.points = Table(spark, self.path("survey_points"), STORED_POINTS, POINT_KEY, initial=points)
+        self.points = Table(spark, self.path(_POINTS), schemas.STORED_POINTS, schemas.POINT_KEY, initial=points)
         self.readings = Table(
-            spark, self.path("settlement_observations"), STORED_READINGS, READING_KEY, ["obs_month"], initial=readings
+            spark, self.path(_READINGS), schemas.STORED_READINGS, schemas.READING_KEY, ["obs_month"], initial=readings
         )
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether a register has ever been stored under ``root``."""
+        return files.exists(spark, f"{root}/{_POINTS}")
+
     def path(self, *parts: str) -> str:
         return "/".join((self.root, *parts))
 
     @cached_property
     def quarantine(self) -> Table:
         """The reading lines that were set aside, with their raw cells and the reason."""
-        return Table(self.spark, self.path("quarantine"), f"source string, {READING_LINES}, reason string", ["source", "line_id"])
+        return Table(self.spark, self.path("quarantine"), schemas.QUARANTINED_LINES, ["source", "line_id"])
 
     @cached_property
     def taken_files(self) -> Table:
         """Which daily run took each delivered file, and whether it was accepted."""
-        return Table(self.spark, self.path("taken_files"), "file_id bigint, run_date date, accepted boolean", ["file_id"])
+        return Table(self.spark, self.path("taken_files"), schemas.TAKEN_FILES, ["file_id"])
 
     @cached_property
     def daily_runs(self) -> Table:
         """The files that each daily run took and the state of the network after it."""
-        return Table(self.spark, self.path("daily_runs"), DAILY_RUNS, ["run_date"])
+        return Table(self.spark, self.path("daily_runs"), schemas.DAILY_RUNS, ["run_date"])
 
     def reset(self) -> None:
         """Make both stored tables empty, readings first so that none is left without its point."""
@@ -69,7 +79,7 @@ class Warehouse:
         """``table_name`` and ``row_count`` of the two stored tables."""
         points, readings = (
             table.read().agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            for name, table in (("survey_points", self.points), ("settlement_observations", self.readings))
+            for name, table in ((_POINTS, self.points), (_READINGS, self.readings))
         )
         return points.unionByName(readings)
 
@@ -80,11 +90,12 @@ class Warehouse:
         """
         if run is not None:
             reports = reports.withColumn("run", F.lit(run))
-        on_file = files.names_in(self.spark, self.path("quality_reports", f"dataset_name={dataset}"))
-        new = reports.filter(~F.col("run").isin([name.removeprefix("run=") for name in on_file]))
-        filed = new.withColumn("dataset_name", F.lit(dataset))
-        filed.write.partitionBy("dataset_name", "run").json(self.path("quality_reports"), "append", ignoreNullFields=False)
+        folder = self.path("quality_reports", f"dataset_name={dataset}")
+        on_file = [name.removeprefix("run=") for name in files.names_in(self.spark, folder)]
+        new = reports.filter(~F.col("run").isin(on_file))
+        new.write.partitionBy("run").json(folder, "append", ignoreNullFields=False)
 
     def reports(self) -> DataFrame:
         """The whole history of quality reports."""
-        return self.spark.read.json(self.path("quality_reports"), f"{REPORT_SCHEMA}, dataset_name string").drop("dataset_name")
+        history = self.spark.read.json(self.path("quality_reports"), f"{REPORT_SCHEMA}, dataset_name string")
+        return history.drop("dataset_name")

@@ -5,7 +5,10 @@ state for ever, so messages are instead landed once in a ``MessageLog``, which l
 the days that a batch touches. The jobs that count messages then stream from the log.
 """
 
+import datetime as dt
 from abc import abstractmethod
+from collections.abc import Collection
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,43 +22,54 @@ from sagwatch.sources.scratch import checkpoint
 from sagwatch.sources.table import MAX_PENDING_UPSERTS, Table
 from sagwatch.streaming.job import StreamJob, stream_files
 
-_UNDATED = "undated"
+# The day under which messages without a time are filed.
+UNDATED = dt.date(9999, 12, 31)
 
 # State lives on disk rather than in the heap, and a batch uploads only its changes to the checkpoint.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-class DailyFolders:
-    """An append-only Parquet table of messages with a folder ``measured_on=<day>`` for each day."""
+class MessageFolders:
+    """An append-only Parquet table of messages, in folders such as ``day=2025-03-09`` or ``month=2025-03``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, filed_by: Literal["day", "month"]):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.filed_by = filed_by
+        self._label_length = len({"day": "yyyy-MM-dd", "month": "yyyy-MM"}[filed_by])
 
-    def read(self, days: list[str] | None = None) -> DataFrame:
-        """The messages of the given days, by default all. The folders of other days are not even listed."""
-        names = [name for name in files.names_in(self.spark, self.folder) if name.startswith("measured_on=")]
+    def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
+        """The messages of the given days, by default all. Folders without any of the days are not even listed."""
+        names = {name for name in files.names_in(self.spark, self.folder) if name.startswith(f"{self.filed_by}=")}
         if days is not None:
-            names = sorted(set(names) & {f"measured_on={day}" for day in days})
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{name}" for name in names))
+            names &= {f"{self.filed_by}={day.isoformat()[: self._label_length]}" for day in days}
+        paths = (f"{self.folder}/{name}" for name in sorted(names))
+        messages = self.spark.read.schema(f"{self.schema}, measured_on date").parquet(*paths)
+        if days is not None:
+            messages = messages.filter(F.col("measured_on").isin(list(days)))
+        return messages.drop("measured_on")
 
     def stream(self) -> DataFrame:
-        return stream_files(self.spark, f"{self.folder}/measured_on=*", self.schema)
+        return stream_files(self.spark, f"{self.folder}/{self.filed_by}=*", self.schema)
 
     def append(self, messages: DataFrame) -> None:
-        messages.hint("rebalance", "measured_on").write.parquet(self.folder, "append", "measured_on")
+        """Add messages that have a ``measured_on``. Files are sorted by it, so that a read can skip other days."""
+        filed = messages.withColumn(self.filed_by, F.substring("measured_on", 1, self._label_length))
+        filed = filed.hint("rebalance", self.filed_by).sortWithinPartitions(self.filed_by, "measured_on")
+        filed.write.parquet(self.folder, "append", self.filed_by)
 
 
-def unseen_messages(batch: DataFrame, *landed: DailyFolders) -> DataFrame:
+def unseen_messages(batch: DataFrame, *landed: MessageFolders) -> DataFrame:
     """One copy of each message that has not landed yet, with its ``measured_on``.
 
-    Copies are equal in all columns, so an earlier one can only lie in the folder of the same day.
+    Copies are equal in all columns, so an earlier one can only have landed under the same day.
     """
-    dated = batch.withColumn("measured_on", F.coalesce(F.to_date("measured_at").cast("string"), F.lit(_UNDATED)))
+    dated = batch.withColumn("measured_on", F.coalesce(F.to_date("measured_at"), F.lit(UNDATED)))
     days = dated.agg(F.collect_set("measured_on")).first()[0]
     unseen = dated.distinct()
     for folders in landed:
@@ -68,7 +82,7 @@ class MessageLog(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.messages = DailyFolders(spark, f"{folder}/messages", GAUGE_MESSAGES)
+        self.messages = MessageFolders(spark, f"{folder}/messages", GAUGE_MESSAGES, filed_by="month")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.messages.append(unseen_messages(batch, self.messages))
@@ -84,8 +98,8 @@ class MessageArchive(StreamJob):
         super().__init__(spark, folder)
         self.points = points
         schema = f"{GAUGE_MESSAGES}, outcome string, delay_s bigint"
-        self.archive = DailyFolders(spark, f"{folder}/archive", schema)
-        self.quarantine = DailyFolders(spark, f"{folder}/quarantine", schema)
+        self.archive = MessageFolders(spark, f"{folder}/archive", schema, filed_by="day")
+        self.quarantine = MessageFolders(spark, f"{folder}/quarantine", schema, filed_by="month")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         unseen = checkpoint(unseen_messages(batch, self.archive, self.quarantine))
@@ -128,7 +142,8 @@ class GaugeAggregate(StreamJob):
 class DailyReadings(GaugeAggregate):
     """One reading per point and day, revised when a late message changes it. Reads a ``MessageLog``."""
 
-    schema = "point_name string, obs_date date, cumulative_settlement double, message_count bigint, min_mm double, max_mm double"
+    schema = """point_name string, obs_date date, cumulative_settlement double, message_count bigint,
+                min_mm double, max_mm double"""
     key = READING_KEY
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -154,7 +169,8 @@ class ReportingSessions(GaugeAggregate):
     output_mode = "complete"
     # Without this setting, all messages of a gauge go to one task before any of them are merged.
     settings = {**_STATE_ON_DISK, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    schema = "point_name string, first_at timestamp_ntz, last_at timestamp_ntz, message_count bigint, null_values bigint"
+    schema = """point_name string, first_at timestamp_ntz, last_at timestamp_ntz, message_count bigint,
+                null_values bigint"""
     key = ("point_name", "first_at")
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -1,111 +1,175 @@
-"""A small network in which nearly every row is an edge case. All of it, the broken text too, is made up for the tests."""
+"""A small network in which nearly every row is an edge case.
+
+All of it, the broken text too, is made up for the tests.
+"""
 
 import datetime as dt
-import random
+from random import Random
 
-from tests.tables import LOADED_AT, RECEIVED_AT, day
+from tests.tables import BOM, LOADED_AT, READING_HEADER, RECEIVED_AT, day
 
-_NBSP, _WIDE_SPACE, _BOM = chr(0xA0), chr(0x3000), chr(0xFEFF)
+_NBSP, _WIDE_SPACE = chr(0xA0), chr(0x3000)
 
 _NAMES = (
     *(f"A-{n}" for n in range(1, 25)),
     *(f"B-x-{n:02d}" for n in range(1, 13)),
-    "a-1", "007", "7", "O'K-1", "隧-1", "隧-2", "Ａ-1", "🚧-1", "%", "A -1", "N" * 20, '"q"-1', "#-1", "c,d-1",
+    *("a-1", "007", "7", "O'K-1", "隧-1", "隧-2", "Ａ-1", "🚧-1", "%", "A -1", "N" * 20, '"q"-1', "#-1", "c,d-1"),
 )
-_PLACES = ((106.5, 32.05), (106.504, 32.05), (179.9985, -15.0), (-179.9985, -15.0), (0.0, 0.0), (40.0, 89.998), (-140.0, 89.998))
+_BY_THE_ROADS = ((106.5, 32.05), (106.504, 32.05))
+_PLACES = (*_BY_THE_ROADS, (179.9985, -15.0), (-179.9985, -15.0), (0.0, 0.0), (40.0, 89.998), (-140.0, 89.998))
 _UNPLACED = ((None, 32.0), (106.5, None), (32.05, 106.5), (181.0, 0.0))
-_CHAINAGES = (None, "", "NA", "bridge", "k0+100", "K0+100 ", "K1+250", "K0+1250", *(f"K0+{50 * n:03d}" for n in range(24)))
-_VALUES = (None, 0.0, -0.001, -0.005, -0.04, 1.005, 2.675, 20.125, 35.0, 42.0, 44.994, 44.995, 45.0, 45.05, 49.996, 50.0, 61.25)
+_CHAINAGES = (
+    *(None, "", "NA", "bridge", "k0+100", "K0+100 ", "K1+250", "K0+1250"),
+    *(f"K0+{50 * n:03d}" for n in range(24)),
+)
+_TYPES = (None, "", "plate", "Plate", "桩")
+_VALUES = (
+    *(None, 0.0, -0.001, -0.005, -0.04, 1.005, 2.675, 20.125),
+    *(35.0, 42.0, 44.994, 44.995, 45.0, 45.05, 49.996, 50.0, 61.25),
+)
 _RATES = (None, -30.0, -0.005, 0.0, 0.1, 0.7, 1.005, 1.1, 1.2, 1.3, 4.996, 5.0, 5.005, 40.0)
-_REMARKS = (None, "", "NA", " pad ", 'say "B"', "a,b", "two\nlines", "two\r\nlines", "cr\rhere", "back\\", "🚧" * 50, '"')
-_NUMBER_CELLS = (None, "", "NaN", " ", "abc", "1d", "0x1A", "inf", "1e999", "1,5", "１２", "+3.0", ".5", "5.", "4.5E+01", f"{_NBSP}50\t")
+_REMARKS = (
+    *(None, "", "NA", " pad ", 'say "B"', "a,b"),
+    *("two\nlines", "two\r\nlines", "cr\rhere", "back\\", "🚧" * 50, '"'),
+)
+_NUMBER_CELLS = (
+    *(None, "", "NaN", " ", "abc", "1d", "0x1A", "inf", "1e999", "1,5", "１２"),
+    *("+3.0", ".5", "5.", "4.5E+01", f"{_NBSP}50\t"),
+)
 _PERIOD_CELLS = ("1", "2.5", "3.5", "3.0", "-0.5", "2147483647.4", "2147483647.5", "3e9", "x", None)
-_DATE_CELLS = (
-    None, "null", "2025", "2025-03", "2025-02-30", "03/04/2025", "1899-12-31", "2024-01/01", "2024-01-01 24:00:00",
-    *("2024-01-01", "2024/1/1", " 2024-1-31T10:00:00 ", "2024-02-29", "2024-10-01", "2024-12-31 23:59:59", "1900-01-01") * 3,
+_DATES = (
+    *("2024-01-01", "2024/1/1", " 2024-1-31T10:00:00 ", "2024-02-29"),
+    *("2024-10-01", "2024-12-31 23:59:59", "1900-01-01"),
+)
+_NO_DATES = ("null", "2025", "2025-03", "2025-02-30", "03/04/2025", "1899-12-31", "2024-01/01", "2024-01-01 24:00:00")
+_CREWS = (None, "", "n/a", "crew", "crew ")
+_CLASSES = (
+    *("motorway", "trunk", "primary", "secondary", "tertiary", "primary"),
+    *("primary_link", "Primary", " trunk", None),
+)
+SHEETS = (
+    None,
+    "",
+    BOM,
+    READING_HEADER,
+    f"{BOM}\r\n\n{READING_HEADER}\r\nA-1,2024-01-01,1,1,9.5,\r\n\r\nA-1,2024/1/1,1,1,8\r\n",
+    'remark,obs_date,"point_name",x,period,settlement_rate,cumulative_settlement,remark\n'
+    '"a,""b""\nc",2024-01-01,A-2,,NA,"",3,z',
+    f"{READING_HEADER}\nA-3,2024-01-01,1,1,1,ok,extra",
+    f'{READING_HEADER}\nA-3,2024-01-01,1,1,1,"cut off',
+    "Point_Name, obs_date,period,\n1,2,3",
+    f"{READING_HEADER}\nnew-1,2024-01-01,1,1,1,\nA-4,2024-01-01,1,1,1,",
+    f"{READING_HEADER}\nA-5,2024-01-01,1,1,1,{'x' * 51}",
+    f'{READING_HEADER}\nA-5,2024-01-01,1,1,1,{"x" * 51}\n A-5,2024-01-01,2.5,1,,5" rod\n'
+    "A-1,2024-01-01,,,,\n,2024-01-01\n \n",
 )
-_CLASSES = ("motorway", "trunk", "primary", "secondary", "tertiary", "primary", "primary_link", "Primary", " trunk", None)
 
 
 def build(seed: int = 7) -> dict[str, list[tuple]]:
-    rng = random.Random(seed)
-    pick = rng.choice
+    """The rows of every input table."""
+    rng = Random(seed)
+    points = _points(rng)
+    return {
+        "survey_points": points,
+        "settlement_observations": _readings(rng),
+        "point_feed": _point_lines(rng, points),
+        "observation_feed": _reading_lines(rng),
+        "csv_uploads": [(10**12 * n, "sheet.csv", RECEIVED_AT, text) for n, text in enumerate(SHEETS)],
+        "sensor_readings": _messages(rng),
+        "roads": _roads(rng),
+        "road_vertices": _road_vertices(rng),
+        "point_requests": _requests(rng),
+    }
 
-    def place() -> tuple:
-        lon, lat = pick(_PLACES + _PLACES[:2] * 4)
-        jittered = round(lon + rng.uniform(-0.0015, 0.0015), 6), round(lat + rng.uniform(-0.002, 0.002), 6)
-        return rng.choices([pick(_UNPLACED), (lon, lat), jittered], [1, 3, 8])[0]
 
-    def typed_name() -> str | None:
-        name = pick(_NAMES + ("A-1",) * 25)
-        return rng.choices([name, f" {name}\t", f"{_WIDE_SPACE}{name}{_NBSP}", pick((None, "", " ", "nan"))], [8, 1, 1, 1])[0]
+def _points(rng: Random) -> list[tuple]:
+    points = []
+    for point_id, name in zip(rng.sample(range(1, 500), len(_NAMES)), _NAMES):
+        lon, lat = rng.choice(_PLACES + _BY_THE_ROADS * 4)
+        jittered = round(lon + rng.uniform(-0.0015, 0.0015), 6), round(lat + rng.uniform(-0.002, 0.002), 6)
+        place = rng.choices([rng.choice(_UNPLACED), (lon, lat), jittered], [1, 3, 8])[0]
+        elevation = rng.choice((None, 100.25))
+        points.append((point_id, name, rng.choice(_CHAINAGES), *place, elevation, rng.choice(_TYPES), LOADED_AT))
+    return points
 
-    def vertex() -> dict | None:
-        corner = {"lon": 106.499 + 0.0007 * rng.randrange(9), "lat": 32.048 + 0.0007 * rng.randrange(6)}
-        return rng.choices([corner, None, {**corner, "lat": None}], [12, 1, 1])[0]
 
-    points = [
-        (id_, name, pick(_CHAINAGES), *place(), pick((None, 100.25)), pick((None, "", "plate", "Plate", "桩")), LOADED_AT)
-        for id_, name in zip(rng.sample(range(1, 500), len(_NAMES)), _NAMES)
-    ]
+def _readings(rng: Random) -> list[tuple]:
     offsets = (-31, -15, 0, 14, 15, 25, 30, 35, 59, 105, 150, 151, 180, 274, 330, 344, 345, 365, 430)
-    keys = [(name, day(offset)) for name in (*_NAMES, "ghost-1") for offset in rng.sample(offsets, pick((0, 1, 2, 3, 6, 14)))]
-    readings = [
-        (3 * n, *key, pick((None, 1, 2, 6, 7)), pick(_RATES + _RATES[6:10] * 3), pick(_VALUES), pick(_REMARKS), pick((None, LOADED_AT)))
-        for n, key in enumerate(keys, -2)
+    choices = ((None, 1, 2, 6, 7), _RATES + _RATES[6:10] * 3, _VALUES, _REMARKS, (None, LOADED_AT))
+    keys = [
+        (name, day(offset))
+        for name in (*_NAMES, "ghost-1")
+        for offset in rng.sample(offsets, rng.choice((0, 1, 2, 3, 6, 14)))
     ]
+    return [(3 * n, *key, *map(rng.choice, choices)) for n, key in enumerate(keys, -2)]
+
 
-    point_lines = [(typed_name(), "K" * 11, pick(_NUMBER_CELLS), pick((None, "NA")), "1", "t" * 21) for _ in range(10)]
-    for _, name, *cells in points[3:]:
-        stated = [None if cell is None else str(cell) for cell in cells]
-        point_lines.append((name, *stated))
+def _name_cell(rng: Random) -> str | None:
+    name = rng.choice(_NAMES + ("A-1",) * 25)
+    spellings = [name, f" {name}\t", f"{_WIDE_SPACE}{name}{_NBSP}", rng.choice((None, "", " ", "nan"))]
+    return rng.choices(spellings, [8, 1, 1, 1])[0]
+
+
+def _point_lines(rng: Random, points: list[tuple]) -> list[tuple]:
+    lines = [("new-1", "K0+000", "106.5", "32", None, "two\r\nlines")]
+    for _ in range(10):
+        lines.append((_name_cell(rng), "K" * 11, rng.choice(_NUMBER_CELLS), rng.choice((None, "NA")), "1", "t" * 21))
+    for _, name, *cells, _ in points[3:]:
+        chainage, lon, lat, elevation, point_type = (None if cell is None else str(cell) for cell in cells)
+        lines.append((name, chainage, lon, lat, elevation, point_type))
         if rng.random() < 0.4:
-            point_lines.append((f" {name} ", stated[0], pick(("abc", "106.51", "0")), "32.05", pick(_NUMBER_CELLS), stated[4]))
-    point_lines.append(("new-1", "K0+000", "106.5", "32", None, "two\r\nlines"))
-    rng.shuffle(point_lines)
-    crews = (None, "", "n/a", "crew", "crew ")
+            other_lon, other_elevation = rng.choice(("abc", "106.51", "0")), rng.choice(_NUMBER_CELLS)
+            lines.append((f" {name} ", chainage, other_lon, "32.05", other_elevation, point_type))
+    line_ids = rng.sample(range(1000), len(lines))
+    return [(line_id, *line, rng.choice(_CREWS)) for line_id, line in zip(line_ids, lines)]
 
-    reading_lines = []
+
+def _reading_lines(rng: Random) -> list[tuple]:
+    lines = []
     for line_id in rng.sample(range(-50, 10**13), 700):
         file_id = rng.randrange(30)
-        received = RECEIVED_AT + dt.timedelta(days=file_id % 4, hours=pick((0, 1, 16)), microseconds=pick((0, -1)))
-        name = "new-1" if rng.random() < 0.01 else typed_name()
-        remark = "长" * 51 if rng.random() < 0.01 else pick(_REMARKS + (None,) * 30)
-        period, value = rng.choices([("1", "45"), (pick(_PERIOD_CELLS), pick(_NUMBER_CELLS + tuple(map(str, _VALUES))))])[0]
-        reading_lines.append((line_id, file_id, received, name, pick(_DATE_CELLS), period, "1", value, remark, pick(crews)))
+        delay = dt.timedelta(days=file_id % 4, hours=rng.choice((0, 1, 16)), microseconds=rng.choice((0, -1)))
+        name = "new-1" if rng.random() < 0.01 else _name_cell(rng)
+        date = rng.choice((None, *_NO_DATES, *_DATES * 3))
+        remark = "长" * 51 if rng.random() < 0.01 else rng.choice(_REMARKS + (None,) * 30)
+        varied = rng.choice(_PERIOD_CELLS), rng.choice(_NUMBER_CELLS + tuple(map(str, _VALUES)))
+        period, value = rng.choice([("1", "45"), varied])
+        cells = (name, date, period, "1", value, remark, rng.choice(_CREWS))
+        lines.append((line_id, file_id, RECEIVED_AT + delay, *cells))
+    return lines
+
 
+def _messages(rng: Random) -> list[tuple]:
+    # The night of 9 March 2025 lacks an hour in some time zones.
+    night = dt.datetime(2025, 3, 9, 2, 30)
     messages = []
     for reading_id in rng.sample(range(10**6), 300):
-        # The night of 9 March 2025 lacks an hour in some time zones.
-        instant = dt.datetime(2025, 3, 9, 2, 30) + dt.timedelta(hours=18 * rng.randrange(-8, 40), microseconds=pick((0, 0, 1)))
-        received = instant + dt.timedelta(seconds=pick((-1.5, 0, 0.999999, 86400 * 20)))
-        message = (reading_id, pick((None, "ghost-1", *_NAMES[:6], "A-1", "A-1")), pick((None, *[instant] * 12)), received, pick(_VALUES))
-        messages += [message] * pick((1, 1, 1, 2, 5))
+        name = rng.choice((None, "ghost-1", *_NAMES[:6], "A-1", "A-1"))
+        instant = night + dt.timedelta(hours=18 * rng.randrange(-8, 40), microseconds=rng.choice((0, 0, 1)))
+        received = instant + dt.timedelta(seconds=rng.choice((-1.5, 0, 0.999999, 86400 * 20)))
+        measured = rng.choices([None, instant], [1, 12])[0]
+        messages += [(reading_id, name, measured, received, rng.choice(_VALUES))] * rng.choice((1, 1, 1, 2, 5))
     rng.shuffle(messages)
+    return messages
+
+
+def _vertex(rng: Random) -> dict | None:
+    corner = {"lon": 106.499 + 0.0007 * rng.randrange(9), "lat": 32.048 + 0.0007 * rng.randrange(6)}
+    return rng.choices([corner, None, {**corner, "lat": None}], [12, 1, 1])[0]
+
 
-    lines = [None, [], *([vertex() for _ in range(pick((1, 2, 2, 3, 12)))] for _ in range(38))]
+def _roads(rng: Random) -> list[tuple]:
+    lines = [None, [], *([_vertex(rng) for _ in range(rng.choice((1, 2, 2, 3, 12)))] for _ in range(38))]
     lines += [lines[-1], lines[-2][::-1]]
-    header = "point_name,obs_date,period,settlement_rate,cumulative_settlement,remark"
-    sheets = (
-        None, "", _BOM, header, f"{_BOM}\r\n\n{header}\r\nA-1,2024-01-01,1,1,9.5,\r\n\r\nA-1,2024/1/1,1,1,8\r\n",
-        'remark,obs_date,"point_name",x,period,settlement_rate,cumulative_settlement,remark\n"a,""b""\nc",2024-01-01,A-2,,NA,"",3,z',
-        f"{header}\nA-3,2024-01-01,1,1,1,ok,extra", f'{header}\nA-3,2024-01-01,1,1,1,"cut off', "Point_Name, obs_date,period,\n1,2,3",
-        f"{header}\nnew-1,2024-01-01,1,1,1,\nA-4,2024-01-01,1,1,1,", f"{header}\nA-5,2024-01-01,1,1,1,{'x' * 51}",
-        f"{header}\nA-5,2024-01-01,1,1,1,{'x' * 51}\n A-5,2024-01-01,2.5,1,,5\" rod\nA-1,2024-01-01,,,,\n,2024-01-01\n \n",
-    )
-    return {
-        "survey_points": points,
-        "settlement_observations": readings,
-        "point_feed": [(n, *line, pick(crews)) for n, line in zip(rng.sample(range(1000), len(point_lines)), point_lines)],
-        "observation_feed": reading_lines,
-        "csv_uploads": [(10**12 * n, "sheet.csv", RECEIVED_AT, text) for n, text in enumerate(sheets)],
-        "sensor_readings": messages,
-        "roads": [(n, pick(_CLASSES), pick((None, "route")), line) for n, line in zip(rng.sample(range(99), len(lines)), lines)],
-        "road_vertices": [
-            (rng.randrange(8), 5 * rng.randrange(6), pick(_CLASSES), *(vertex() or {"lon": None, "lat": 1.0}).values()) for _ in range(70)
-        ],
-        "point_requests": [
-            (n, pick((*_NAMES, None, " A-1", "A-%", "ghost-1", "A-1", "A-1")), pick((None, None, -1.0, 0.0, 120.5, 5000.0)))
-            for n in range(80)
-        ],
-    }
+    road_ids = rng.sample(range(99), len(lines))
+    return [(n, rng.choice(_CLASSES), rng.choice((None, "route")), line) for n, line in zip(road_ids, lines)]
+
+
+def _road_vertices(rng: Random) -> list[tuple]:
+    vertices = [_vertex(rng) or {"lon": None, "lat": 1.0} for _ in range(70)]
+    return [(rng.randrange(8), 5 * rng.randrange(6), rng.choice(_CLASSES), *vertex.values()) for vertex in vertices]
+
+
+def _requests(rng: Random) -> list[tuple]:
+    names = (*_NAMES, None, " A-1", "A-%", "ghost-1", "A-1", "A-1")
+    return [(n, rng.choice(names), rng.choice((None, None, -1.0, 0.0, 120.5, 5000.0))) for n in range(80)]

@@ -1,8 +1,17 @@
-"""Comparing two results as multisets of rows."""
+"""Comparing two results as multisets of rows, and looking at a plan."""
 
+import contextlib
+import io
 import math
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:

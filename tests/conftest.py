@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from sagwatch.operators import joins, proximity
 from sagwatch.session import create_session, session_settings
 from sagwatch.sources.warehouse import Warehouse
 from tests import awkward, tables
@@ -54,8 +55,12 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep small shuffles in several partitions and joins off the broadcast path, as on large data."""
-    large_data = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, large_data):
+def as_if_large(spark, monkeypatch):
+    """Make small inputs take the routes for large ones: many partitions, no broadcasts, and hot keys everywhere."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 3)
+    monkeypatch.setattr(proximity, "CROWDED_SITES", 4)
+    planning = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, planning):
         yield

@@ -1,6 +1,8 @@
 """Building small tables from Python values."""
 
 import datetime as dt
+import os
+import time
 from pathlib import Path
 
 import duckdb
@@ -10,22 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sagwatch.schemas import GAUGE_MESSAGES, READING_LINES, ROADS
-
-SCHEMAS = {
-    "survey_points": """id bigint, point_name string, chainage string, x_coord double, y_coord double,
-                        h_initial double, point_type string, created_at timestamp_ntz""",
-    "settlement_observations": """id bigint, point_name string, obs_date date, period int, settlement_rate double,
-                                  cumulative_settlement double, remark string, created_at timestamp_ntz""",
-    "point_feed": """line_id bigint, point_name string, chainage string, x_coord string, y_coord string,
-                     h_initial string, point_type string, crew string""",
-    "observation_feed": READING_LINES,
-    "csv_uploads": "upload_id bigint, file_name string, uploaded_at timestamp_ntz, csv_text string",
-    "sensor_readings": GAUGE_MESSAGES,
-    "roads": ROADS,
-    "road_vertices": "road_id bigint, seq int, fclass string, lon double, lat double",
-    "point_requests": "request_id bigint, point_name string, radius_m double",
-}
+from sagwatch.schemas import INPUT_TABLES, POINT_COLUMNS, READING_COLUMNS
+
+POINT_HEADER = ",".join(POINT_COLUMNS)
+READING_HEADER = ",".join(READING_COLUMNS)
+BOM = chr(0xFEFF)
 
 START = dt.date(2024, 1, 1)
 LOADED_AT = dt.datetime(2023, 12, 1, 8)
@@ -38,12 +29,12 @@ def day(offset: int) -> dt.date:
 
 def arrow(schema: str, rows: list[tuple]) -> pa.Table:
     """``schema`` is a table's name or DDL. Short rows are filled with nulls."""
-    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    fields = to_arrow_schema(_fields(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
 
 def frame(schema: str, rows: list[tuple]) -> DataFrame:
-    return SparkSession.active().createDataFrame(arrow(schema, rows), StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return SparkSession.active().createDataFrame(arrow(schema, rows), _fields(schema))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -61,24 +52,41 @@ def points(*places: tuple | str) -> DataFrame:
 
 def readings(**series: list[float | None]) -> DataFrame:
     """Stored readings from each point's cumulative values, 30 days apart."""
-    rows = [(name, day(30 * n), n + 1, 1.0, value, None) for name, values in series.items() for n, value in enumerate(values)]
+    rows = [(name, day(30 * n), n + 1, 1.0, value, None) for name in series for n, value in enumerate(series[name])]
     return frame("settlement_observations", [(n, *row, LOADED_AT) for n, row in enumerate(rows, 1)])
 
 
-def line(line_id: int, name: str | None, date: str, value: str | None, file_id: int = 1, remark: str | None = None) -> tuple:
+def line(line_id: int, name: str | None, date: str, value: str | None, file_id: int = 1, remark: str = "") -> tuple:
     """A reading line; file 1 arrives on 1 April 2025, file 2 a day later, and so on."""
     return (line_id, file_id, RECEIVED_AT + dt.timedelta(days=file_id - 1), name, date, "1", "1.0", value, remark, "a")
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """A data folder with all input tables; those not given are empty."""
-    for name in SCHEMAS:
+    for name in INPUT_TABLES:
         pq.write_table(arrow(name, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def write_text(path: Path, text: str, age_s: int = 0) -> str:
+    """A file with exactly this text, last changed ``age_s`` seconds ago."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    os.utime(path, (time.time() - age_s,) * 2)
+    return str(path)
+
+
+def written_lines(folder: str) -> list[str]:
+    """The text lines of all part files under a folder."""
+    return [text for part in sorted(Path(folder).rglob("part-*")) for text in part.read_text("utf-8").splitlines()]
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in INPUT_TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
+
+
+def _fields(schema: str) -> StructType:
+    return StructType.fromDDL(INPUT_TABLES.get(schema, schema))

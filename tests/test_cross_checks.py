@@ -1,48 +1,39 @@
-"""Every query against its DuckDB statement."""
+"""Every query against its DuckDB statement, and the shape of its plan."""
 
 import importlib
-import inspect
-import pkgutil
+import re
 
 import pytest
 
-import sagwatch.queries
-from sagwatch.operators import joins, proximity
+from sagwatch.queries.catalog import QUERIES
 from sagwatch.session import session_settings
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.tables import run_sql
 
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
-def _checked_queries():
-    for module in pkgutil.iter_modules(sagwatch.queries.__path__, "sagwatch.queries."):
-        if not module.name.endswith("_sql"):
-            statements = vars(importlib.import_module(f"{module.name}_sql"))
-            for name, query in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if query.__module__ == module.name and name.upper() in statements and not name.startswith("_"):
-                    yield pytest.param(query, statements[name.upper()], id=name)
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_the_sample_network(spark, small_dir, name):
+    result = QUERIES[name](spark, small_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_same_rows(result.toArrow(), run_sql(small_dir, STATEMENTS[name]))
 
-checked_queries = pytest.mark.parametrize(("query", "statement"), list(_checked_queries()))
 
-
-@checked_queries
-def test_on_the_sample_network(spark, small_dir, query, statement):
-    assert_same_rows(query(spark, small_dir).toArrow(), run_sql(small_dir, statement))
-
-
-@checked_queries
-def test_on_awkward_rows_by_the_routes_for_large_data(spark, awkward_dir, query, statement, many_partitions, monkeypatch):
-    for module, limit, value in (
-        (joins, "BROADCAST_ROWS", 0),
-        (joins, "ROWS_PER_SALT", 3),
-        (joins, "ROWS_PER_BLOCK", 3),
-        (proximity, "CROWDED_SITES", 4),
-    ):
-        monkeypatch.setattr(module, limit, value)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_rows_by_the_routes_for_large_data(spark, awkward_dir, name, as_if_large):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_same_rows(query(spark, awkward_dir).toArrow(), run_sql(awkward_dir, statement))
+        assert_same_rows(QUERIES[name](spark, awkward_dir).toArrow(), run_sql(awkward_dir, STATEMENTS[name]))
 
 
-@checked_queries
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(empty_dir, statement))
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir).toArrow()
+    if name in STATEMENTS:
+        assert_same_rows(result, run_sql(empty_dir, STATEMENTS[name]))
+    else:
+        assert result.num_rows == 0
