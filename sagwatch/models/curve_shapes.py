@@ -23,20 +23,24 @@ def period_curves(readings: DataFrame, periods: int = 12) -> DataFrame:
 
 def curve_shape_clusters(readings: DataFrame, clusters: int = 4, periods: int = 12, seed: int = 0) -> DataFrame:
     """Cluster the curves by k-means. ``cluster_no`` rises with the cluster's mean in the last period."""
-    curves = checkpoint(period_curves(readings, periods))
-    if curves.isEmpty():
-        assigned = curves.withColumn("cluster", F.lit(0))
-    else:
-        # Stop once no centre moves by a hundredth of a millimetre, the resolution of the readings.
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, featuresCol="curve", predictionCol="cluster")
-        assigned = k_means.fit(curves).transform(curves)
+    assigned = _assign(checkpoint(period_curves(readings, periods)), clusters, seed)
     # One row per cluster, so the window and the broadcast are bounded.
     means = (
         assigned.groupBy("cluster")
         .agg(F.array(*(F.expr(f"avg(curve[{index}])") for index in range(periods))).alias("mean"))
         .withColumn("cluster_no", F.row_number().over(Window.orderBy(F.element_at("mean", -1), "mean")))
     )
-    squares = F.zip_with("curve", "mean", lambda value, mean: (value - mean) * (value - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    gaps = F.zip_with("curve", "mean", lambda value, mean: value - mean)
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
     with_mean = assigned.join(F.broadcast(means), "cluster")
     return with_mean.select("point_name", "cluster_no", distance.alias("distance_mm"))
+
+
+def _assign(curves: DataFrame, clusters: int, seed: int) -> DataFrame:
+    # MLlib fails unless there are at least two different curves.
+    lowest, highest = curves.agg(F.min("curve"), F.max("curve")).first()
+    if lowest == highest:
+        return curves.withColumn("cluster", F.lit(0))
+    # Stop once no centre moves by a hundredth of a millimetre, the resolution of the readings.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, featuresCol="curve", predictionCol="cluster")
+    return k_means.fit(curves).transform(curves)

@@ -18,6 +18,7 @@ from sagwatch.functions.rules import RiskRule
 from sagwatch.operators.ground import map_cell
 from sagwatch.operators.proximity import locate
 from sagwatch.operators.summary import observed
+from sagwatch.session import shuffle_partitions
 from sagwatch.sources.scratch import checkpoint
 
 # In cells: the side of a tile, which divides 360, how far beyond it observations are used, and how far
@@ -50,6 +51,8 @@ def settlement_surface(statistics: DataFrame, cells_per_degree: int = 200, rule:
     cells = checkpoint(observed_cells(statistics, cells_per_degree))
     kriged = (
         _into_tiles(cells, cells_per_degree)
+        # A tile is few bytes but much work, so adaptive execution must not merge the partitions.
+        .repartition(shuffle_partitions(cells.sparkSession), "tile_x", "tile_y")
         .groupBy("tile_x", "tile_y")
         .applyInPandas(
             _tile_solver(fit_variogram(cells, cells_per_degree), cells_per_degree),
@@ -138,12 +141,13 @@ def _tile_solver(variogram: Variogram, cells_per_degree: int) -> Callable[[pd.Da
         metres = cell_m * np.array([abs(np.cos(np.radians((corner_y + _TILE / 2) / cells_per_degree))), 1.0])
         sources, counts = known[["east", "north"]].to_numpy(), known["point_count"].to_numpy()
         targets = np.indices((_TILE, _TILE)).reshape(2, -1).T
-        steps_apart = np.abs(targets[:, None] - sources).max(axis=2)
+        steps_apart = np.maximum(*np.abs(targets.T[:, :, None] - sources.T[:, None]))
         mapped = (steps_apart.min(axis=1) <= _REACH) & (np.abs(corner_y + targets[:, 1] + 0.5) < half_turn / 2)
         targets = targets[mapped]
 
         def covariance(cells: np.ndarray) -> np.ndarray:
-            return sill * np.exp(-np.linalg.norm((sources[:, None] - cells) * metres, axis=2) / range_m)
+            east, north = (sources * metres).T[:, :, None] - (cells * metres).T[:, None]
+            return sill * np.exp(-np.sqrt(east**2 + north**2) / range_m)
 
         towards_targets = covariance(targets)
         weights = np.linalg.solve(covariance(sources) + np.diag(nugget / counts), towards_targets)

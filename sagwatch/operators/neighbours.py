@@ -60,7 +60,7 @@ def nearest_points(points: DataFrame, count: int = 3, farthest_m: float = 50_000
     wanted = count + 1
     by_name = Window.partitionBy(*AXES).orderBy("point_name")
     targets = checkpoint(located.withColumn("place", F.row_number().over(by_name)).filter(F.col("place") <= wanted))
-    sites = _with_sufficient_radius(targets.filter(F.col("place") == 1).select(*AXES), wanted, farthest_m)
+    sites = _with_sufficient_radius(targets.filter(F.col("place") == 1).select(*AXES), count, farthest_m)
 
     nearest_first = Window.partitionBy(*AXES).orderBy(_centimetres(), "near_point_name")
     shortlists = checkpoint(
@@ -79,22 +79,26 @@ def nearest_points(points: DataFrame, count: int = 3, farthest_m: float = 50_000
     )
 
 
-def _with_sufficient_radius(sites: DataFrame, wanted: int, farthest_m: float) -> DataFrame:
-    """Add a ``radius_m`` that holds ``wanted`` sites, the site itself included, or is ``farthest_m``.
+def _with_sufficient_radius(sites: DataFrame, count: int, farthest_m: float) -> DataFrame:
+    """Add a ``radius_m`` that holds ``count`` other sites, or is ``farthest_m``.
 
     The distances to any other sites give such a radius. Those next to it along a space-filling curve
     give a small one, in dense and in empty country alike, wherever the curve is cut into pieces.
     """
-    curve = sites.withColumn("curve", _z_order()).repartitionByRange("curve", *AXES)
-    curve = curve.withColumn("piece", F.spark_partition_id())
-    around = Window.partitionBy("piece").orderBy("curve", *AXES).rowsBetween(-2 * wanted, 2 * wanted)
-    chords = F.expr("transform(around, site -> sqrt(pow(site.x - x, 2) + pow(site.y - y, 2) + pow(site.z - z, 2)))")
-    chord = F.get(F.sort_array(chords), wanted - 1)
+    along = Window.partitionBy("piece").orderBy("curve", *AXES)
+    steps = [step for step in range(-2 * count, 2 * count + 1) if step]
+    around = {f"site_{n}": F.lag("site", step).over(along) for n, step in enumerate(steps)}
+    squared_chords = (" + ".join(f"pow({site}.{axis} - {axis}, 2)" for axis in AXES) for site in around)
+    chord = F.sqrt(F.get(F.array_sort(F.array(*map(F.expr, squared_chords))), count - 1))
     diameter = 2 * SMALLEST_CURVATURE_RADIUS_M
     # The extra centimetre admits every site whose rounded distance ties with the last one's.
     sufficient = diameter * F.asin(chord / diameter) + 0.011
-    return curve.withColumn("around", F.collect_list(F.struct(*AXES)).over(around)).select(
-        *AXES, F.least(sufficient, F.lit(float(farthest_m))).alias("radius_m")
+    return (
+        sites.withColumn("curve", _z_order())
+        .repartitionByRange("curve", *AXES)
+        .withColumns({"piece": F.spark_partition_id(), "site": F.struct(*AXES)})
+        .withColumns(around)
+        .select(*AXES, F.least(sufficient, F.lit(float(farthest_m))).alias("radius_m"))
     )
 
 

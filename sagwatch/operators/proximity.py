@@ -56,7 +56,7 @@ def pairs_within_own_radius(anchors: DataFrame, targets: DataFrame) -> DataFrame
     """
     radius = F.least(F.col("radius_m"), F.lit(geodesy.HALF_MERIDIAN_M))
     side = F.pow(4.0, F.ceil(F.log2(F.greatest(radius, F.lit(_SMALLEST_SIDE_M))) / 2))
-    anchors = checkpoint(anchors.filter(F.col("radius_m") >= 0).withColumn("side", side))
+    anchors = checkpoint(anchors).filter("radius_m >= 0").withColumn("side", side)
     sides, longest = anchors.agg(F.collect_set("side"), F.max(radius)).first()
     gridded = targets.withColumn("side", F.explode(F.lit(sorted(sides)).cast("array<double>")))
     candidates = block_join(
