@@ -12,7 +12,7 @@ from sagwatch.functions.rules import WATCH_RATE_MM, RiskRule
 from sagwatch.operators.joins import lookup_join
 from sagwatch.operators.ordering import keep_last
 from sagwatch.operators.screening import UNKNOWN_POINT
-from sagwatch.operators.series import with_value
+from sagwatch.operators.series import over_time, so_far, with_value
 from sagwatch.schemas import READING_KEY
 
 ARCHIVED = "archived"
@@ -75,18 +75,39 @@ def sliding_rise(
     )
 
 
-def reporting_sessions(messages: DataFrame, gap_hours: int = 36) -> DataFrame:
-    """Each gauge's spells without a silence of more than ``gap_hours``. A null value is a sign of life too."""
+def reporting_days(messages: DataFrame) -> DataFrame:
+    """When each gauge was first and last heard on each day, and how often. A null value is a sign of life too."""
     return (
         messages.filter("point_name IS NOT NULL AND measured_at IS NOT NULL")
-        .groupBy("point_name", F.session_window("measured_at", f"{gap_hours} hours"))
+        .groupBy("point_name", F.to_date("measured_at").alias("obs_date"))
         .agg(
             F.min("measured_at").alias("first_at"),
             F.max("measured_at").alias("last_at"),
             F.count("*").alias("message_count"),
-            F.count_if(F.col("cumulative_settlement").isNull()).alias("null_values"),
+            F.count_if(F.isnull("cumulative_settlement")).alias("null_values"),
+        )
+    )
+
+
+def reporting_sessions(days: DataFrame, gap_hours: int = 36) -> DataFrame:
+    """Join ``reporting_days`` into each gauge's spells without a silence of more than ``gap_hours``.
+
+    Such a silence never fits within a day, so the window sees one row per day however much a gauge sends.
+    """
+    if gap_hours < 24:
+        raise ValueError(f"the gap must be at least 24 hours, not {gap_hours}")
+    silence = F.col("first_at") - F.lag("last_at").over(over_time())
+    return (
+        days.withColumn("after_outage", silence > F.make_dt_interval(hours=F.lit(gap_hours)))
+        .withColumn("outages", F.count_if("after_outage").over(so_far()))
+        .groupBy("point_name", "outages")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("message_count").alias("message_count"),
+            F.sum("null_values").alias("null_values"),
         )
-        .drop("session_window")
+        .drop("outages")
     )
 
 

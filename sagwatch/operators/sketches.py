@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sagwatch.operators.cleaning import READING_FEED, usable_lines
 from sagwatch.operators.series import with_rate
 from sagwatch.schemas import READING_KEY
+from sagwatch.session import shuffle_partitions
 
 RATE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -15,12 +16,12 @@ RATE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _MERGE_GROUPS = 64
 
 
-def rate_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def rate_quantiles(readings: DataFrame, accuracy: int = 4_000) -> DataFrame:
     """Each month's median and upper percentiles of the rate, off by at most ``1 / accuracy`` in rank."""
     estimates = F.percentile_approx("settlement_rate", list(RATE_QUANTILES.values()), accuracy)
     quantiles = (estimates[place].alias(name) for place, name in enumerate(RATE_QUANTILES))
     return (
-        with_rate(readings)
+        _in_few_tasks(with_rate(readings))
         .groupBy(F.trunc("obs_date", "month").alias("obs_month"))
         .agg(F.count("*").alias("rate_count"), *quantiles)
     )
@@ -32,7 +33,7 @@ def feed_cardinality(lines: DataFrame, precision_bits: int = 15) -> DataFrame:
     HyperLogLog with 2^15 registers has a standard error of 0.6%. The window merges one sketch per day.
     """
     days = (
-        usable_lines(lines, READING_FEED)
+        _in_few_tasks(usable_lines(lines, READING_FEED))
         .groupBy(F.to_date("received_at").alias("received_on"))
         .agg(
             F.count("*").alias("line_count"),
@@ -68,3 +69,8 @@ def busiest_points(lines: DataFrame, share: float = 0.002) -> DataFrame:
         .toDF("point_name", "approx_lines", "named_lines")
         .filter(F.col("approx_lines") >= 0.75 * share * F.col("named_lines"))
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges all sketches of a group, so their number must not grow with the input's splits."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))

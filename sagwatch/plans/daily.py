@@ -22,7 +22,6 @@ from sagwatch.plans.imports import Delivery, import_reading_files
 from sagwatch.session import side_by_side
 from sagwatch.sources import files
 from sagwatch.sources.scratch import checkpoint
-from sagwatch.sources.table import MAX_PENDING_UPSERTS
 from sagwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -85,7 +84,7 @@ class DailyRun:
         verdicts = import_reading_files(self.warehouse, replace(self.feed, rows=self._due_lines()))
         self.warehouse.taken_files.upsert(verdicts.withColumn("run_date", F.lit(self.run_date)))
         for table in (self.warehouse.readings, self.warehouse.taken_files, self.warehouse.daily_runs):
-            table.compact(MAX_PENDING_UPSERTS)
+            table.tidy()
 
     def _due_lines(self) -> DataFrame:
         arrived = file_days(self.feed.rows).filter(F.col("file_day") <= self.run_date).select("file_id")

@@ -1,7 +1,7 @@
 """A keyed Parquet table that can be replaced and upserted, each all or nothing.
 
-Plain Parquet has no ``MERGE``. Jobs only call ``read``, ``replace`` and ``upsert``, so this class is
-the one place to change when a table format that has it is available.
+Plain Parquet has no ``MERGE``. Jobs reach their tables only through this class, so it is the one place
+to change when a table format that has it is available.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sagwatch.operators.ordering import keep_last
+from sagwatch.sources import files
 from sagwatch.sources.scratch import staged
-from sagwatch.sources.versions import VersionedFolder
+from sagwatch.sources.versions import CHANGES, FOLDED, VersionedFolder
 
-# How many upserts a recurring job lets pile up before it folds them into a new complete copy.
+# How many upserts ``tidy`` lets pile up, and from which share of the table's size it rewrites the table.
 MAX_PENDING_UPSERTS = 8
+MAX_CHANGED_SHARE = 0.1
 
 
 class Table:
@@ -29,14 +31,14 @@ class Table:
         self,
         spark: SparkSession,
         folder: str,
-        schema: str | StructType,
+        schema: str,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
         initial: DataFrame | None = None,
     ):
         self.spark = spark
         self.versions = VersionedFolder(spark, folder)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.partition_by = list(partition_by)
         self._initial = initial
@@ -47,14 +49,7 @@ class Table:
         if not paths:
             return self._empty() if self._initial is None else self._conform(self._initial)
         copy, *upserts = paths
-        if not upserts:
-            return self._scan(copy)
-        changed = self._scan(*upserts)
-        if len(upserts) > 1:
-            # Version numbers are zero-padded, so file paths sort in the order of writing.
-            changed = changed.withColumn("_file", F.col("_metadata.file_path"))
-            changed = keep_last(changed, self.key, ["_file"]).drop("_file")
-        return self._overlay(self._scan(copy), changed)
+        return self._overlay(self._scan(copy), self._changed(upserts)) if upserts else self._scan(copy)
 
     def replace(self, rows: DataFrame) -> None:
         rows = self._conform(rows)
@@ -70,16 +65,31 @@ class Table:
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, which must have unique keys, or put them in place of the stored ones."""
         paths = self.versions.current()
-        if len(paths) > 1 or (paths and self._scan(paths[0]).inputFiles()):
-            self.versions.write(self._conform(rows).write.format("parquet"), changes=True)
-        elif paths or self._initial is None:
+        if not paths and self._initial is not None:
+            self.replace(self._overlay(self.read(), staged(self._conform(rows))))
+        elif paths and self._scan(paths[0]).inputFiles():
+            self.versions.write(self._conform(rows).write.format("parquet"), CHANGES)
+        else:
             self.replace(rows)
+
+    def tidy(self) -> None:
+        """Keep reads cheap under a job that upserts again and again.
+
+        Piled-up upserts are folded into one. The table itself is rewritten only once they are a good
+        part of it, so small batches never cause a huge table to be copied.
+        """
+        paths = self.versions.current()
+        if len(paths) - 1 <= MAX_PENDING_UPSERTS:
+            return
+        copy_bytes, *changed_bytes = (files.total_bytes(self.spark, path) for path in paths)
+        if sum(changed_bytes) > MAX_CHANGED_SHARE * copy_bytes:
+            self.compact()
         else:
-            self.replace(self._overlay(self.read(), staged(self._conform(rows))))
+            self.versions.write(self._changed(paths[1:]).write.format("parquet"), FOLDED)
 
-    def compact(self, max_pending: int = 0) -> None:
-        """Write a new complete copy if more than ``max_pending`` upserts have come since the last."""
-        if len(self.versions.current()) - 1 > max_pending:
+    def compact(self) -> None:
+        """Write a new complete copy, unless nothing has been upserted since the last."""
+        if len(self.versions.current()) > 1:
             self.replace(self.read())
 
     def highest(self, column: str) -> int:
@@ -94,6 +104,13 @@ class Table:
             highest = part.filter(F.col(column) > highest).agg(F.max(column)).first()[0] or highest
         return highest
 
+    def _changed(self, upserts: Sequence[str]) -> DataFrame:
+        """The last row of each key in the upserts. Version numbers are zero-padded, so paths sort by age."""
+        rows = self._scan(*upserts)
+        if len(upserts) == 1:
+            return rows
+        return keep_last(rows.withColumn("_file", F.col("_metadata.file_path")), self.key, ["_file"]).drop("_file")
+
     def _overlay(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         return changed.unionByName(stored.join(changed.select(self.key), self.key, "left_anti"))
 

@@ -12,8 +12,13 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from sagwatch.sources import files
 
-_CHANGES = "-changes"
-_VERSION = re.compile(rf"v(\d{{10}})(?:{_CHANGES})?")
+# What a version holds, as the end of its name: all rows, the rows that one job changed, or the rows that
+# all jobs since the last copy changed.
+COPY = ""
+CHANGES = "-changes"
+FOLDED = "-folded"
+
+_VERSION = re.compile(rf"v(\d{{10}})({CHANGES}|{FOLDED}|{COPY})")
 
 
 class VersionedFolder:
@@ -23,28 +28,30 @@ class VersionedFolder:
         self.spark = spark
         self.folder = folder
 
-    def write(self, writer: DataFrameWriter, changes: bool = False) -> str:
+    def write(self, writer: DataFrameWriter, kind: str = COPY) -> str:
         """Save to the next version and return its path."""
-        numbers = [int(_VERSION.fullmatch(name)[1]) for name in self._names()]
-        path = f"{self.folder}/v{max(numbers, default=0) + 1:010d}{_CHANGES if changes else ''}"
+        last = max((int(version[1]) for version in self._versions()), default=0)
+        path = f"{self.folder}/v{last + 1:010d}{kind}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
         return path
 
     def current(self) -> list[str]:
         """The newest complete copy followed by the complete changes since; empty before the first write."""
-        paths = []
-        for name in reversed(self._names()):
-            if files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                paths.insert(0, f"{self.folder}/{name}")
-                if not name.endswith(_CHANGES):
+        paths, folded = [], False
+        for version in reversed(self._versions()):
+            path, kind = f"{self.folder}/{version[0]}", version[2]
+            if (kind == COPY or not folded) and files.exists(self.spark, f"{path}/_SUCCESS"):
+                paths.insert(0, path)
+                if kind == COPY:
                     break
+                folded = kind == FOLDED
         return paths
 
     def superseded(self) -> list[str]:
-        """The versions, complete or not, that are older than the current copy."""
+        """The versions, complete or not, that a later one has replaced."""
         current = self.current()
-        paths = [f"{self.folder}/{name}" for name in self._names()]
-        return paths[: paths.index(current[0])] if current else []
+        paths = (f"{self.folder}/{version[0]}" for version in self._versions())
+        return [path for path in paths if current and path < current[-1] and path not in current]
 
-    def _names(self) -> list[str]:
-        return [name for name in files.names_in(self.spark, self.folder) if _VERSION.fullmatch(name)]
+    def _versions(self) -> list[re.Match]:
+        return list(filter(None, map(_VERSION.fullmatch, files.names_in(self.spark, self.folder))))

@@ -19,7 +19,7 @@ from sagwatch.schemas import GAUGE_MESSAGES, READING_KEY
 from sagwatch.session import side_by_side
 from sagwatch.sources import files
 from sagwatch.sources.scratch import checkpoint
-from sagwatch.sources.table import MAX_PENDING_UPSERTS, Table
+from sagwatch.sources.table import Table
 from sagwatch.streaming.job import StreamJob, stream_files
 
 # The day under which messages without a time are filed.
@@ -133,7 +133,7 @@ class GaugeAggregate(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch)
-        self.table.compact(MAX_PENDING_UPSERTS)
+        self.table.tidy()
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -163,21 +163,19 @@ class SlidingRise(GaugeAggregate):
 class ReportingSessions(GaugeAggregate):
     """Each gauge's unbroken spells of reporting. Reads a ``MessageLog``.
 
-    A late message can merge two sessions, which removes a row, so each batch replaces the table.
+    A session window would have to emit all of its state in every batch, as no session is ever closed.
+    So the stream keeps each gauge's days current, and sessions are joined from those when they are read.
     """
 
-    output_mode = "complete"
-    # Without this setting, all messages of a gauge go to one task before any of them are merged.
-    settings = {**_STATE_ON_DISK, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    schema = """point_name string, first_at timestamp_ntz, last_at timestamp_ntz, message_count bigint,
-                null_values bigint"""
-    key = ("point_name", "first_at")
+    schema = """point_name string, obs_date date, first_at timestamp_ntz, last_at timestamp_ntz,
+                message_count bigint, null_values bigint"""
+    key = READING_KEY
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return gauges.reporting_sessions(stream)
+        return gauges.reporting_days(stream)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(batch)
+    def result(self) -> DataFrame:
+        return gauges.reporting_sessions(self.table.read())
 
 
 class ThresholdAlerts(GaugeAggregate):

@@ -42,13 +42,27 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(table):
     for value in "abc":
         table.upsert(pairs((1, value), (ord(value), value)))
     before = table.read()
-    table.compact(max_pending=2)
+    table.tidy()
     assert len(table.versions.current()) == 3
     table.compact()
     assert (len(table.versions.current()), len(table.versions.superseded())) == (1, 3)
     assert rows_of(table.read()) == rows_of(before)
 
 
+@pytest.mark.parametrize(("stored_rows", "rewritten"), [(100_000, False), (10, True)])
+def test_tidying_rewrites_a_table_only_if_much_has_changed(spark, table, monkeypatch, stored_rows, rewritten):
+    monkeypatch.setattr("sagwatch.sources.table.MAX_PENDING_UPSERTS", 2)
+    table.replace(spark.range(stored_rows).selectExpr("id AS key", "md5(string(id)) AS value"))
+    (copy,) = table.versions.current()
+    for key, value in ((1, "a"), (2, "b"), (1, "c"), (2, "d")):
+        table.upsert(pairs((key, value)))
+        table.tidy()
+    assert len(table.versions.current()) <= 3
+    assert (copy in table.versions.superseded()) == rewritten
+    assert rows_of(table.read().filter("length(value) = 1")) == [(1, "c"), (2, "d")]
+    assert table.read().count() == stored_rows
+
+
 def test_the_first_upsert_copies_the_initial_rows(spark, tmp_path):
     Table(spark, str(tmp_path), SCHEMA, ["key"], initial=pairs((1, "a"), (2, "b"))).upsert(pairs((2, "c")))
     assert rows_of(Table(spark, str(tmp_path), SCHEMA, ["key"]).read()) == [(1, "a"), (2, "c")]
