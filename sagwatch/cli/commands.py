@@ -1,12 +1,13 @@
 """What each command does. A command takes its folder as a warehouse, and the parsed options."""
 
 from argparse import Namespace
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from sagwatch.functions.rules import Calendar, RiskRule
 from sagwatch.operators import neighbours, series
+from sagwatch.operators.cleaning import POINT_FEED, READING_FEED, Feed
 from sagwatch.operators.roads import Layout
 from sagwatch.operators.statements import run_statement
 from sagwatch.plans import exports, imports, learning
@@ -15,8 +16,7 @@ from sagwatch.plans.full_run import STAGES, full_run
 from sagwatch.plans.imports import Delivery
 from sagwatch.plans.survey_plan import plan_survey
 from sagwatch.queries.catalog import QUERIES
-from sagwatch.schemas import POINT_COLUMNS, READING_COLUMNS
-from sagwatch.sources.csv_files import read_csv_lines, read_uploads
+from sagwatch.sources.csv_files import read_uploads
 from sagwatch.sources.outputs import Output
 from sagwatch.sources.road_layers import read_road_layer
 from sagwatch.sources.warehouse import Warehouse
@@ -28,20 +28,20 @@ Result = DataFrame | Mapping[str, Output | str]
 
 def run(warehouse: Warehouse, options: Namespace) -> Result:
     """Import both deliveries from scratch, then write the report, chart data and training sets."""
-    points = options.points and _delivery(warehouse, options.points, POINT_COLUMNS, options)
-    readings = options.readings and _delivery(warehouse, options.readings, READING_COLUMNS, options)
+    points = options.points and _delivery(warehouse, options.points, POINT_FEED, options)
+    readings = options.readings and _delivery(warehouse, options.readings, READING_FEED, options)
     return full_run(warehouse, points, readings, options.stage or STAGES)
 
 
 def import_all(warehouse: Warehouse, options: Namespace) -> Result:
     """Empty both tables, import the points and the readings, and show the row counts."""
-    points = _delivery(warehouse, options.points, POINT_COLUMNS, options)
+    points = _delivery(warehouse, options.points, POINT_FEED, options)
     return imports.import_from_scratch(warehouse, points, _readings(warehouse, options))
 
 
 def import_points(warehouse: Warehouse, options: Namespace) -> Result:
     """Replace the register of points."""
-    imports.import_points(warehouse, _delivery(warehouse, options.points, POINT_COLUMNS, options), options.cascade)
+    imports.import_points(warehouse, _delivery(warehouse, options.points, POINT_FEED, options), options.cascade)
     return warehouse.row_counts()
 
 
@@ -152,10 +152,10 @@ def compact(warehouse: Warehouse, options: Namespace) -> Result:
 
 
 def _readings(warehouse: Warehouse, options: Namespace) -> Delivery:
-    return _delivery(warehouse, options.readings, READING_COLUMNS, options)
+    return _delivery(warehouse, options.readings, READING_FEED, options)
 
 
-def _delivery(warehouse: Warehouse, path: str, required: Sequence[str], options: Namespace) -> Delivery:
+def _delivery(warehouse: Warehouse, path: str, feed: Feed, options: Namespace) -> Delivery:
     if path.rstrip("/").endswith(".parquet"):
         return Delivery(warehouse.spark.read.parquet(path), path)
-    return Delivery(read_csv_lines(warehouse.spark, path, required, multiline=not options.split_files), path)
+    return Delivery.from_csv(warehouse.spark, path, feed, multiline=not options.split_files)

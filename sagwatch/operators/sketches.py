@@ -64,6 +64,8 @@ def busiest_points(lines: DataFrame, share: float = 0.002) -> DataFrame:
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(name, {counters})").alias("sketch"))
+        # Without a grouping key an empty partition emits an empty sketch, which Spark cannot serialise.
+        .groupBy(F.lit(True))
         .agg(F.sum("lines").alias("named_lines"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "named_lines")
         .toDF("point_name", "approx_lines", "named_lines")

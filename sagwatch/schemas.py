@@ -63,7 +63,7 @@ INPUT_TABLES = {
 
 STORED_POINTS = f"{POINTS}, geom struct<lon: double, lat: double, srid: int>"
 
-# line_id and upload_id name the delivery that the values came from; obs_month files the rows.
+# line_id and upload_id name the streamed line or the sheet that the values came from; obs_month files the rows.
 STORED_READINGS = f"{READINGS}, line_id bigint, upload_id bigint, obs_month date"
 
 QUARANTINED_LINES = f"source string, {READING_LINES}, reason string"

@@ -58,7 +58,7 @@ class Warehouse:
     @cached_property
     def quarantine(self) -> Table:
         """The reading lines that were set aside, with their raw cells and the reason."""
-        return Table(self.spark, self.path("quarantine"), schemas.QUARANTINED_LINES, ["source", "line_id"])
+        return Table(self.spark, self.path("quarantine"), schemas.QUARANTINED_LINES, ["source", "file_id", "line_id"])
 
     @cached_property
     def taken_files(self) -> Table:

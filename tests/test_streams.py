@@ -1,9 +1,12 @@
 """The streams must reach the batch result however their input is cut up, stopped and replayed."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sagwatch.plans.imports import Delivery, import_reading_files
 from sagwatch.queries import streams_sql
 from sagwatch.queries.common import read_stored
 from sagwatch.schemas import INPUT_TABLES
@@ -11,7 +14,7 @@ from sagwatch.sources.warehouse import Warehouse
 from sagwatch.streaming import gauges, readings
 from sagwatch.streaming.job import stream_files
 from tests.compare import assert_same_rows
-from tests.tables import READING_HEADER, day, points, rows_of, run_sql, write_text
+from tests.tables import READING_HEADER, day, frame, line, points, rows_of, run_sql, write_text, written_lines
 
 BATCHES = 3
 
@@ -133,3 +136,30 @@ def test_csv_files_dropped_into_a_folder(warehouse, tmp_path):
     stored = job.catch_up(job.arrivals())
     assert rows_of(stored, "obs_date", "cumulative_settlement") == [(day(0), 5.0), (day(30), 7.0)]
     assert rows_of(warehouse.quarantine.read(), "point_name", "reason") == [("B", "unknown_point")]
+
+
+def test_broken_csv_files_do_not_hold_up_the_folder(warehouse, tmp_path):
+    warehouse.points.replace(points("A"))
+    # The broken files are made up for the test.
+    texts = {
+        "good": f"{READING_HEADER},crew\nA,2024-01-01,1,1,5,,north\n",
+        "wide": f"{READING_HEADER}\nA,2024-01-31,2,1,6,5,\n",
+        "short": "point_name\nA\n",
+        "blank": "\n",
+    }
+    for name, text in texts.items():
+        write_text(tmp_path / "inbox" / name, text)
+    job = readings.CsvFolderIngest(warehouse, f"{tmp_path}/inbox")
+    assert rows_of(job.catch_up(job.arrivals()), "cumulative_settlement") == [(5.0,)]
+    listed = map(json.loads, written_lines(warehouse.path("refused_files")))
+    reasons = {entry["file_name"].rpartition("/")[2]: entry["reason"] for entry in listed}
+    assert reasons == {"wide": "too_many_fields", "short": "missing_columns", "blank": "missing_columns"}
+
+
+def test_a_dropped_file_corrects_what_a_batch_import_loaded(warehouse, tmp_path):
+    warehouse.points.replace(points("A"))
+    loaded = frame("observation_feed", [line(10**15, "A", "2024-01-01", "5")])
+    import_reading_files(warehouse, Delivery(loaded, "history"))
+    write_text(tmp_path / "inbox" / "fix.csv", f"{READING_HEADER}\nA,2024-01-01,1,1,6,\n")
+    job = readings.CsvFolderIngest(warehouse, f"{tmp_path}/inbox")
+    assert rows_of(job.catch_up(job.arrivals()), "cumulative_settlement") == [(6.0,)]
