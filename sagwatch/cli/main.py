@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sagwatch.cli.options import build_parser
@@ -19,9 +20,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or create_session(options.master)
     try:
-        result = options.job(Warehouse(spark or create_session(options.master), options.folder), options)
-    except (ValueError, FileNotFoundError, StageFailedError) as error:
+        if options.needs_register and not Warehouse.exists(spark, options.folder):
+            raise FileNotFoundError(f"{options.folder} holds no register; import points first")
+        result = options.job(Warehouse(spark, options.folder), options)
+    except (ValueError, FileNotFoundError, AnalysisException, StageFailedError) as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
     if isinstance(result, DataFrame) and options.save_to:

@@ -26,9 +26,9 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser("sagwatch", description="Ground-settlement monitoring on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add_command(name: str, job: Callable, *deliveries: str) -> ArgumentParser:
+    def add_command(name: str, job: Callable, *deliveries: str, needs_register: bool = True) -> ArgumentParser:
         sub = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
-        sub.set_defaults(job=job)
+        sub.set_defaults(job=job, needs_register=needs_register)
         sub.add_argument("folder", help="the warehouse: the folder of the stored tables and outputs")
         sub.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         sub.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows of a result to print")
@@ -46,7 +46,7 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_loading(add_command: _AddCommand) -> None:
-    sub = add_command("run", commands.run, "--points", "--readings")
+    sub = add_command("run", commands.run, "--points", "--readings", needs_register=False)
     sub.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
 
     sub = add_command("daily", commands.daily, "readings")
@@ -54,9 +54,9 @@ def _add_loading(add_command: _AddCommand) -> None:
     sub.add_argument("--retries", type=int, default=1)
     sub.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
 
-    add_command("import", commands.import_all, "points", "readings")
+    add_command("import", commands.import_all, "points", "readings", needs_register=False)
 
-    sub = add_command("import-points", commands.import_points, "points")
+    sub = add_command("import-points", commands.import_points, "points", needs_register=False)
     sub.add_argument("--cascade", action="store_true", help="empty the stored readings as well")
 
     sub = add_command("import-readings", commands.import_readings, "readings")
@@ -90,7 +90,7 @@ def _add_analysis(add_command: _AddCommand) -> None:
     sub.add_argument("statement")
     sub.add_argument("--param", type=_parameter, action="append", default=[], metavar="NAME[:TYPE]=VALUE")
 
-    sub = add_command("query", commands.query)
+    sub = add_command("query", commands.query, needs_register=False)
     sub.add_argument("name", nargs="?", choices=QUERIES, metavar="NAME")
 
     sub = add_command("train", commands.train)
@@ -113,7 +113,7 @@ def _add_exports(add_command: _AddCommand) -> None:
     sub = add_command("export-csv", commands.export_csv)
     sub.add_argument("--out", metavar="FOLDER")
 
-    sub = add_command("plan-survey", commands.plan)
+    sub = add_command("plan-survey", commands.plan, needs_register=False)
     sub.add_argument("roads", help="the road layer")
     sub.add_argument("--format", choices=ROAD_FORMATS, default="parquet")
     sub.add_argument("--interval", type=int, default=Layout.interval_m, metavar="METRES")

@@ -75,29 +75,27 @@ def within_reach(sites: DataFrame, radius_m: float, measures: Mapping[str, Calla
     a bundle is one site. A crowded cube is split, and a sub-cube wholly within reach is one bundle, so
     only those on the rim of the search ball are opened and a dense cluster never yields all its pairs.
     """
-    side = _side_for(radius_m)
-    searches = [_touching(sites, F.lit(float(radius_m)), F.lit(side))]
-    members = sites.select(*AXES, *measures)
-    bundles = []
     spread = F.col("near_spread")
     wholly_inside = geodesy.chord_m() + spread <= geodesy.chord_surely_within(radius_m)
-    while True:
-        members = members.withColumn("cell", _cell(F.lit(side)))
-        crowded = members.groupBy("cell").count().filter(F.col("count") > CROWDED_SITES).select("cell")
-        if side <= _SMALLEST_SIDE_M or crowded.isEmpty():
-            bundles.append(members.withColumn("spread", F.lit(None).cast("double")))
-            break
-        crowded = staged(crowded)
+    on_the_rim = ~wholly_inside & (geodesy.chord_m() - spread <= radius_m)
+
+    side = _side_for(radius_m)
+    members = sites.select(*AXES, *measures, _cell(F.lit(side)).alias("cell"), F.expr("double(NULL) AS spread"))
+    searches, bundles = [_touching(sites, F.lit(float(radius_m)), F.lit(side))], []
+    crowded = _crowded_cells(members)
+    while side > _SMALLEST_SIDE_M and not crowded.isEmpty():
+        crowded, side = staged(crowded), side / 4
         bundles.append(lookup_join(members, crowded, ["cell"], "left_anti", spread_by="x"))
         members = staged(lookup_join(members, crowded, ["cell"], "left_semi", spread_by="x"))
-        side /= 4
         sub_cubes = staged(_summarise_sub_cubes(members, side, measures))
         bundles.append(sub_cubes.drop("sub_cell"))
-        met = block_join(searches[-1], _as_near(sub_cubes), "cell")
-        rim = met.filter(~wholly_inside & (geodesy.chord_m() - spread <= radius_m))
-        searches.append(staged(rim.select(*sites.columns, F.col("near_sub_cell").alias("cell"))))
 
-    candidates = block_join(_union(searches), _as_near(_union(bundles)), "cell")
+        opened = block_join(searches[-1], _as_near(sub_cubes), "cell").filter(on_the_rim)
+        searches.append(staged(opened.selectExpr(*sites.columns, "near_sub_cell AS cell")))
+        members = members.withColumn("cell", _cell(F.lit(side)))
+        crowded = _crowded_cells(members).join(searches[-1].select("cell").distinct(), "cell")
+
+    candidates = block_join(_union(searches), _as_near(_union([*bundles, members])), "cell")
     inside = F.when(spread.isNull(), geodesy.geodesic_m(radius_m) <= radius_m).otherwise(wholly_inside)
     return candidates.filter((geodesy.chord_m() <= radius_m) & inside).drop("cell", "near_spread")
 
@@ -109,6 +107,10 @@ def clique_cube(radius_m: float) -> dict[str, Column]:
     return {f"cube_{axis}": F.floor(F.col(axis) / (_side_for(radius_m) / 4)) for axis in AXES}
 
 
+def _crowded_cells(members: DataFrame) -> DataFrame:
+    return members.groupBy("cell").count().filter(F.col("count") > CROWDED_SITES).select("cell")
+
+
 def _summarise_sub_cubes(members: DataFrame, side: float, measures: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Each occupied sub-cube as a ball around its sites: a centre, a ``spread`` and the measures."""
     half_x, half_y, half_z = ((F.max(axis) - F.min(axis)) / 2 for axis in AXES)
@@ -143,4 +145,4 @@ def _as_near(targets: DataFrame) -> DataFrame:
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    return reduce(DataFrame.unionByName, parts)

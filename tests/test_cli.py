@@ -76,6 +76,12 @@ def test_a_refused_import_fails_the_run_before_any_output(cli, tmp_path, caplog)
     assert not (tmp_path / "warehouse" / "output").exists()
 
 
+def test_wrong_paths_fail_with_a_message(cli, tmp_path, caplog):
+    cli("analyse", tmp_path, status=1)
+    cli("import-points", tmp_path, tmp_path / "absent.csv", status=1)
+    assert "holds no register" in caplog.text and "absent.csv" in caplog.text
+
+
 def test_planning_from_a_road_layer(spark, cli, small_dir, empty_dir, tmp_path):
     options = ("--max-points", "3", "--periods", "2", "--save-to", tmp_path / "plan")
     cli("plan-survey", tmp_path, f"{small_dir}/roads.parquet", *options)

@@ -65,6 +65,12 @@ def test_early_risk_holds_up_against_the_fourth_value_and_is_calibrated(spark, m
     assert later[young].tolist() == pytest.approx(scores["risk_score"][young].tolist())
 
 
+def test_classes_that_do_not_overlap_get_confident_but_finite_scores():
+    series = {f"P{n}": [(1 + n / 100 + 5 * (n % 2)) * period for period in range(1, 13)] for n in range(60)}
+    scores = by_name(early_risk.fit_early_risk(readings(**series)).scores)
+    assert (scores["risk_score"] - scores["at_risk"]).abs().between(1e-6, 0.1).all()
+
+
 def test_a_points_own_outcome_does_not_reach_its_score(spark, small_dir):
     original = read_readings(spark, small_dir)
     before = by_name(early_risk.fit_early_risk(original).scores)
