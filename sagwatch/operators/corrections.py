@@ -32,7 +32,7 @@ def correction_history(lines: DataFrame) -> DataFrame:
         versions = _versions(typed, READING_KEY)
     else:
         ordinary = typed.join(F.broadcast(hot), list(READING_KEY), "left_anti")
-        crowded = typed.join(F.broadcast(hot), list(READING_KEY), "left_semi")
+        crowded = checkpoint(typed.join(F.broadcast(hot), list(READING_KEY), "left_semi"))
         versions = _versions(ordinary, READING_KEY).unionByName(_versions_by_slices(crowded))
     return versions.select(*READING_KEY, "version_no", "values.*", "line_id", "valid_from", "valid_to")
 

@@ -7,10 +7,13 @@ from pyspark.sql.types import StructType
 
 from sagwatch.sources.versions import VersionedFolder
 
+# A quote is escaped by doubling it. Without the second option, the reader takes NUL for an escape as well.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _CSV_DIALECT = {
+    **CSV_QUOTING,
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
