@@ -69,13 +69,7 @@ def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Both sides of a hot key are cut into blocks, and each pair of blocks meets in a task of its own.
     The number of tasks is fixed, because adaptive execution would merge inputs that only look small.
     """
-    sizes = (
-        left.selectExpr(key, "1 AS _left", "0 AS _right")
-        .unionByName(right.selectExpr(key, "0 AS _left", "1 AS _right"))
-        .groupBy(key)
-        .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
-    )
-    crowded = sizes.filter(f"greatest(_left, _right) > {ROWS_PER_BLOCK}")
+    crowded = _sizes(left, right, key).filter(f"greatest(_left, _right) > {ROWS_PER_BLOCK}")
     blocks = (_shares(left, side, ROWS_PER_BLOCK).alias(side) for side in ("_left", "_right"))
     hot = F.broadcast(_hottest(crowded, [key], F.expr("(_left + 1D) * (_right + 1D)")).select(key, *blocks))
     block_key = [key, "_left_block", "_right_block"]
@@ -93,6 +87,20 @@ def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left_blocks.join(right_blocks.hint("merge"), block_key).drop("_left_block", "_right_block")
 
 
+def crowded_keys(left: DataFrame, right: DataFrame, key: str, rows: int) -> DataFrame:
+    """The keys with more than so many ``rows`` on both sides, where a join does quadratic work."""
+    return _sizes(left, right, key).filter(f"least(_left, _right) > {rows}").select(key)
+
+
+def _sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    return (
+        left.selectExpr(key, "1 AS _left", "0 AS _right")
+        .unionByName(right.selectExpr(key, "0 AS _left", "1 AS _right"))
+        .groupBy(key)
+        .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+    )
+
+
 def _hottest(sizes: DataFrame, key: Sequence[str], work: Column) -> DataFrame:
     return sizes.orderBy(work.desc(), *key).limit(MAX_HOT_KEYS)
 

@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from sagwatch.functions import geodesy, polylines
 from sagwatch.functions.polylines import DEFAULT_UTM_ZONE
 from sagwatch.functions.rules import RiskRule
-from sagwatch.operators.joins import block_join, lookup_join
+from sagwatch.operators.joins import block_join, crowded_keys, lookup_join
 from sagwatch.operators.roads import is_main, measure
 from sagwatch.operators.summary import worst_point
-from sagwatch.sources.scratch import checkpoint
+from sagwatch.session import side_by_side
+from sagwatch.sources.scratch import checkpoint, staged
 
 DEFAULT_REACH_M = 100.0
 
 # Farther than this from the zone's meridian, the projection distorts too much to snap a point.
 MAX_DEGREES_FROM_MERIDIAN = 30
 
+# A cell with more sites and more segments than this is first searched with a shorter reach.
+CROWDED_ROWS = 200
+
+_SHORTEST_REACH_M = 2.0
 _POSITION = ["x_coord", "y_coord"]
 _GEOMETRY = ["x", "y", "dx", "dy"]
 
@@ -28,23 +33,12 @@ def snap_points(
     Offsets compare in millimetres; a tie goes to the lower id and then to the earlier segment. Points
     meet segments through a square grid, each distinct position and each distinct segment only once.
     """
-    side = max(2 * reach_m, DEFAULT_REACH_M)
-    sites = checkpoint(_projected_sites(points, zone))
-    sites = sites.withColumn("cell", F.expr(f"xxhash64(floor(east / {side}D), floor(north / {side}D))"))
-    segments = _into_cells(checkpoint(_distinct_segments(roads, zone)), reach_m, side)
-    # The nearest spot of a segment, as a share of its length.
-    foot = "least(1D, greatest(0D, try_divide((east - x) * dx + (north - y) * dy, dx * dx + dy * dy)))"
-    nearest = checkpoint(
-        block_join(sites, segments, "cell")
-        .withColumn("foot", F.expr(foot))
-        .withColumn("offset_m", _norm("east - x - foot * dx", "north - y - foot * dy"))
-        .filter(F.col("offset_m") <= reach_m)
-        .withColumn("along_m", F.col("start_m") + F.col("foot") * _norm("dx", "dy"))
-        .groupBy(_POSITION)
-        .agg(F.min(F.struct(F.round("offset_m", 3), "road_id", "segment_no", "offset_m", "along_m")).alias("best"))
-        .select(*_POSITION, "best.road_id", "best.offset_m", "best.along_m")
+    sites, segments = side_by_side(
+        points.sparkSession,
+        lambda: checkpoint(_projected_sites(points, zone)),
+        lambda: checkpoint(_distinct_segments(roads, zone)),
     )
-    return lookup_join(points, nearest, _POSITION, "left", spread_by="point_name")
+    return lookup_join(points, _nearest_segments(sites, segments, reach_m), _POSITION, "left", spread_by="point_name")
 
 
 def road_risk_exposure(
@@ -70,6 +64,44 @@ def road_risk_exposure(
     return main.join(exposure, "road_id", "left").fillna(0, ["point_count", "medium_points", "high_points"])
 
 
+def _nearest_segments(sites: DataFrame, segments: DataFrame, reach_m: float) -> DataFrame:
+    """The checkpointed ``road_id``, ``offset_m`` and ``along_m`` of each site with a segment within reach.
+
+    Where sites and segments are both dense, most sites have a segment very close by. Those are settled on
+    a finer grid, and only the others meet all segments of their cell.
+    """
+    side = 2 * max(reach_m, _SHORTEST_REACH_M)
+    site_cells = sites.withColumn("cell", F.expr(f"xxhash64(floor(east / {side}D), floor(north / {side}D))"))
+    segment_cells = _into_cells(segments, reach_m, side)
+    crowded = crowded_keys(site_cells, segment_cells, "cell", CROWDED_ROWS)
+    if reach_m <= _SHORTEST_REACH_M or crowded.isEmpty():
+        return _best_in_cell(site_cells, segment_cells, reach_m)
+
+    crowded = staged(crowded)
+    dense_sites = lookup_join(site_cells, crowded, ["cell"], "left_semi", spread_by="east").drop("cell")
+    dense_segments = lookup_join(segment_cells, crowded, ["cell"], "left_semi", spread_by="road_id").drop("cell")
+    settled = _nearest_segments(staged(dense_sites), staged(dense_segments.distinct()), reach_m / 8)
+    # Within a millimetre of the shorter reach, a segment just beyond it could still tie and win.
+    settled = settled.filter(F.col("offset_m") < reach_m / 8 - 0.001)
+    others = site_cells.join(settled, _POSITION, "left_anti")
+    return settled.unionByName(_best_in_cell(others, segment_cells, reach_m))
+
+
+def _best_in_cell(sites: DataFrame, segments: DataFrame, reach_m: float) -> DataFrame:
+    # The nearest spot of a segment, as a share of its length.
+    foot = "least(1D, greatest(0D, try_divide((east - x) * dx + (north - y) * dy, dx * dx + dy * dy)))"
+    return checkpoint(
+        block_join(sites, segments, "cell")
+        .withColumn("foot", F.expr(foot))
+        .withColumn("offset_m", _norm("east - x - foot * dx", "north - y - foot * dy"))
+        .filter(F.col("offset_m") <= reach_m)
+        .withColumn("along_m", F.col("start_m") + F.col("foot") * _norm("dx", "dy"))
+        .groupBy(_POSITION)
+        .agg(F.min(F.struct(F.round("offset_m", 3), "road_id", "segment_no", "offset_m", "along_m")).alias("best"))
+        .select(*_POSITION, "best.road_id", "best.offset_m", "best.along_m")
+    )
+
+
 def _projected_sites(points: DataFrame, zone: int) -> DataFrame:
     """The distinct positions that can be snapped, with their ``east`` and ``north`` in metres."""
     in_zone = F.abs(F.col("x_coord") - polylines.central_meridian(zone)) <= MAX_DEGREES_FROM_MERIDIAN

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from sagwatch.operators import joins, proximity
+from sagwatch.operators import joins, proximity, snapping
 from sagwatch.session import create_session, session_settings
 from sagwatch.sources.warehouse import Warehouse
 from tests import awkward, tables
@@ -62,6 +62,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 3)
     monkeypatch.setattr(proximity, "CROWDED_SITES", 4)
+    monkeypatch.setattr(snapping, "CROWDED_ROWS", 2)
     planning = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, planning):
         yield

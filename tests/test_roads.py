@@ -1,6 +1,7 @@
 """Measuring roads, setting out points and reading road layers."""
 
 import json
+from random import Random
 
 import pytest
 
@@ -9,9 +10,21 @@ from sagwatch.operators import roads
 from sagwatch.operators.roads import Layout
 from sagwatch.operators.snapping import snap_points
 from sagwatch.plans.survey_plan import NoMainRoadError, plan_survey
+from sagwatch.queries.roads import snap_points_to_roads
+from sagwatch.queries.roads_sql import SNAP_POINTS_TO_ROADS
 from sagwatch.sources.road_layers import read_road_layer
-from tests.compare import plan_of
-from tests.tables import POINT_HEADER, READING_HEADER, frame, points, rows_of, write_text, written_lines
+from tests.compare import assert_same_rows, plan_of
+from tests.tables import (
+    POINT_HEADER,
+    READING_HEADER,
+    frame,
+    points,
+    rows_of,
+    run_sql,
+    write_tables,
+    write_text,
+    written_lines,
+)
 
 
 def northward(road_id, fclass, degrees):
@@ -54,6 +67,20 @@ def test_a_point_snaps_to_the_middle_of_a_long_segment(layer):
     ]
 
 
+def test_snapping_in_a_tangle_of_roads_matches_all_pairs(spark, tmp_path, as_if_large):
+    rng = Random(0)
+
+    def place(degrees):
+        return {"lon": 106 + rng.uniform(0, degrees), "lat": 32 + rng.uniform(0, degrees)}
+
+    data_dir = write_tables(
+        tmp_path,
+        roads=[(n, None, None, [place(0.001) for _ in range(3)]) for n in range(60)],
+        survey_points=[(n, f"P{n}", None, *place(0.001 if n % 3 else 0.003).values()) for n in range(600)],
+    )
+    assert_same_rows(snap_points_to_roads(spark, data_dir).toArrow(), run_sql(data_dir, SNAP_POINTS_TO_ROADS))
+
+
 def test_a_plan_writes_blank_sheets_for_the_crew(layer, tmp_path):
     plan_survey(layer.filter("road_id > 1"), str(tmp_path), calendar=Calendar(periods=2))
     assert set(written_lines(tmp_path)) == {
