@@ -20,17 +20,30 @@ from sagwatch.sources.csv_files import read_uploads
 from sagwatch.sources.outputs import Output
 from sagwatch.sources.road_layers import read_road_layer
 from sagwatch.sources.warehouse import Warehouse
-from sagwatch.streaming.readings import CsvFolderIngest
+from sagwatch.streaming import gauges
+from sagwatch.streaming.readings import CsvFolderIngest, FeedQuality, PointRisk, ReadingIngest
 
 # Rows to show, or named outputs to list.
 Result = DataFrame | Mapping[str, Output | str]
 
+# How each streaming job is made from the warehouse, its own folder in it, and the folder that it follows.
+STREAMS = {
+    "ingest": lambda store, _, inbox: ReadingIngest(store, inbox),
+    "point-risk": lambda store, folder, _: PointRisk(store.spark, folder),
+    "feed-quality": lambda store, folder, _: FeedQuality(store.spark, folder, store.points.read()),
+    "gauge-archive": lambda store, folder, _: gauges.MessageArchive(store.spark, folder, store.points.read()),
+    "gauge-alerts": lambda store, folder, _: gauges.ThresholdAlerts(store.spark, folder, store.points.read()),
+    "gauge-days": lambda store, folder, _: gauges.DailyReadings(store.spark, folder),
+    "gauge-rise": lambda store, folder, _: gauges.SlidingRise(store.spark, folder),
+    "gauge-sessions": lambda store, folder, _: gauges.ReportingSessions(store.spark, folder),
+}
+
 
 def run(warehouse: Warehouse, options: Namespace) -> Result:
     """Import both deliveries from scratch, then write the report, chart data and training sets."""
     points = options.points and _delivery(warehouse, options.points, POINT_FEED, options)
     readings = options.readings and _delivery(warehouse, options.readings, READING_FEED, options)
-    return full_run(warehouse, points, readings, options.stage or STAGES)
+    return full_run(warehouse, points, readings, options.stage or STAGES, _rule(options))
 
 
 def import_all(warehouse: Warehouse, options: Namespace) -> Result:
@@ -67,16 +80,23 @@ def backfill(warehouse: Warehouse, options: Namespace) -> Result:
 
 def daily(warehouse: Warehouse, options: Namespace) -> Result:
     """Load the files up to a day on top of the history, then analyse and export. Safe to repeat."""
-    return DailyRun(warehouse, _readings(warehouse, options), options.date, options.retries, options.retry_delay).run()
+    feed = _readings(warehouse, options)
+    return DailyRun(warehouse, feed, options.date, options.retries, options.retry_delay, _rule(options)).run()
 
 
 def watch(warehouse: Warehouse, options: Namespace) -> Result:
     """Upsert the CSV files that arrive in a folder, as a stream that resumes where it stopped."""
-    job = CsvFolderIngest(warehouse, options.inbox)
+    job = CsvFolderIngest(warehouse, options.inbox, name="watch")
     job.start(job.arrivals(), options.every).awaitTermination()
     return warehouse.row_counts()
 
 
+def stream(warehouse: Warehouse, options: Namespace) -> Result:
+    """Run a streaming job on the Parquet files that arrive in a folder. It resumes where it stopped."""
+    job = STREAMS[options.name](warehouse, warehouse.path("streams", options.name))
+    return job.follow(options.inbox, options.every)
+
+
 def analyse(warehouse: Warehouse, options: Namespace) -> Result:
     """Report the ten most settled points, and the worst one's trend and neighbours."""
     report = full_run(warehouse, stages=["analysis"])["analysis"].read()
@@ -107,7 +127,7 @@ def export_training(warehouse: Warehouse, options: Namespace) -> Result:
         limit=options.limit,
         dataset_tag=options.tag,
         figure_paths=options.figure,
-        rule=RiskRule(options.medium_mm, options.high_mm),
+        rule=_rule(options),
     )
 
 
@@ -151,6 +171,10 @@ def compact(warehouse: Warehouse, options: Namespace) -> Result:
     return {"superseded": " ".join(warehouse.points.versions.superseded() + warehouse.readings.versions.superseded())}
 
 
+def _rule(options: Namespace) -> RiskRule:
+    return RiskRule(options.medium_mm, options.high_mm)
+
+
 def _readings(warehouse: Warehouse, options: Namespace) -> Delivery:
     return _delivery(warehouse, options.readings, READING_FEED, options)
 

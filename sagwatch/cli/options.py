@@ -48,11 +48,13 @@ def build_parser() -> ArgumentParser:
 def _add_loading(add_command: _AddCommand) -> None:
     sub = add_command("run", commands.run, "--points", "--readings", needs_register=False)
     sub.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
+    _add_thresholds(sub)
 
     sub = add_command("daily", commands.daily, "readings")
     sub.add_argument("date", type=_day, help="the run date")
     sub.add_argument("--retries", type=int, default=1)
     sub.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
+    _add_thresholds(sub)
 
     add_command("import", commands.import_all, "points", "readings", needs_register=False)
 
@@ -70,8 +72,11 @@ def _add_loading(add_command: _AddCommand) -> None:
     sub.add_argument("last_day", type=_day)
 
     sub = add_command("watch", commands.watch)
-    sub.add_argument("inbox", help="the folder in which CSV files arrive")
-    sub.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; by default stop when caught up")
+    _add_inbox(sub)
+
+    sub = add_command("stream", commands.stream)
+    sub.add_argument("name", choices=commands.STREAMS)
+    _add_inbox(sub)
 
     add_command("compact", commands.compact)
 
@@ -107,8 +112,7 @@ def _add_exports(add_command: _AddCommand) -> None:
     sub.add_argument("--limit", type=int, help="only the first points by name")
     sub.add_argument("--tag", default=DEFAULT_DATASET_TAG, help="the dataset tag in each sample's meta")
     sub.add_argument("--figure", action="append", default=[], metavar="PATH", help="for meta; may be repeated")
-    sub.add_argument("--medium-mm", type=float, default=RiskRule.medium_mm)
-    sub.add_argument("--high-mm", type=float, default=RiskRule.high_mm)
+    _add_thresholds(sub)
 
     sub = add_command("export-csv", commands.export_csv)
     sub.add_argument("--out", metavar="FOLDER")
@@ -124,6 +128,16 @@ def _add_exports(add_command: _AddCommand) -> None:
     sub.add_argument("--periods", type=int, default=Calendar.periods)
 
 
+def _add_inbox(sub: ArgumentParser) -> None:
+    sub.add_argument("inbox", help="the folder in which the files arrive")
+    sub.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; by default stop when caught up")
+
+
+def _add_thresholds(sub: ArgumentParser) -> None:
+    sub.add_argument("--medium-mm", type=float, default=RiskRule.medium_mm, help="where medium risk begins")
+    sub.add_argument("--high-mm", type=float, default=RiskRule.high_mm, help="where high risk begins")
+
+
 def _parameter(text: str) -> tuple[str, object]:
     declaration, separator, value = text.partition("=")
     name, _, kind = declaration.partition(":")

@@ -44,13 +44,22 @@ class DailyRun:
     """The run for one date. It takes every file up to that day that no other run has taken."""
 
     def __init__(
-        self, warehouse: Warehouse, feed: Delivery, run_date: dt.date, retries: int = 1, retry_delay_s: float = 0
+        self,
+        warehouse: Warehouse,
+        feed: Delivery,
+        run_date: dt.date,
+        retries: int = 1,
+        retry_delay_s: float = 0,
+        rule: RiskRule = RiskRule(),
     ):
+        if retries < 0:
+            raise ValueError(f"the number of retries must not be negative, but is {retries}")
         self.warehouse = warehouse
         self.feed = replace(feed, run=f"daily_{run_date}")
         self.run_date = run_date
         self.retries = retries
         self.retry_delay_s = retry_delay_s
+        self.rule = rule
 
     def run(self) -> DataFrame:
         """Run the unfinished stages and return this run's row of ``warehouse.daily_runs``."""
@@ -97,12 +106,12 @@ class DailyRun:
     def _analyse(self) -> None:
         side_by_side(self.warehouse.spark, self._reporting.analysis, self._record_status)
 
-    def _record_status(self, rule: RiskRule = RiskRule()) -> None:
+    def _record_status(self) -> None:
         own_files = self.warehouse.taken_files.read().filter(F.col("run_date") == self.run_date)
         maximum = F.col("max_settlement")
         status = self._reporting.statistics.agg(
-            F.count_if(rule.is_medium(maximum)).alias("medium_points"),
-            F.count_if(rule.is_high(maximum)).alias("high_points"),
+            F.count_if(self.rule.is_medium(maximum)).alias("medium_points"),
+            F.count_if(self.rule.is_high(maximum)).alias("high_points"),
             worst_point().alias("worst_point"),
         )
         counted = {
@@ -115,4 +124,4 @@ class DailyRun:
 
     @cached_property
     def _reporting(self) -> Reporting:
-        return Reporting(self.warehouse)
+        return Reporting(self.warehouse, self.rule)

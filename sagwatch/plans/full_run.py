@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+from sagwatch.functions.rules import RiskRule
 from sagwatch.operators.summary import point_statistics
 from sagwatch.plans import exports
 from sagwatch.plans.imports import Delivery, import_from_scratch
@@ -19,7 +20,8 @@ STAGES = ("import", "analysis", "charts", "training")
 class Reporting:
     """The stages after the import. They share one state of the tables and one aggregation of the readings."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, rule: RiskRule):
+        self.rule = rule
         self.points = warehouse.points.read()
         self.readings = warehouse.readings.read()
         self.out_dir = warehouse.path("output")
@@ -39,7 +41,7 @@ class Reporting:
 
     def training(self) -> dict[str, Output]:
         figures = list(exports.chart_folders(self.out_dir).values())
-        return exports.write_training_sets(self.statistics, self.out_dir, figure_paths=figures)
+        return exports.write_training_sets(self.statistics, self.out_dir, figure_paths=figures, rule=self.rule)
 
 
 def full_run(
@@ -47,6 +49,7 @@ def full_run(
     points: Delivery | None = None,
     readings: Delivery | None = None,
     stages: Sequence[str] = STAGES,
+    rule: RiskRule = RiskRule(),
 ) -> dict[str, Output]:
     """Run the chosen stages and return their outputs by name. A failed import raises, and nothing follows."""
     unknown = sorted(set(stages) - set(STAGES))
@@ -60,7 +63,7 @@ def full_run(
     if set(stages) <= {"import"}:
         return {}
 
-    reporting = Reporting(warehouse)
+    reporting = Reporting(warehouse, rule)
     later = {"analysis": reporting.analysis, "charts": reporting.charts, "training": reporting.training}
     results = side_by_side(warehouse.spark, *(stage for name, stage in later.items() if name in stages))
     return {name: output for outputs in results for name, output in outputs.items()}

@@ -3,67 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sagwatch.queries.common import working_copy
-from sagwatch.schemas import GAUGE_MESSAGES, READING_LINES
 from sagwatch.sources.inputs import read_points, table_path
 from sagwatch.sources.scratch import new_folder
 from sagwatch.streaming import gauges, readings
-from sagwatch.streaming.job import stream_files
 
 
 def stream_ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings, kept current by cleaning, checking and upserting lines as they arrive."""
-    job = readings.ReadingIngest(working_copy(spark, data_dir), table_path(data_dir, "observation_feed"))
-    return job.catch_up(_lines(spark, data_dir))
+    feed = table_path(data_dir, "observation_feed")
+    return readings.ReadingIngest(working_copy(spark, data_dir), feed).follow(feed)
 
 
 def stream_point_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's summary and risk level, kept current as lines and corrections arrive."""
-    return readings.PointRisk(spark, new_folder(spark, "point-risk")).catch_up(_lines(spark, data_dir))
+    job = readings.PointRisk(spark, new_folder(spark, "point-risk"))
+    return job.follow(table_path(data_dir, "observation_feed"))
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faulty reading lines per hour of arrival."""
     job = readings.FeedQuality(spark, new_folder(spark, "feed-quality"), read_points(spark, data_dir))
-    return job.catch_up(_lines(spark, data_dir))
+    return job.follow(table_path(data_dir, "observation_feed"))
 
 
 def stream_sensor_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gauge message once, as archived or as set aside."""
     job = gauges.MessageArchive(spark, new_folder(spark, "gauge-archive"), read_points(spark, data_dir))
-    return job.catch_up(_messages(spark, data_dir))
+    return job.follow(table_path(data_dir, "sensor_readings"))
 
 
 def stream_sensor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gauge messages reduced to one reading per point and day."""
-    return gauges.DailyReadings(spark, new_folder(spark, "gauge-days")).catch_up(_distinct_messages(spark, data_dir))
+    job = gauges.DailyReadings(spark, new_folder(spark, "gauge-days"))
+    return job.follow(table_path(data_dir, "sensor_readings"))
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message with which each point's gauge first reached 45 mm, and 50 mm."""
     job = gauges.ThresholdAlerts(spark, new_folder(spark, "gauge-alerts"), read_points(spark, data_dir))
-    return job.catch_up(_messages(spark, data_dir))
+    return job.follow(table_path(data_dir, "sensor_readings"))
 
 
 def stream_sliding_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's rise over sliding 30-day windows, marked from 5 mm."""
-    return gauges.SlidingRise(spark, new_folder(spark, "gauge-rise")).catch_up(_distinct_messages(spark, data_dir))
+    job = gauges.SlidingRise(spark, new_folder(spark, "gauge-rise"))
+    return job.follow(table_path(data_dir, "sensor_readings"))
 
 
 def stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's unbroken spells of reporting, so that outages show between them."""
     job = gauges.ReportingSessions(spark, new_folder(spark, "gauge-sessions"))
-    return job.catch_up(_distinct_messages(spark, data_dir))
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, "observation_feed"), READING_LINES)
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, "sensor_readings"), GAUGE_MESSAGES)
-
-
-def _distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = gauges.MessageLog(spark, new_folder(spark, "gauge-log"))
-    log.start(_messages(spark, data_dir)).awaitTermination()
-    return log.messages.stream()
+    return job.follow(table_path(data_dir, "sensor_readings"))

@@ -80,6 +80,8 @@ def unseen_messages(batch: DataFrame, *landed: MessageFolders) -> DataFrame:
 class MessageLog(StreamJob):
     """Lands every message exactly once. ``messages.stream()`` feeds the jobs downstream."""
 
+    input_schema = GAUGE_MESSAGES
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.messages = MessageFolders(spark, f"{folder}/messages", GAUGE_MESSAGES, filed_by="month")
@@ -94,6 +96,8 @@ class MessageLog(StreamJob):
 class MessageArchive(StreamJob):
     """Lands every message exactly once: in the archive, or in the quarantine if incomplete or unknown."""
 
+    input_schema = GAUGE_MESSAGES
+
     def __init__(self, spark: SparkSession, folder: str, points: DataFrame):
         super().__init__(spark, folder)
         self.points = points
@@ -118,6 +122,7 @@ class MessageArchive(StreamJob):
 class GaugeAggregate(StreamJob):
     """A stateful aggregation of messages whose changed rows are upserted into a table after each batch."""
 
+    input_schema = GAUGE_MESSAGES
     output_mode = "update"
     settings = _STATE_ON_DISK
     schema: str
@@ -139,8 +144,28 @@ class GaugeAggregate(StreamJob):
         return self.table.read()
 
 
-class DailyReadings(GaugeAggregate):
-    """One reading per point and day, revised when a late message changes it. Reads a ``MessageLog``."""
+class CountingAggregate(GaugeAggregate):
+    """An aggregation that must see each message once, so its stream is that of a ``MessageLog``."""
+
+    def follow(self, path: str, every: str | None = None) -> DataFrame:
+        """Follow raw messages through a log of this job's own. If either stream stops, both do."""
+        log = MessageLog(self.spark, f"{self.folder}/log")
+        raw = stream_files(self.spark, path, self.input_schema)
+        if every is None:
+            log.start(raw).awaitTermination()
+            return self.catch_up(log.messages.stream())
+        running = [log.start(raw, every), self.start(log.messages.stream(), every)]
+        try:
+            while not any(query.awaitTermination(timeout=1) for query in running):
+                continue
+        finally:
+            for query in running:
+                query.stop()
+        return self.result()
+
+
+class DailyReadings(CountingAggregate):
+    """One reading per point and day, revised when a late message changes it."""
 
     schema = """point_name string, obs_date date, cumulative_settlement double, message_count bigint,
                 min_mm double, max_mm double"""
@@ -150,8 +175,8 @@ class DailyReadings(GaugeAggregate):
         return gauges.daily_readings(stream)
 
 
-class SlidingRise(GaugeAggregate):
-    """The watch rule over sliding 30-day windows. Reads a ``MessageLog``."""
+class SlidingRise(CountingAggregate):
+    """The watch rule over sliding 30-day windows."""
 
     schema = "point_name string, window_start date, message_count bigint, rise_mm double, watch boolean"
     key = ("point_name", "window_start")
@@ -160,8 +185,8 @@ class SlidingRise(GaugeAggregate):
         return gauges.sliding_rise(stream)
 
 
-class ReportingSessions(GaugeAggregate):
-    """Each gauge's unbroken spells of reporting. Reads a ``MessageLog``.
+class ReportingSessions(CountingAggregate):
+    """Each gauge's unbroken spells of reporting.
 
     A session window would have to emit all of its state in every batch, as no session is ever closed.
     So the stream keeps each gauge's days current, and sessions are joined from those when they are read.

@@ -55,6 +55,23 @@ def test_commands_on_the_stored_tables(cli, loaded, command, options, shown):
     assert shown in cli(command, loaded.root, *options)
 
 
+def test_thresholds_reach_the_daily_run(spark, cli, tmp_path):
+    cli("import-points", tmp_path / "store", write_text(tmp_path / "points.csv", POINTS))
+    readings = write_text(tmp_path / "readings.csv", READINGS)
+    cli("daily", tmp_path / "store", readings, "2099-01-01", "--high-mm", "60")
+    warehouse = Warehouse(spark, tmp_path / "store")
+    assert rows_of(warehouse.daily_runs.read(), "files_accepted", "medium_points", "high_points") == [(1, 1, 0)]
+    samples = current_output(spark, warehouse.path("output/training/eval"), "json").read()
+    assert rows_of(samples, "label_risk", "meta.risk_rule.high_ge_mm") == [("low", 60), ("medium", 60)]
+
+
+def test_a_stream_started_again_keeps_its_result(cli, loaded, awkward_dir):
+    command = ("stream", loaded.root, "gauge-sessions", f"{awkward_dir}/sensor_readings.parquet", "--show", 1_000)
+    shown = cli(*command)
+    assert "ghost-1" in shown
+    assert sorted(cli(*command).splitlines()) == sorted(shown.splitlines())
+
+
 def test_every_job_is_listed_with_what_it_does(cli, loaded):
     assert all(job.__doc__ for job in QUERIES.values())
     assert [text.split(":")[0] for text in cli("query", loaded.root).splitlines()] == list(QUERIES)

@@ -125,6 +125,13 @@ def test_aggregates_of_the_message_log(spark, awkward_dir, tmp_path, messages, j
     assert_same_rows(result, run_sql(awkward_dir, statement))
 
 
+def test_a_failing_log_stops_the_stream_that_it_feeds(spark, tmp_path):
+    write_text(tmp_path / "gateway" / "broken.parquet", "made up for the test, and not Parquet")
+    with pytest.raises(StreamingQueryException):
+        gauges.DailyReadings(spark, f"{tmp_path}/job").follow(f"{tmp_path}/gateway", every="1 second")
+    assert not spark.streams.active
+
+
 def test_csv_files_dropped_into_a_folder(warehouse, tmp_path):
     warehouse.points.replace(points("A"))
     inbox = tmp_path / "inbox"
