@@ -93,7 +93,7 @@ def watch(warehouse: Warehouse, options: Namespace) -> Result:
 
 def stream(warehouse: Warehouse, options: Namespace) -> Result:
     """Run a streaming job on the Parquet files that arrive in a folder. It resumes where it stopped."""
-    job = STREAMS[options.name](warehouse, warehouse.path("streams", options.name))
+    job = STREAMS[options.name](warehouse, warehouse.path("streams", options.name), options.inbox)
     return job.follow(options.inbox, options.every)
 
 
