@@ -10,11 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from sagwatch.session import shuffle_partitions
 
-# A lookup table of narrow rows is broadcast up to this many.
+# A lookup table is broadcast if it is within both of these.
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 2**20
 
 # The most keys that are salted, which bounds their broadcast. All other keys are joined unsalted.
 MAX_HOT_KEYS = 10_000
@@ -25,12 +27,22 @@ ROWS_PER_BLOCK = 1_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, spread_by: str) -> DataFrame:
-    """Join many rows to a narrow lookup table that is cheap to count: broadcast if small, else salted."""
-    if lookup.count() <= BROADCAST_ROWS:
+    """Join many rows to a lookup table: broadcast if small, else salted.
+
+    The lookup is measured first, so it should be stored, checkpointed or a plain scan.
+    """
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, how, spread_by)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table has few enough rows and bytes to be sent to every executor. One pass measures both."""
+    row_bytes = " + ".join(map(_bytes_of, table.schema))
+    rows, size = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, spread_by: str, fans_out: bool = False
 ) -> DataFrame:
@@ -92,6 +104,14 @@ def crowded_keys(left: DataFrame, right: DataFrame, key: str, rows: int) -> Data
     return _sizes(left, right, key).filter(f"least(_left, _right) > {rows}").select(key)
 
 
+def _bytes_of(field: StructField) -> str:
+    """SQL for the size of a value. A nested one counts as much as its JSON text."""
+    name = f"`{field.name}`"
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return f"8L + coalesce(octet_length(to_json({name})), 0)"
+    return f"8L + coalesce(octet_length({name}), 0)" if isinstance(field.dataType, StringType | BinaryType) else "8L"
+
+
 def _sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return (
         left.selectExpr(key, "1 AS _left", "0 AS _right")

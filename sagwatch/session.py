@@ -1,8 +1,10 @@
 """Creating a Spark session and working with its settings."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,6 +30,14 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def expose_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package when it runs from a checkout instead of being installed."""
+    environment, checkout = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if checkout not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, checkout])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
