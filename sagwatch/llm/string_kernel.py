@@ -14,7 +14,7 @@ MAX_SKIPPED = 2
 DECAY = 0.7
 
 # The normalised kernel is raised to this power, which sets close spellings apart from merely similar ones.
-DEGREE = 2
+DEGREE = 3
 
 _SKIPS = [(one, other) for one in range(MAX_SKIPPED + 1) for other in range(MAX_SKIPPED + 1 - one)]
 _WORDS_AT_ONCE = 512

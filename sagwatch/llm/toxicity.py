@@ -6,6 +6,8 @@ word of a toxic sentence, its witness, on the other. A text's score is a logisti
 margins and its length, so an insult counts wherever in a long text it stands.
 """
 
+import random
+import string
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sagwatch.llm.batches import WordMemo, Words, run_starts, text_function
+from sagwatch.llm.batches import WordMemo, Words, run_starts, run_sums, text_function
 from sagwatch.llm.corpus import whole_text
 from sagwatch.llm.logistic import fit_logistic, sigmoid
 from sagwatch.llm.string_kernel import WordMachine
@@ -32,6 +34,12 @@ _PLAIN_SCORE = np.array([4.0, *[0.0] * (TOP_MARGINS - 1), 0.0, 0.0])
 _REFITS = 4
 _HARD_WORDS = 1500
 
+# A made-up spelling of an insult counts this much of a real one.
+_PADDED_COST = 0.1
+
+# A word may be in this many toxic texts and no clean one by mere chance.
+_BY_CHANCE = 5
+
 _SENTENCE_END = r"[.!?]\s+|\n"
 _SPACE_BETWEEN_LETTERS = r" (?=\pL(?!\pL))(?<=(?<!\pL)\pL )"
 
@@ -95,36 +103,60 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def fit_sample(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
     """Fit the model to labelled texts in memory."""
-    split = pc.split_pattern_regex(texts, _SENTENCE_END)
+    split = pc.split_pattern_regex(texts.cast(pa.string()), _SENTENCE_END)
     sentences = Words.of(split.flatten()).letters_only()
     whole = sentences._replace(offsets=sentences.offsets[split.offsets.to_numpy()])
     in_toxic, in_clean = (_texts_with_each_word(whole, among) for among in (toxic, ~toxic))
     if not in_toxic.any():
         return ToxicityModel(None, _PLAIN_SCORE)
 
-    # The toxic sentence of a longer text is the one with the word that best tells the two classes apart.
+    # A toxic text owes its label to the sentences with the words that best tell the two classes apart.
     telling = in_toxic / (1 + 4 * in_clean * toxic.sum() / max((~toxic).sum(), 1))
-    places = _highest(whole, telling, toxic)
-    toxic_sentences = np.zeros(len(sentences.offsets) - 1, bool)
-    toxic_sentences[np.searchsorted(sentences.offsets, places, "right") - 1] = True
-
-    witnesses, clean_words = whole.codes[places], np.flatnonzero(in_clean)
-    hard = clean_words[np.argsort(-in_clean[clean_words], kind="stable")[:_HARD_WORDS]]
+    cues = np.unique(whole.codes[_highest(whole, telling, toxic)])
+    cues = np.union1d(cues, np.flatnonzero(telling > max(np.median(telling[cues]), _BY_CHANCE)))
+    has_cue = run_sums(np.isin(whole.codes, cues), sentences.offsets) > 0
+    toxic_sentences = has_cue & np.repeat(toxic, np.diff(split.offsets.to_numpy()))
+    witnesses = whole.codes[_highest(sentences, telling, toxic_sentences)]
+
+    machine = _fit_machine(whole.distinct, witnesses, in_clean, landmarks, cost)
+    evidence = _evidence(whole, machine.margins(whole.distinct))
+    return ToxicityModel(machine, fit_logistic(evidence, toxic, np.ones(len(toxic)), _PLAIN_SCORE, pull=2.0))
+
+
+def _fit_machine(
+    vocabulary: pa.Array, witnesses: np.ndarray, in_clean: np.ndarray, landmarks: int, cost: float
+) -> WordMachine:
+    """Separate the witnesses, and copies of them with a letter slipped in, from the clean words most like them."""
+    insults, uses = np.unique(witnesses, return_counts=True)
+    commonest = insults[_top(uses, landmarks // 2)]
+    suspects = np.flatnonzero(in_clean)
+    padded = _with_inserted_letters(vocabulary.take(witnesses).to_pylist())
+    padded = padded.filter(pc.invert(pc.is_in(padded, vocabulary)))
+    hard = suspects[_top(in_clean[suspects], _HARD_WORDS)]
     for _ in range(_REFITS):
-        insults, uses = np.unique(witnesses, return_counts=True)
-        basis = np.concatenate([insults[np.argsort(-uses, kind="stable")[: landmarks // 2]], hard])[:landmarks]
         machine = WordMachine.fit(
-            whole.distinct.take(np.unique(basis)),
-            whole.distinct.take(np.concatenate([insults, hard])),
-            signs=np.repeat([1.0, -1.0], [len(insults), len(hard)]),
-            costs=cost * np.sqrt(np.concatenate([uses, in_clean[hard]])),
+            vocabulary.take(np.unique(np.concatenate([commonest, hard])[:landmarks])),
+            pa.concat_arrays([padded, vocabulary.take(np.concatenate([insults, hard]))]),
+            signs=np.repeat([1.0, -1.0], [len(padded) + len(insults), len(hard)]),
+            costs=cost * np.concatenate([np.full(len(padded), _PADDED_COST), np.sqrt(uses), np.sqrt(in_clean[hard])]),
         )
-        margins = machine.margins(whole.distinct)
-        witnesses = whole.codes[_highest(sentences, margins, toxic_sentences)]
-        hard = np.union1d(hard, clean_words[np.argsort(-margins[clean_words], kind="stable")[:_HARD_WORDS]])
-        hard = hard[np.argsort(-margins[hard], kind="stable")]
-    weights = fit_logistic(_evidence(whole, margins), toxic, np.ones(len(toxic)), _PLAIN_SCORE, pull=2.0)
-    return ToxicityModel(machine, weights)
+        margins = machine.margins(vocabulary.take(suspects))
+        suspects = suspects[_top(margins, max(len(suspects) // 4, 4 * _HARD_WORDS))]
+        hard = np.concatenate([suspects[:_HARD_WORDS], np.setdiff1d(hard, suspects[:_HARD_WORDS])])
+    return machine
+
+
+def _with_inserted_letters(words: list[str]) -> pa.Array:
+    """Some of the words with one letter doubled or one put in. The choice is random but always the same."""
+    rng, padded = random.Random(0), set()
+    for word in rng.choices(words, k=_HARD_WORDS):
+        place = rng.randint(1, max(len(word) - 1, 1))
+        padded.add(word[:place] + rng.choice([word[place - 1], rng.choice(string.ascii_lowercase)]) + word[place:])
+    return pa.array(sorted(padded))
+
+
+def _top(values: np.ndarray, count: int) -> np.ndarray:
+    return np.argsort(-values, kind="stable")[:count]
 
 
 def _readable() -> Column:
