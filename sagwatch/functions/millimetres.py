@@ -2,9 +2,8 @@
 
 Readings are decimals stored as doubles, and their means often end exactly on a rounding tie such as
 32.845. A floating-point sum would land on either side of the tie, depending on the order of the rows.
-Values are therefore added as whole counts of 10^-9 mm, which is much cheaper than a cast to
-``DecimalType``. The counts are held in doubles. A sum is exact, under any partitioning, up to nine
-million millimetres; a larger one, or an absurd reading, loses its last digits instead of failing the job.
+Values are therefore added as whole counts of 10^-9 mm in a 38-digit decimal, which is exact for any
+number of rows under any partitioning. Absurd values are added apart, as doubles, so they fail no job.
 """
 
 from pyspark.sql import Column
@@ -12,6 +11,9 @@ from pyspark.sql import functions as F
 
 UNITS_PER_MM = 1e9
 
+# A thousand kilometres.
+_ABSURD_MM = 1e9
+
 
 def to_units(value: Column) -> Column:
     return F.rint(value * UNITS_PER_MM)
@@ -21,19 +23,33 @@ def from_units(units: Column) -> Column:
     return units / UNITS_PER_MM
 
 
-def mean_of_units(total_units: Column, count: Column) -> Column:
-    """The mean in millimetres, or null for a count of 0."""
-    return F.try_divide(total_units, count * UNITS_PER_MM)
+def summands(value: Column) -> dict[str, Column]:
+    """The two terms to sum for a value, for sums that are built in several steps: its ``units``, or it if ``absurd``."""
+    absurd = F.abs(value) >= _ABSURD_MM
+    units = F.when(absurd, 0.0).otherwise(to_units(value)).cast("bigint").cast("decimal(38, 0)")
+    return {"units": units, "absurd": F.when(absurd, value).otherwise(0.0)}
+
+
+def mean_of_sums(units: Column, absurd: Column, count: Column) -> Column:
+    """The mean in millimetres, or null for a count of 0. Cutting it toward zero never moves it across a tie."""
+    count = F.nullif(count, F.lit(0))
+    return from_units(F.call_function("div", units, count)) + absurd / count
 
 
 def exact_sum(value: Column) -> Column:
     """Aggregate: the sum of the non-null values."""
-    return from_units(F.sum(to_units(value)))
+    units, absurd = map(F.sum, summands(value).values())
+    return from_units(units.cast("double")) + absurd
 
 
 def exact_mean(value: Column) -> Column:
     """Aggregate: the mean of the non-null values."""
-    return mean_of_units(F.sum(to_units(value)), F.count(value))
+    return mean_of_sums(*map(F.sum, summands(value).values()), F.count(value))
+
+
+def series_mean(value: Column) -> Column:
+    """A cheaper ``exact_mean`` for one point's readings, whose sum stays below the nine million mm that a double holds."""
+    return F.try_divide(F.sum(to_units(value)), F.count(value) * UNITS_PER_MM)
 
 
 def exact_difference(value: Column, other: Column) -> Column:

@@ -26,7 +26,7 @@ def neighbourhood_contrast(
     A large ``excess_mm`` points to a local fault; a high mean to an area that sinks as a whole.
     """
     maximum = F.col("max_settlement")
-    own = {"points": F.lit(1), "high": rule.is_high(maximum).cast("int"), "units": mm.to_units(maximum)}
+    own = {"points": F.lit(1), "high": rule.is_high(maximum).cast("int"), **mm.summands(maximum)}
     located = checkpoint(locate(observed(statistics)).select("point_name", "max_settlement", *AXES))
     sites = checkpoint(located.groupBy(*AXES).agg(*(F.sum(part).alias(name) for name, part in own.items())))
     around = checkpoint(
@@ -34,7 +34,7 @@ def neighbourhood_contrast(
         .groupBy(*AXES)
         .agg(*(F.sum(f"near_{name}").alias(name) for name in own))
     )
-    count, high, units = (F.col(name) - part for name, part in own.items())
+    count, high, units, absurd = (F.col(name) - part for name, part in own.items())
     return (
         lookup_join(located, around, AXES, "inner", spread_by="point_name")
         .select(
@@ -42,7 +42,7 @@ def neighbourhood_contrast(
             "max_settlement",
             count.alias("neighbour_count"),
             high.alias("high_neighbours"),
-            mm.round_mm(mm.mean_of_units(units, count)).alias("neighbour_mean"),
+            mm.round_mm(mm.mean_of_sums(units, absurd, count)).alias("neighbour_mean"),
         )
         .withColumn("excess_mm", mm.exact_difference(maximum, F.col("neighbour_mean")))
     )

@@ -133,7 +133,7 @@ def phase_rates(readings: DataFrame, construction_periods: int = 6) -> DataFrame
     measures = []
     for phase, in_phase in (("construction", building), ("stable", ~building)):
         rate = F.when(in_phase, F.col("settlement_rate"))
-        measures += [F.count(rate).alias(f"{phase}_count"), mm.round_mm(mm.exact_mean(rate)).alias(f"{phase}_rate")]
+        measures += [F.count(rate).alias(f"{phase}_count"), mm.round_mm(mm.series_mean(rate)).alias(f"{phase}_rate")]
     return readings.groupBy("point_name").agg(*measures).withColumn("slowed", F.expr("stable_rate < construction_rate"))
 
 

@@ -24,7 +24,7 @@ def series_statistics(readings: DataFrame) -> DataFrame:
     value = F.col("cumulative_settlement")
     return readings.groupBy("point_name").agg(
         F.count("*").alias("obs_count"),
-        mm.round_mm(mm.exact_mean(value)).alias("avg_settlement"),
+        mm.round_mm(mm.series_mean(value)).alias("avg_settlement"),
         mm.round_mm(F.max(value)).alias("max_settlement"),
         mm.round_mm(F.min(value)).alias("min_settlement"),
         mm.round_mm(F.max_by(value, "obs_date")).alias("latest_settlement"),
@@ -151,7 +151,7 @@ def rate_rollup(points: DataFrame, readings: DataFrame, watch_rate: float = WATC
             F.count("*").alias("readings"),
             F.count(rate).alias("rates"),
             F.count_if(rate >= watch_rate).alias("alerts"),
-            F.sum(mm.to_units(rate)).alias("rate_units"),
+            *(F.sum(term).alias(name) for name, term in mm.summands(rate).items()),
         )
         .withColumn("is_first", F.row_number().over(Window.partitionBy("point_name").orderBy("obs_month")) == 1)
         .join(points.select("point_name", "point_type"), "point_name")
@@ -163,7 +163,7 @@ def rate_rollup(points: DataFrame, readings: DataFrame, watch_rate: float = WATC
             F.sum("readings").alias("reading_count"),
             F.when(F.grouping("obs_month") == 0, F.count("*")).otherwise(F.count_if("is_first")).alias("point_count"),
             F.sum("alerts").alias("alert_count"),
-            mm.round_mm(mm.mean_of_units(F.sum("rate_units"), F.sum("rates"))).alias("avg_rate"),
+            mm.round_mm(mm.mean_of_sums(F.sum("units"), F.sum("absurd"), F.sum("rates"))).alias("avg_rate"),
         )
         .select("grain", "point_type", "obs_month", "reading_count", "point_count", "alert_count", "avg_rate")
     )

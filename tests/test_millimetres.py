@@ -16,9 +16,17 @@ SERIES = st.lists(st.decimals(-200, 200, places=3), min_size=1, max_size=12)
 @example([list(map(Decimal, tie.split())) for tie in ("20.12 20.13", "-1.005", "0.1 0.2 7.725")])
 def test_means_match_decimal_arithmetic(all_series):
     rows = frame("series int, value double", [(n, float(v)) for n, series in enumerate(all_series) for v in series])
-    means = rows.repartition(4).groupBy("series").agg(mm.round_mm(mm.exact_mean(F.col("value"))))
+    both = (mm.round_mm(mean(F.col("value"))) for mean in (mm.exact_mean, mm.series_mean))
+    means = rows.repartition(4).groupBy("series").agg(*both)
     expected = [float((sum(series) / len(series)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for series in all_series]
-    assert dict(means.collect()) == dict(enumerate(expected))
+    assert sorted(means.collect()) == [(n, mean, mean) for n, mean in enumerate(expected)]
+
+
+def test_a_tied_mean_of_a_huge_sum_is_the_same_under_any_partitioning(spark):
+    value = F.expr("if(id % 2 = 0, 3284.499999999D, 3284.510000001D)")
+    for partitions in (1, 4, 7):
+        totals = spark.range(0, 1_000_000, 1, partitions).agg(mm.round_mm(mm.exact_mean(value)), mm.exact_sum(value))
+        assert totals.first() == (3284.51, 3_284_505_000.0)
 
 
 def test_an_absurd_value_fails_nothing():
