@@ -1,9 +1,11 @@
 """A continuous map of settlement with its uncertainty, by kriging on a lattice of map cells.
 
 Points are first averaged per cell. However dense they are, a tile of the map then has a bounded number
-of cells, so each tile is a small Gaussian-process regression that one task solves on its own.
+of cells, so each tile is a small Gaussian-process regression that one task solves on its own. The map is
+made of whole tiles: those around the observations and those along the sections between them.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
 
@@ -16,16 +18,23 @@ from sagwatch.functions import geodesy
 from sagwatch.functions.geodesy import AXES
 from sagwatch.functions.rules import RiskRule
 from sagwatch.operators.ground import map_cell
+from sagwatch.operators.ordering import number_rows
 from sagwatch.operators.proximity import locate
+from sagwatch.operators.sections import on_sections
 from sagwatch.operators.summary import observed
 from sagwatch.session import shuffle_partitions
 from sagwatch.sources.scratch import checkpoint
 
-# In cells: the side of a tile, which divides 360, how far beyond it observations are used, and how far
-# from the nearest observation the map reaches.
+# In cells: the side of a tile, which divides 360, and the margin of map that every observation gets at least.
 _TILE = 24
-_HALO = 6
-_REACH = 3
+_MARGIN = 3
+
+# Up to this many cells beyond its edge a tile sees each observed cell. Further out it sees the means of square
+# blocks of cells, which keeps its equations small however far the correlation reaches.
+_NEAR = 6
+_BLOCK = 6
+
+_TILE_KEY = ["tile_x", "tile_y"]
 
 
 @dataclass(frozen=True)
@@ -42,20 +51,36 @@ class Variogram:
     nugget: float
 
 
-def settlement_surface(statistics: DataFrame, cells_per_degree: int = 200, rule: RiskRule = RiskRule()) -> DataFrame:
-    """The expected maximum settlement and its standard error for each cell at or near an observed point.
+def settlement_surface(
+    statistics: DataFrame,
+    cells_per_degree: int = 200,
+    rule: RiskRule = RiskRule(),
+    halo_ranges: float = 3.0,
+    longest_gap_m: float = 100_000.0,
+) -> DataFrame:
+    """The expected maximum settlement and its standard error for the cells around and between the points.
+
+    A tile uses all observations within ``halo_ranges`` times the fitted range, where their correlation has all but
+    gone. The ground between successive points of a section is mapped too, unless they are more than
+    ``longest_gap_m`` apart, which only a mistyped coordinate explains.
 
     ``needs_point`` marks the empty cells whose estimate lies within one standard error of the medium
     threshold: those where the map cannot tell whether the ground is at risk.
     """
     cells = checkpoint(observed_cells(statistics, cells_per_degree))
+    variogram = fit_variogram(cells, cells_per_degree)
+    mapped = cells.select("cell_x", "cell_y")
+    if not cells.isEmpty():
+        mapped = mapped.union(_between_points(statistics, cells_per_degree, longest_gap_m))
+    tiles = _into_tiles(mapped, _MARGIN, cells_per_degree).select(_TILE_KEY).distinct()
+    halo = max(_NEAR, math.ceil(halo_ranges * variogram.range_m / _cell_m(cells_per_degree)))
     kriged = (
-        _into_tiles(cells, cells_per_degree)
+        tiles.join(_sources(_into_tiles(cells, halo, cells_per_degree)), _TILE_KEY, "left")
         # A tile is few bytes but much work, so adaptive execution must not merge the partitions.
-        .repartition(shuffle_partitions(cells.sparkSession), "tile_x", "tile_y")
-        .groupBy("tile_x", "tile_y")
+        .repartition(shuffle_partitions(cells.sparkSession), *_TILE_KEY)
+        .groupBy(_TILE_KEY)
         .applyInPandas(
-            _tile_solver(fit_variogram(cells, cells_per_degree), cells_per_degree),
+            _tile_solver(variogram, cells_per_degree),
             "cell_x int, cell_y int, point_count bigint, estimate_mm double, std_error_mm double",
         )
     )
@@ -89,10 +114,10 @@ def fit_variogram(cells: DataFrame, cells_per_degree: int) -> Variogram:
     lags = sorted(_semivariances(cells, nugget, cells_per_degree).collect())
     pairs, distance, measured = np.array(lags).reshape(-1, 3).T
 
-    cell_m = np.radians(1 / cells_per_degree) * geodesy.EQUATORIAL_RADIUS_M
+    cell_m = _cell_m(cells_per_degree)
     if not len(pairs):
         return Variogram(mean, max(between, nugget), float(cell_m), nugget)
-    ranges = cell_m * np.geomspace(0.25, 4 * _HALO, 64)
+    ranges = cell_m * np.geomspace(0.25, 4 * _NEAR, 64)
     shapes = 1 - np.exp(-distance / ranges[:, None])
     sills = np.maximum((pairs * shapes) @ measured / (pairs * shapes**2).sum(axis=1), 1e-4)
     best = np.argmin((sills[:, None] * shapes - measured) ** 2 @ pairs)
@@ -102,7 +127,7 @@ def fit_variogram(cells: DataFrame, cells_per_degree: int) -> Variogram:
 def _semivariances(cells: DataFrame, nugget: float, cells_per_degree: int) -> DataFrame:
     """For each of 24 steps between cells: how many pairs there are, how far apart, and their semivariance."""
     directions = ((1, 0), (0, 1), (1, 1), (1, -1))
-    steps = F.lit([[east * n, north * n] for east, north in directions for n in range(1, _HALO + 1)])
+    steps = F.lit([[east * n, north * n] for east, north in directions for n in range(1, _NEAR + 1)])
     placed = _with_centres(cells, cells_per_degree).withColumns(geodesy.earth_centred("lon", "lat"))
     near = (f"{name} AS near_{name}" for name in (*AXES, "mean_mm", "point_count"))
     noise = nugget / F.col("point_count") + nugget / F.col("near_point_count")
@@ -117,45 +142,68 @@ def _semivariances(cells: DataFrame, nugget: float, cells_per_degree: int) -> Da
     )
 
 
-def _into_tiles(cells: DataFrame, cells_per_degree: int) -> DataFrame:
+def _between_points(statistics: DataFrame, cells_per_degree: int, longest_gap_m: float) -> DataFrame:
+    """Cells, a margin apart, on the straight line from each point of a section to the next."""
+    placed = on_sections(locate(statistics)).select("section_code", "metres", "point_name", "x_coord", "y_coord", *AXES)
+    ordered = number_rows(placed, ["section_code", "metres", "point_name"], "place")
+    following = ordered.selectExpr(
+        "section_code", "place - 1 AS place", *(f"{name} AS near_{name}" for name in ("x_coord", "y_coord", *AXES))
+    )
+    east, north = F.expr("pmod(near_x_coord - x_coord + 180, 360) - 180"), F.expr("near_y_coord - y_coord")
+    steps = F.floor(F.hypot(east, north) * cells_per_degree / _MARGIN) + 1
+    gaps = ordered.join(following, ["section_code", "place"]).filter(geodesy.chord_m() <= longest_gap_m)
+    on_line = (F.col(start) + span * F.col("step") / steps for start, span in (("x_coord", east), ("y_coord", north)))
+    stepped = gaps.withColumn("step", F.explode(F.sequence(F.lit(0), steps)))
+    return stepped.select(*(F.floor(degrees * cells_per_degree).cast("int") for degrees in on_line))
+
+
+def _into_tiles(cells: DataFrame, halo: int, cells_per_degree: int) -> DataFrame:
     """Each cell for every tile whose halo holds it, with its ``east`` and ``north`` index from the tile's corner."""
     for axis, index in (("x", "east"), ("y", "north")):
-        first, last = (F.floor((F.col(f"cell_{axis}") + shift) / _TILE) for shift in (-_HALO, _HALO))
+        first, last = (F.floor((F.col(f"cell_{axis}") + shift) / _TILE) for shift in (-halo, halo))
         corner = F.col("tile") * _TILE
         cells = cells.withColumn("tile", F.explode(F.sequence(first, last)))
         cells = cells.withColumns({f"tile_{axis}": corner, index: F.col(f"cell_{axis}") - corner})
-    return cells.select(
-        _wrapped(F.col("tile_x"), cells_per_degree).alias("tile_x"), "tile_y", "east", "north", "point_count", "mean_mm"
+    return cells.withColumn("tile_x", _wrapped(F.col("tile_x"), cells_per_degree))
+
+
+def _sources(tiled: DataFrame) -> DataFrame:
+    """What each tile is estimated from: its near cells and far blocks, with ``noise`` as a share of the nugget."""
+    is_near = F.expr(f"least(east, north) >= -{_NEAR} AND greatest(east, north) < {_TILE + _NEAR}")
+    side = F.when(is_near, 1).otherwise(_BLOCK)
+    corners = ((F.floor(F.col(index) / side) * side).alias(f"block_{index}") for index in ("east", "north"))
+    return tiled.groupBy(*_TILE_KEY, *corners).agg(
+        *(F.avg(name).alias(name) for name in ("east", "north", "mean_mm")),
+        F.sum("point_count").alias("point_count"),
+        F.expr("avg(1 / point_count) / count(*) AS noise"),
     )
 
 
 def _tile_solver(variogram: Variogram, cells_per_degree: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Simple kriging of one tile, in a plane that touches the Earth at the tile's middle."""
     mean, sill, range_m, nugget = astuple(variogram)
-    cell_m = np.radians(1 / cells_per_degree) * geodesy.EQUATORIAL_RADIUS_M
+    cell_m = _cell_m(cells_per_degree)
     half_turn = 180 * cells_per_degree
 
     def solve(known: pd.DataFrame) -> pd.DataFrame:
-        known = known.sort_values(["east", "north"])
         corner_x, corner_y = known["tile_x"].iloc[0], known["tile_y"].iloc[0]
+        known = known.dropna().sort_values(["east", "north"])
         metres = cell_m * np.array([abs(np.cos(np.radians((corner_y + _TILE / 2) / cells_per_degree))), 1.0])
-        sources, counts = known[["east", "north"]].to_numpy(), known["point_count"].to_numpy()
+        sources, counts = known[["east", "north"]].to_numpy(), known["point_count"].to_numpy(np.int64)
         targets = np.indices((_TILE, _TILE)).reshape(2, -1).T
-        steps_apart = np.maximum(*np.abs(targets.T[:, :, None] - sources.T[:, None]))
-        mapped = (steps_apart.min(axis=1) <= _REACH) & (np.abs(corner_y + targets[:, 1] + 0.5) < half_turn / 2)
-        targets = targets[mapped]
+        targets = targets[np.abs(corner_y + targets[:, 1] + 0.5) < half_turn / 2]
 
         def covariance(cells: np.ndarray) -> np.ndarray:
             east, north = (sources * metres).T[:, :, None] - (cells * metres).T[:, None]
             return sill * np.exp(-np.sqrt(east**2 + north**2) / range_m)
 
         towards_targets = covariance(targets)
-        weights = np.linalg.solve(covariance(sources) + np.diag(nugget / counts), towards_targets)
+        weights = np.linalg.solve(covariance(sources) + np.diag(nugget * known["noise"].to_numpy()), towards_targets)
         return pd.DataFrame(
             {
                 "cell_x": (corner_x + targets[:, 0] + half_turn) % (2 * half_turn) - half_turn,
                 "cell_y": corner_y + targets[:, 1],
-                "point_count": (steps_apart[mapped] == 0) @ counts,
+                "point_count": (targets[:, None] == sources).all(axis=2) @ counts,
                 "estimate_mm": mean + (known["mean_mm"].to_numpy() - mean) @ weights,
                 "std_error_mm": np.sqrt(np.maximum(sill - (weights * towards_targets).sum(axis=0), 0)),
             }
@@ -164,6 +212,10 @@ def _tile_solver(variogram: Variogram, cells_per_degree: int) -> Callable[[pd.Da
     return solve
 
 
+def _cell_m(cells_per_degree: int) -> float:
+    return math.radians(1 / cells_per_degree) * geodesy.EQUATORIAL_RADIUS_M
+
+
 def _with_centres(cells: DataFrame, cells_per_degree: int) -> DataFrame:
     lon, lat = ((F.col(index) + 0.5) / cells_per_degree for index in ("cell_x", "cell_y"))
     return cells.withColumns({"lon": lon, "lat": lat})

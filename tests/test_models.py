@@ -148,6 +148,19 @@ def test_all_four_clusters_are_used_when_most_curves_are_equal():
     assert set(clusters[[f"P{n}" for n in range(90)]]) == {1}
 
 
+STATISTICS = "x_coord double, y_coord double, max_settlement double, point_name string, chainage string"
+
+
+@pytest.mark.parametrize("gap_cells", [14, 120])
+def test_the_surface_covers_the_gap_in_a_section_and_is_least_sure_there(gap_cells):
+    columns = [*range(6), *range(6 + gap_cells, 12 + gap_cells)]
+    section = [(108.0025 + n / 200, 36.0525, 40.0 + n % 6 + n % 2, f"S-{n}", f"K{n}+000") for n in columns]
+    cells = surface.settlement_surface(frame(STATISTICS, section)).filter("cell_y = 7210").toArrow().to_pandas()
+    errors = cells.set_index(cells["cell_x"] - 21_600)["std_error_mm"].loc[range(12 + gap_cells)]
+    assert errors[6 + gap_cells // 2] == pytest.approx(errors.max(), rel=0.01)
+    assert errors.drop(columns).min() > errors[columns].max()
+
+
 @pytest.mark.parametrize("west", [108.0, 179.9])
 def test_the_surface_recovers_a_known_field_with_honest_errors(west):
     def field(lon, lat):
@@ -156,14 +169,15 @@ def test_the_surface_recovers_a_known_field_with_honest_errors(west):
     rng = np.random.default_rng(0)
     lon, lat = (west + rng.uniform(0, 0.25, 900) + 180) % 360 - 180, rng.uniform(36, 36.25, 900)
     observed = zip(lon, lat, field(lon, lat) + rng.normal(0, 0.5, 900))
-    statistics = frame("x_coord double, y_coord double, max_settlement double", list(observed))
+    statistics = frame(STATISTICS, list(observed))
     cells = surface.settlement_surface(statistics).toArrow().to_pandas()
     assert not cells.duplicated(["cell_x", "cell_y"]).any()
     assert cells["point_count"].sum() == 900
 
     empty = cells.query("point_count == 0")
     error = empty["estimate_mm"] - field(empty["lon"], empty["lat"])
-    assert error.std() < 0.3 * field(lon, lat).std()
+    near_points = ((empty["lon"] - west + 0.015) % 360 < 0.28) & empty["lat"].between(35.985, 36.265)
+    assert error[near_points].std() < 0.3 * field(lon, lat).std()
     assert (error.abs() < 2 * empty["std_error_mm"]).mean() > 0.9
     assert empty["std_error_mm"].mean() > cells.query("point_count > 0")["std_error_mm"].mean()
     assert 0 < cells["needs_point"].sum() == empty["needs_point"].sum()
