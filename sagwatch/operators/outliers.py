@@ -17,7 +17,7 @@ def period_quartiles(readings: DataFrame) -> DataFrame:
     """
     rates = readings.filter("period IS NOT NULL AND settlement_rate IS NOT NULL")
     counts = checkpoint(rates.groupBy("period", "settlement_rate").agg(F.count("*").alias("readings")))
-    sizes = counts.groupBy("period").agg(F.sum("readings").alias("size"))
+    sizes = checkpoint(counts.groupBy("period").agg(F.sum("readings").alias("size")))
     ranked = running_total(counts, ["period"], ["settlement_rate"], "readings", "last_place")
     return (
         lookup_join(ranked, sizes, ["period"], "inner", spread_by="settlement_rate")

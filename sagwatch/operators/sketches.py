@@ -1,4 +1,4 @@
-"""Quick estimates in one pass. Only sketches of a fixed size are shuffled, so hot keys cost nothing."""
+"""Quick estimates in one pass. Groups meet only as sketches of a fixed size, so hot keys cost nothing."""
 
 import math
 
@@ -21,7 +21,10 @@ def rate_quantiles(readings: DataFrame, accuracy: int = 4_000) -> DataFrame:
     estimates = F.percentile_approx("settlement_rate", list(RATE_QUANTILES.values()), accuracy)
     quantiles = (estimates[place].alias(name) for place, name in enumerate(RATE_QUANTILES))
     return (
-        _in_few_tasks(with_rate(readings))
+        with_rate(readings)
+        .select("obs_date", "settlement_rate")
+        # One task merges all sketches of a month, so their number must not grow with the input's splits.
+        .repartition(shuffle_partitions(readings.sparkSession))
         .groupBy(F.trunc("obs_date", "month").alias("obs_month"))
         .agg(F.count("*").alias("rate_count"), *quantiles)
     )
@@ -33,13 +36,16 @@ def feed_cardinality(lines: DataFrame, precision_bits: int = 15) -> DataFrame:
     HyperLogLog with 2^15 registers has a standard error of 0.6%. The window merges one sketch per day.
     """
     days = (
-        _in_few_tasks(usable_lines(lines, READING_FEED))
-        .groupBy(F.to_date("received_at").alias("received_on"))
+        usable_lines(lines, READING_FEED)
+        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(F.to_date("received_at").alias("received_on"), "group")
         .agg(
             F.count("*").alias("line_count"),
             F.hll_sketch_agg("point_name", precision_bits).alias("points"),
             F.hll_sketch_agg(F.xxhash64(*READING_KEY), precision_bits).alias("keys"),
         )
+        .groupBy("received_on")
+        .agg(F.sum("line_count").alias("line_count"), *(F.hll_union_agg(name).alias(name) for name in ("points", "keys")))
     )
     keys_to_date = F.hll_union_agg("keys").over(Window.orderBy("received_on"))
     return days.select(
@@ -71,8 +77,3 @@ def busiest_points(lines: DataFrame, share: float = 0.002) -> DataFrame:
         .toDF("point_name", "approx_lines", "named_lines")
         .filter(F.col("approx_lines") >= 0.75 * share * F.col("named_lines"))
     )
-
-
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges all sketches of a group, so their number must not grow with the input's splits."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))

@@ -6,17 +6,11 @@ A warehouse serves as a data folder too, for the two tables that it stores.
 from pyspark.sql import DataFrame, SparkSession
 
 from sagwatch.schemas import INPUT_TABLES
-from sagwatch.sources import files
 from sagwatch.sources.warehouse import Warehouse
 
 # A delivery may lack columns or bring extra ones, so these are read as they are and checked when cleaned.
 _FEEDS = ("point_feed", "observation_feed")
 
-# Tables whose rows take far longer to parse or project than to shuffle, with the id that spreads them.
-# If such a table is too small to give most cores a split, it is spread first.
-_COSTLY_ROWS = {"observation_feed": "line_id", "csv_uploads": "upload_id", "roads": "road_id"}
-_BYTES_PER_CORE = 2 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -24,11 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``INPUT_TABLES``."""
-    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
-    table = spark.read.load(path, "parquet", None if name in _FEEDS else INPUT_TABLES[name])
-    if name in _COSTLY_ROWS and files.total_bytes(spark, path) < cores * _BYTES_PER_CORE:
-        return table.repartition(cores, _COSTLY_ROWS[name])
-    return table
+    return spark.read.load(table_path(data_dir, name), "parquet", None if name in _FEEDS else INPUT_TABLES[name])
 
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:

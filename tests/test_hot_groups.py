@@ -81,3 +81,11 @@ def test_components_of_a_long_chain_a_hub_and_small_pieces(kind):
     assert sorted(sorted(members) for _, members in found.collect()) == sorted(
         map(sorted, [chain, [hub, *spokes], *pieces])
     )
+
+
+@pytest.mark.parametrize("value", ["repeat('x', width)", "array(repeat('x', width))"])
+def test_a_lookup_of_few_but_huge_rows_is_not_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    narrow, wide = (spark.range(3).withColumn("width", F.lit(width)).selectExpr("id", f"{value} AS v") for width in (9, 9_000))
+    assert joins.fits_broadcast(narrow) and not joins.fits_broadcast(wide)
