@@ -6,7 +6,7 @@ Vertices that are null or lack a coordinate are skipped everywhere.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sagwatch.functions import polylines
@@ -23,6 +23,9 @@ MIN_LENGTH_M = 100
 # The type of a newly set-out point: "settlement observation point".
 NEW_POINT_TYPE = "沉降观测点"
 
+# A point this close beyond the end of a part, about a tenth of a millimetre, still lies on it.
+_END_TOLERANCE_DEGREES = 1e-9
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -125,28 +128,61 @@ def point_layout(roads: DataFrame, layout: Layout = Layout()) -> DataFrame:
     Positions are spread along the line in plain degrees, chainages along its projected length.
     """
 
-    def fraction(index: Column) -> Column:
-        return index / F.greatest(F.col("point_count") - 1, F.lit(1))
-
     def position(index: Column) -> Column:
-        along = polylines.position_along(F.col("degrees"), F.col("steps"), fraction(index) * F.col("span"))
-        return F.when(fraction(index) == 1, F.element_at("degrees", -1)).otherwise(along)
+        along = polylines.position_along(F.col("degrees"), F.col("steps"), _fraction(index) * F.col("span"))
+        return F.when(_fraction(index) == 1, F.element_at("degrees", -1)).otherwise(along)
 
     positions = F.transform(F.sequence(F.lit(0), F.col("point_count") - 1), position)
-    metres = F.floor(fraction(F.col("index")) * F.col("length_m")) + layout.start_chainage_m
     return (
-        _with_point_count(roads, layout)
-        .withColumn("steps", polylines.segment_lengths(F.col("degrees")))
-        .withColumn("span", polylines.total(F.col("steps")))
+        _with_steps(_with_point_count(roads, layout))
         .select("road_id", "length_m", "point_count", F.posexplode(positions).alias("index", "position"))
-        .select(
-            "road_id",
-            point_label(F.col("index") + 1).alias("point_name"),
-            chainage_label(metres).alias("chainage"),
-            F.round("position.x", 6).alias("x_coord"),
-            F.round("position.y", 6).alias("y_coord"),
-            F.lit(NEW_POINT_TYPE).alias("point_type"),
-        )
+        .select("road_id", *_point_columns(layout))
+    )
+
+
+def as_features(roads: DataFrame) -> DataFrame:
+    """Roads as features, whose lines are in ``parts``. A road of ``vertices`` has one part."""
+    return roads if "parts" in roads.columns else roads.withColumn("parts", F.array("vertices")).drop("vertices")
+
+
+def measured_parts(features: DataFrame, zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
+    """A ``measure``d row for each part that has a line, with its ``place`` in the feature."""
+    parts = features.select("road_id", F.posexplode("parts").alias("place", "vertices"))
+    return measure(parts.filter(has_line()), zone)
+
+
+def feature_layout(features: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """``point_layout`` for roads of several ``parts``, with each road's length and each point's ``part_no``.
+
+    Points run through the parts in order. The gaps between parts add no length and hold no points, and a point
+    at the end of one part stays on it.
+    """
+    whole = Window.partitionBy("road_id")
+    in_order = whole.orderBy("place")
+    totals = {
+        "part_no": F.row_number().over(in_order),
+        "part_count": F.count("*").over(whole).cast("int"),
+        "length_m": F.sum("length_m").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "end": F.sum("span").over(in_order),
+    }
+    extent = {"start": F.lag("end", 1, 0.0).over(in_order), "whole_span": F.max("end").over(whole)}
+
+    def distance(index: Column) -> Column:
+        return _fraction(index) * F.col("whole_span")
+
+    def is_on_part(index: Column) -> Column:
+        reached = distance(index) - _END_TOLERANCE_DEGREES
+        return (reached <= F.col("end")) & ((F.col("part_no") == 1) | (reached > F.col("start")))
+
+    own = distance(F.col("index"))
+    along = polylines.position_along(F.col("degrees"), F.col("steps"), own - F.col("start"))
+    return (
+        _with_steps(measured_parts(features, layout.zone))
+        .withColumns(totals)
+        .withColumns({**extent, "point_count": _point_count(layout)})
+        .withColumn("index", F.explode(F.filter(F.sequence(F.lit(0), F.col("point_count") - 1), is_on_part)))
+        .withColumn("position", F.when(own >= F.col("end"), F.element_at("degrees", -1)).otherwise(along))
+        .select("road_id", "part_count", "length_m", "part_no", *_point_columns(layout))
     )
 
 
@@ -171,6 +207,30 @@ def main_road_corridors(roads: DataFrame, zone: int = DEFAULT_UTM_ZONE) -> DataF
 
 
 def _with_point_count(roads: DataFrame, layout: Layout) -> DataFrame:
-    count = F.least(F.lit(layout.max_points), F.greatest(F.lit(1), F.floor(F.col("length_m") / layout.interval_m)))
     measured = measure(roads.filter(has_line()), layout.zone).withColumn("length_m", F.floor("length_m"))
-    return measured.withColumn("point_count", count.cast("int"))
+    return measured.withColumn("point_count", _point_count(layout))
+
+
+def _point_count(layout: Layout) -> Column:
+    intervals = F.floor(F.floor("length_m") / layout.interval_m)
+    return F.least(F.lit(layout.max_points), F.greatest(F.lit(1), intervals)).cast("int")
+
+
+def _with_steps(lines: DataFrame) -> DataFrame:
+    stepped = lines.withColumn("steps", polylines.segment_lengths(F.col("degrees")))
+    return stepped.withColumn("span", polylines.total(F.col("steps")))
+
+
+def _fraction(index: Column) -> Column:
+    return index / F.greatest(F.col("point_count") - 1, F.lit(1))
+
+
+def _point_columns(layout: Layout) -> list[Column]:
+    metres = F.floor(_fraction(F.col("index")) * F.floor("length_m")) + layout.start_chainage_m
+    return [
+        point_label(F.col("index") + 1).alias("point_name"),
+        chainage_label(metres).alias("chainage"),
+        F.round("position.x", 6).alias("x_coord"),
+        F.round("position.y", 6).alias("y_coord"),
+        F.lit(NEW_POINT_TYPE).alias("point_type"),
+    ]

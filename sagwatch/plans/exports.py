@@ -68,13 +68,13 @@ def export_training_sets(
     return write_training_sets(checkpoint(point_statistics(chosen, readings)), out_dir, **options)
 
 
-def export_tables_csv(points: DataFrame, readings: DataFrame, out_dir: str) -> dict[str, Output]:
-    """Write the business columns of both tables as CSV, in the layout that the imports read."""
+def export_tables_csv(points: DataFrame, readings: DataFrame, out_dir: str, **options) -> dict[str, Output]:
+    """Write both tables' business columns as CSV that the imports read, with the ``options`` of ``publish``."""
     tables = {
         "survey_points": points.select(*POINT_COLUMNS),
         "settlement_observations": readings.select(*READING_COLUMNS),
     }
-    return _publish_all(tables, f"{out_dir}/csv", "csv")
+    return _publish_all(tables, f"{out_dir}/csv", "csv", **options)
 
 
 def filter_outliers(readings: DataFrame, out_dir: str, fence: float = 3.0) -> dict[str, Output]:
@@ -83,6 +83,6 @@ def filter_outliers(readings: DataFrame, out_dir: str, fence: float = 3.0) -> di
     return _publish_all({"outliers": outliers, "remaining": remaining}, f"{out_dir}/screened_readings", "parquet")
 
 
-def _publish_all(tables: Mapping[str, DataFrame], folder: str, file_format: str) -> dict[str, Output]:
-    writes = [partial(publish, rows, f"{folder}/{name}", file_format) for name, rows in tables.items()]
+def _publish_all(tables: Mapping[str, DataFrame], folder: str, file_format: str, **options) -> dict[str, Output]:
+    writes = [partial(publish, rows, f"{folder}/{name}", file_format, **options) for name, rows in tables.items()]
     return dict(zip(tables, side_by_side(next(iter(tables.values())).sparkSession, *writes)))

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sagwatch.functions.rules import Calendar
-from sagwatch.operators.roads import MAIN_CLASSES, Layout, main_road, point_layout
+from sagwatch.operators.roads import MAIN_CLASSES, Layout, as_features, feature_layout, is_main, measured_parts
 from sagwatch.operators.series import schedule
 from sagwatch.plans.exports import export_tables_csv
-from sagwatch.sources.scratch import checkpoint
+from sagwatch.schemas import POINT_COLUMNS
+from sagwatch.sources.outputs import publish
+from sagwatch.sources.scratch import staged
 
 PLAN_SCHEMA = """
     point_name string, period int, obs_date date, road_id bigint, chainage string, x_coord double, y_coord double
@@ -21,17 +23,27 @@ class NoMainRoadError(ValueError):
 def plan_survey(
     roads: DataFrame, out_dir: str, layout: Layout = Layout(), calendar: Calendar = Calendar()
 ) -> DataFrame:
-    """Set out the longest main road and return one row per point and period.
+    """Set out the longest main road, which may have several parts, and return one row per point and period.
 
     The points and the schedule are written as CSV sheets that the imports read once the crew has filled
     in the elevations and values.
     """
-    chosen = main_road(roads, zone=layout.zone).first()
+    features = as_features(roads)
+    lengths = measured_parts(features.filter(is_main()), layout.zone).groupBy("road_id").agg(F.sum("length_m").alias("m"))
+    chosen = lengths.orderBy(F.desc("m"), "road_id").first()
     if chosen is None:
         raise NoMainRoadError(f"the layer has no road of class {', '.join(MAIN_CLASSES)}")
     blank = F.lit(None).cast("string")
-    points = checkpoint(point_layout(roads.filter(F.col("road_id") == chosen.road_id), layout))
+    points = staged(feature_layout(features.filter(F.col("road_id") == chosen.road_id), layout))
     visits = schedule(points, calendar).withColumnRenamed("due_date", "obs_date")
     sheet = visits.withColumns({"settlement_rate": blank, "cumulative_settlement": blank, "remark": blank})
-    export_tables_csv(points.withColumn("h_initial", blank), sheet, out_dir)
+    export_tables_csv(points.withColumn("h_initial", blank), sheet, out_dir, for_spreadsheets=True)
     return visits.select("point_name", "period", "obs_date", "road_id", "chainage", "x_coord", "y_coord")
+
+
+def survey_features(features: DataFrame, out_dir: str, layout: Layout = Layout()) -> DataFrame:
+    """Set out every road of a layer, write the points as sheets for the crews under ``points``, and return them."""
+    points = staged(feature_layout(as_features(features), layout).withColumnRenamed("road_id", "feature_id"))
+    sheets = points.withColumn("h_initial", F.lit(None).cast("string")).select("feature_id", *POINT_COLUMNS)
+    publish(sheets, f"{out_dir}/points", "csv", for_spreadsheets=True)
+    return points.select("feature_id", "point_name", "part_count", "length_m", "part_no", "chainage", "x_coord", "y_coord")

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sagwatch.operators.roads import assemble_roads
+from sagwatch.operators.roads import as_features, assemble_roads
 from sagwatch.schemas import ROADS
 
 ROAD_FORMATS = ("parquet", "json", "geojson")
@@ -19,8 +19,8 @@ def read_road_layer(
 ) -> DataFrame:
     """One row per road with ``road_id``, ``fclass``, ``name`` and ``vertices`` in WGS84 degrees.
 
-    ``parquet`` may hold lines or one row per vertex, and ``json`` holds lines. ``geojson`` is one
-    LineString feature per text line, which GIS tools can write from a shapefile.
+    ``parquet`` may hold lines or one row per vertex, and ``json`` holds lines. ``geojson`` is one feature per
+    text line, which GIS tools can write from a shapefile; a feature of several parts gives a row for each.
     """
     if file_format == "parquet":
         layer = spark.read.parquet(path)
@@ -29,11 +29,31 @@ def read_road_layer(
         return spark.read.json(path, ROADS, mode="FAILFAST")
     if file_format != "geojson":
         raise ValueError(f"unknown road format {file_format!r}; choose from {', '.join(ROAD_FORMATS)}")
-    schema = "properties map<string, string>, geometry struct<coordinates: array<array<double>>>"
+    features = read_road_features(spark, path, file_format, id_property)
+    return features.withColumn("vertices", F.explode_outer("parts")).drop("parts")
+
+
+def read_road_features(
+    spark: SparkSession,
+    path: str,
+    file_format: Literal["parquet", "json", "geojson"] = "geojson",
+    id_property: str = "osm_id",
+) -> DataFrame:
+    """Like ``read_road_layer``, but one row per feature, with its lines in ``parts``.
+
+    GeoJSON may mix LineString and MultiLineString. A feature with any other geometry has no parts.
+    """
+    if file_format != "geojson":
+        return as_features(read_road_layer(spark, path, file_format))
+    lines = """from_json(
+        CASE geometry.type WHEN 'LineString' THEN concat('[', geometry.coordinates, ']')
+                           WHEN 'MultiLineString' THEN geometry.coordinates END,
+        'array<array<array<double>>>', map('mode', 'FAILFAST'))"""
+    schema = "properties map<string, string>, geometry struct<type: string, coordinates: string>"
     properties = F.col("properties")
     return spark.read.json(path, schema, mode="FAILFAST").select(
         properties[id_property].cast("bigint").alias("road_id"),
         properties["fclass"].alias("fclass"),
         properties["name"].alias("name"),
-        F.expr("transform(geometry.coordinates, xy -> struct(get(xy, 0) AS lon, get(xy, 1) AS lat)) AS vertices"),
+        F.expr(f"transform({lines}, line -> transform(line, xy -> struct(get(xy, 0) AS lon, get(xy, 1) AS lat))) AS parts"),
     )

@@ -9,12 +9,13 @@ from sagwatch.functions.rules import Calendar
 from sagwatch.operators import roads
 from sagwatch.operators.roads import Layout
 from sagwatch.operators.snapping import snap_points
-from sagwatch.plans.survey_plan import NoMainRoadError, plan_survey
+from sagwatch.plans.survey_plan import NoMainRoadError, plan_survey, survey_features
 from sagwatch.queries.roads import snap_points_to_roads
 from sagwatch.queries.roads_sql import SNAP_POINTS_TO_ROADS
-from sagwatch.sources.road_layers import read_road_layer
+from sagwatch.sources.road_layers import read_road_features, read_road_layer
 from tests.compare import assert_same_rows, plan_of
 from tests.tables import (
+    BOM,
     POINT_HEADER,
     READING_HEADER,
     frame,
@@ -84,8 +85,8 @@ def test_snapping_in_a_tangle_of_roads_matches_all_pairs(spark, tmp_path, as_if_
 def test_a_plan_writes_blank_sheets_for_the_crew(layer, tmp_path):
     plan_survey(layer.filter("road_id > 1"), str(tmp_path), calendar=Calendar(periods=2))
     assert set(written_lines(tmp_path)) == {
-        *(POINT_HEADER, "SP-01,K0+000,105.0,0.0,,沉降观测点"),
-        *(READING_HEADER, "SP-01,2024-01-01,1,,,", "SP-01,2024-01-31,2,,,"),
+        *(BOM + POINT_HEADER, "SP-01,K0+000,105.0,0.0,,沉降观测点"),
+        *(BOM + READING_HEADER, "SP-01,2024-01-01,1,,,", "SP-01,2024-01-31,2,,,"),
     }
 
 
@@ -108,3 +109,23 @@ def test_all_formats_give_the_same_layer(spark, tmp_path):
     write_text(tmp_path / "features", json.dumps(feature))
     for name, kind in {"lines": "parquet", "vertices": "parquet", "json": "json", "features": "geojson"}.items():
         assert read_road_layer(spark, str(tmp_path / name), kind).collect() == road.collect()
+
+
+def test_points_run_through_the_parts_of_a_road_and_skip_the_gap(spark, tmp_path):
+    geometries = [
+        {"type": "MultiLineString", "coordinates": [[[105, 0], [105, 0.0008]], [], [[105, 1.0008], [105, 1]]]},
+        {"type": "LineString", "coordinates": [[105, 2], [105, 2.001]]},
+        {"type": "Point", "coordinates": [105, 3]},
+    ]
+    features = ({"properties": {"osm_id": n, "fclass": "primary"}, "geometry": shape} for n, shape in enumerate(geometries))
+    layer = read_road_features(spark, write_text(tmp_path / "layer", "\n".join(map(json.dumps, features))))
+    assert rows_of(survey_features(layer, f"{tmp_path}/all"), "feature_id", "chainage", "part_count", "part_no", "y_coord") == [
+        (0, "K0+000", 2, 1, 0.0),
+        (0, "K0+088", 2, 1, 0.0008),
+        (0, "K0+176", 2, 2, 1.0),
+        (1, "K0+000", 1, 1, 2.0),
+        (1, "K0+110", 1, 1, 2.001),
+    ]
+    assert set(rows_of(plan_survey(layer, f"{tmp_path}/longest"), "road_id")) == {(0,)}
+    headers = {sheet.read_text("utf-8").partition("\n")[0] for sheet in tmp_path.rglob("part-*.csv")}
+    assert headers == {f"{BOM}{header}" for header in (f"feature_id,{POINT_HEADER}", POINT_HEADER, READING_HEADER)}
