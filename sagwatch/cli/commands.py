@@ -6,22 +6,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from sagwatch.functions.rules import Calendar, RiskRule
-from sagwatch.operators import neighbours, series
+from sagwatch.operators import neighbours, reports, series
 from sagwatch.operators.cleaning import POINT_FEED, READING_FEED, Feed
 from sagwatch.operators.roads import Layout
 from sagwatch.operators.statements import run_statement
-from sagwatch.plans import exports, imports, learning
+from sagwatch.plans import exports, gauge_load, imports, learning
 from sagwatch.plans.daily import DailyRun
 from sagwatch.plans.full_run import STAGES, full_run
 from sagwatch.plans.imports import Delivery
-from sagwatch.plans.survey_plan import plan_survey
+from sagwatch.plans.survey_plan import plan_survey, survey_features
 from sagwatch.queries.catalog import QUERIES
+from sagwatch.schemas import GAUGE_MESSAGES
 from sagwatch.sources.csv_files import read_uploads
 from sagwatch.sources.outputs import Output
-from sagwatch.sources.road_layers import read_road_layer
+from sagwatch.sources.road_layers import read_road_features
 from sagwatch.sources.warehouse import Warehouse
 from sagwatch.streaming import gauges
-from sagwatch.streaming.readings import CsvFolderIngest, FeedQuality, PointRisk, ReadingIngest
+from sagwatch.streaming.readings import CsvFolderIngest, FeedQuality, PointRisk, ReadingIngest, SheetFolderIngest
 
 # Rows to show, or named outputs to list.
 Result = DataFrame | Mapping[str, Output | str]
@@ -67,9 +68,14 @@ def import_readings(warehouse: Warehouse, options: Namespace) -> Result:
 
 def import_uploads(warehouse: Warehouse, options: Namespace) -> Result:
     """Upsert hand-made sheets of any column layout, and show the refused ones."""
-    uploads = read_uploads(warehouse.spark, options.uploads)
-    refused = imports.import_uploads(warehouse, Delivery(uploads, options.uploads))
-    return uploads.select("upload_id", "file_name").join(refused, "upload_id")
+    return imports.import_uploads(warehouse, Delivery(read_uploads(warehouse.spark, options.uploads), options.uploads))
+
+
+def import_gauges(warehouse: Warehouse, options: Namespace) -> Result:
+    """Add the gauges' daily values for the days on which no crew has read the point."""
+    messages = warehouse.spark.read.schema(GAUGE_MESSAGES).parquet(options.messages)
+    gauge_load.load_gauge_readings(warehouse, Delivery(messages, options.messages))
+    return warehouse.row_counts()
 
 
 def backfill(warehouse: Warehouse, options: Namespace) -> Result:
@@ -80,13 +86,16 @@ def backfill(warehouse: Warehouse, options: Namespace) -> Result:
 
 def daily(warehouse: Warehouse, options: Namespace) -> Result:
     """Load the files up to a day on top of the history, then analyse and export. Safe to repeat."""
-    feed = _readings(warehouse, options)
+    feed = _readings(warehouse, options) if _is_table(options.readings) else options.readings
     return DailyRun(warehouse, feed, options.date, options.retries, options.retry_delay, _rule(options)).run()
 
 
 def watch(warehouse: Warehouse, options: Namespace) -> Result:
     """Upsert the CSV files that arrive in a folder, as a stream that resumes where it stopped."""
-    job = CsvFolderIngest(warehouse, options.inbox, name="watch")
+    if options.whole_files:
+        job = SheetFolderIngest(warehouse, options.inbox)
+    else:
+        job = CsvFolderIngest(warehouse, options.inbox, name="watch")
     job.start(job.arrivals(), options.every).awaitTermination()
     return warehouse.row_counts()
 
@@ -103,6 +112,11 @@ def analyse(warehouse: Warehouse, options: Namespace) -> Result:
     return report.orderBy(report["report_block"] == "nearby", "report_block", "row_no")
 
 
+def drift(warehouse: Warehouse, options: Namespace) -> Result:
+    """Show how the quality of the deliveries has changed from load to load."""
+    return reports.quality_drift(warehouse.reports()).orderBy("dataset", "report_date", "run")
+
+
 def trend(warehouse: Warehouse, options: Namespace) -> Result:
     """Show one point's readings."""
     return series.point_trend(warehouse.readings.read(), options.point)
@@ -120,13 +134,14 @@ def sql(warehouse: Warehouse, options: Namespace) -> Result:
 
 def export_training(warehouse: Warehouse, options: Namespace) -> Result:
     """Write the fine-tuning and evaluation sets as JSON lines."""
+    figures = options.figure or list(exports.chart_folders(warehouse.path("output")).values())
     return exports.export_training_sets(
         warehouse.points.read(),
         warehouse.readings.read(),
         options.out or warehouse.path("output"),
         limit=options.limit,
         dataset_tag=options.tag,
-        figure_paths=options.figure,
+        figure_paths=[] if options.no_figures else figures,
         rule=_rule(options),
     )
 
@@ -139,8 +154,10 @@ def export_csv(warehouse: Warehouse, options: Namespace) -> Result:
 
 def plan(warehouse: Warehouse, options: Namespace) -> Result:
     """Set out the longest main road of a layer, and write its points and schedule under survey_plan."""
-    roads = read_road_layer(warehouse.spark, options.roads, options.format)
+    roads = read_road_features(warehouse.spark, options.roads, options.format)
     layout = Layout(options.interval, options.max_points, options.start_chainage, options.zone)
+    if options.all_roads:
+        return survey_features(roads, warehouse.path("survey_plan"), layout).orderBy("feature_id", "point_name")
     plan = plan_survey(roads, warehouse.path("survey_plan"), layout, Calendar(options.start, options.periods))
     return plan.orderBy("period", "point_name")
 
@@ -165,10 +182,9 @@ def query(warehouse: Warehouse, options: Namespace) -> Result:
     return QUERIES[options.name](warehouse.spark, warehouse.root)
 
 
-def compact(warehouse: Warehouse, options: Namespace) -> Result:
-    """Fold the upserts into one copy of the readings, and list the folders that are no longer read."""
-    warehouse.readings.compact()
-    return {"superseded": " ".join(warehouse.points.versions.superseded() + warehouse.readings.versions.superseded())}
+def superseded(warehouse: Warehouse, options: Namespace) -> Result:
+    """List the folders of the stored tables that are no longer read, for a retention job to remove."""
+    return {"superseded": " ".join(warehouse.points.superseded() + warehouse.readings.superseded())}
 
 
 def _rule(options: Namespace) -> RiskRule:
@@ -180,6 +196,10 @@ def _readings(warehouse: Warehouse, options: Namespace) -> Delivery:
 
 
 def _delivery(warehouse: Warehouse, path: str, feed: Feed, options: Namespace) -> Delivery:
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_table(path):
         return Delivery(warehouse.spark.read.parquet(path), path)
-    return Delivery.from_csv(warehouse.spark, path, feed, multiline=not options.split_files)
+    return Delivery.from_csv(warehouse.spark, path, feed)
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")

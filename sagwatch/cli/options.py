@@ -35,8 +35,6 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--save-to", metavar="FOLDER", help="write the whole result as Parquet instead of printing it")
         for delivery in deliveries:
             sub.add_argument(delivery, help="CSV files, or a feed table whose path ends in .parquet")
-        if deliveries:
-            sub.add_argument("--split-files", action="store_true", help="split large CSV files; cells must be one line")
         return sub
 
     _add_loading(add_command)
@@ -67,22 +65,27 @@ def _add_loading(add_command: _AddCommand) -> None:
     sub = add_command("import-uploads", commands.import_uploads)
     sub.add_argument("uploads", help="the uploaded CSV files")
 
+    sub = add_command("import-gauges", commands.import_gauges)
+    sub.add_argument("messages", help="the gauge messages as Parquet")
+
     sub = add_command("backfill", commands.backfill, "readings")
     sub.add_argument("first_day", type=_day)
     sub.add_argument("last_day", type=_day)
 
     sub = add_command("watch", commands.watch)
+    sub.add_argument("--whole-files", action="store_true", help="refuse a file for a bad line; for small sheets")
     _add_inbox(sub)
 
     sub = add_command("stream", commands.stream)
     sub.add_argument("name", choices=commands.STREAMS)
     _add_inbox(sub)
 
-    add_command("compact", commands.compact)
+    add_command("superseded", commands.superseded)
 
 
 def _add_analysis(add_command: _AddCommand) -> None:
     add_command("analyse", commands.analyse)
+    add_command("drift", commands.drift)
 
     sub = add_command("trend", commands.trend)
     sub.add_argument("point")
@@ -111,7 +114,8 @@ def _add_exports(add_command: _AddCommand) -> None:
     sub.add_argument("--out", metavar="FOLDER")
     sub.add_argument("--limit", type=int, help="only the first points by name")
     sub.add_argument("--tag", default=DEFAULT_DATASET_TAG, help="the dataset tag in each sample's meta")
-    sub.add_argument("--figure", action="append", default=[], metavar="PATH", help="for meta; may be repeated")
+    sub.add_argument("--figure", action="append", default=[], metavar="PATH", help="for meta, instead of the charts")
+    sub.add_argument("--no-figures", action="store_true", help="leave the figure paths out of meta")
     _add_thresholds(sub)
 
     sub = add_command("export-csv", commands.export_csv)
@@ -120,6 +124,7 @@ def _add_exports(add_command: _AddCommand) -> None:
     sub = add_command("plan-survey", commands.plan, needs_register=False)
     sub.add_argument("roads", help="the road layer")
     sub.add_argument("--format", choices=ROAD_FORMATS, default="parquet")
+    sub.add_argument("--all-roads", action="store_true", help="set out every road, without a schedule")
     sub.add_argument("--interval", type=int, default=Layout.interval_m, metavar="METRES")
     sub.add_argument("--max-points", type=int, default=Layout.max_points)
     sub.add_argument("--start-chainage", type=int, default=Layout.start_chainage_m, metavar="METRES")

@@ -47,6 +47,30 @@ def daily_readings(messages: DataFrame) -> DataFrame:
     )
 
 
+def last_of_each_day(messages: DataFrame) -> DataFrame:
+    """The ``reading_id`` and value of each name's last complete message of every day."""
+    days = messages.filter(_COMPLETE).groupBy("point_name", F.to_date("measured_at").alias("obs_date"))
+    return days.agg(F.max(F.struct(*_IN_TIME_ORDER)).alias("last")).select(*READING_KEY, "last.*").drop("measured_at")
+
+
+def between_surveys(gauge_days: DataFrame, stored: DataFrame) -> DataFrame:
+    """The days of ``last_of_each_day`` without a stored reading, as readings.
+
+    The rate is the movement since the last value that a crew surveyed: a stored row without ``reading_id``.
+    """
+    history = stored.join(gauge_days, "point_name", "left_semi").selectExpr(
+        *READING_KEY, "true AS is_stored", "if(reading_id IS NULL, cumulative_settlement, NULL) AS surveyed"
+    )
+    movement = mm.exact_difference(F.col("cumulative_settlement"), F.last("surveyed", ignorenulls=True).over(so_far()))
+    return (
+        gauge_days.join(history, list(READING_KEY), "full")
+        .withColumn("settlement_rate", mm.round_mm(movement))
+        .filter("is_stored IS NULL")
+        .withColumns({"period": F.lit(None).cast("int"), "remark": F.lit(None).cast("string")})
+        .drop("is_stored", "surveyed")
+    )
+
+
 def first_crossings(messages: DataFrame, rule: RiskRule = RiskRule()) -> DataFrame:
     """For each name and risk level, the earliest message that reaches it. Repeats change nothing."""
     value = mm.round_mm(F.col("cumulative_settlement"))

@@ -15,7 +15,7 @@ from sagwatch.functions.cells import quoted
 from sagwatch.operators.cleaning import BLANK_NAME, FAULT, READING_FEED, Feed, cell_columns, type_lines
 
 REPORT_SCHEMA = """
-    dataset string, generated_at string, input_path string, primary_key array<string>,
+    dataset string, report_date date, generated_at string, input_path string, primary_key array<string>,
     metrics struct<total_rows: bigint, duplicate_rows: bigint, missing_cells: bigint,
                    missing_rate: double, duplicate_rate: double>,
     column_missing map<string, bigint>, notes map<string, bigint>, run string
@@ -61,7 +61,7 @@ def daily_cleaning_reports(lines: DataFrame, feed: Feed, input_path: str, run_at
     """A report for each day of arrival, whose lines are cleaned on their own. The day is its ``run``."""
     tallies = _tally_keys(lines, feed, F.to_date("received_at").alias("run"))
     reports = report_from_tallies([tallies], feed, cell_columns(lines, feed), input_path, run_at, per=["run"])
-    return reports.withColumn("run", F.col("run").cast("string"))
+    return reports.withColumns({"report_date": F.col("run"), "run": F.col("run").cast("string")})
 
 
 def tally_lines(lines: DataFrame) -> DataFrame:
@@ -123,21 +123,22 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def quality_drift(daily_reports: DataFrame) -> DataFrame:
-    """Each day's figures beside the missing rate of the report before it. The window holds one row per day."""
-    by_day = Window.partitionBy("dataset").orderBy("report_date")
-    return (
-        flatten_reports(daily_reports)
-        .withColumn("report_date", F.to_date("run"))
-        .select(
-            "report_date",
-            "total_rows",
-            "missing_cells",
-            "missing_rate",
-            "dropped_rows",
-            "deduped_rows",
-            F.lag("missing_rate").over(by_day).alias("previous_missing_rate"),
-        )
+def quality_drift(history: DataFrame) -> DataFrame:
+    """Each report's figures beside the missing rate of its dataset's report before it, whichever jobs filed them.
+
+    The window holds one short row per report.
+    """
+    in_order = Window.partitionBy("dataset").orderBy("report_date", "generated_at", "run")
+    return history.select(
+        "dataset",
+        "run",
+        "report_date",
+        "metrics.total_rows",
+        "metrics.missing_cells",
+        "metrics.missing_rate",
+        "notes.dropped_rows",
+        "notes.deduped_rows",
+        F.lag("metrics.missing_rate").over(in_order).alias("previous_missing_rate"),
     )
 
 
@@ -184,6 +185,7 @@ def _report(
     missing_cells = F.expr(" + ".join(counters))
     return [
         F.lit(dataset).alias("dataset"),
+        F.lit(run_at.date().isoformat()).cast("date").alias("report_date"),
         F.lit(run_at.isoformat(timespec="seconds")).alias("generated_at"),
         F.lit(input_path).alias("input_path"),
         F.lit(list(primary_key) if primary_key else None).cast("array<string>").alias("primary_key"),

@@ -1,7 +1,8 @@
 """The daily run: load the day's files on top of the history, then analyse and export.
 
 Any scheduler can call it with a date, as often as it likes. A finished stage leaves a marker and is not
-run again, and every stage can be repeated after a stop at any point without changing the result.
+run again, and every stage can be repeated after a stop at any point without changing the result. A run
+that was left unfinished is finished before any other begins, so a retry can never undo a later day's work.
 """
 
 import datetime as dt
@@ -15,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sagwatch.functions.rules import RiskRule
+from sagwatch.operators.cleaning import READING_FEED
 from sagwatch.operators.joins import lookup_join
 from sagwatch.operators.summary import worst_point
 from sagwatch.plans.full_run import Reporting
 from sagwatch.plans.imports import Delivery, import_reading_files
+from sagwatch.schemas import READING_LINES
 from sagwatch.session import side_by_side
 from sagwatch.sources import files
+from sagwatch.sources.csv_files import list_files
 from sagwatch.sources.scratch import checkpoint
 from sagwatch.sources.warehouse import Warehouse
 
@@ -41,12 +45,15 @@ def file_days(lines: DataFrame) -> DataFrame:
 
 
 class DailyRun:
-    """The run for one date. It takes every file up to that day that no other run has taken."""
+    """The run for one date. It takes every file up to that day that no run has taken.
+
+    The ``feed`` is a delivery of lines, or the path of a folder in which CSV files pile up.
+    """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        feed: Delivery,
+        feed: Delivery | str,
         run_date: dt.date,
         retries: int = 1,
         retry_delay_s: float = 0,
@@ -55,7 +62,7 @@ class DailyRun:
         if retries < 0:
             raise ValueError(f"the number of retries must not be negative, but is {retries}")
         self.warehouse = warehouse
-        self.feed = replace(feed, run=f"daily_{run_date}")
+        self.feed = feed
         self.run_date = run_date
         self.retries = retries
         self.retry_delay_s = retry_delay_s
@@ -63,19 +70,28 @@ class DailyRun:
 
     def run(self) -> DataFrame:
         """Run the unfinished stages and return this run's row of ``warehouse.daily_runs``."""
+        spark, note = self.warehouse.spark, self._marker("_last_begun")
+        if (begun := files.read_note(spark, note)) != str(self.run_date):
+            if begun:
+                settings = (self.retries, self.retry_delay_s, self.rule)
+                DailyRun(self.warehouse, self.feed, dt.date.fromisoformat(begun), *settings).run()
+            files.write_note(spark, note, str(self.run_date))
         self._stage("import", self._import)
         self._stage("analysis", self._analyse)
         side_by_side(
-            self.warehouse.spark,
+            spark,
             lambda: self._stage("charts", lambda: self._reporting.charts()),
             lambda: self._stage("training", lambda: self._reporting.training()),
         )
         return self.warehouse.daily_runs.read().filter(F.col("run_date") == self.run_date)
 
+    def _marker(self, *names: str) -> str:
+        return self.warehouse.path(self.warehouse.since_reset("finished_stages"), *names)
+
     def _stage(self, name: str, action: Callable[[], object]) -> None:
-        marker = self.warehouse.path("finished_stages", str(self.run_date), name)
+        marker = self._marker(str(self.run_date), name)
         if files.exists(self.warehouse.spark, marker):
-            log.info("stage '%s' of the run for %s has already finished", name, self.run_date)
+            log.debug("stage '%s' of the run for %s has already finished", name, self.run_date)
             return
         for retries_left in range(self.retries, -1, -1):
             try:
@@ -90,18 +106,32 @@ class DailyRun:
 
     def _import(self) -> None:
         """Files are recorded as taken only once loaded. A stop in between loads them again, which writes nothing."""
-        verdicts = import_reading_files(self.warehouse, replace(self.feed, rows=self._due_lines()))
+        verdicts = self._import_folder(self.feed) if isinstance(self.feed, str) else self._import_lines(self.feed)
         self.warehouse.taken_files.upsert(verdicts.withColumn("run_date", F.lit(self.run_date)))
-        for table in (self.warehouse.readings, self.warehouse.taken_files, self.warehouse.daily_runs):
-            table.tidy()
 
-    def _due_lines(self) -> DataFrame:
-        arrived = file_days(self.feed.rows).filter(F.col("file_day") <= self.run_date).select("file_id")
-        taken = self.warehouse.taken_files.read().filter(F.col("run_date") != self.run_date)
-        due = checkpoint(arrived.join(taken, "file_id", "left_anti"))
+    def _import_lines(self, feed: Delivery) -> DataFrame:
+        due = self._due(file_days(feed.rows)).select("file_id")
         # Unlike the join, this filter reaches the scan, which can then skip most of the feed's history.
-        recent = self.feed.rows.filter(F.col("file_id") >= due.agg(F.min("file_id")).first()[0])
-        return lookup_join(recent, due, ["file_id"], "left_semi", spread_by="line_id")
+        recent = feed.rows.filter(F.col("file_id") >= due.agg(F.min("file_id")).first()[0])
+        return self._load(replace(feed, rows=lookup_join(recent, due, ["file_id"], "left_semi", spread_by="line_id")))
+
+    def _import_folder(self, inbox: str) -> DataFrame:
+        """Only the due files are opened. One without a verdict, such as a bare header, is recorded all the same."""
+        spark = self.warehouse.spark
+        due = self._due(list_files(spark, inbox).withColumn("file_day", F.to_date("received_at")))
+        if paths := due.agg(F.collect_list("path")).first()[0]:
+            delivery = Delivery.from_csv(spark, inbox, READING_FEED, paths, strict_headers=False)
+        else:
+            delivery = Delivery(spark.createDataFrame([], READING_LINES), inbox)
+        return self._load(delivery).join(due.select("file_id"), "file_id", "full")
+
+    def _due(self, delivered: DataFrame) -> DataFrame:
+        arrived = delivered.filter(F.col("file_day") <= self.run_date)
+        return checkpoint(arrived.join(self.warehouse.taken_files.read(), "file_id", "left_anti"))
+
+    def _load(self, delivery: Delivery) -> DataFrame:
+        run = self.warehouse.since_reset(f"daily_{self.run_date}")
+        return import_reading_files(self.warehouse, replace(delivery, run=run))
 
     def _analyse(self) -> None:
         side_by_side(self.warehouse.spark, self._reporting.analysis, self._record_status)

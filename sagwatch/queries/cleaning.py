@@ -56,7 +56,7 @@ def quality_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """File a quality report for each delivery day, and read the history back to show drift."""
     warehouse = Warehouse(spark, new_folder(spark, "quality"))
     quality.report_days(warehouse, read_delivery(spark, data_dir, READING_FEED.name))
-    return reports.quality_drift(warehouse.reports())
+    return reports.quality_drift(warehouse.reports()).drop("dataset", "run")
 
 
 def stored_table_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sagwatch.operators import changes, screening
 from sagwatch.operators.cleaning import READING_FEED, type_lines
-from sagwatch.plans import imports
+from sagwatch.plans import gauge_load, imports
 from sagwatch.plans.daily import DailyRun, file_days
 from sagwatch.queries.common import read_delivery, read_stored, working_copy
 from sagwatch.schemas import READING_COLUMNS, READING_KEY
@@ -25,6 +25,13 @@ def import_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.readings.read().select(*READING_COLUMNS, "upload_id")
 
 
+def load_gauge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the gauges' daily values where no crew has read the point; return the readings afterwards."""
+    warehouse = working_copy(spark, data_dir)
+    gauge_load.load_gauge_readings(warehouse, read_delivery(spark, data_dir, "sensor_readings"))
+    return warehouse.readings.read().select(*READING_COLUMNS, "reading_id")
+
+
 def upsert_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every valid reading line and quarantine the rest; return what each merged line changed."""
     feed = read_delivery(spark, data_dir, "observation_feed")

@@ -9,6 +9,7 @@ from sagwatch.queries.common_sql import (
     double,
     reading_outcomes,
     risk,
+    rounded_difference,
     statistics,
 )
 from sagwatch.schemas import READING_COLUMNS, READING_VALUES
@@ -103,3 +104,17 @@ RISK_CHANGES_AFTER_LOAD = f"""
            {risk("old_max")} AS old_risk, {risk("new_max")} AS new_risk
     FROM ({POINT_STATISTICS}) b JOIN ({statistics(readings=f"({merged(accepted_readings())})")}) a USING (point_name)
     WHERE old_risk <> new_risk"""
+
+LOAD_GAUGE_READINGS = f"""
+    WITH days AS (
+        SELECT point_name, CAST(measured_at AS DATE) AS obs_date, cumulative_settlement AS gauged, reading_id
+        FROM sensor_readings SEMI JOIN survey_points USING (point_name)
+        WHERE measured_at IS NOT NULL AND cumulative_settlement IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY point_name, obs_date ORDER BY measured_at DESC, reading_id DESC) = 1),
+    added AS (
+        SELECT *, (SELECT arg_max(cumulative_settlement, s.obs_date) FROM settlement_observations s
+                   WHERE s.point_name = days.point_name AND s.obs_date < days.obs_date) AS surveyed
+        FROM days ANTI JOIN settlement_observations USING (point_name, obs_date))
+    SELECT {_COLUMNS}, CAST(NULL AS BIGINT) AS reading_id FROM settlement_observations
+    UNION ALL
+    SELECT point_name, obs_date, NULL, {rounded_difference("gauged", "surveyed")}, gauged, NULL, reading_id FROM added"""

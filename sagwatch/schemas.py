@@ -63,8 +63,8 @@ INPUT_TABLES = {
 
 STORED_POINTS = f"{POINTS}, geom struct<lon: double, lat: double, srid: int>"
 
-# line_id and upload_id name the streamed line or the sheet that the values came from; obs_month files the rows.
-STORED_READINGS = f"{READINGS}, line_id bigint, upload_id bigint, obs_month date"
+# The three ids name the streamed line, the sheet or the gauge message that the values came from.
+STORED_READINGS = f"{READINGS}, line_id bigint, upload_id bigint, reading_id bigint, obs_month date"
 
 QUARANTINED_LINES = f"source string, {READING_LINES}, reason string"
 

@@ -1,7 +1,11 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import json
 import re
+from contextlib import closing
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -26,11 +30,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _open(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _open(spark, folder)
@@ -45,6 +44,27 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_note(spark: SparkSession, path: str, value: object) -> None:
+    """Make a small value the content of a JSON file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_note(spark: SparkSession, path: str, strict: bool = False) -> Any:
+    """What ``write_note`` wrote. None if there is no such file or, unless ``strict``, a stop left it empty."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        return None
+    try:
+        with closing(file_system.open(location)) as stream:
+            return json.loads(stream.readAllBytes())
+    except (ValueError, Py4JJavaError):
+        if strict or file_system.getFileStatus(location).getLen():
+            raise
+        return None
+
+
 def _open(spark: SparkSession, path: str):
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

@@ -40,13 +40,15 @@ class Output:
         return self.spark.read.load(self.path, self.file_format, self.schema, **_READ_OPTIONS[self.file_format])
 
 
-def publish(rows: DataFrame, folder: str, file_format: str = "parquet") -> Output:
+def publish(rows: DataFrame, folder: str, file_format: str = "parquet", for_spreadsheets: bool = False) -> Output:
     """Make the rows the folder's current content. If the write fails, the last run's stays current.
 
     JSON keeps nulls explicit and non-ASCII text unescaped. CSV keeps outer spaces, quotes and line
-    breaks, and writes null as an empty cell.
+    breaks, and writes null as an empty cell. With ``for_spreadsheets`` every CSV file begins with the
+    byte order mark without which such programs do not take it for UTF-8.
     """
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    headed = rows.toDF(f"\ufeff{rows.columns[0]}", *rows.columns[1:]) if for_spreadsheets else rows
+    writer = headed.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
     path = VersionedFolder(rows.sparkSession, folder).write(writer)
     return Output(rows.sparkSession, path, file_format, rows.schema)
 
@@ -55,7 +57,7 @@ def current_output(
     spark: SparkSession, folder: str, file_format: str = "parquet", schema: StructType | str | None = None
 ) -> Output:
     """What the last complete run published to the folder."""
-    paths = VersionedFolder(spark, folder).current()
-    if not paths:
+    path = VersionedFolder(spark, folder).current()
+    if path is None:
         raise FileNotFoundError(f"nothing has been published to {folder}")
-    return Output(spark, paths[0], file_format, schema)
+    return Output(spark, path, file_format, schema)

@@ -4,27 +4,26 @@ Plain Parquet has no ``MERGE``. Jobs reach their tables only through this class,
 to change when a table format that has it is available.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sagwatch.operators.ordering import keep_last
 from sagwatch.sources import files
 from sagwatch.sources.scratch import staged
-from sagwatch.sources.versions import CHANGES, FOLDED, VersionedFolder
+from sagwatch.sources.versions import COMPLETE, VersionedFolder
 
-# How many upserts ``tidy`` lets pile up, and from which share of the table's size it rewrites the table.
-MAX_PENDING_UPSERTS = 8
-MAX_CHANGED_SHARE = 0.1
+_PART = "part"
+_EARLIER_PARTS = "_earlier_parts"
 
 
 class Table:
-    """Rows with a unique, non-null ``key``, stored under ``folder``.
+    """Rows with a unique, non-null ``key``, stored under ``folder`` in parts such as months.
 
-    An upsert writes only its own rows, whatever the size of the table, and ``read`` lays them over the
-    last complete copy. ``initial`` is the content before the first write, which copies it.
+    ``filed_by`` is SQL for a row's part: a date or number that never changes for its key. An upsert writes new
+    copies of the parts that it touches and notes where the others lie, so reading is always a plain scan.
+    ``initial`` is the content before the first write, which copies it.
     """
 
     def __init__(
@@ -33,92 +32,90 @@ class Table:
         folder: str,
         schema: str,
         key: Sequence[str],
-        partition_by: Sequence[str] = (),
+        filed_by: str | None = None,
         initial: DataFrame | None = None,
     ):
         self.spark = spark
         self.versions = VersionedFolder(spark, folder)
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        self.partition_by = list(partition_by)
+        self._filed_by = filed_by
+        self._part = f"coalesce(string({filed_by or 0}), 'none')"
         self._initial = initial
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        paths = self.versions.current()
-        if not paths:
-            return self._empty() if self._initial is None else self._conform(self._initial)
-        copy, *upserts = paths
-        return self._overlay(self._scan(copy), self._changed(upserts)) if upserts else self._scan(copy)
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its parts, as it is now. Later writes do not change the returned DataFrame."""
+        if self._is_initial():
+            rows = self._conform(self._initial)
+            return rows if parts is None else rows.filter(F.expr(self._part).isin(list(parts)))
+        paths = [path for part, path in self.folders().items() if parts is None or part in parts]
+        return self.spark.read.schema(self.schema).parquet(*map(files.literal, paths))
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts in which the rows belong."""
+        return rows.selectExpr(f"collect_set({self._part})").first()[0]
 
     def replace(self, rows: DataFrame) -> None:
-        rows = self._conform(rows)
-        if self.partition_by:
-            # Rebalancing splits a large partition over several tasks and merges small ones.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
-        self.versions.write(rows.write.format("parquet").partitionBy(*self.partition_by))
+        self._write(rows, self.versions.begin())
+
+    def replace_parts(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the parts that they belong in. The other parts keep their files."""
+        earlier, path = self._version_of_parts(), self.versions.begin()
+        files.write_note(self.spark, f"{path}/{_EARLIER_PARTS}", earlier)
+        self._write(rows, path)
 
     def clear(self) -> None:
-        self.replace(self._empty())
+        files.create_marker(self.spark, f"{self.versions.begin()}/{COMPLETE}")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, which must have unique keys, or put them in place of the stored ones."""
-        paths = self.versions.current()
-        if not paths and self._initial is not None:
-            self.replace(self._overlay(self.read(), staged(self._conform(rows))))
-        elif paths and self._scan(paths[0]).inputFiles():
-            self.versions.write(self._conform(rows).write.format("parquet"), CHANGES)
-        else:
+        if not self._is_initial() and not self.folders():
             self.replace(rows)
-
-    def tidy(self) -> None:
-        """Keep reads cheap under a job that upserts again and again.
-
-        Piled-up upserts are folded into one. The table itself is rewritten only once they are a good
-        part of it, so small batches never cause a huge table to be copied.
-        """
-        paths = self.versions.current()
-        if len(paths) - 1 <= MAX_PENDING_UPSERTS:
             return
-        copy_bytes, *changed_bytes = (files.total_bytes(self.spark, path) for path in paths)
-        if sum(changed_bytes) > MAX_CHANGED_SHARE * copy_bytes:
-            self.compact()
-        else:
-            self.versions.write(self._changed(paths[1:]).write.format("parquet"), FOLDED)
-
-    def compact(self) -> None:
-        """Write a new complete copy, unless nothing has been upserted since the last."""
-        if len(self.versions.current()) > 1:
-            self.replace(self.read())
+        rows = staged(self._conform(rows))
+        parts = None if self._is_initial() else self.parts_of(rows)
+        if parts != []:
+            self.replace_parts(rows.unionByName(self.read(parts).join(rows.select(self.key), self.key, "left_anti")))
 
     def highest(self, column: str) -> int:
-        """The greatest value, and at least 0, of a counter that upserts never lower.
+        """The greatest value of a counter, and at least 0.
 
-        The upserts are asked first, so that Parquet statistics rule out most of the complete copy.
+        The part written last is asked first, so that Parquet statistics rule out most of the others.
         """
-        paths = self.versions.current()
-        parts = [self._scan(*paths[1:]), self._scan(paths[0])] if len(paths) > 1 else [self.read()]
-        highest = 0
-        for part in parts:
-            highest = part.filter(F.col(column) > highest).agg(F.max(column)).first()[0] or highest
+        highest, versions = 0, self._version_of_parts()
+        written_last = max(versions, key=lambda part: (versions[part], part), default=None)
+        for parts in ([written_last], None) if len(versions) > 1 else (None,):
+            top = self.read(parts).select(column).filter(F.col(column) > highest).orderBy(F.desc(column)).first()
+            highest = top[0] if top else highest
         return highest
 
-    def _changed(self, upserts: Sequence[str]) -> DataFrame:
-        """The last row of each key in the upserts. Version numbers are zero-padded, so paths sort by age."""
-        rows = self._scan(*upserts)
-        if len(upserts) == 1:
-            return rows
-        return keep_last(rows.withColumn("_file", F.col("_metadata.file_path")), self.key, ["_file"]).drop("_file")
-
-    def _overlay(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(stored.join(changed.select(self.key), self.key, "left_anti"))
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _empty(self) -> DataFrame:
-        return self._conform(self.spark.range(0).select().limit(0))
+    def folders(self) -> dict[str, str]:
+        """Where each part lies now."""
+        versions = self._version_of_parts()
+        return {part: f"{self.versions.folder}/{version}/{_PART}={part}" for part, version in versions.items()}
+
+    def superseded(self) -> list[str]:
+        """The older versions of which no part is read any more. A retention job may remove them."""
+        current, in_use = self.versions.current() or "", tuple(self._version_of_parts().values())
+        return [path for path in self.versions.all() if path < current and not path.endswith(in_use)]
+
+    def _version_of_parts(self) -> dict[str, str]:
+        if (path := self.versions.current()) is None:
+            return {}
+        own = [name.partition("=")[2] for name in files.names_in(self.spark, path) if name.startswith(f"{_PART}=")]
+        earlier = files.read_note(self.spark, f"{path}/{_EARLIER_PARTS}", strict=True) or {}
+        return earlier | dict.fromkeys(own, path.rpartition("/")[2])
+
+    def _is_initial(self) -> bool:
+        return self._initial is not None and self.versions.current() is None
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        filed = self._conform(rows).withColumn(_PART, F.expr(self._part))
+        if self._filed_by:
+            # Rebalancing splits a large part over several tasks and merges small ones.
+            filed = filed.hint("rebalance", _PART)
+        writer = filed.sortWithinPartitions(_PART, *self.key).write.format("parquet").partitionBy(_PART)
+        self.versions.write(writer, path)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns; those that the rows lack are null."""

@@ -2,8 +2,7 @@
 
 Overwriting a path deletes the old files before the new ones exist, so a failed job leaves nothing.
 Here every write goes to a new numbered subfolder instead, and counts once Spark has marked it
-complete. Nothing is ever deleted; ``superseded`` tells a retention job what may go. A folder has one
-writer at a time.
+complete. Nothing is ever deleted. A folder has one writer at a time.
 """
 
 import re
@@ -12,46 +11,42 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from sagwatch.sources import files
 
-# What a version holds, as the end of its name: all rows, the rows that one job changed, or the rows that
-# all jobs since the last copy changed.
-COPY = ""
-CHANGES = "-changes"
-FOLDED = "-folded"
-
-_VERSION = re.compile(rf"v(\d{{10}})({CHANGES}|{FOLDED}|{COPY})")
+COMPLETE = "_SUCCESS"
 
 
 class VersionedFolder:
-    """A folder of complete copies (``v0000000007``) and of changes to them (``v0000000008-changes``)."""
+    """A folder of versions such as ``v0000000007``. It notes the last one begun, so that none need be listed."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def write(self, writer: DataFrameWriter, kind: str = COPY) -> str:
-        """Save to the next version and return its path."""
-        last = max((int(version[1]) for version in self._versions()), default=0)
-        path = f"{self.folder}/v{last + 1:010d}{kind}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+    def begin(self) -> str:
+        """The path of the next version."""
+        name = _name(self._last_number() + 1)
+        files.write_note(self.spark, f"{self.folder}/_last", name)
+        return f"{self.folder}/{name}"
+
+    def write(self, writer: DataFrameWriter, path: str | None = None) -> str:
+        """Save to a version that has been begun, or to the next, and return its path."""
+        path = path or self.begin()
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path, mode="append")
         return path
 
-    def current(self) -> list[str]:
-        """The newest complete copy followed by the complete changes since; empty before the first write."""
-        paths, folded = [], False
-        for version in reversed(self._versions()):
-            path, kind = f"{self.folder}/{version[0]}", version[2]
-            if (kind == COPY or not folded) and files.exists(self.spark, f"{path}/_SUCCESS"):
-                paths.insert(0, path)
-                if kind == COPY:
-                    break
-                folded = kind == FOLDED
-        return paths
-
-    def superseded(self) -> list[str]:
-        """The versions, complete or not, that a later one has replaced."""
-        current = self.current()
-        paths = (f"{self.folder}/{version[0]}" for version in self._versions())
-        return [path for path in paths if current and path < current[-1] and path not in current]
-
-    def _versions(self) -> list[re.Match]:
-        return list(filter(None, map(_VERSION.fullmatch, files.names_in(self.spark, self.folder))))
+    def current(self) -> str | None:
+        """The newest complete version; None before the first."""
+        paths = (f"{self.folder}/{_name(number)}" for number in range(self._last_number(), 0, -1))
+        return next((path for path in paths if files.exists(self.spark, f"{path}/{COMPLETE}")), None)
+
+    def all(self) -> list[str]:
+        """Every version, complete or not, oldest first."""
+        names = files.names_in(self.spark, self.folder)
+        return [f"{self.folder}/{name}" for name in names if re.fullmatch(r"v\d{10}", name)]
+
+    def _last_number(self) -> int:
+        last = files.read_note(self.spark, f"{self.folder}/_last") or max(self.all(), default=_name(0))
+        return int(last[-10:])
+
+
+def _name(number: int) -> str:
+    return f"v{number:010d}"

@@ -11,8 +11,11 @@ from sagwatch import schemas
 from sagwatch.operators.changes import point_geometry
 from sagwatch.operators.reports import REPORT_SCHEMA
 from sagwatch.sources import files
+from sagwatch.sources.scratch import checkpoint
 from sagwatch.sources.table import Table
 
+BY_MONTH = "trunc(obs_date, 'month')"
+
 _POINTS = "survey_points"
 _READINGS = "settlement_observations"
 
@@ -44,7 +47,7 @@ class Warehouse:
             readings = with_month(readings)
         self.points = Table(spark, self.path(_POINTS), schemas.STORED_POINTS, schemas.POINT_KEY, initial=points)
         self.readings = Table(
-            spark, self.path(_READINGS), schemas.STORED_READINGS, schemas.READING_KEY, ["obs_month"], initial=readings
+            spark, self.path(_READINGS), schemas.STORED_READINGS, schemas.READING_KEY, BY_MONTH, initial=readings
         )
 
     @staticmethod
@@ -58,20 +61,34 @@ class Warehouse:
     @cached_property
     def quarantine(self) -> Table:
         """The reading lines that were set aside, with their raw cells and the reason."""
-        return Table(self.spark, self.path("quarantine"), schemas.QUARANTINED_LINES, ["source", "file_id", "line_id"])
+        key = ["source", "file_id", "line_id"]
+        return Table(self.spark, self.path("quarantine"), schemas.QUARANTINED_LINES, key, "date(received_at)")
 
     @cached_property
     def taken_files(self) -> Table:
         """Which daily run took each delivered file, and whether it was accepted."""
-        return Table(self.spark, self.path("taken_files"), schemas.TAKEN_FILES, ["file_id"])
+        return Table(self.spark, self.path("taken_files"), schemas.TAKEN_FILES, ["file_id"], "run_date")
 
     @cached_property
     def daily_runs(self) -> Table:
         """The files that each daily run took and the state of the network after it."""
         return Table(self.spark, self.path("daily_runs"), schemas.DAILY_RUNS, ["run_date"])
 
+    def since_reset(self, name: str) -> str:
+        """The name for a record of progress, such as a stream's checkpoint, that must not outlive a reset."""
+        last_reset = files.read_note(self.spark, self.path("_last_reset"))
+        return f"{name}_after_{last_reset}" if last_reset else name
+
     def reset(self) -> None:
-        """Make both stored tables empty, readings first so that none is left without its point."""
+        """Empty both stored tables and forget what was loaded into them, so that every file loads again.
+
+        The records go first and the points last: a stop in between leaves no file skipped and no reading
+        without its point. The quality reports stay.
+        """
+        if self.exists(self.spark, self.root) or self.readings.versions.current():
+            files.write_note(self.spark, self.path("_last_reset"), new_run_id(dt.datetime.now()))
+            for log in (self.taken_files, self.daily_runs, self.quarantine):
+                log.clear()
         self.readings.clear()
         self.points.clear()
 
@@ -88,12 +105,11 @@ class Warehouse:
 
         A run that is already on file is left as it is, so a retried job adds nothing twice.
         """
-        if run is not None:
-            reports = reports.withColumn("run", F.lit(run))
         folder = self.path("quality_reports", f"dataset_name={dataset}")
-        on_file = [name.removeprefix("run=") for name in files.names_in(self.spark, folder)]
-        new = reports.filter(~F.col("run").isin(on_file))
-        new.write.partitionBy("run").json(folder, "append", ignoreNullFields=False)
+        reports = reports.withColumn("run", F.lit(run)) if run else checkpoint(reports)
+        runs = [run] if run else reports.agg(F.collect_set("run")).first()[0]
+        if new := [name for name in runs if not files.exists(self.spark, f"{folder}/run={name}")]:
+            reports.filter(F.col("run").isin(new)).write.partitionBy("run").json(folder, "append", ignoreNullFields=False)
 
     def reports(self) -> DataFrame:
         """The whole history of quality reports."""

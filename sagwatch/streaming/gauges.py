@@ -20,6 +20,7 @@ from sagwatch.session import side_by_side
 from sagwatch.sources import files
 from sagwatch.sources.scratch import checkpoint
 from sagwatch.sources.table import Table
+from sagwatch.sources.warehouse import BY_MONTH
 from sagwatch.streaming.job import StreamJob, stream_files
 
 # The day under which messages without a time are filed.
@@ -130,7 +131,11 @@ class GaugeAggregate(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/table", self.schema, self.key)
+        self.table = Table(spark, f"{folder}/table", self.schema, self.key, self.filed_by())
+
+    def filed_by(self) -> str:
+        """SQL for the part of the table that a row belongs in. A batch rewrites only the parts that it changes."""
+        return BY_MONTH
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -138,7 +143,6 @@ class GaugeAggregate(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch)
-        self.table.tidy()
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -181,6 +185,9 @@ class SlidingRise(CountingAggregate):
     schema = "point_name string, window_start date, message_count bigint, rise_mm double, watch boolean"
     key = ("point_name", "window_start")
 
+    def filed_by(self) -> str:
+        return "trunc(window_start, 'month')"
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return gauges.sliding_rise(stream)
 
@@ -215,6 +222,9 @@ class ThresholdAlerts(GaugeAggregate):
         self.register = points.select("point_name", "chainage")
         self.rule = rule
 
+    def filed_by(self) -> str:
+        return self.name_buckets()
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return gauges.first_crossings(stream, self.rule)
 

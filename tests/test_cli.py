@@ -1,12 +1,14 @@
 """The command line, from CSV files to every output."""
 
+import json
+
 import pytest
 
 from sagwatch.cli.main import main
 from sagwatch.queries.catalog import QUERIES
 from sagwatch.sources.outputs import current_output
 from sagwatch.sources.warehouse import Warehouse
-from tests.tables import BOM, POINT_HEADER, READING_HEADER, rows_of, write_text
+from tests.tables import BOM, POINT_HEADER, READING_HEADER, rows_of, write_text, written_lines
 
 POINTS = f"{BOM}{POINT_HEADER}\nSP-01,K0+000,108.5,36.4,100,桩\nSP-02,K0+444,108.5,36.404,101,桩\n"
 READINGS = f"{BOM}{READING_HEADER}\nSP-01,2024-01-01,1,6.19,6.19,\nSP-01,2024-01-31,2,44,50.19,需关注\n"
@@ -48,13 +50,20 @@ def test_a_full_run_writes_every_output(spark, loaded):
         ("sql", ["SELECT :n + sum(h_initial) FROM survey_points", "--param", "n:number=0.5"], "201.5"),
         ("query", ["risk_levels"], "high"),
         ("export-training", ["--limit", "1", "--high-mm", "60"], "training/eval"),
-        ("compact", [], "superseded"),
+        ("superseded", [], "survey_points/v0000000001"),
+        ("drift", [], "settlement_observations"),
     ],
 )
 def test_commands_on_the_stored_tables(cli, loaded, command, options, shown):
     assert shown in cli(command, loaded.root, *options)
 
 
+@pytest.mark.parametrize(("options", "figures"), [([], 3), (["--figure", "own.png"], 1), (["--no-figures"], 0)])
+def test_samples_name_the_charts_by_default(cli, loaded, tmp_path, options, figures):
+    cli("export-training", loaded.root, "--out", tmp_path, *options)
+    assert len(json.loads(written_lines(f"{tmp_path}/training/sft")[0])["meta"].get("figure_paths", [])) == figures
+
+
 def test_thresholds_reach_the_daily_run(spark, cli, tmp_path):
     cli("import-points", tmp_path / "store", write_text(tmp_path / "points.csv", POINTS))
     readings = write_text(tmp_path / "readings.csv", READINGS)

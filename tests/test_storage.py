@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sagwatch.sources import scratch
+from sagwatch.sources import files, scratch
 from sagwatch.sources.outputs import current_output, publish
 from sagwatch.sources.table import Table
+from tests.compare import plan_of
 from tests.tables import frame, rows_of
 
 SCHEMA = "key int, value string"
@@ -21,7 +22,7 @@ def pairs(*rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path), SCHEMA, ["key"])
+    return Table(spark, str(tmp_path), SCHEMA, ["key"], filed_by="key % 3")
 
 
 @pytest.fixture
@@ -38,29 +39,32 @@ def test_later_upserts_lie_over_earlier_ones(table):
     assert table.highest("key") == 9
 
 
-def test_compaction_keeps_the_rows_and_deletes_nothing(table):
+def test_a_read_is_a_plain_scan_and_untouched_parts_keep_their_files(table, as_if_large):
+    table.replace(pairs((0, "kept"), (1, "old"), (4, "beside")))
+    before, (untouched,) = table.read(), table.read(["0"]).inputFiles()
     for value in "abc":
-        table.upsert(pairs((1, value), (ord(value), value)))
-    before = table.read()
-    table.tidy()
-    assert len(table.versions.current()) == 3
-    table.compact()
-    assert (len(table.versions.current()), len(table.versions.superseded())) == (1, 3)
-    assert rows_of(table.read()) == rows_of(before)
-
-
-@pytest.mark.parametrize(("stored_rows", "rewritten"), [(100_000, False), (10, True)])
-def test_tidying_rewrites_a_table_only_if_much_has_changed(spark, table, monkeypatch, stored_rows, rewritten):
-    monkeypatch.setattr("sagwatch.sources.table.MAX_PENDING_UPSERTS", 2)
-    table.replace(spark.range(stored_rows).selectExpr("id AS key", "md5(string(id)) AS value"))
-    (copy,) = table.versions.current()
-    for key, value in ((1, "a"), (2, "b"), (1, "c"), (2, "d")):
-        table.upsert(pairs((key, value)))
-        table.tidy()
-    assert len(table.versions.current()) <= 3
-    assert (copy in table.versions.superseded()) == rewritten
-    assert rows_of(table.read().filter("length(value) = 1")) == [(1, "c"), (2, "d")]
-    assert table.read().count() == stored_rows
+        table.upsert(pairs((1, value), (2, value)))
+    assert rows_of(table.read()) == [(0, "kept"), (1, "c"), (2, "c"), (4, "beside")]
+    assert "Exchange" not in plan_of(table.read()) and "Join" not in plan_of(table.read())
+    assert untouched in table.read().inputFiles()
+    assert rows_of(before) == [(0, "kept"), (1, "old"), (4, "beside")]
+    assert table.superseded() == table.versions.all()[1:3]
+
+
+def test_old_versions_are_never_listed(table, monkeypatch):
+    table.replace(pairs((1, "a")))
+    listed, names_in = [], files.names_in
+    monkeypatch.setattr(files, "names_in", lambda spark, folder: listed.append(folder) or names_in(spark, folder))
+    table.upsert(pairs((1, "b")))
+    assert rows_of(table.read()) == [(1, "b")] and table.versions.folder not in listed
+
+
+def test_a_stop_while_noting_the_last_version_loses_nothing(table):
+    table.replace(pairs((1, "a")))
+    for name in ("_last", "._last.crc"):
+        Path(table.versions.folder, name).write_bytes(b"")
+    table.upsert(pairs((2, "b")))
+    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
 
 def test_the_first_upsert_copies_the_initial_rows(spark, tmp_path):

@@ -10,6 +10,7 @@ from sagwatch.plans.imports import Delivery, import_reading_files
 from sagwatch.queries import streams_sql
 from sagwatch.queries.common import read_stored
 from sagwatch.schemas import INPUT_TABLES
+from sagwatch.sources.outputs import current_output
 from sagwatch.sources.warehouse import Warehouse
 from sagwatch.streaming import gauges, readings
 from sagwatch.streaming.job import stream_files
@@ -95,6 +96,16 @@ def test_point_risk(spark, awkward_dir, tmp_path, lines):
     assert_same_rows(result, run_sql(awkward_dir, streams_sql.STREAM_POINT_RISK))
 
 
+def test_a_batch_for_one_point_reads_one_bucket_of_old_values(spark, tmp_path, monkeypatch):
+    job = readings.PointRisk(spark, str(tmp_path))
+    job.write_batch(job.transform(frame("observation_feed", [line(n, f"P{n}", "2024-01-01", "50") for n in range(40)])), 0)
+    old, scanned, read = set(job.values.read().inputFiles()), [], job.values.read
+    monkeypatch.setattr(job.values, "read", lambda parts: scanned.extend(read(parts).inputFiles()) or read(parts))
+    job.write_batch(job.transform(frame("observation_feed", [line(99, "P0", "2024-01-01", "5")])), 1)
+    assert len(old) == 8 and sum(path in old for path in scanned) == 1
+    assert rows_of(job.result().groupBy("risk_level").count()) == [("high", 39), ("low", 1)]
+
+
 def test_feed_quality(spark, awkward_dir, tmp_path, lines, register):
     result = follow(readings.FeedQuality(spark, f"{tmp_path}/job", register), lines)
     assert_same_rows(result, run_sql(awkward_dir, streams_sql.STREAM_FEED_QUALITY))
@@ -170,3 +181,29 @@ def test_a_dropped_file_corrects_what_a_batch_import_loaded(warehouse, tmp_path)
     write_text(tmp_path / "inbox" / "fix.csv", f"{READING_HEADER}\nA,2024-01-01,1,1,6,\n")
     job = readings.CsvFolderIngest(warehouse, f"{tmp_path}/inbox")
     assert rows_of(job.catch_up(job.arrivals()), "cumulative_settlement") == [(6.0,)]
+
+
+def test_sheets_load_whole_or_not_at_all_across_a_stop(warehouse, tmp_path):
+    warehouse.points.replace(points("A"))
+    inbox = tmp_path / "inbox"
+    job = readings.SheetFolderIngest(warehouse, str(inbox))
+    write_text(inbox / "z", f"{READING_HEADER}\nA,2024-01-01,1,1,5,\nA,2024-01-31,2,1,6,")
+    job.catch_up(job.arrivals())
+    # The broken files are made up for the test.
+    texts = {
+        "fix": f"{READING_HEADER}\nA,2024-01-31,2,1,7,",
+        "ghost": f"{READING_HEADER}\nA,2024-01-01,1,1,9,\nB,2024-01-01,1,1,9,",
+        "no bytes": "",
+        "short": "point_name,obs_date,period,remark\nA",
+    }
+    for name, text in texts.items():
+        write_text(inbox / name, text)
+    stop_before_commit(job, job.arrivals())
+    assert rows_of(job.catch_up(job.arrivals()), "cumulative_settlement") == [(5.0,), (7.0,)]
+    refused = current_output(warehouse.spark, warehouse.path("refused_files", "sheets_0000000001"), "json").read()
+    assert rows_of(refused, "file_name", "reason", "missing_columns") == [
+        ("ghost", "unknown_point", None),
+        ("no%20bytes", "no_text", None),
+        ("short", "missing_columns", "settlement_rate,cumulative_settlement"),
+    ]
+    assert warehouse.reports().count() == 2
