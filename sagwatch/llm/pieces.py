@@ -9,7 +9,7 @@ those two; one path alone passes that test everywhere, and it is the BPE encodin
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -105,12 +105,12 @@ class PieceModel:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words).to_numpy()
         ids, offsets = [], [0]
-        for node in self._walk(words.take(order).to_pylist()):
+        for _, _, piece_ids, before in self._walk(words.take(order).to_pylist()):
             backwards = []
-            while node[3]:
-                if node[2][0] != self._unknown_id or backwards[-1:] != [self._unknown_id]:
-                    backwards += node[2]
-                node = node[3]
+            while before:
+                if piece_ids[0] != self._unknown_id or backwards[-1:] != [self._unknown_id]:
+                    backwards += piece_ids
+                _, _, piece_ids, before = before
             ids += reversed(backwards)
             offsets.append(len(ids))
         return lists_of(np.array(ids, np.int32), np.array(offsets)).take(np.argsort(order))
@@ -161,7 +161,7 @@ class PieceModel:
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
 
     @cached_property
-    def _may_follow(self):
+    def _may_follow(self) -> Callable[[str, str], bool]:
         return lru_cache(_REMEMBERED_STEPS)(self._merges_to)
 
     @cached_property
@@ -172,7 +172,8 @@ class PieceModel:
 
     @cached_property
     def _surfaces(self) -> pa.Array:
-        surfaces = [text.replace(" ", WORD_MARK).encode() * (kind == _NORMAL) for text, kind in zip(self._texts, self._kinds)]
+        visible = (text if kind == _NORMAL else "" for text, kind in zip(self._texts, self._kinds))
+        surfaces = [text.replace(" ", WORD_MARK).encode() for text in visible]
         surfaces[self._unknown_id] = _UNKNOWN_TEXT.encode()
         for byte, place in self._byte_ids.items():
             surfaces[place] = bytes([byte])

@@ -88,8 +88,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
     """
     scored = f"""transform({candidates(_TEXT)}, c -> struct(
         c.start, c.end, c.kind, c.base, 1 / (1 + exp(-({classifier.log_odds("c")}))) AS score))"""
-    widest_first = "(a, b) -> coalesce(nullif(a.start - b.start, 0), nullif(b.end - a.end, 0), int(b.base) - int(a.base))"
-    accepted = f"array_sort(filter({scored}, c -> c.base OR c.score >= 0.5), {widest_first})"
+    widest_first = "coalesce(nullif(a.start - b.start, 0), nullif(b.end - a.end, 0), int(b.base) - int(a.base))"
+    accepted = f"array_sort(filter({scored}, c -> c.base OR c.score >= 0.5), (a, b) -> {widest_first})"
     outermost = _with_reach("sorted", "filter(sorted, (c, i) -> c.base OR c.end > reach[i])")
     return docs.withColumn("spans", F.expr(bind(accepted, "sorted", outermost))).withColumn("redacted", _redacted())
 

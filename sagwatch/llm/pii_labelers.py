@@ -241,5 +241,6 @@ def _matches(finder: Finder) -> str:
     listed = f"filter(transform(found, (value, i) -> {candidate}), c -> c IS NOT NULL)"
     listed = bind(bind(steps, "steps", running("steps", "{} + {}")), "ends", listed)
     listed = bind(f"split(body, r'{finder.pattern}')", "gaps", listed)
-    listed = bind(f"regexp_extract_all(body, r'{finder.pattern}', 0)", "found", f"if(size(found) = 0, array(), {listed})")
+    listed = f"if(size(found) = 0, array(), {listed})"
+    listed = bind(f"regexp_extract_all(body, r'{finder.pattern}', 0)", "found", listed)
     return f"if({finder.needs}, {listed}, array())"

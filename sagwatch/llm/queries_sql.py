@@ -21,17 +21,16 @@ BOILERPLATE_FREE_TEXTS = """
     FROM pages LEFT JOIN kept USING (doc_id)"""
 
 _PLAIN_WORDS = rf"regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_STARTS = "range(1, len(words) - width + 2)"
+_PASSAGES = f"[array_to_string(words[i:i + width - 1], ' ') FOR i IN {_STARTS}]"
 
 BENCHMARK_OVERLAP = f"""
     WITH docs AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
     items AS (SELECT item_id, {_PLAIN_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
     windows AS (
-        SELECT item_id,
-               unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
-        FROM items WHERE width > 0),
+        SELECT item_id, unnest({_PASSAGES}) AS passage FROM items WHERE width > 0),
     passages AS (
-        SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start,
-               unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS passage
+        SELECT doc_id, width, unnest({_STARTS}) AS start, unnest({_PASSAGES}) AS passage
         FROM docs JOIN (SELECT DISTINCT width FROM items WHERE width > 0) ON width <= len(words)),
     hits AS (
         SELECT doc_id, count(DISTINCT place) AS hit_words, count(DISTINCT item_id) AS items,

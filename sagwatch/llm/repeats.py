@@ -35,6 +35,13 @@ CROWDED_SHARDS = 4096
 _NOWHERE, _BY_WINDOW = -1, -2
 _ROUTE = np.dtype([("tag", "<u4"), ("host", "<i4")])
 
+# What each step returns. Until the last, ``start`` and ``end`` are positions in the shard.
+_ANCHORS = "bucket int, shard int, tags binary"
+_ROUTES = "shard int, bucket int, routes binary"
+_PASSAGES = "host int, shard int, owner long, start long, end long, bytes binary"
+_REPEATS = "shard int, start long, end long"
+_TRIMMED = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+
 
 def remove_repeats(docs: DataFrame, width: int = 50, shard_bytes: int = 2**20) -> DataFrame:
     """Remove each byte covered by ``width`` bytes that also occur in a document with a smaller ``doc_id``.
@@ -59,26 +66,12 @@ def remove_repeats(docs: DataFrame, width: int = 50, shard_bytes: int = 2**20) -
         # Every use has the same plan, so Spark shuffles the texts once and reads that shuffle four times.
         return texts.withColumn("shard", F.pmod(F.hash("doc_id", "bytes"), F.lit(steps.shards))).groupBy("shard")
 
-    anchors = shards().applyInArrow(lambda key, rows: steps.announce(key, rows), "bucket int, shard int, tags binary")
-    routes = anchors.groupBy("bucket").applyInArrow(lambda rows: steps.route(rows), "shard int, bucket int, routes binary")
-    passages = (
-        shards()
-        .cogroup(routes.groupBy("shard"))
-        .applyInArrow(
-            lambda key, rows, found: steps.send(key, rows, found),
-            "host int, shard int, owner long, start long, end long, bytes binary",
-        )
-    )
-    repeats = (
-        shards()
-        .cogroup(passages.groupBy("host"))
-        .applyInArrow(lambda key, rows, guests: steps.judge(key, rows, guests), "shard int, start long, end long")
-    )
-    trimmed = (
-        shards()
-        .cogroup(repeats.groupBy("shard"))
-        .applyInArrow(_cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
-    )
+    anchors = shards().applyInArrow(lambda key, rows: steps.announce(key, rows), _ANCHORS).groupBy("bucket")
+    routes = anchors.applyInArrow(lambda announced: steps.route(announced), _ROUTES).groupBy("shard")
+    passages = shards().cogroup(routes).applyInArrow(lambda key, rows, found: steps.send(key, rows, found), _PASSAGES)
+    hosts = shards().cogroup(passages.groupBy("host"))
+    repeats = hosts.applyInArrow(lambda key, rows, guests: steps.judge(key, rows, guests), _REPEATS).groupBy("shard")
+    trimmed = shards().cogroup(repeats).applyInArrow(_cut, _TRIMMED)
     return trimmed.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
@@ -106,8 +99,8 @@ class _Steps:
         firsts = run_starts(pairs >> 31)
         spread = np.diff(firsts, append=len(pairs))
         firsts, spread = firsts[spread > 1], spread[spread > 1]
-        tags, first_senders = np.divmod(pairs[firsts], 2**31)
-        hosts = np.select([spread > self.crowded, spread > self.popular], [_BY_WINDOW, tags % self.shards], first_senders)
+        tags, earliest = np.divmod(pairs[firsts], 2**31)
+        hosts = np.select([spread > self.crowded, spread > self.popular], [_BY_WINDOW, tags % self.shards], earliest)
 
         senders = (pairs[ranges(firsts, spread)] % 2**31).astype(np.int32)
         order = np.argsort(senders)

@@ -60,7 +60,10 @@ class ToxicityModel:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda words: pa.array(self.machine.margins(words)))
+        return WordMemo(self._margins)
+
+    def _margins(self, words: pa.Array) -> pa.Array:
+        return pa.array(self.machine.margins(words))
 
 
 def fit_toxicity(

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from sagwatch.llm.decontamination import find_contamination
-from tests.llm.texts import ODD_ROWS, edited, frame, prose, runs_python, same_rows
+from tests.llm.texts import ODD_ROWS, edited, frame, prose, runs_python, same_rows, with_extras
 
 ITEMS = "item_id long, text string"
 
@@ -52,10 +52,11 @@ def test_all_occurrences_are_found(spark, corpus, substitutions):
 
 def test_a_benchmark_too_large_to_broadcast(spark, corpus, as_if_large):
     rows, items = corpus
-    assert same_rows(find_contamination(frame(spark, rows), frame(spark, items, ITEMS)).collect(), brute_force(rows, items, 0))
+    found = find_contamination(frame(spark, rows), frame(spark, items, ITEMS))
+    assert same_rows(found.collect(), brute_force(rows, items, 0))
 
 
 def test_empty_tables_and_clashing_columns(spark):
-    docs = frame(spark, [(1, "a b", "w", "k", "old")], "doc_id long, text string, words string, _key string, n_words string")
-    assert same_rows(find_contamination(docs, frame(spark, [], ITEMS)).collect(), [(1, "a b", "w", "k", 2, [], [], False)])
+    found = find_contamination(with_extras(spark, [(1, "a b")], "words", "_key", "n_words"), frame(spark, [], ITEMS))
+    assert same_rows(found.collect(), [(1, "a b", "words", "_key", 2, [], [], False)])
     assert find_contamination(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).collect() == []

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from sagwatch.llm.fingerprints import Fingerprinter, as_hex
-from tests.llm.texts import ODD_ROWS, frame, prose, runs_python
+from tests.llm.texts import ODD_ROWS, frame, prose, runs_python, with_extras
 
 
 def jaccard(*texts):
@@ -21,7 +21,7 @@ def test_estimates_are_unbiased_for_sparse_and_full_bins(spark, prints, spread):
         for _ in range(80):
             text, kept = prose(rng, words), rng.randint(0, words)
             pairs.append((text, " ".join([*text.split()[:kept], *prose(rng, words - kept).split()])))
-    both = frame(spark, pairs, "one string, other string").select(prints.of("one").alias("a"), prints.of("other").alias("b"))
+    both = frame(spark, pairs, "a string, b string").select(prints.of("a").alias("a"), prints.of("b").alias("b"))
     estimates = np.array([row[0] for row in both.select(prints.likeness("a", "b")).collect()])
     errors = (estimates - [jaccard(*pair) for pair in pairs]).reshape(3, -1)
     assert 0 <= estimates.min() and estimates.max() <= 1
@@ -40,7 +40,8 @@ def test_equal_words_give_equal_fingerprints_whatever_the_row(spark):
 
 def test_an_empty_table_clashing_columns_and_bad_sizes(spark):
     assert Fingerprinter().apply(frame(spark, [])).collect() == []
-    docs = frame(spark, [(1, "a", "w", 5, "f")], "doc_id long, text string, words string, i int, fingerprint string")
-    assert Fingerprinter().apply(docs).first()[2:] == ("w", 5, Fingerprinter().apply(docs.select("text")).first()[1])
+    docs = with_extras(spark, [(1, "a")], "words", "i", "fingerprint")
+    plain = Fingerprinter().apply(docs.select("text")).first().fingerprint
+    assert Fingerprinter().apply(docs).first()[2:] == ("words", "i", plain)
     with pytest.raises(ValueError):
         Fingerprinter(bins=100)

@@ -36,7 +36,7 @@ def test_unseen_texts_get_their_language(spark, filters):
 
 def test_false_positives_of_overfull_filters_are_taken_out(spark):
     crowded = fit_language_filters(frame(spark, corpus(1, 10, 200), LABELLED), slots=2**12)
-    foreign = pa.array([prose(random.Random(4), 3000, "q w x y z f g h j v c")])
+    foreign = pa.array([prose(random.Random(4), 3000, " ".join(map(chr, range(0x4E00, 0x5000))))])
     assert min(crowded.false_positive_rates) > 0.07 and np.max(list(crowded.shares(foreign))) < 0.02
 
 
@@ -45,7 +45,8 @@ def test_odd_rows_and_clashing_columns(spark, filters):
     told = identify_language(frame(spark, rows, "doc_id long, text string, score string"), filters).collect()
     by_text = {row.text: (row.lang_pred, row.score) for row in told}
     assert len(told) == len(rows) and by_text["ᚠᚢᚦ"] == (filters.languages[0], 0.0)
-    assert {text for text, result in by_text.items() if result == ("und", 0.0)} == {None, "", " \t\r\n ", "12345 !!! ???"}
+    undetermined = {text for text, result in by_text.items() if result == ("und", 0.0)}
+    assert undetermined == {None, "", " \t\r\n ", "12345 !!! ???"}
 
 
 def test_empty_tables(spark, filters):

@@ -71,7 +71,8 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     rng, similarity, matches = random.Random(3), Similarity(), []
     for _ in range(400):
         words = [str(rng.random()) for _ in range(104)]
-        one, other = map(similarity.signature, similarity.shingle_sets(pa.array([" ".join(words), " ".join(words[:89])])))
+        sets = similarity.shingle_sets(pa.array([" ".join(words), " ".join(words[:89])]))
+        one, other = map(similarity.signature, sets)
         matches.append((one == other).sum())
     assert sum(matches) / len(matches) == pytest.approx(0.85 * 64, abs=0.5)
     assert min(matches) > similarity.min_matches

@@ -58,12 +58,14 @@ def test_odd_and_long_texts_come_back(spark, model_file):
     rows = [*ODD_ROWS, (1, prose(random.Random(1), 100_000)), (2, "漢字ab" * 50_000), (3, "a▁b")]
     docs = frame(spark, [(*row, "old") for row in rows], "doc_id long, text string, ids string")
     decoded = decode_documents(encode_documents(docs, model_file), model_file).select("doc_id", "text", "lossless")
-    assert same_rows(decoded.collect(), [*((doc_id, text or "", True) for doc_id, text in rows[:-1]), (3, "a b", False)])
+    lossless = [(doc_id, text or "", True) for doc_id, text in rows[:-1]]
+    assert same_rows(decoded.collect(), [*lossless, (3, "a b", False)])
     assert encode_documents(frame(spark, []), model_file).collect() == []
 
 
 def test_odd_ids_decode_to_something_defined(spark, model_file, library):
     word, lone_byte = library.piece_to_id("▁word"), library.piece_to_id("<0xC3>")
-    cases = [(None, None), ([], ""), ([1, word, None, 2], "word"), ([word, -1, 10**6], "word ⁇  ⁇ "), ([lone_byte], "�")]
+    cases = [(None, None), ([], ""), ([1, word, None, 2], "word")]
+    cases += [([word, -1, 10**6], "word ⁇  ⁇ "), ([lone_byte], "�")]
     decoded = decode_documents(frame(spark, [(ids,) for ids, _ in cases], "ids array<int>"), model_file)
     assert same_rows(decoded.collect(), cases)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from sagwatch.llm.pii import estimate_reliabilities, find_personal_data, fit_span_classifier
-from tests.llm.texts import ODD_ROWS, frame, runs_python
+from tests.llm.texts import ODD_ROWS, frame, runs_python, with_extras
 
 
 def digits(value):
@@ -72,9 +72,9 @@ def test_the_classifier_adds_spans_and_leaves_harmless_text(spark, classifier):
 
 
 def test_very_long_runs_and_very_many_spans(spark, classifier):
-    texts = ["a" * 300_000 + " x@y.zz", "7" * 300_000, "1 " * 100_000, "a@" + "b." * 100_000 + "c", "é a@b.cc " * 20_000]
-    found = find_personal_data(frame(spark, enumerate(texts)), classifier).selectExpr("doc_id", "size(spans)", "redacted")
-    counts, redacted = zip(*(row[1:] for row in sorted(found.collect())))
+    runs = ["a" * 300_000 + " x@y.zz", "7" * 300_000, "1 " * 100_000, "a@" + "b." * 100_000 + "c"]
+    found = find_personal_data(frame(spark, enumerate([*runs, "é a@b.cc " * 20_000])), classifier)
+    _, counts, redacted = zip(*sorted(found.selectExpr("doc_id", "size(spans)", "redacted").collect()))
     assert counts == (1, 0, 0, 1, 20_000) and redacted[-1] == "é [EMAIL] " * 20_000
 
 
@@ -88,6 +88,5 @@ def test_reliabilities_are_recovered_without_labels():
 def test_an_empty_table_and_clashing_columns(spark):
     untrained = fit_span_classifier(frame(spark, []))
     assert find_personal_data(frame(spark, []), untrained).collect() == []
-    docs = frame(spark, [(1, "a@b.cc", "v", "b", "s")], "doc_id long, text string, value string, body string, spans string")
-    row = find_personal_data(docs, untrained).first()
-    assert (row.value, row.body, row.redacted) == ("v", "b", "[EMAIL]")
+    row = find_personal_data(with_extras(spark, [(1, "a@b.cc")], "value", "body", "spans"), untrained).first()
+    assert (row.value, row.body, row.redacted) == ("value", "body", "[EMAIL]")

@@ -17,7 +17,8 @@ from sagwatch.llm import queries, records
 from sagwatch.llm.byte_pairs import TextEncoder
 from tests.llm.texts import ODD_ROWS, frame, prose
 
-TRICKY = [*" \n\t\x1c\x85\xa0  　'sé1.漢😀", "  ", "'ll", " the", "<|endoftext|>"]
+TRICKY = [*" \n\t\x1c\x85\xa0'sé1.漢😀", *map(chr, (0x2003, 0x2029, 0x3000)), "  ", "'ll", " the", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=30).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,8 @@ def encoders(request):
 
 @pytest.fixture(scope="module")
 def dataset(spark, tmp_path_factory, tokenizer_file):
-    rng, folder, tokenizer = random.Random(2), tmp_path_factory.mktemp("records") / "a b", Tokenizer.from_file(tokenizer_file)
+    rng, tokenizer = random.Random(2), Tokenizer.from_file(tokenizer_file)
+    folder = tmp_path_factory.mktemp("records") / "a b"
     rows = [*ODD_ROWS, (5000, prose(rng, 60_000)), *((n * 37 % 101, prose(rng, 40)) for n in range(101))]
     docs = frame(spark, [(*row, "x") for row in rows], "doc_id long, text string, start string")
     records.write_token_records(docs, str(folder), tokenizer_file, file_bytes=4000)
@@ -50,7 +52,7 @@ def by_start(rows):
 
 
 @settings(max_examples=200)
-@given(st.lists(st.text(max_size=30) | st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1, max_size=6))
+@given(st.lists(st.text(max_size=30) | TRICKY_TEXTS, min_size=1, max_size=6))
 def test_any_text_gets_the_ids_of_the_library(encoders, texts):
     ours, library = encoders
     assert ours(pa.array(texts)).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
@@ -87,7 +89,7 @@ def test_wide_ids_unlisted_files_and_a_shortened_file(spark, tmp_path, tokenizer
     records.write_token_records(frame(spark, [(1, "a")]), str(tmp_path), tokenizer_file, end_id=70_000)
     (written,) = tmp_path.glob("*.records")
     (tmp_path / "left-by-a-lost-task.records").write_bytes(b"junk")
-    assert by_start(records.read_token_records(spark, str(tmp_path)).collect()) == [(1, 0, 2, struct.pack("<2I", 64, 70_000))]
+    assert records.read_token_records(spark, str(tmp_path)).collect() == [(1, 0, 2, struct.pack("<2I", 64, 70_000))]
     written.write_bytes(written.read_bytes()[:-1])
     with pytest.raises(PythonException, match="CorruptRecord"):
         records.read_token_records(spark, str(tmp_path)).collect()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from sagwatch.llm import repeats
 from sagwatch.llm.suffix_arrays import Shard, WindowIndex, common_prefixes, suffix_array
-from tests.llm.texts import ODD_ROWS, edited, frame, prose, same_rows
+from tests.llm.texts import ODD_ROWS, edited, frame, prose, same_rows, with_extras
 
 
 def brute_force(rows, width):
@@ -41,7 +41,8 @@ def corpus():
     passage, stub = prose(rng, 60), prose(rng, 20)[:40]
     texts = [prose(rng, rng.randint(1, 120), "é ü ba ko 漢 mi") for _ in range(50)]
     texts += [edited(rng, text, 1) for text in texts[:25]] + texts[:10]
-    texts += [f"{prose(rng, 9)} {passage[rng.randrange(99) : rng.randrange(150, 330)]} {prose(rng, 9)}" for _ in range(50)]
+    quotes = [passage[rng.randrange(99) : rng.randrange(150, 330)] for _ in range(50)]
+    texts += [f"{prose(rng, 9)} {quote} {prose(rng, 9)}" for quote in quotes]
     texts += [f"{prose(rng, 5, 'a b')}{stub}{prose(rng, 5, 'a b')}" for _ in range(60)]
     texts += ["a" * 49, "a" * 50, "a" * 51, "a" * 3000, "ab" * 900, "ba" * 30, "\x00" * 60, "\x00" * 55 + "z"]
     rng.shuffle(texts)
@@ -79,5 +80,5 @@ def test_popular_and_crowded_anchors_lose_nothing(spark, corpus, monkeypatch):
 
 def test_an_empty_table_and_clashing_columns(spark):
     assert removed_by_spark(spark, []) == []
-    docs = frame(spark, [(1, "é" * 25, 7, "x"), (2, "é" * 25 + "!", 7, "y")], "doc_id long, text string, shard int, bytes string")
+    docs = with_extras(spark, [(1, "é" * 25), (2, "é" * 25 + "!")], "shard", "bytes")
     assert same_rows(repeats.remove_repeats(docs).select("doc_id", "text").collect(), [(1, "é" * 25), (2, "!")])

@@ -46,13 +46,14 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
         return Counter({key: weight / norm for key, weight in weights.items()})
 
     words, landmarks = ["a", "banana", "bananas", "ßé漢", "aaaaaaa", "other"], ["banana", "aaa", "ßéx漢"]
-    expected = [[sum(w * features(b)[key] for key, w in features(a).items()) ** DEGREE for b in landmarks] for a in words]
-    assert next(Landmarks(pa.array(landmarks)).kernel(pa.array(words))) == pytest.approx(np.array(expected), abs=1e-6)
+    cosines = np.array([[sum(w * features(b)[k] for k, w in features(a).items()) for b in landmarks] for a in words])
+    assert next(Landmarks(pa.array(landmarks)).kernel(pa.array(words))) == pytest.approx(cosines**DEGREE, abs=1e-6)
 
 
 def test_plain_gapped_and_padded_insults_are_caught(spark, model):
     rng = random.Random(2)
-    hidden = [*INSULTS, "DIMWIT!!!", "d.i.m.w.i.t", "d i m w i t", "dim7wit", "blockxhead", "scounndrel", "ninqcompooop"]
+    hidden = [*INSULTS, "DIMWIT!!!", "d.i.m.w.i.t", "d i m w i t"]
+    hidden += ["dim7wit", "blockxhead", "scounndrel", "ninqcompooop"]
     assert min(scores(spark, model, [sentence(rng, insult) for insult in hidden])) >= 0.5
     assert max(scores(spark, model, [sentence(rng, word) for word in ("dim", "head", "round", *[""] * 100)])) < 0.5
 

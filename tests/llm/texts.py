@@ -23,6 +23,12 @@ def frame(spark, rows, schema="doc_id long, text string"):
     return spark.createDataFrame(list(rows), schema)
 
 
+def with_extras(spark, rows, *names):
+    """Documents with further text columns, each holding its own name."""
+    schema = ", ".join(["doc_id long, text string", *(f"{name} string" for name in names)])
+    return frame(spark, [(*row, *names) for row in rows], schema)
+
+
 def prose(rng: random.Random, words: int, syllables: str = "ba be ko lu mi na po ra se ti vo zu") -> str:
     parts = syllables.split()
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(words))
