@@ -24,7 +24,7 @@ def from_units(units: Column) -> Column:
 
 
 def summands(value: Column) -> dict[str, Column]:
-    """The two terms to sum for a value, for sums that are built in several steps: its ``units``, or it if ``absurd``."""
+    """For sums that are built in several steps, the two terms of a value: its ``units``, or itself if ``absurd``."""
     absurd = F.abs(value) >= _ABSURD_MM
     units = F.when(absurd, 0.0).otherwise(to_units(value)).cast("bigint").cast("decimal(38, 0)")
     return {"units": units, "absurd": F.when(absurd, value).otherwise(0.0)}
@@ -48,7 +48,7 @@ def exact_mean(value: Column) -> Column:
 
 
 def series_mean(value: Column) -> Column:
-    """A cheaper ``exact_mean`` for one point's readings, whose sum stays below the nine million mm that a double holds."""
+    """A cheaper ``exact_mean`` for one point's readings, exact while their sum stays below nine million mm."""
     return F.try_divide(F.sum(to_units(value)), F.count(value) * UNITS_PER_MM)
 
 

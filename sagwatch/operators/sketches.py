@@ -45,7 +45,11 @@ def feed_cardinality(lines: DataFrame, precision_bits: int = 15) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64(*READING_KEY), precision_bits).alias("keys"),
         )
         .groupBy("received_on")
-        .agg(F.sum("line_count").alias("line_count"), *(F.hll_union_agg(name).alias(name) for name in ("points", "keys")))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.hll_union_agg("points").alias("points"),
+            F.hll_union_agg("keys").alias("keys"),
+        )
     )
     keys_to_date = F.hll_union_agg("keys").over(Window.orderBy("received_on"))
     return days.select(

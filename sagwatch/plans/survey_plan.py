@@ -29,8 +29,9 @@ def plan_survey(
     in the elevations and values.
     """
     features = as_features(roads)
-    lengths = measured_parts(features.filter(is_main()), layout.zone).groupBy("road_id").agg(F.sum("length_m").alias("m"))
-    chosen = lengths.orderBy(F.desc("m"), "road_id").first()
+    main_parts = measured_parts(features.filter(is_main()), layout.zone)
+    lengths = main_parts.groupBy("road_id").agg(F.sum("length_m").alias("length_m"))
+    chosen = lengths.orderBy(F.desc("length_m"), "road_id").first()
     if chosen is None:
         raise NoMainRoadError(f"the layer has no road of class {', '.join(MAIN_CLASSES)}")
     blank = F.lit(None).cast("string")
@@ -46,4 +47,5 @@ def survey_features(features: DataFrame, out_dir: str, layout: Layout = Layout()
     points = staged(feature_layout(as_features(features), layout).withColumnRenamed("road_id", "feature_id"))
     sheets = points.withColumn("h_initial", F.lit(None).cast("string")).select("feature_id", *POINT_COLUMNS)
     publish(sheets, f"{out_dir}/points", "csv", for_spreadsheets=True)
-    return points.select("feature_id", "point_name", "part_count", "length_m", "part_no", "chainage", "x_coord", "y_coord")
+    place = ("part_no", "chainage", "x_coord", "y_coord")
+    return points.select("feature_id", "point_name", "part_count", "length_m", *place)

@@ -117,4 +117,5 @@ LOAD_GAUGE_READINGS = f"""
         FROM days ANTI JOIN settlement_observations USING (point_name, obs_date))
     SELECT {_COLUMNS}, CAST(NULL AS BIGINT) AS reading_id FROM settlement_observations
     UNION ALL
-    SELECT point_name, obs_date, NULL, {rounded_difference("gauged", "surveyed")}, gauged, NULL, reading_id FROM added"""
+    SELECT point_name, obs_date, NULL, {rounded_difference("gauged", "surveyed")}, gauged, NULL, reading_id
+    FROM added"""

@@ -49,11 +49,12 @@ def read_road_features(
         CASE geometry.type WHEN 'LineString' THEN concat('[', geometry.coordinates, ']')
                            WHEN 'MultiLineString' THEN geometry.coordinates END,
         'array<array<array<double>>>', map('mode', 'FAILFAST'))"""
+    vertices = "transform(line, xy -> struct(get(xy, 0) AS lon, get(xy, 1) AS lat))"
     schema = "properties map<string, string>, geometry struct<type: string, coordinates: string>"
     properties = F.col("properties")
     return spark.read.json(path, schema, mode="FAILFAST").select(
         properties[id_property].cast("bigint").alias("road_id"),
         properties["fclass"].alias("fclass"),
         properties["name"].alias("name"),
-        F.expr(f"transform({lines}, line -> transform(line, xy -> struct(get(xy, 0) AS lon, get(xy, 1) AS lat))) AS parts"),
+        F.expr(f"transform({lines}, line -> {vertices}) AS parts"),
     )

@@ -109,7 +109,8 @@ class Warehouse:
         reports = reports.withColumn("run", F.lit(run)) if run else checkpoint(reports)
         runs = [run] if run else reports.agg(F.collect_set("run")).first()[0]
         if new := [name for name in runs if not files.exists(self.spark, f"{folder}/run={name}")]:
-            reports.filter(F.col("run").isin(new)).write.partitionBy("run").json(folder, "append", ignoreNullFields=False)
+            writer = reports.filter(F.col("run").isin(new)).write.partitionBy("run")
+            writer.json(folder, "append", ignoreNullFields=False)
 
     def reports(self) -> DataFrame:
         """The whole history of quality reports."""

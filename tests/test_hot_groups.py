@@ -83,9 +83,9 @@ def test_components_of_a_long_chain_a_hub_and_small_pieces(kind):
     )
 
 
-@pytest.mark.parametrize("value", ["repeat('x', width)", "array(repeat('x', width))"])
+@pytest.mark.parametrize("value", ["repeat('x', {}) AS name", "array(repeat('x', {})) AS names"])
 def test_a_lookup_of_few_but_huge_rows_is_not_broadcast(spark, monkeypatch, value):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
-    narrow, wide = (spark.range(3).withColumn("width", F.lit(width)).selectExpr("id", f"{value} AS v") for width in (9, 9_000))
+    narrow, wide = (spark.range(3).selectExpr("id", value.format(width)) for width in (9, 9_000))
     assert joins.fits_broadcast(narrow) and not joins.fits_broadcast(wide)

@@ -117,9 +117,10 @@ def test_points_run_through_the_parts_of_a_road_and_skip_the_gap(spark, tmp_path
         {"type": "LineString", "coordinates": [[105, 2], [105, 2.001]]},
         {"type": "Point", "coordinates": [105, 3]},
     ]
-    features = ({"properties": {"osm_id": n, "fclass": "primary"}, "geometry": shape} for n, shape in enumerate(geometries))
+    features = ({"properties": {"osm_id": n, "fclass": "primary"}, "geometry": g} for n, g in enumerate(geometries))
     layer = read_road_features(spark, write_text(tmp_path / "layer", "\n".join(map(json.dumps, features))))
-    assert rows_of(survey_features(layer, f"{tmp_path}/all"), "feature_id", "chainage", "part_count", "part_no", "y_coord") == [
+    points = survey_features(layer, f"{tmp_path}/all")
+    assert rows_of(points, "feature_id", "chainage", "part_count", "part_no", "y_coord") == [
         (0, "K0+000", 2, 1, 0.0),
         (0, "K0+088", 2, 1, 0.0008),
         (0, "K0+176", 2, 2, 1.0),
