@@ -54,8 +54,9 @@ _IBAN_REMAINDER = """aggregate(
 class Finder:
     """One kind of candidate. ``needs`` is a cheap test of the text that any match implies.
 
-    A ``base`` kind is decided by its ``valid`` rule alone. The other fields are patterns for the labelers:
-    the usual ``shape``, gazetteer entries that are ``known`` or ``harmless``, and ``cues`` that come before.
+    A ``base`` kind is decided by its ``valid`` rule alone; for any other that rule is a vote, and null
+    abstains. The other fields are patterns for the labelers: the usual ``shape``, gazetteer entries that are
+    ``known`` or ``harmless``, and ``cues`` that come before.
     """
 
     kind: str
@@ -79,7 +80,7 @@ class Finder:
             return rf"(?iu)(?<!\pL){words}(?!\pL)"
 
         return {
-            "validity": f"if({self.valid}, 1, -1)" if self.valid else "0",
+            "validity": f"coalesce(2 * int({self.valid}) - 1, 0)" if self.valid else "0",
             "shape": vote("value", self.shape, None),
             "gazetteer": vote("value", self.known, self.harmless),
             "context": vote("before", word(self.cues), word(IMPERSONAL_CUES) + r"(?: no| number)?\W*$"),
@@ -152,8 +153,7 @@ FINDERS = (
     Finder(
         "account",
         r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){1,3}[0-9]{0,3}(?![0-9])",
-        shape=_CARD_SHAPE,
-        known=rf"(?=.{{15}}){_CARD_ISSUERS}",
+        valid=f"if(length(digits) >= 13, {_LUHN_SUM} % 10 = 0, NULL)",
         cues=_CARD_CUES,
     ),
     Finder(

@@ -35,11 +35,13 @@ REDACTIONS = {
     "Dear Maria Lopez, ship to 12 Elm Tree Road.": "Dear [NAME], ship to [ADDRESS].",
     "IBAN GB82 WEST 1234 5698 7654 32, SSN 123-45-6789": "IBAN [IBAN], SSN [NATIONAL_ID]",
     "born 01.02.1980, client 2001:db8:0:1::7": "born [BIRTH_DATE], client [IPV6]",
+    "my account 123456789 is empty": "my account [ACCOUNT] is empty",
     "1.2.3.4@host.example is both": "[EMAIL] is both",
 }
 HARMLESS = [
     "Released under the Apache License on 2020-01-31.",
     "See commit 0123456789abcdef0123456789abcdef01234567 and order 12345678.",
+    "A parcel numbered 4111111111111112 was lost.",
     "The rain fell on Green Hills for 12 days.",
 ]
 
