@@ -70,7 +70,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, shard_bytes: int = 2**20) -
     routes = anchors.applyInArrow(lambda announced: steps.route(announced), _ROUTES).groupBy("shard")
     passages = shards().cogroup(routes).applyInArrow(lambda key, rows, found: steps.send(key, rows, found), _PASSAGES)
     hosts = shards().cogroup(passages.groupBy("host"))
-    repeats = hosts.applyInArrow(lambda key, rows, guests: steps.judge(key, rows, guests), _REPEATS).groupBy("shard")
+    repeats = hosts.applyInArrow(lambda key, rows, guests: steps.merge(key, rows, guests), _REPEATS).groupBy("shard")
     trimmed = shards().cogroup(repeats).applyInArrow(_cut, _TRIMMED)
     return trimmed.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
@@ -124,10 +124,10 @@ class _Steps:
         away = pc.if_else(hosts[starts] != key[0].as_py(), content, None)
         return pa.table(passages | {"start": starts, "end": ends, "bytes": away}).filter(owners == least[codes])
 
-    def judge(self, key: tuple, rows: pa.Table, passages: pa.Table) -> pa.Table:
+    def merge(self, key: tuple, rows: pa.Table, passages: pa.Table) -> pa.Table:
         """The repeats in a host and in its guests. The passages without bytes are the host's own."""
         shard = _lay_out(rows)[1]
-        index, verdicts = WindowIndex(shard, self.width), []
+        index, reports = WindowIndex(shard, self.width), []
         own, guests = passages.filter(passages["bytes"].is_null()), passages.drop_null()
         if len(guests):
             senders, owners, starts, ends = (guests[name].to_numpy() for name in ("shard", "owner", "start", "end"))
@@ -138,15 +138,15 @@ class _Steps:
 
             # A later copy of a passage is a repeat as a whole; the earliest ones have the repeats found in it.
             later = owners > least[codes]
-            verdicts.append((senders[later], starts[later], ends[later]))
+            reports.append((senders[later], starts[later], ends[later]))
             found_starts, found_ends = guest_index.repeats()
             firsts = np.searchsorted(found_starts, lobby.starts)
             counts = np.diff(firsts, append=len(found_starts))[codes] * ~later
             found, shift = ranges(firsts[codes], counts), np.repeat(starts - lobby.starts[codes], counts)
-            verdicts.append((np.repeat(senders, counts), found_starts[found] + shift, found_ends[found] + shift))
+            reports.append((np.repeat(senders, counts), found_starts[found] + shift, found_ends[found] + shift))
         starts, ends = index.repeats()
-        verdicts.append((np.full(len(starts), key[0].as_py(), np.int32), starts, ends))
-        return pa.table([np.concatenate(column) for column in zip(*verdicts)], ["shard", "start", "end"])
+        reports.append((np.full(len(starts), key[0].as_py(), np.int32), starts, ends))
+        return pa.table([np.concatenate(column) for column in zip(*reports)], ["shard", "start", "end"])
 
     def _anchors(self, shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, length and anchor of each run of windows with one anchor."""
