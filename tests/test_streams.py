@@ -99,10 +99,10 @@ def test_point_risk(spark, awkward_dir, tmp_path, lines):
 def test_a_batch_for_one_point_reads_one_bucket_of_old_values(spark, tmp_path, monkeypatch):
     job = readings.PointRisk(spark, str(tmp_path))
     history = [line(n, f"P{n}", "2024-01-01", "50") for n in range(40)]
-    job.write_batch(job.transform(frame("observation_feed", history)), 0)
+    job.write_batch(frame("observation_feed", history), 0)
     old, scanned, read = set(job.values.read().inputFiles()), [], job.values.read
     monkeypatch.setattr(job.values, "read", lambda parts: scanned.extend(read(parts).inputFiles()) or read(parts))
-    job.write_batch(job.transform(frame("observation_feed", [line(99, "P0", "2024-01-01", "5")])), 1)
+    job.write_batch(frame("observation_feed", [line(99, "P0", "2024-01-01", "5")]), 1)
     assert len(old) == 8 and sum(path in old for path in scanned) == 1
     assert rows_of(job.result().groupBy("risk_level").count()) == [("high", 39), ("low", 1)]
 
