@@ -113,6 +113,7 @@ class Warehouse:
             writer.json(folder, "append", ignoreNullFields=False)
 
     def reports(self) -> DataFrame:
-        """The whole history of quality reports."""
-        history = self.spark.read.json(self.path("quality_reports"), f"{REPORT_SCHEMA}, dataset_name string")
-        return history.drop("dataset_name")
+        """The whole history of quality reports; empty before the first."""
+        folder = self.path("quality_reports")
+        folders = [folder] if files.exists(self.spark, folder) else []
+        return self.spark.read.json(folders, f"{REPORT_SCHEMA}, dataset_name string").drop("dataset_name")
