@@ -62,6 +62,9 @@ class Similarity:
         ]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "signature"])
 
+    def shingle_lists(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([shingles.view(np.int64) for shingles in self.shingle_sets(texts)], pa.list_(pa.int64()))
+
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes."""
         words = Words.of(texts)

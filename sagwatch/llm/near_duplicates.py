@@ -7,6 +7,7 @@ each link on the full sets. Pairs never become rows; only links that join two co
 
 A circle too large for a task is dealt into blocks twice, in two different ways, which is enough to connect a
 family of near copies of any size. Only members left outside its largest component then meet all other blocks.
+Where those are many, as with pages of one template, two that both have much text of their own need not meet.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -24,6 +25,14 @@ from sagwatch.sources.scratch import staged
 BLOCK_SHINGLES = 200_000
 _WEIGHT = "n_shingles + 250"
 
+# Up to this many blocks of strays, comparing them costs less than counting their shingles to rule pairs out.
+FEW_BLOCKS = 2
+
+# The bits of a member's kind. Members whose kinds share a bit need not meet: both are in their circle's largest
+# component, or both have too many shingles that no other member has. One with neither bit is a stray.
+_IN_CORE, _DISTINCTIVE = 1, 2
+_KINDS = 4
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``; other columns are left out.
@@ -88,9 +97,15 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     first_links = links(_dealt_twice(members))
     components = connected_components(first_links)
     crowded = members.filter("blocks > 1")
-    if crowded.isEmpty() or (more_links := links(_strays_against_all(crowded, components))).isEmpty():
+    if crowded.isEmpty():
         return components
-    return connected_components(first_links.unionByName(more_links))
+    sorted_out = staged(_with_block_counts(_with_cores(crowded, components)).filter("blocks[0] > 0"))
+    is_templated = F.col("blocks")[0] > FEW_BLOCKS
+    if not sorted_out.filter(is_templated).isEmpty():
+        refined = _with_block_counts(_with_distinctive(sorted_out.filter(is_templated), texts, similarity))
+        sorted_out = sorted_out.filter(~is_templated).unionByName(refined)
+    more_links = links(_across_kinds(sorted_out))
+    return components if more_links.isEmpty() else connected_components(first_links.unionByName(more_links))
 
 
 def _circles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,17 +141,41 @@ def _dealt_twice(members: DataFrame) -> DataFrame:
     return members.selectExpr("node", "node AS component", "coordinates", f"{seats} AS seats")
 
 
-def _strays_against_all(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Seat the members so that each one outside its circle's largest component meets every other."""
+def _with_cores(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each member's ``component`` and ``kind``."""
     members = staged(members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     parts = members.groupBy("circle", "component").count()
     cores = parts.groupBy("circle").agg(F.expr("max(struct(count, component)).component AS core"))
-    members = staged(salted_join(members, cores, ["circle"], "inner", "node"))
-    counts = members.groupBy("circle").agg(
-        F.expr(f"{_blocks('component != core')} AS strays"), F.expr(f"{_blocks('component = core')} AS cores")
-    )
-    own = "if(component = core, strays + pmod(hash(node), cores), pmod(hash(node), strays))"
-    others = "sequence(0, strays + if(component = core, 0, cores) - 1)"
-    return salted_join(members, counts.filter("strays > 0"), ["circle"], "inner", "node").selectExpr(
-        "node", "component", "coordinates", f"transform({others}, other -> {_seat(own, 'other')}) AS seats"
-    )
+    kind = F.expr(f"if(component = core, {_IN_CORE}, 0)")
+    return staged(salted_join(members, cores, ["circle"], "inner", "node").withColumn("kind", kind).drop("core"))
+
+
+def _with_distinctive(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Mark the members with too many shingles of their own, and drop those that can have no link at all.
+
+    Such shingles are in the union of every pair but not in its intersection, so a link has room for only so many.
+    Two members that each take more than half of their room cannot be linked.
+    """
+    shingles = text_function(members.sparkSession, similarity.shingle_lists, "array<long>")
+    held = texts.join(members, "node", "left_semi").select("node", F.explode_outer(shingles("text")).alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+    own = holders.filter("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
+    taken, room = similarity.percent * F.col("own"), (100 - similarity.percent) * (F.col("n_shingles") - F.col("own"))
+    kind = F.col("kind") + F.when(2 * taken > room, _DISTINCTIVE).otherwise(0)
+    counted = members.join(own, "node", "left").fillna(0, "own")
+    return staged(counted.filter(taken <= room).withColumn("kind", kind).drop("own"))
+
+
+def _with_block_counts(members: DataFrame) -> DataFrame:
+    """Set ``blocks`` to the number that the member's circle needs for each kind."""
+    counts = F.array(*(F.expr(_blocks(f"kind = {kind}")) for kind in range(_KINDS))).alias("blocks")
+    return salted_join(members.drop("blocks"), members.groupBy("circle").agg(counts), ["circle"], "inner", "node")
+
+
+def _across_kinds(members: DataFrame) -> DataFrame:
+    """Seat the members so that each meets every member of its circle whose kind shares no bit with its own."""
+    own = f"pmod(hash(node), blocks[kind]) * {_KINDS} + kind"
+    others = f"""flatten(transform(blocks, (n, its_kind) ->
+        if(n > 0 AND (kind & its_kind) = 0, sequence(its_kind, n * {_KINDS} - 1, {_KINDS}), array())))"""
+    seats = f"transform({others}, other -> {_seat(own, 'other')})"
+    return members.selectExpr("node", "component", "coordinates", f"{seats} AS seats")

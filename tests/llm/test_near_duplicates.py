@@ -50,6 +50,18 @@ def test_circles_cut_into_many_blocks_lose_no_link(spark, corpus, as_if_large, m
     assert same_rows(near_duplicate_groups(frame(spark, corpus)).collect(), brute_force(corpus))
 
 
+def test_pages_of_one_template_are_not_compared_each_with_each(spark, monkeypatch):
+    rng, seated, seat = random.Random(6), [], near_duplicates._across_kinds
+    template = prose(rng, 104)
+    pages = [f"{template} {' '.join(str(rng.random()) for _ in range(10))}" for _ in range(300)]
+    extended = [f"{page} {prose(rng, 10)}" for page in pages[:3]]
+    rows = list(enumerate([*pages, *extended, f"{template} {prose(rng, 30)}"]))
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 4000)
+    monkeypatch.setattr(near_duplicates, "_across_kinds", lambda members: seated.append(members) or seat(members))
+    assert same_rows(near_duplicate_groups(frame(spark, rows)).collect(), brute_force(rows))
+    assert seat(seated[0]).selectExpr("avg(size(seats))").first()[0] < 3
+
+
 def links_of(texts):
     sets = Similarity().shingle_sets(pa.array(texts))
     return list(Similarity().links([Member(i, i, list(range(64)), True, True, own) for i, own in enumerate(sets)]))
