@@ -24,6 +24,9 @@ from sagwatch.llm.logistic import fit_logistic, sigmoid
 from sagwatch.llm.string_kernel import WordMachine
 from sagwatch.sources.scratch import staged
 
+# A longer run without white space is read as several words, which bounds the kernel's memory.
+LONGEST_WORD = 64
+
 # How many of a text's highest margins its score sees.
 TOP_MARGINS = 3
 
@@ -52,7 +55,7 @@ class ToxicityModel:
     score_weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts).letters_only()
+        words = _words(texts)
         if self.machine is None:
             return pa.array(np.zeros(len(texts)))
         scores = sigmoid(_evidence(words, self._memo(words.distinct).to_numpy()) @ self.score_weights)
@@ -107,7 +110,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_sample(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
     """Fit the model to labelled texts in memory."""
     split = pc.split_pattern_regex(texts.cast(pa.string()), _SENTENCE_END)
-    sentences = Words.of(split.flatten()).letters_only()
+    sentences = _words(split.flatten())
     whole = sentences._replace(offsets=sentences.offsets[split.offsets.to_numpy()])
     in_toxic, in_clean = (_texts_with_each_word(whole, among) for among in (toxic, ~toxic))
     if not in_toxic.any():
@@ -166,6 +169,13 @@ def _readable() -> Column:
     return F.regexp_replace(whole_text(), _SPACE_BETWEEN_LETTERS, "")
 
 
+def _words(texts: pa.Array) -> Words:
+    words = Words.of(texts)
+    if pc.any(pc.greater(pc.binary_length(words.distinct), LONGEST_WORD)).as_py():
+        words = Words.of(pc.replace_substring_regex(texts, rf"([^\t-\r ]{{{LONGEST_WORD}}})", r"\1 "))
+    return words.letters_only()
+
+
 def _texts_with_each_word(words: Words, among: np.ndarray) -> np.ndarray:
     text = words.text_of_each()
     pairs = np.sort((text << 32 | words.codes)[among[text]])

@@ -60,8 +60,9 @@ def test_plain_gapped_and_padded_insults_are_caught(spark, model):
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
     long = prose(random.Random(3), 200_000)
-    clean, toxic = scores(spark, model, [long, f"{long} scoundrel"])
-    assert clean < 0.5 <= toxic
+    for text in (long, long.replace(" ", "")):
+        clean, toxic = scores(spark, model, [text, f"{text} scoundrel"])
+        assert clean < 0.5 <= toxic
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
