@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from sagwatch.operators.joins import lookup_join, salted_join
 from sagwatch.sources.scratch import checkpoint
 
+# How many edges one task contracts in memory before any shuffle.
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge ``(node, other)`` joins to another.
@@ -21,8 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     while not passes or not edges.isEmpty():
+        local = _local_roots(_by_node(edges))
         # A node has at most one root per task.
-        roots = checkpoint(_local_roots(edges).groupBy("node").agg(F.sort_array(F.collect_set("other")).alias("roots")))
+        roots = checkpoint(local.groupBy("node").agg(F.sort_array(F.collect_set("other")).alias("roots")))
         passes.append(roots.selectExpr("node", "roots[0] AS component"))
         edges = roots.selectExpr("roots[0] AS node", "explode(slice(roots, 2, size(roots))) AS other")
 
@@ -33,6 +37,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def as_stars(edges: DataFrame) -> DataFrame:
+    """Stored edges with each task's share contracted to stars: the same components, found in fewer passes."""
+    return _local_roots(edges.select("node", "other").coalesce(edges.count() // EDGES_PER_TASK + 1))
+
+
 def with_component_totals(rows: DataFrame, edges: DataFrame, totals: Sequence[Column], spread_by: str) -> DataFrame:
     """Give each row the ``totals``, aggregated over all rows whose ``node`` is connected to its own."""
     labelled = lookup_join(rows, connected_components(edges), ["node"], "left", spread_by)
@@ -60,7 +69,10 @@ def _local_roots(edges: DataFrame) -> DataFrame:
             ends = ends[ends[:, 0] != ends[:, 1]]
         yield pd.DataFrame({"node": nodes[by_hash], "other": nodes[by_hash[root]]})
 
+    return edges.mapInPandas(merge, edges.schema)
+
+
+def _by_node(edges: DataFrame) -> DataFrame:
     both_ways = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
-    links = edges.filter("node != other").selectExpr(both_ways).distinct()
     # Rebalancing keeps a node's edges together, unless it is a hub with too many for one task.
-    return links.hint("rebalance", "node").mapInPandas(merge, links.schema)
+    return edges.filter("node != other").selectExpr(both_ways).distinct().hint("rebalance", "node")

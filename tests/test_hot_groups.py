@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sagwatch.operators import joins, ordering
-from sagwatch.operators.components import connected_components
+from sagwatch.operators.components import as_stars, connected_components
 from tests.compare import plan_of
 from tests.tables import frame, rows_of
 
@@ -89,3 +89,10 @@ def test_a_lookup_of_few_but_huge_rows_is_not_broadcast(spark, monkeypatch, valu
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     narrow, wide = (spark.range(3).selectExpr("id", value.format(width)) for width in (9, 9_000))
     assert joins.fits_broadcast(narrow) and not joins.fits_broadcast(wide)
+
+
+def test_contracting_edges_first_keeps_the_components(spark, monkeypatch):
+    monkeypatch.setattr("sagwatch.operators.components.EDGES_PER_TASK", 100)
+    chains = spark.range(0, 300, 1, 8).selectExpr("id AS node", "id + 2 AS other")
+    found = connected_components(as_stars(chains)).groupBy("component").agg(F.min("node"), F.count("*"))
+    assert rows_of(found.drop("component")) == [(0, 151), (1, 151)]
