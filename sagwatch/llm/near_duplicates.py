@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sagwatch.llm.batches import text_function
 from sagwatch.llm.corpus import free_name, row_key, screened, whole_text
 from sagwatch.llm.minhash import Similarity
-from sagwatch.operators.components import connected_components
+from sagwatch.operators.components import as_stars, connected_components
 from sagwatch.operators.joins import salted_join
 from sagwatch.session import shuffle_partitions
 from sagwatch.sources.scratch import staged
@@ -95,7 +95,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     sizes = members.groupBy("circle").agg(F.count("*").alias("members"), F.expr(f"{_blocks('true')} AS blocks"))
     members = staged(salted_join(members, sizes.filter("members > 1"), ["circle"], "inner", "node"))
     first_links = links(_dealt_twice(members))
-    components = connected_components(first_links)
+    components = connected_components(as_stars(first_links))
     crowded = members.filter("blocks > 1")
     if crowded.isEmpty():
         return components
@@ -105,7 +105,7 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         refined = _with_block_counts(_with_distinctive(sorted_out.filter(is_templated), texts, similarity))
         sorted_out = sorted_out.filter(~is_templated).unionByName(refined)
     more_links = links(_across_kinds(sorted_out))
-    return components if more_links.isEmpty() else connected_components(first_links.unionByName(more_links))
+    return components if more_links.isEmpty() else connected_components(as_stars(first_links.union(more_links)))
 
 
 def _circles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
