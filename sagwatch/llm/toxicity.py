@@ -6,8 +6,10 @@ word of a toxic sentence, its witness, on the other. A text's score is a logisti
 margins and its length, so an insult counts wherever in a long text it stands.
 """
 
+import pickle
 import random
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -22,6 +24,7 @@ from sagwatch.llm.batches import WordMemo, Words, run_starts, run_sums, text_fun
 from sagwatch.llm.corpus import whole_text
 from sagwatch.llm.logistic import fit_logistic, sigmoid
 from sagwatch.llm.string_kernel import WordMachine
+from sagwatch.session import expose_package
 from sagwatch.sources.scratch import staged
 
 # A longer run without white space is read as several words, which bounds the kernel's memory.
@@ -94,8 +97,20 @@ def fit_toxicity(
         chosen += [{"hash": row.hash, "toxic": toxic} for row, total in zip(rows, totals) if total <= sample_bytes]
     wanted = pa.Table.from_pylist(chosen, pa.schema({"hash": pa.int64(), "toxic": pa.int32()}))
     sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(wanted)), "hash").dropDuplicates(["hash"])
-    sample = sample.select("hash", "toxic", _readable().alias("text")).toArrow().sort_by("hash")
-    return fit_sample(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, landmarks, cost)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrived := list(batches):
+            rows = pa.concat_batches(arrived).sort_by("hash")
+            arrived.clear()
+            model = fit_sample(rows["text"], rows["toxic"].to_numpy() == 1, landmarks, cost)
+            pa.default_memory_pool().release_unused()
+            yield pa.record_batch([[pickle.dumps(model)]], ["model"])
+
+    # One task fits the bounded sample, and only the small model comes back.
+    expose_package(docs.sparkSession)
+    gathered = sample.select("hash", "toxic", _readable().alias("text")).repartition(1)
+    fitted = gathered.mapInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else ToxicityModel(None, _PLAIN_SCORE)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
