@@ -98,9 +98,6 @@ class Words(NamedTuple):
         letters = pc.replace_substring_regex(pc.utf8_lower(self.distinct), r"[^\pL\pM]+", "").dictionary_encode()
         return Words(letters.dictionary, letters.indices.to_numpy()[self.codes], self.offsets)._without_empty()
 
-    def text_of_each(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
-
     def _without_empty(self) -> "Words":
         empty = np.flatnonzero(self.codes == pc.index(self.distinct, "").as_py())
         return Words(self.distinct, np.delete(self.codes, empty), self.offsets - np.searchsorted(empty, self.offsets))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sagwatch.llm.batches import WordMemo, Words, run_starts, run_sums, text_function
+from sagwatch.llm.batches import WordMemo, Words, run_sums, text_function
 from sagwatch.llm.corpus import whole_text
 from sagwatch.llm.logistic import fit_logistic, sigmoid
 from sagwatch.llm.string_kernel import WordMachine
@@ -100,7 +100,7 @@ def fit_toxicity(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if arrived := list(batches):
-            rows = pa.concat_batches(arrived).sort_by("hash")
+            rows = pa.concat_batches(arrived)
             arrived.clear()
             model = fit_sample(rows["text"], rows["toxic"].to_numpy() == 1, landmarks, cost)
             pa.default_memory_pool().release_unused()
@@ -108,7 +108,7 @@ def fit_toxicity(
 
     # One task fits the bounded sample, and only the small model comes back.
     expose_package(docs.sparkSession)
-    gathered = sample.select("hash", "toxic", _readable().alias("text")).repartition(1)
+    gathered = sample.select("hash", "toxic", _readable().alias("text")).repartition(1).sortWithinPartitions("hash")
     fitted = gathered.mapInArrow(fit, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else ToxicityModel(None, _PLAIN_SCORE)
 
@@ -124,9 +124,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def fit_sample(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
     """Fit the model to labelled texts in memory."""
-    split = pc.split_pattern_regex(texts.cast(pa.string()), _SENTENCE_END)
-    sentences = _words(split.flatten())
-    whole = sentences._replace(offsets=sentences.offsets[split.offsets.to_numpy()])
+    sentences, first_sentences = _sentences(texts)
+    pa.default_memory_pool().release_unused()
+    whole = sentences._replace(offsets=sentences.offsets[first_sentences])
     in_toxic, in_clean = (_texts_with_each_word(whole, among) for among in (toxic, ~toxic))
     if not in_toxic.any():
         return ToxicityModel(None, _PLAIN_SCORE)
@@ -136,7 +136,7 @@ def fit_sample(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float)
     cues = np.unique(whole.codes[_highest(whole, telling, toxic)])
     cues = np.union1d(cues, np.flatnonzero(telling > max(np.median(telling[cues]), _BY_CHANCE)))
     has_cue = run_sums(np.isin(whole.codes, cues), sentences.offsets) > 0
-    toxic_sentences = has_cue & np.repeat(toxic, np.diff(split.offsets.to_numpy()))
+    toxic_sentences = has_cue & np.repeat(toxic, np.diff(first_sentences))
     witnesses = whole.codes[_highest(sentences, telling, toxic_sentences)]
 
     machine = _fit_machine(whole.distinct, witnesses, in_clean, landmarks, cost)
@@ -191,18 +191,23 @@ def _words(texts: pa.Array) -> Words:
     return words.letters_only()
 
 
+def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of each sentence, and each text's first sentence."""
+    split = pc.split_pattern_regex(texts.cast(pa.string()), _SENTENCE_END)
+    return _words(split.flatten()), split.offsets.to_numpy()
+
+
 def _texts_with_each_word(words: Words, among: np.ndarray) -> np.ndarray:
-    text = words.text_of_each()
-    pairs = np.sort((text << 32 | words.codes)[among[text]])
-    return np.bincount(pairs[run_starts(pairs)] & 0xFFFFFFFF, minlength=len(words.distinct))
+    counts = np.zeros(len(words.distinct), np.int64)
+    for start, end in zip(words.offsets[:-1][among], words.offsets[1:][among]):
+        counts[np.unique(words.codes[start:end])] += 1
+    return counts
 
 
 def _highest(words: Words, values: np.ndarray, among: np.ndarray) -> np.ndarray:
     """The place of the word with the highest value in each of the texts flagged in ``among``."""
-    text = words.text_of_each()
-    places = np.flatnonzero(among[text])
-    places = places[np.lexsort([-values[words.codes[places]], text[places]])]
-    return places[run_starts(text[places])]
+    spans = zip(words.offsets[:-1][among], words.offsets[1:][among])
+    return np.array([start + values[words.codes[start:end]].argmax() for start, end in spans if start < end], np.int64)
 
 
 def _evidence(words: Words, margins: np.ndarray) -> np.ndarray:
