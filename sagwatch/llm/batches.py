@@ -25,11 +25,25 @@ def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], ret
     shared = spark.sparkContext.broadcast(work)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[part]) for part in slices(texts)])
+        results = []
+        for part in slices(texts):
+            results.append(shared.value(texts[part]))
+            release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, returns)
 
 
+def release_memory() -> None:
+    """Hand back to the system what Arrow and NumPy have freed.
+
+    Each has its own allocator, and Spark reuses its Python workers, so a worker would otherwise carry the
+    peaks of both into every later stage.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut the texts into consecutive runs of similar size, about ``SLICE_BYTES`` at most."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

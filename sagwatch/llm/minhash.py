@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from sagwatch.llm.batches import Words, lists_of, mixed, run_starts, slices
+from sagwatch.llm.batches import Words, lists_of, mixed, release_memory, run_starts, slices
 
 _SHINGLES_AT_ONCE = 2048
 _LINKS_PER_BATCH = 50_000
@@ -98,6 +98,7 @@ class Similarity:
         links = (link for block in blocks for link in self.links(block))
         while some := list(islice(links, _LINKS_PER_BATCH)):
             yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "other"])
+        release_memory()
 
     def links(self, members: Sequence[Member]) -> Iterator[tuple[int, int]]:
         """Enough confirmed links to connect all that is connected among the members: fewer than there are members.

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sagwatch.llm.batches import WordMemo, Words, run_sums, text_function
+from sagwatch.llm.batches import WordMemo, Words, release_memory, run_sums, text_function
 from sagwatch.llm.corpus import whole_text
 from sagwatch.llm.logistic import fit_logistic, sigmoid
 from sagwatch.llm.string_kernel import WordMachine
@@ -103,7 +103,7 @@ def fit_toxicity(
             rows = pa.concat_batches(arrived)
             arrived.clear()
             model = fit_sample(rows["text"], rows["toxic"].to_numpy() == 1, landmarks, cost)
-            pa.default_memory_pool().release_unused()
+            release_memory()
             yield pa.record_batch([[pickle.dumps(model)]], ["model"])
 
     # One task fits the bounded sample, and only the small model comes back.
@@ -125,7 +125,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_sample(texts: pa.Array, toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
     """Fit the model to labelled texts in memory."""
     sentences, first_sentences = _sentences(texts)
-    pa.default_memory_pool().release_unused()
+    release_memory()
     whole = sentences._replace(offsets=sentences.offsets[first_sentences])
     in_toxic, in_clean = (_texts_with_each_word(whole, among) for among in (toxic, ~toxic))
     if not in_toxic.any():
