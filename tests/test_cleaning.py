@@ -71,6 +71,7 @@ def test_report_of_a_point_feed():
     assert reports.cleaning_report(lines, POINT_FEED, "points.csv", LOADED_AT).first().asDict(recursive=True) == {
         "dataset": "survey_points",
         "generated_at": "2023-12-01T08:00:00",
+        "report_date": dt.date(2023, 12, 1),
         "input_path": "points.csv",
         "primary_key": ["point_name"],
         "metrics": dict(total_rows=2, duplicate_rows=0, missing_cells=2, missing_rate=2 / 12, duplicate_rate=0.0),
