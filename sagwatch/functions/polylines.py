@@ -82,6 +82,20 @@ def total(lengths: Column) -> Column:
     return F.aggregate(F.sort_array(lengths), F.lit(0.0), lambda so_far, length: so_far + length)
 
 
+def lengths_before(lengths: Column) -> Column:
+    """For each of the lengths, the sum of those before it.
+
+    Appending to an array copies it, so each sum instead doubles its reach in a logarithmic number of steps.
+    """
+
+    def doubled(sums: Column, step: Column) -> Column:
+        reach = F.pow(2, step).cast("int")
+        return F.transform(sums, lambda own, place: F.when(place < reach, own).otherwise(own + sums[place - reach]))
+
+    previous = F.slice(F.array_prepend(lengths, 0.0), 1, F.size(lengths))
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(lengths) + 1).cast("int")), previous, doubled)
+
+
 def path_length(path: Column) -> Column:
     """0.0 for a single vertex and null for none."""
     return F.when(F.size(path) > 0, total(segment_lengths(path)))

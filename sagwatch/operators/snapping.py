@@ -1,6 +1,6 @@
 """Tying survey points to the roads beside them, in the plane of one UTM zone."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sagwatch.functions import geodesy, polylines
@@ -116,15 +116,20 @@ def _projected_sites(points: DataFrame, zone: int) -> DataFrame:
 
 def _distinct_segments(roads: DataFrame, zone: int) -> DataFrame:
     """Every segment with the length of road before it, ``start_m``. Of identical ones only the first can win."""
-    before = Window.partitionBy("road_id").orderBy("segment_no").rowsBetween(Window.unboundedPreceding, -1)
-    length = _norm("dx", "dy")
+
+    def finite_length(segment: Column) -> Column:
+        """Null a quarter turn from the meridian, where the projection is infinite."""
+        length = F.sqrt(segment["dx"] * segment["dx"] + segment["dy"] * segment["dy"])
+        return F.when(length < float("inf"), length)
+
+    lengths = F.transform("segment", lambda segment: F.coalesce(finite_length(segment), F.lit(0.0)))
     return (
         measure(roads, zone)
-        .select("road_id", F.posexplode(polylines.segments(F.col("metres"))).alias("segment_no", "segment"))
-        .select("road_id", "segment_no", "segment.*")
-        # The projection is infinite a quarter turn from its meridian.
-        .filter(length < float("inf"))
-        .withColumn("start_m", F.coalesce(F.sum(length).over(before), F.lit(0.0)))
+        .select("road_id", polylines.segments(F.col("metres")).alias("segment"))
+        .withColumn("start_m", polylines.lengths_before(lengths))
+        .select("road_id", F.posexplode(F.arrays_zip("segment", "start_m")).alias("segment_no", "placed"))
+        .filter(finite_length(F.col("placed.segment")).isNotNull())
+        .select("road_id", "segment_no", "placed.start_m", "placed.segment.*")
         .groupBy(_GEOMETRY)
         .agg(F.min(F.struct("road_id", "segment_no", "start_m")).alias("first"))
         .select(*_GEOMETRY, "first.*")

@@ -1,5 +1,7 @@
 """Distances and the projection against published values."""
 
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +53,10 @@ def test_there_are_sixty_zones():
 def test_places_along_a_road(reader, expected):
     labels = frame("label string", [(label,) for label in expected])
     assert dict(labels.select("label", reader(F.col("label"))).collect()) == expected
+
+
+def test_lengths_before_each_segment_of_short_and_long_lines():
+    lines = [([float(place % 7) for place in range(1, count + 1)],) for count in (*range(10), 16, 17, 20_000)]
+    summed = frame("lengths array<double>", lines).select("lengths", polylines.lengths_before(F.col("lengths")))
+    for lengths, before in summed.collect():
+        assert before == list(accumulate(lengths, initial=0.0))[:-1]
