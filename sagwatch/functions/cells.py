@@ -1,6 +1,7 @@
 """Reading hand-typed text cells. Text that cannot be read becomes null and never fails a job.
 
-Every function takes the exact name of a column, as a CSV header spells it.
+Every function takes the exact name of a column, as a CSV header spells it. The patterns below define what
+is read. A cell for which a few byte comparisons prove that the pattern would change nothing skips it.
 """
 
 from pyspark.sql import Column
@@ -33,24 +34,32 @@ def is_missing(name: str) -> Column:
 
 def read_text(name: str) -> Column:
     """The cell as typed, or null if it is missing."""
-    return F.expr(_unless_missing(name))
+    return F.expr(_unless_missing(name, _as_text(name)))
 
 
 def read_name(name: str) -> Column:
     """The cell without outer Unicode white space, or null if nothing is left. Leading zeros and case stay."""
-    return F.expr(_captured(_unless_missing(name), _NAME_CELL))
+    text = _as_text(name)
+    unpadded = f"{text} BETWEEN '!' AND '~' AND right({text}, 1) BETWEEN '!' AND '~'"
+    return F.expr(_unless_missing(name, _captured(text, _NAME_CELL, unless=unpadded)))
 
 
 def read_number(name: str) -> Column:
     """A finite decimal in ASCII digits. A plain cast would also accept ``1d``, ``0x1p3`` and ``inf``."""
-    number = f"try_cast({_captured(_as_text(name), _NUMBER_CELL)} AS double)"
+    text = _as_text(name)
+    hexadecimal = f"contains({text}, 'x') OR contains({text}, 'X')"
+    plain = f"{text} BETWEEN '+' AND ':' AND {_ends_in_digit(text)} AND NOT ({hexadecimal})"
+    number = f"try_cast({_captured(text, _NUMBER_CELL, unless=plain)} AS double)"
     # 1e999 overflows to infinity, which times zero is NaN.
     return F.expr(f"nanvl({number} + 0 * {number}, NULL)")
 
 
 def read_date(name: str) -> Column:
     """A real day of 1900 to 2099 as ``yyyy-M-d`` or ``yyyy/M/d``. A valid time of day is cut off."""
-    return F.expr(f"try_cast(replace({_captured(_as_text(name), _DATE_CELL)}, '/', '-') AS date)")
+    text = _as_text(name)
+    hyphens = f"substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'"
+    plain = f"octet_length({text}) = 10 AND startswith({text}, '20') AND {hyphens} AND {_ends_in_digit(text)}"
+    return F.expr(f"try_cast(replace({_captured(text, _DATE_CELL, unless=plain)}, '/', '-') AS date)")
 
 
 def whole_number(number: Column) -> Column:
@@ -62,11 +71,15 @@ def _as_text(name: str) -> str:
     return f"string({quoted(name)})"
 
 
-def _unless_missing(name: str) -> str:
+def _ends_in_digit(text: str) -> str:
+    return f"right({text}, 1) BETWEEN '0' AND '9'"
+
+
+def _unless_missing(name: str, value: str) -> str:
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return f"CASE WHEN {_as_text(name)} NOT IN ({markers}) THEN {_as_text(name)} END"
+    return f"CASE WHEN {_as_text(name)} NOT IN ({markers}) THEN {value} END"
 
 
-def _captured(text: str, pattern: str) -> str:
-    """The pattern's first group, or null without a match, where ``regexp_extract`` would give empty text."""
-    return f"get(regexp_extract_all({text}, r'{pattern}', 1), 0)"
+def _captured(text: str, pattern: str, unless: str) -> str:
+    """The pattern's first group, or null without a match. Where ``unless`` holds, the text as it is."""
+    return f"if({unless}, {text}, get(regexp_extract_all({text}, r'{pattern}', 1), 0))"

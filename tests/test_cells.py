@@ -57,3 +57,11 @@ def test_very_long_cells_are_read_whole():
     padding = " " * 200_000
     assert list(read_all(cells.read_name, [f"{padding}a{padding}b{padding}"]).values()) == [f"a{padding}b"]
     assert list(read_all(cells.read_number, [f"{padding}{'0' * 200_000}7{padding}"]).values()) == [7.0]
+
+
+def test_cells_that_only_look_plain_are_not_read_more_leniently():
+    numbers = dict.fromkeys(("0X1P3", "-0x.8p1", "1d1", "+-1", "1..2", ",5", "/2", "1\x002", "\x001", "1\x00", ".e5"))
+    dates = dict.fromkeys(("2024-01-1T", "2024-01- 1", "2024-1T-01", "2024-1 -01", "20T4-01-01", "2024-01-+1"))
+    names = {"~": "~", "~a~": "~a~", "a\x00": "a\x00", "a\x85": "a", f"a{chr(0xA0)}": "a", "a b": "a b"}
+    for reader, expected in ((cells.read_number, numbers), (cells.read_date, dates), (cells.read_name, names)):
+        assert read_all(reader, expected) == expected
