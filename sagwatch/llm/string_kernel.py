@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,8 @@ class Landmarks:
             cells = np.repeat(word * len(self.words), sizes) + self._landmark[postings]
             products = np.repeat(weight, sizes) * self._weight[postings]
             cosines = np.bincount(cells, products, len(some) * len(self.words))
-            yield cosines.reshape(len(some), -1).astype(np.float32) ** DEGREE
+            # Multiplying is many times faster than NumPy's general power.
+            yield reduce(np.multiply, [cosines.reshape(len(some), -1).astype(np.float32)] * DEGREE)
 
 
 @dataclass(frozen=True)
