@@ -67,7 +67,19 @@ def screened(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
     """Drop, without a shuffle, most rows whose 64-bit expression ``hashed`` has no equal in ``wanted``.
 
     No row that has one is dropped, and the bitmap that decides has a fixed size however much is wanted.
+    A broadcast row costs many times the word that it would hold, so each row stands for 64 words: it lists
+    those that are not zero, last first, and marks in ``_slots`` which they are.
     """
-    word, bit = f"shiftright({hashed}, 6) & {SCREEN_WORDS - 1}", f"shiftleft(1L, int({hashed} & 63))"
-    bitmap = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"_word = ({word}) AND (_bits & {bit}) != 0"), "left_semi")
+    word, bit = f"(shiftright({hashed}, 6) & {SCREEN_WORDS - 1})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = (
+        wanted.groupBy(F.expr(f"shiftright({word}, 6) AS _page"), F.expr(f"int({word} & 63) AS _slot"))
+        .agg(F.expr(f"bit_or({bit}) AS _bits"))
+        .groupBy("_page")
+        .agg(
+            F.expr("bit_or(shiftleft(1L, _slot)) AS _slots"),
+            F.expr("sort_array(collect_list(struct(_slot, _bits)), false)._bits AS _words"),
+        )
+    )
+    from_slot = f"shiftrightunsigned(_slots, int({word} & 63))"
+    is_set = f"({from_slot} & 1) = 1 AND (get(_words, bit_count({from_slot}) - 1) & {bit}) != 0"
+    return rows.join(F.broadcast(bitmap), F.expr(f"_page = shiftright({word}, 6) AND {is_set}"), "left_semi")

@@ -18,6 +18,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 SHINGLE_WORDS = 3
 
+# Windows are broadcast up to this size. Lists of short words take many times their text in a hash table.
+BROADCAST_WINDOW_BYTES = 8 * 2**20
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, substitutions: int = 0
@@ -38,8 +41,9 @@ def find_contamination(
     occurrences = _occurrences(screened(shingles, prefixes, "shingle"), prefixes, window_words)
     per_window = occurrences.groupBy("key", "window").agg(F.collect_set("start").alias("starts"))
     places = "flatten(transform(starts, start -> sequence(start, start + size(window) - 1))) AS places"
+    hits = per_window.selectExpr("key", "window", places)
     per_document = (
-        lookup_join(per_window.selectExpr("key", "window", places), windows, ["window"], "inner", "key")
+        lookup_join(hits, windows, ["window"], "inner", "key", BROADCAST_WINDOW_BYTES)
         .groupBy("key")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("places")))).alias("hit_words"),
@@ -110,7 +114,7 @@ def _occurrences(shingles: DataFrame, prefixes: DataFrame, window_words: int) ->
     )
     differences = "size(filter(window, (word, i) -> NOT word <=> get(nearby, start - first + i)))"
     return (
-        lookup_join(probes, prefixes, ["shingle"], "inner", "key")
+        lookup_join(probes, prefixes, ["shingle"], "inner", "key", BROADCAST_WINDOW_BYTES)
         .withColumn("start", F.col("place") - F.col("offset"))
         .filter("size(window) <= n_words AND start BETWEEN 0 AND n_words - size(window)")
         .filter(f"{differences} <= slack")

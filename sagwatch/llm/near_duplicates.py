@@ -83,6 +83,8 @@ def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     wanted = staged(nodes.select("node", "key", "n_shingles").join(circles, "node", "left_semi"))
     texts = screened(docs.select(row_key().alias("key"), whole_text().alias("text")), wanted, "xxhash64(key)")
     texts = staged(texts.dropDuplicates(["key"]).join(wanted, "key").select("node", "text"))
+    # Near copies compress so well that Spark, which judges by the size of the files, could broadcast them all.
+    texts = texts.hint("merge")
 
     def links(placed: DataFrame) -> DataFrame:
         members = placed.join(texts, "node").selectExpr("*", "inline(seats)")
