@@ -18,6 +18,10 @@ from sagwatch.schemas import READING_KEY
 ARCHIVED = "archived"
 INCOMPLETE = "incomplete"
 
+# How long a sliding window lasts, and how often one starts.
+WINDOW_DAYS = 30
+SLIDE_DAYS = 5
+
 _COMPLETE = "point_name IS NOT NULL AND measured_at IS NOT NULL AND cumulative_settlement IS NOT NULL"
 
 # As a struct these fields order messages by time, with the id deciding a tie, and carry the value along.
@@ -84,15 +88,31 @@ def first_crossings(messages: DataFrame, rule: RiskRule = RiskRule()) -> DataFra
     )
 
 
-def sliding_rise(
-    messages: DataFrame, window_days: int = 30, slide_days: int = 5, watch_rate: float = WATCH_RATE_MM
-) -> DataFrame:
-    """The rise from the first to the last message of each sliding window that has at least two."""
+def message_panes(messages: DataFrame, pane_days: int = SLIDE_DAYS) -> DataFrame:
+    """Each gauge's number of messages and its first and last value in every ``pane_days`` days from 1970-01-01."""
     first, last = (end(F.struct(*_IN_TIME_ORDER))["cumulative_settlement"] for end in (F.min, F.max))
+    day = F.to_date("measured_at")
     return (
         messages.filter(_COMPLETE)
-        .groupBy("point_name", F.window("measured_at", f"{window_days} days", f"{slide_days} days"))
-        .agg(F.count("*").alias("message_count"), mm.round_mm(mm.exact_difference(last, first)).alias("rise_mm"))
+        .groupBy("point_name", F.date_sub(day, F.pmod(F.unix_date(day), F.lit(pane_days))).alias("pane_start"))
+        .agg(F.count("*").alias("message_count"), first.alias("first_mm"), last.alias("last_mm"))
+    )
+
+
+def sliding_rise(
+    panes: DataFrame, window_days: int = WINDOW_DAYS, slide_days: int = SLIDE_DAYS, watch_rate: float = WATCH_RATE_MM
+) -> DataFrame:
+    """The rise from the first to the last message of each sliding window that has at least two.
+
+    Windows are joined from stored ``message_panes``, whose days must divide both ``window_days`` and ``slide_days``.
+    So no message is copied for each of its windows, and the copies of a pane are combined without a sort.
+    """
+    first, last = F.min_by("first_mm", "pane_start"), F.max_by("last_mm", "pane_start")
+    window = F.window(F.col("pane_start").cast("timestamp_ntz"), f"{window_days} days", f"{slide_days} days")
+    rise = mm.round_mm(mm.exact_difference(last, first))
+    return (
+        panes.groupBy("point_name", window)
+        .agg(F.sum("message_count").alias("message_count"), rise.alias("rise_mm"))
         .filter("message_count >= 2")
         .select("point_name", F.to_date("window.start").alias("window_start"), "message_count", "rise_mm")
         .withColumn("watch", F.col("rise_mm") >= watch_rate)

@@ -1,5 +1,6 @@
 """The streams must reach the batch result however their input is cut up, stopped and replayed."""
 
+import datetime as dt
 import json
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from sagwatch.sources.warehouse import Warehouse
 from sagwatch.streaming import gauges, readings
 from sagwatch.streaming.job import stream_files
 from tests.compare import assert_same_rows
-from tests.tables import READING_HEADER, day, frame, line, points, rows_of, run_sql, write_text, written_lines
+from tests.tables import READING_HEADER, day, frame, line, points, rows_of, run_sql, write_tables, write_text, written_lines
 
 BATCHES = 3
 
@@ -137,6 +138,22 @@ def test_aggregates_of_the_message_log(spark, awkward_dir, tmp_path, messages, j
     assert_same_rows(result, run_sql(awkward_dir, statement))
 
 
+def test_a_message_is_aggregated_once_and_revises_all_its_windows(spark, tmp_path):
+    def messages(offsets):
+        noons = {offset: dt.datetime.combine(day(offset), dt.time(12)) for offset in offsets}
+        return [(offset, "A", noon, noon, offset % 17 * 1.5) for offset, noon in noons.items()]
+
+    job, arrived = gauges.SlidingRise(spark, f"{tmp_path}/job"), []
+    for batch in (messages([-20_000, -19_999, *range(0, 200, 2)]), messages([91])):
+        arrived += batch
+        frame("sensor_readings", batch).write.parquet(f"{tmp_path}/inbox", "append")
+        query = job.start(stream_files(spark, f"{tmp_path}/inbox", job.input_schema))
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    expected = run_sql(write_tables(tmp_path, sensor_readings=arrived), streams_sql.STREAM_SLIDING_RATE)
+    assert_same_rows(job.result().toArrow(), expected)
+
+
 def test_a_failing_log_stops_the_stream_that_it_feeds(spark, tmp_path):
     write_text(tmp_path / "gateway" / "broken.parquet", "made up for the test, and not Parquet")
     with pytest.raises(StreamingQueryException):
