@@ -81,6 +81,13 @@ def written_lines(folder: str) -> list[str]:
     return [text for part in sorted(Path(folder).rglob("part-*")) for text in part.read_text("utf-8").splitlines()]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(False).head().totalShuffleWrite()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
