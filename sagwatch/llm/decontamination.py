@@ -13,8 +13,9 @@ from sagwatch.llm.corpus import ascii_lower, row_key, screened, with_findings
 from sagwatch.operators.joins import lookup_join
 from sagwatch.sources.scratch import staged
 
-# After A-Z are lower-cased, a word is a run of a-z, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything beyond ASCII. The other characters are listed one by one:
+# Java looks those up in a table, but tests ranges in turn, which is several times slower.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 SHINGLE_WORDS = 3
 
@@ -55,7 +56,8 @@ def find_contamination(
         lists = {name: F.coalesce(found[name], F.array()) for name in ("hit_words", "item_ids")}
         return {**lists, "contaminated": found.isNotNull()}
 
-    return with_findings(docs.withColumn("n_words", F.size(_words()).cast("long")), row_key(), per_document, results)
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    return with_findings(docs.withColumn("n_words", n_words), row_key(), per_document, results)
 
 
 def _words() -> Column:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from sagwatch.llm.decontamination import find_contamination
+from sagwatch.llm.decontamination import WORD, find_contamination
 from tests.llm.texts import ODD_ROWS, edited, frame, prose, runs_python, same_rows, with_extras
 
 ITEMS = "item_id long, text string"
@@ -60,3 +60,11 @@ def test_empty_tables_and_clashing_columns(spark):
     found = find_contamination(with_extras(spark, [(1, "a b")], "words", "_key", "n_words"), frame(spark, [], ITEMS))
     assert same_rows(found.collect(), [(1, "a b", "words", "_key", 2, [], [], False)])
     assert find_contamination(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).collect() == []
+
+
+def test_words_end_at_the_same_characters_without_a_slow_range(spark):
+    assert "-" not in WORD
+    rows = [(code, f"Ab{chr(code)}cD") for code in (*range(0x180), 0x212A, 0x3000, 0x1F600)]
+    items = [(1, "ab cd"), (2, "abkcd"), (3, "abécd")]
+    found = find_contamination(frame(spark, rows), frame(spark, items, ITEMS))
+    assert same_rows(found.collect(), brute_force(rows, items, 0))
